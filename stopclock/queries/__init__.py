@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _SQL = resources.files(__name__) / "sql"
-_SHARED_SQL = "shared_relations"
+_SHARED_SQL = "shared_relations.sql"
 
 
 def catalog() -> dict[str, Query]:
@@ -32,8 +32,15 @@ def catalog() -> dict[str, Query]:
     }
 
 
+def with_shared_relations(select: str) -> str:
+    """Make a DuckDB ``SELECT`` complete by putting the definitions of events, visits and so on before it."""
+    return f"{(_SQL / _SHARED_SQL).read_text(encoding='utf-8')}SELECT * FROM (\n{select}\n)"
+
+
 def duckdb_statements() -> dict[str, str]:
     """Complete DuckDB statements over views named like the raw tables, by the name of the query they state."""
-    texts = {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in _SQL.iterdir()}
-    shared = texts.pop(_SHARED_SQL)
-    return {name: f"{shared}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    return {
+        entry.name.removesuffix(".sql"): with_shared_relations(entry.read_text(encoding="utf-8"))
+        for entry in sorted(_SQL.iterdir(), key=str)
+        if entry.name != _SHARED_SQL
+    }

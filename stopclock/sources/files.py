@@ -2,7 +2,7 @@
 
 The feed or operator is taken from a folder called ``feed_id=<n>`` or ``operator_id=<n>`` anywhere in the
 path, and is 0 without one. The time is the UTC label in the file name, or else the modification time.
-A file's id is a hash of its path. Spark's file scans pass over files of zero bytes.
+A file's id is a hash of its path.
 """
 
 import posixpath
@@ -24,18 +24,16 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def _scan(spark: SparkSession, folder: str, pattern: str, streaming: bool) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    name = F.substring_index("path", "/", -1)
-    return (
-        reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter=pattern)
-        .load(str(folder))
-        .withColumns(
-            {
-                "id": F.xxhash64("path"),
-                "name": name,
-                "time": F.coalesce(parse_utc_label(name), to_timestamp(F.unix_seconds("modificationTime"))),
-            }
-        )
-    )
+    return reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter=pattern).load(str(folder))
+
+
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of zero bytes, which Spark lists but does not scan, so that failed fetches are reported."""
+    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    path = F.regexp_replace(F.url_decode(F.regexp_replace("uri", r"\+", "%2B")), ":///", ":/")
+    empty = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
+    blank = {"modificationTime": F.current_timestamp(), "length": F.lit(0), "content": F.lit(b"")}
+    return files.unionByName(empty.withColumns(blank))
 
 
 def _owner(key: str) -> Column:
@@ -43,40 +41,47 @@ def _owner(key: str) -> Column:
     return F.coalesce(number, F.lit(0)).alias(key)
 
 
-def read_snapshot_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``*.pb`` files under a folder, with the columns of ``schemas.FEED_SNAPSHOTS``."""
-    return _scan(spark, folder, "*.pb", streaming).select(
-        F.col("id").alias("snapshot_id"),
-        _owner("feed_id"),
-        F.col("time").alias("fetched_at"),
+def _name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _modified() -> Column:
+    return to_timestamp(F.unix_seconds("modificationTime"))
+
+
+def _downloads(files: DataFrame, id_column: str, owner_column: str) -> DataFrame:
+    return (files if files.isStreaming else _with_empty_files(files)).select(
+        F.xxhash64("path").alias(id_column),
+        _owner(owner_column),
+        F.coalesce(parse_utc_label(_name()), _modified()).alias("fetched_at"),
         F.col("content").alias("payload"),
     )
 
 
+def read_snapshot_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The ``*.pb`` files under a folder, with the columns of ``schemas.FEED_SNAPSHOTS``."""
+    return _downloads(_scan(spark, folder, "*.pb", streaming), "snapshot_id", "feed_id")
+
+
+def read_archive_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The ``*.zip`` files under a folder, with the columns of ``schemas.SCHEDULE_ARCHIVES``."""
+    return _downloads(_scan(spark, folder, "*.zip", streaming), "archive_id", "operator_id")
+
+
 def read_landing_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``*.jsonl`` files under a folder, with the columns of ``schemas.LANDING_FILES``.
+    """The non-empty ``*.jsonl`` files under a folder, with the columns of ``schemas.LANDING_FILES``.
 
     Their names tell when they were fetched, so ``landed_at`` is always the modification time.
     """
     return _scan(spark, folder, "*.jsonl", streaming).select(
-        F.col("id").alias("file_id"),
+        F.xxhash64("path").alias("file_id"),
         _owner("feed_id"),
-        F.col("name").alias("file_name"),
-        to_timestamp(F.unix_seconds("modificationTime")).alias("landed_at"),
+        _name().alias("file_name"),
+        _modified().alias("landed_at"),
         F.col("content").cast("string"),
     )
 
 
-def read_archive_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``*.zip`` files under a folder, with the columns of ``schemas.SCHEDULE_ARCHIVES``."""
-    return _scan(spark, folder, "*.zip", streaming).select(
-        F.col("id").alias("archive_id"),
-        _owner("operator_id"),
-        F.col("time").alias("fetched_at"),
-        F.col("content").alias("payload"),
-    )
-
-
 class TaskFolder:
     """A folder on shared storage as a task sees it, for files whose exact name and bytes matter.
 

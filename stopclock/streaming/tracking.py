@@ -132,7 +132,7 @@ def start_vehicle_sessions(
         sessions.recover()
         with Scratch(warehouse.spark) as scratch:
             new_reports = scratch.keep(batch.distinct())
-            new_days = reports.upsert(new_reports, DataFrame.distinct)
+            new_days = reports.upsert(new_reports, lambda both: both.distinct())
             if not new_days:
                 return
             earliest_end = day(midnight_seconds(F.lit(new_days[0]).cast("date")) - gap_seconds)

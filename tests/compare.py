@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.queries import with_shared_relations
 from stopclock.schemas import RAW_TABLES
 
 
@@ -50,6 +51,11 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(folder: str | Path, statement: str) -> list[tuple]:
+    """Rows from DuckDB, which may use the shared relations such as ``delay_events`` and ``scored_visits``."""
+    return duckdb_over(folder).sql(with_shared_relations(statement)).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, folder: str | Path, statement: str) -> int:
     """Check names, types and rows against DuckDB, and return the number of rows."""
     actual, expected = frame.toArrow(), duckdb_over(folder).sql(statement).to_arrow_table()

@@ -5,6 +5,8 @@ import pytest
 
 from stopclock.session import build_session
 from stopclock.sources.warehouse import Warehouse
+from tests.builders import deliver
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Hundreds of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Neither UTC nor the timetable's zone, and with clock changes of its own: no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -28,6 +33,20 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables(seed=1).items():
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def folder(request, data_root, odd_folder) -> str:
+    """A folder of raw tables: the realistic sample, and the tiny network full of faults."""
+    return odd_folder if request.param == "odd" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

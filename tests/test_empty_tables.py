@@ -1,0 +1,22 @@
+"""A new installation has no rows yet, and nothing may fail on that."""
+
+import pytest
+
+from stopclock.queries import catalog
+from stopclock.schemas import RAW_TABLES
+from tests.builders import deliver
+
+ROWS_WITHOUT_DATA = {"build_models": 7, "quality_report": 6, "timezone_skew_audit": 1}
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in RAW_TABLES:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize(("name", "query"), catalog().items(), ids=list(catalog()))
+def test_query_runs_on_empty_tables(spark, empty_folder, name, query):
+    assert len(query(spark, empty_folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
