@@ -62,8 +62,8 @@ def land(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append a landing file, or a folder of them, to the prediction history."""
-    files = read_landing_files(spark, args.landing)
-    return _verdict(landing.load_landing(files, Warehouse(spark, args.warehouse), args.load_id), "loaded")
+    files, warehouse = read_landing_files(spark, args.landing), Warehouse(spark, args.warehouse)
+    return _verdict(landing.load_landing(files, warehouse, args.load_id, strict=args.strict), "loaded")
 
 
 def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -198,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add(land, "snapshots", "landing")
     option = add(load, "landing", "warehouse")
     option("--load-id", help="name of this load; a retry under the same name cannot double its rows")
+    option("--strict", action="store_true", help="load nothing if any file is bad")
     add(cycle, "snapshots", "warehouse", scores=True)
     add(extract, "archives", "folder")
     option = add(refresh, "archives", "warehouse", scores=True)

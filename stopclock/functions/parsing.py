@@ -41,7 +41,10 @@ def parse_service_date(column: ColumnOrName) -> Column:
     """A real calendar date written as ``YYYYMMDD``."""
     text = as_column(column)
     iso_date = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_SERVICE_DATE), iso_date.try_cast("date"))
+    # This runs for every row of the history. Eight characters worth that much can only be eight digits, which
+    # leaves the slower pattern for the years before 1000.
+    is_digits = (text.try_cast("int") >= 10_000_000) | text.rlike(_SERVICE_DATE)
+    return F.when((F.octet_length(text) == 8) & is_digits, iso_date.try_cast("date"))
 
 
 def _clock_fields(text: Column) -> list[Column]:

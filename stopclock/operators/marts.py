@@ -43,14 +43,19 @@ def summarise(events: DataFrame, keys: Sequence[str], tolerance: Tolerance = STA
     return measures(histogram(events, keys, "delay_seconds"), keys, tolerance)
 
 
+def _in_order(mart: DataFrame, *columns: str) -> DataFrame:
+    # A sort reads its input twice, first to sample it. Shuffling the few finished rows keeps that cheap.
+    return mart.hint("rebalance").orderBy(*columns)
+
+
 def by_route(events: DataFrame, tolerance: Tolerance = STANDARD) -> DataFrame:
     """The route mart, worst route first."""
-    return summarise(events, ["route_id"], tolerance).orderBy("pct_on_time", "route_id")
+    return _in_order(summarise(events, ["route_id"], tolerance), "pct_on_time", "route_id")
 
 
 def by_hour(events: DataFrame, tolerance: Tolerance = STANDARD) -> DataFrame:
     """The hour mart. It goes by the scheduled hour, so lateness cannot move an event to another hour."""
-    return summarise(events, ["scheduled_hour"], tolerance).orderBy("scheduled_hour")
+    return _in_order(summarise(events, ["scheduled_hour"], tolerance), "scheduled_hour")
 
 
 def both_marts_histogram(events: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import parse_clock, parse_integer
-from stopclock.operators.skew import lookup
 from stopclock.operators.staging import stage_trips
 from stopclock.operators.visits import ORDER_IN_RUN, RECENCY, RUN_KEY, identified
 

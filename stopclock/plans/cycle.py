@@ -59,9 +59,7 @@ def run_cycle(
 
     def load() -> None:
         files = read_landing_files(warehouse.spark, landing.path)
-        verdicts = load_landing(files, warehouse, cycle, datetime.now(UTC).replace(tzinfo=None))
-        if damaged := verdicts.where(~F.col("loaded")).first():
-            raise ValueError(f"{damaged.file_name} was damaged after landing, at line {damaged.bad_line}")
+        load_landing(files, warehouse, cycle, datetime.now(UTC).replace(tzinfo=None), strict=True)
 
     def transform() -> None:
         events = arrival_events(warehouse.trip_updates, stop_times, zone)

@@ -30,9 +30,9 @@ DAILY_DELAY_COUNTS = TableSpec(
 
 def split_into_loads(trip_updates: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut a history that has no load ids into about ``count`` successive loads of similar size, by load time."""
-    shares = [part / count for part in range(1, count)]
+    shares = [part / count for part in range(count)]
     load_times = trip_updates.select(to_seconds("ingested_at").alias("seconds"))
-    cuts = sorted({int(cut) for cut in load_times.approxQuantile("seconds", shares, 0.05)})
+    cuts = sorted({int(cut) for cut in load_times.approxQuantile("seconds", shares, 0.05)[1:]})
     for since, before in itertools.pairwise([None, *cuts, None]):
         rows = trip_updates
         if since is not None:

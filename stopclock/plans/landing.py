@@ -1,7 +1,6 @@
 """The live feed's way into the history: snapshots are landed as JSON Lines, and landing files are loaded."""
 
-import uuid
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from stopclock.operators.feed import record
 from stopclock.sources import jsonl
 from stopclock.sources.protobuf import decode_snapshots
 from stopclock.sources.storage import materialize
+from stopclock.sources.tables import new_load_id
 from stopclock.sources.warehouse import HISTORY, Warehouse
 
 LANDING_REPORT = {
@@ -75,18 +75,25 @@ def accepted_rows(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def load_landing(
-    files: DataFrame, warehouse: Warehouse, load_id: str | None = None, loaded_at: datetime | None = None
+    files: DataFrame,
+    warehouse: Warehouse,
+    load_id: str | None = None,
+    loaded_at: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Append landing files to the history, each whole or not at all, and return the verdict on each.
 
-    The history is created if it is absent. Nothing is deduplicated, so a file loaded twice counts twice, except
-    that repeating a ``load_id`` replaces that load. ``loaded_at`` (UTC) overrides the files' landing times.
+    The history is created if it is absent. Nothing is deduplicated, so a file loaded twice counts twice, but a
+    retry under the same ``load_id`` loads only once. ``loaded_at`` (UTC) overrides the files' landing times. With
+    ``strict``, one bad file stops the load before anything is appended.
     """
     verdicts = materialize(judge_files(files))
+    if strict and (bad := verdicts.where(~F.col("loaded")).first()):
+        raise ValueError(f"Line {bad.bad_line} of {bad.file_name} cannot be loaded: {bad.reason}")
     rows = accepted_rows(files, verdicts)
     if loaded_at:
         rows = rows.withColumn("ingested_at", F.lit(loaded_at.isoformat()).cast("timestamp_ntz"))
     history = warehouse.table(HISTORY)
     history.create()
-    history.append_load(rows, load_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    history.append_load(rows, load_id or new_load_id())
     return verdicts

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.operators.marts import BOTH_MARTS_KEY, MEASURES, measures
+from stopclock.session import side_by_side
 from stopclock.sources.storage import Scratch
 from stopclock.sources.tables import TableSpec
 from stopclock.sources.warehouse import Warehouse
@@ -18,8 +19,11 @@ def publish_marts(delay_counts: DataFrame, warehouse: Warehouse, tolerance: Tole
     """Replace both marts from a ``both_marts_histogram``. Neither is touched until both are computed."""
     with Scratch(warehouse.spark) as scratch:
         both = scratch.keep(measures(delay_counts, list(BOTH_MARTS_KEY), tolerance))
-        for mart, spec in _MARTS.items():
-            warehouse.table(spec).overwrite(both.where(F.col("mart") == mart))
+
+        def publish(mart: str) -> None:
+            warehouse.table(_MARTS[mart]).overwrite(both.where(F.col("mart") == mart))
+
+        side_by_side(warehouse.spark, publish, _MARTS)
 
 
 def read_marts(warehouse: Warehouse) -> DataFrame:

@@ -14,9 +14,10 @@ from stopclock.operators.events import arrival_events
 from stopclock.operators.marts import both_marts_histogram
 from stopclock.plans.marts import publish_marts
 from stopclock.schemas import quoted
+from stopclock.session import side_by_side
 from stopclock.sources.archives import MEMBER_FACTS, MEMBERS, column_name, inspect_archives, read_member
-from stopclock.sources.storage import materialize
-from stopclock.sources.tables import Table, TableSpec, distinct_values
+from stopclock.sources.storage import Scratch, materialize
+from stopclock.sources.tables import Table, TableSpec, distinct_values, new_load_id
 from stopclock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,10 @@ def _check_archives(archives: DataFrame, warehouse: Warehouse, load_id: str) ->
     return manifest
 
 
+def _newest(manifest: DataFrame) -> DataFrame:
+    return manifest.join(newest_editions(manifest), "archive_id", "left_semi")
+
+
 def _header_columns(manifest: DataFrame) -> dict[str, list[str]]:
     """For each table, every column that any of the manifest's files has, in order of first position."""
     names = manifest.select("member_name", "header", F.posexplode("header").alias("position", "name"))
@@ -66,8 +71,8 @@ def _table(warehouse: Warehouse, name: str, columns: Sequence[str]) -> Table:
     return warehouse.table(TableSpec(name, dict.fromkeys(columns, "string") | _SOURCE, ("source_bucket",)))
 
 
-def _rows(archives: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    sources = archives.select(
+def _rows(archives: DataFrame, chosen: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    sources = archives.join(chosen, "archive_id", "left_semi").select(
         F.col("operator_id").alias("source_operator_id"),
         F.col("archive_id").alias("source_archive_id"),
         _bucket(),
@@ -109,18 +114,19 @@ def refresh_schedule(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     Every archive is checked before any table changes, and if none is complete the tables stay as they are.
     The result counts, per operator and table, the records and the non-null fields now stored.
     """
-    manifest = _check_archives(archives, warehouse, "refresh")
-    newest = materialize(newest_editions(manifest))
-    chosen = manifest.join(newest, "archive_id", "left_semi")
-    any_chosen = not newest.isEmpty()
-    counts = []
-    for name, columns in _header_columns(chosen).items():
-        table = _table(warehouse, name, columns)
-        if any_chosen:
-            table.overwrite(_rows(archives.join(newest, "archive_id", "left_semi"), name, columns))
-        table.create()
-        counts.append(_load_counts(chosen, table))
-    return reduce(DataFrame.unionByName, counts)
+    chosen = materialize(_newest(_check_archives(archives, warehouse, new_load_id())))
+    columns = _header_columns(chosen)
+    tables = {name: _table(warehouse, name, columns[name]) for name in MEMBERS}
+
+    def replace(name: str) -> None:
+        tables[name].overwrite(_rows(archives, chosen, name, columns[name]))
+
+    if chosen.isEmpty():
+        for table in tables.values():
+            table.create()
+    else:
+        side_by_side(warehouse.spark, replace, tables)
+    return reduce(DataFrame.unionByName, (_load_counts(chosen, table) for table in tables.values()))
 
 
 def apply_archives(archives: DataFrame, warehouse: Warehouse, load_id: str) -> None:
@@ -129,18 +135,22 @@ def apply_archives(archives: DataFrame, warehouse: Warehouse, load_id: str) -> N
     Other operators' rows stay. The order in which archives arrive, and applying a load again, do not matter.
     """
     arrived = _check_archives(archives, warehouse, load_id)
-    known = warehouse.table(ARCHIVE_LOG).read()
-    newest = newest_editions(known)
-    winners = editions(arrived).join(newest, "archive_id", "left_semi")
-    buckets = distinct_values(winners.select(_bucket()), "source_bucket")
-    if not buckets:
-        return
-    replaced = winners.select(F.col("operator_id").alias("source_operator_id"))
-    for name, columns in _header_columns(known.join(newest, "archive_id", "left_semi")).items():
-        rows = _rows(archives.join(winners, "archive_id", "left_semi"), name, columns)
-        _table(warehouse, name, columns).rewrite(
-            buckets, lambda stored, rows=rows: stored.join(replaced, "source_operator_id", "left_anti").unionByName(rows)
-        )
+    with Scratch(warehouse.spark) as scratch:
+        current = scratch.keep(_newest(warehouse.table(ARCHIVE_LOG).read()))
+        winners = editions(current).join(arrived, "archive_id", "left_semi")
+        replaced = winners.select(F.col("operator_id").alias("source_operator_id"), _bucket())
+        buckets = distinct_values(replaced, "source_bucket")
+        if not buckets:
+            return
+        columns = _header_columns(current)
+
+        def replace(name: str) -> None:
+            rows = _rows(archives, winners, name, columns[name])
+            _table(warehouse, name, columns[name]).rewrite(
+                buckets, lambda stored: stored.join(replaced, "source_operator_id", "left_anti").unionByName(rows)
+            )
+
+        side_by_side(warehouse.spark, replace, MEMBERS)
 
 
 def read_timetable(warehouse: Warehouse, name: str, columns: Sequence[str]) -> DataFrame:

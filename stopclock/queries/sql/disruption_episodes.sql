@@ -4,7 +4,8 @@ WITH bad_hours AS (
     FROM scored_visits WHERE route_id <> '' GROUP BY ALL HAVING n >= 5 AND k <= n / 2
 ),
 marked AS (
-    SELECT *, lag(begins) OVER (PARTITION BY route_id ORDER BY begins) IS DISTINCT FROM begins - INTERVAL 1 HOUR AS opens
+    SELECT *,
+        lag(begins) OVER (PARTITION BY route_id ORDER BY begins) IS DISTINCT FROM begins - INTERVAL 1 HOUR AS opens
     FROM bad_hours
 )
 SELECT route_id, min(begins) AS episode_start, max(begins) + INTERVAL 1 HOUR AS episode_end,

@@ -1,7 +1,9 @@
-"""The Spark session used by the command line. The library itself works in any session."""
+"""Working with a Spark session. The library runs in any session and never changes its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -17,6 +19,13 @@ _SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
+    """The session of the command line. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("stopclock").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[str], None], names: Collection[str]) -> None:
+    """Run one independent Spark job per name at the same time, so that a small one does not idle the cluster."""
+    with ThreadPoolExecutor(len(names)) as threads:
+        for outcome in [threads.submit(inheritable_thread_target(spark)(job), name) for name in names]:
+            outcome.result()

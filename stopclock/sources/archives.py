@@ -161,4 +161,5 @@ def read_member(archives: DataFrame, table: str, columns: Sequence[str] | None =
 
     rows = _unpack(archives, read, dict.fromkeys(names, "string"))
     fields = {name: F.col(schemas.quoted(name)) for name in names}
-    return rows.withColumns({name: F.when(~field.isin(*NULL_MARKERS), field) for name, field in fields.items()})
+    markers = [F.lit(marker) for marker in NULL_MARKERS]
+    return rows.withColumns({name: F.when(~field.isin(markers), field) for name, field in fields.items()})

@@ -4,9 +4,12 @@ A table has one writer at a time. Any Parquet reader can read it.
 """
 
 import json
+import logging
 import re
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from stopclock.schemas import Columns, ddl, quoted
 from stopclock.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 _LOADED = "_LOADED"
 
 
@@ -35,6 +40,11 @@ class TableSpec:
         return cls(name, {**columns, "load_id": "string"}, ("load_id",))
 
 
+def new_load_id() -> str:
+    """A load id that has not been used before, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def checked_load_id(load_id: str) -> str:
     """A load id becomes a folder name, so it must not be able to point anywhere else."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load_id):
@@ -87,11 +97,14 @@ class Table:
     def append_load(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` as one load, leaving other loads untouched.
 
-        Writing a load again replaces its first attempt, so a retry cannot double any row.
+        A retry cannot double any row: a finished load stays as it is, and an unfinished one is written anew.
         """
-        columns = [quoted(name) for name in self.spec.columns if name != "load_id"]
         folder = self.location / f"load_id={checked_load_id(load_id)}"
-        rows.select(columns).write.parquet(folder.path, mode="overwrite")
+        if (folder / _LOADED).exists():
+            log.warning("Load %s of %s was finished earlier; nothing is added", load_id, self.spec.name)
+            return
+        columns = [quoted(name) for name in self.spec.columns if name != "load_id"]
+        rows.selectExpr(columns).write.parquet(folder.path, mode="overwrite")
         (folder / _LOADED).write_text("")
 
     def finished_loads(self) -> list[str]:
@@ -102,15 +115,18 @@ class Table:
         """The rows of one load, without listing the others."""
         return self._scan(self.location / f"load_id={load_id}").withColumn("load_id", F.lit(load_id))
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list:
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Fold ``changes`` into the partitions that they touch, and return those partitions' values.
 
         ``merge`` reduces stored and new rows together to one row per key. It must give the same result
         when it meets a change twice, as "the latest wins" does.
         """
+        if not self.exists():
+            self._create_from(merge(changes))
+            return self.partitions()
         touched = distinct_values(changes, self._partition_column)
         self.rewrite(touched, lambda stored: merge(stored.unionByName(changes.select(stored.columns))))
-        return touched
+        return [str(value) for value in touched]
 
     def replace(self, values: Iterable, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of some partitions, emptying those that get none."""
@@ -126,9 +142,7 @@ class Table:
         values = set(values)
         rows = change(self.read_partitions(values))
         if not self.exists():
-            self._note.write_text(json.dumps({"creating": True}))
-            self.overwrite(rows)
-            self._note.write_text("")
+            self._create_from(rows)
         elif values:
             rows.write.parquet(self._staging.path, mode="overwrite")
             filled = set(distinct_values(self._scan(self._staging), self._partition_column))
@@ -165,16 +179,21 @@ class Table:
     def _note(self) -> Location:
         return self._root / f"staging/{self.spec.name}.pending"
 
+    def _create_from(self, rows: DataFrame) -> None:
+        self._note.write_text(json.dumps({"creating": True}))
+        self.overwrite(rows)
+        self._note.write_text("")
+
     def _scan(self, location: Location) -> DataFrame:
         stored = self._spark.read.schema(ddl(self.spec.columns)).parquet(location.path)
-        return stored.select([quoted(name) for name in self.spec.columns])
+        return stored.selectExpr([quoted(name) for name in self.spec.columns])
 
     def _empty(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.spec.columns.items()]
         return self._spark.range(1).selectExpr(*nulls).limit(0)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = rows.select([quoted(name) for name in self.spec.columns])
+        rows = rows.selectExpr([quoted(name) for name in self.spec.columns])
         if self.spec.partition_by:
             # Few files per partition, while adaptive execution still splits a big partition over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)

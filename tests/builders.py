@@ -110,7 +110,8 @@ def snapshot(*rows: Mapping) -> bytes:
         return None if value is None else {number: value}
 
     def entity(row: Mapping) -> dict:
-        trip = {1: row["trip_id"], 2: row["start_time"], 3: row["start_date"], 5: row["route_id"], 6: row["direction_id"]}
+        trip_fields = {1: "trip_id", 2: "start_time", 3: "start_date", 5: "route_id", 6: "direction_id"}
+        trip = {number: row[name] for number, name in trip_fields.items()}
         update = {
             1: row["stop_sequence"],
             2: wrapped(2, row["arrival_time"]),

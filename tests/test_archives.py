@@ -44,9 +44,9 @@ def test_csv_is_read_as_written(spark):
         f"{'long' * 100_000},x,\n"
         " "
     )
-    rows = read_member(archives(spark, archive(stops=text)).select("payload"), "stops", ["stop_id", "stop_name", "zone_id"])
+    payloads = archives(spark, archive(stops=text)).select("payload")
     assert_same_rows(
-        rows,
+        read_member(payloads, "stops", ["stop_id", "stop_name", "zone_id"]),
         [
             ("001", 'A "B", C', None),
             (" 2 ", "two\r\nlines", None),
@@ -156,8 +156,9 @@ def test_rescoring_keeps_no_score_of_a_retired_trip(spark, warehouse):
 def test_diff_matches_a_comparison_of_sets(spark, folder, tmp_path):
     deliver(tmp_path, "stop_times", newest_records(folder, "stop_times"))
     old, new = defaultdict(set), defaultdict(set)
+    statement = "SELECT trip_id, stop_id, call_sequence, arrival_clock, departure_clock FROM calls"
     for calls, source in ((old, folder), (new, tmp_path)):
-        for trip, *rest in select(source, "SELECT trip_id, stop_id, call_sequence, arrival_clock, departure_clock FROM calls"):
+        for trip, *rest in select(source, statement):
             calls[trip].add(tuple(rest))
     expected = [
         (trip, "added" if not was else "removed" if not now else "changed", len(was), len(now), len(was & now))
@@ -171,7 +172,8 @@ def test_diff_matches_a_comparison_of_sets(spark, folder, tmp_path):
 def test_schedule_in_force_matches_scoring_each_date_on_its_own(spark, folder, tmp_path):
     history, editions = brute_force.table(folder, "trip_updates"), brute_force.editions(folder).values()
     expected = []
-    for text, day in select(folder, "SELECT DISTINCT start_date, service_date FROM predictions WHERE service_date NOTNULL"):
+    dates = select(folder, "SELECT DISTINCT start_date, service_date FROM predictions WHERE service_date IS NOT NULL")
+    for text, day in dates:
         known = [[edition for edition in series if edition["fetched_at"].date() <= day] for series in editions]
         calls = [record for series in known if series for record in csv_records(series[-1], "stop_times")]
         deliver(tmp_path / text, "stop_times", calls)
@@ -184,6 +186,9 @@ def test_schedule_in_force_matches_scoring_each_date_on_its_own(spark, folder, t
 
 
 def test_trip_versions_match_a_walk_through_the_editions(spark, folder):
+    def nulls_first(state):
+        return [value or "" for value in state]
+
     expected = []
     for operator, series in brute_force.editions(folder).items():
         open_versions = {}
@@ -192,7 +197,7 @@ def test_trip_versions_match_a_walk_through_the_editions(spark, folder):
             for trip, *state in pick(csv_records(edition, "trips"), ["trip_id", *STATE]):
                 states[trip].append(tuple(state))
             states.pop(None, None)
-            current = {(trip, min(found, key=lambda row: [value or "" for value in row])) for trip, found in states.items()}
+            current = {(trip, min(found, key=nulls_first)) for trip, found in states.items()}
             for trip, state in set(open_versions) - current:
                 expected.append((*open_versions.pop((trip, state)), edition["fetched_at"]))
             for trip, state in current - set(open_versions):
@@ -206,7 +211,8 @@ def test_versions_close_and_reopen_and_a_repeated_archive_changes_nothing(spark,
     merge_archives(archives(spark, archive(), first_id=9, operator=2), warehouse)
     for upto in (2, 4, 4, 6, 3):
         merge_archives(archives(spark, *payloads[:upto]), warehouse)
+    versions = read_versions(warehouse)
     assert_same_rows(
-        read_versions(warehouse).selectExpr("operator_id", "archive_id", "route_id", "day(valid_from)", "day(valid_to)"),
+        versions.selectExpr("operator_id", "archive_id", "route_id", "day(valid_from)", "day(valid_to)"),
         [(1, 1, "Red", 1, 4), (1, 5, "Red", 5, 6), (1, 6, None, 6, None), (2, 9, "Red", 9, None)],
     )

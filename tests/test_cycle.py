@@ -39,8 +39,8 @@ def test_a_cycle_that_fails_names_its_stage_and_resumes_there(spark, warehouse,
     def crash(*_):
         raise OSError("lost")
 
-    def load_and_crash(*arguments, load=cycle.load_landing):
-        crash(load(*arguments))
+    def load_and_crash(*arguments, load=cycle.load_landing, **options):
+        crash(load(*arguments, **options))
 
     with monkeypatch.context() as patch, pytest.raises(cycle.StageFailed, match="stage 'load'"):
         patch.setattr(cycle, "load_landing", load_and_crash)

@@ -1,7 +1,7 @@
 """Decoding, flattening and landing of feed snapshots."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 
 from stopclock.operators.feed import entities, flatten
@@ -39,12 +39,12 @@ def test_flatten_matches_a_plain_wire_reader(spark, folder):
 
 
 def test_field_presence_matches_a_plain_count(spark, folder):
-    counts = Counter(
-        (record["feed_id"], name, "present" if record["sent"][name] is not None else record[name] is None)
-        for record in brute_force.snapshot_records(folder)
-        for name in RECORD
-    )
-    expected = {(feed, name, *(counts[feed, name, kind] for kind in ("present", True, False))) for feed, name, _ in counts}
+    counts = defaultdict(Counter)
+    for record in brute_force.snapshot_records(folder):
+        for name in RECORD:
+            kind = "sent" if record["sent"][name] is not None else "null" if record[name] is None else "default"
+            counts[record["feed_id"], name][kind] += 1
+    expected = [(*key, count["sent"], count["null"], count["default"]) for key, count in counts.items()]
     assert_same_rows(ingestion.feed_field_presence(spark, folder), expected)
 
 

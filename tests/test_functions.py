@@ -37,8 +37,10 @@ def test_clocks(any_session):
 
 
 def test_service_dates(any_session):
+    dates = {"20240229": date(2024, 2, 29), "09990101": date(999, 1, 1)}
     malformed = dict.fromkeys(["20260229", "20261131", "2026-10-21", "2026101", " 20261021", "00000101", ""])
-    check(any_session, parsing.parse_service_date, {"20240229": date(2024, 2, 29)} | malformed)
+    malformed |= dict.fromkeys(["2026101 ", "+2021021", "2026101T"])
+    check(any_session, parsing.parse_service_date, dates | malformed)
 
 
 def test_wall_clock_follows_daylight_saving(any_session):

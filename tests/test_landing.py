@@ -107,6 +107,12 @@ def test_a_bad_file_is_rejected_whole_and_reported(spark, warehouse, tmp_path):
     assert warehouse.trip_updates.count() == 2
 
 
+def test_a_strict_load_appends_nothing_if_one_file_is_bad(spark, warehouse):
+    with pytest.raises(ValueError, match="Line 1 of 1.jsonl cannot be loaded: not_object"):
+        load_landing(files(spark, line(), "?"), warehouse, strict=True)
+    assert not warehouse.root.exists()
+
+
 def test_loading_twice_doubles_the_rows_unless_it_is_a_retry(spark, warehouse):
     for load_id in (None, None, "named", "named"):
         load_landing(files(spark, line()), warehouse, load_id)

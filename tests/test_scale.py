@@ -61,7 +61,8 @@ def test_a_hot_trip_and_stop_is_split_over_tasks(spark):
     history = copies(spark, "trip_updates", prediction(), 300_000).withColumns(
         {"trip_id": trip, "stop_id": trip, "arrival_time": EIGHT + F.pmod(F.hash("id"), F.lit(9999))}
     )
-    calls = copies(spark, "stop_times", call(), 1000).withColumns(dict.fromkeys(["trip_id", "stop_id"], F.expr("string(id)")))
+    name = F.col("id").cast("string")
+    calls = copies(spark, "stop_times", call(), 1000).withColumns({"trip_id": name, "stop_id": name})
     with settings(spark, AS_IF_LARGE):
         mart = marts.by_route(arrival_events(history, calls))
         assert mart.collect()[0].total_stop_events == 300_000
@@ -69,7 +70,7 @@ def test_a_hot_trip_and_stop_is_split_over_tasks(spark):
 
 
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
-    rows = spark.range(0, 300_000, 1, 8).select(F.xxhash64("id").alias("noise"), F.expr("if(id % 3 = 0, 0, id % 999) AS key"))
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS noise", "if(id % 3 = 0, 0, id % 999) AS key")
     with settings(spark, AS_IF_LARGE):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("noise"), F.max("count"))
         joined.collect()
@@ -78,9 +79,9 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
 
 def test_connections_at_a_crowded_hub_are_counted_without_being_listed(spark):
     trip, is_onward = F.col("id").cast("string"), F.col("id") % 2 == 1
-    time = EIGHT + F.expr("id div 2") % 100
+    route, time = F.when(is_onward, "out").otherwise("in"), EIGHT + F.expr("id div 2") % 100
     visits = copies(spark, "trip_updates", prediction(), 200_000).withColumns(
-        {"trip_id": trip, "route_id": F.when(is_onward, "out").otherwise("in"), "arrival_time": time, "departure_time": time}
+        {"trip_id": trip, "route_id": route, "arrival_time": time, "departure_time": time}
     )
     clock = F.when(is_onward, "08:05:00").otherwise("08:00:00")
     calls = copies(spark, "stop_times", call(), 200_000).withColumns(

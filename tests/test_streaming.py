@@ -67,6 +67,9 @@ def stored(spec, *dropped):
     return lambda warehouse: warehouse.table(spec).read().drop(*dropped)
 
 
+read_sessions = stored(tracking.VEHICLE_SESSIONS, "end_day")
+
+
 @pytest.mark.parametrize(
     ("statement", "start", "read", "scores"),
     [
@@ -74,7 +77,7 @@ def stored(spec, *dropped):
         ("stream_visit_punctuality", punctuality.start_visit_punctuality, stored(punctuality.VISIT_PUNCTUALITY), True),
         ("stream_disruption_alerts", punctuality.start_disruption_alerts, stored(punctuality.ALERTS, "day"), True),
         ("stream_trip_status", tracking.start_trip_board, stored(tracking.TRIP_BOARD), False),
-        ("stream_vehicle_sessions", tracking.start_vehicle_sessions, stored(tracking.VEHICLE_SESSIONS, "end_day"), False),
+        ("stream_vehicle_sessions", tracking.start_vehicle_sessions, read_sessions, False),
     ],
 )
 def test_live_tables_survive_late_rows_and_a_replayed_batch(spark, feed, odd_folder, statement, start, read, scores):
@@ -107,7 +110,8 @@ def test_a_file_delivered_again_loads_once_and_bad_files_are_set_aside(feed, odd
 
 
 def test_all_three_timetable_tables_end_at_the_newest_editions(feed, odd_folder):
-    feed.in_parts(ingest.start_schedule_refresh, "schedule_archives", brute_force.table(odd_folder, "schedule_archives"))
+    archives = brute_force.table(odd_folder, "schedule_archives")
+    feed.in_parts(ingest.start_schedule_refresh, "schedule_archives", archives)
     for name, columns in TIMETABLE.items():
         table = read_timetable(feed.target, name, [*columns, "extra.column"])
         assert_same_rows(table, pick(brute_force.newest_records(odd_folder, name), table.columns))
@@ -118,17 +122,19 @@ def test_an_archive_replaces_only_its_operators_rows_and_only_if_it_is_newer(fee
         return number, operator, datetime(2026, 10, day), archive(trips=f"trip_id\n{trips}")
 
     others = [download(100 + operator, operator, 1, "kept") for operator in range(3, 40)]
-    feed.run(ingest.start_schedule_refresh, "schedule_archives", [download(1, 1, 5, "a"), download(2, 2, 5, "b"), *others])
-    feed.run(ingest.start_schedule_refresh, "schedule_archives", [download(3, 1, 6, ""), download(4, 2, 4, "older")])
+    first = [download(1, 1, 5, "a"), download(2, 2, 5, "b"), *others]
+    for archives in (first, [download(3, 1, 6, ""), download(4, 2, 4, "older")]):
+        feed.run(ingest.start_schedule_refresh, "schedule_archives", archives)
     assert_same_rows(feed.target.trips.groupBy("trip_id").count(), [("b", 1), ("kept", len(others))])
 
 
 def test_late_rows_withdraw_an_alert_also_across_midnight(feed, one_call):
     after_midnight = EIGHT + 12 * 3600 + 60
+    late, punctual = (prediction(delay, feed_timestamp=after_midnight) for delay in (999, 0))
     alerts = feed.target.table(punctuality.ALERTS)
-    feed.run(punctuality.start_disruption_alerts, "trip_updates", [prediction(999, feed_timestamp=after_midnight)] * 20, one_call)
+    feed.run(punctuality.start_disruption_alerts, "trip_updates", [late] * 20, one_call)
     assert_same_rows(alerts.read().groupBy("day").count(), [(date(2026, 10, 21), 3), (date(2026, 10, 22), 1)])
-    feed.run(punctuality.start_disruption_alerts, "trip_updates", [prediction(0, feed_timestamp=after_midnight)] * 7, one_call)
+    feed.run(punctuality.start_disruption_alerts, "trip_updates", [punctual] * 7, one_call)
     assert alerts.read().isEmpty()
 
 
@@ -148,7 +154,7 @@ def test_a_late_report_joins_two_sessions_that_span_days(feed):
     for rows in (reports, [bridge | {"trip_id": "T2"}]):
         feed.run(tracking.start_vehicle_sessions, "trip_updates", rows)
     assert_same_rows(
-        stored(tracking.VEHICLE_SESSIONS, "end_day")(feed.target),
+        read_sessions(feed.target),
         [("V1", times[0], times[-1], len(times), 2), ("V1", times[-1] + 1801, times[-1] + 1801, 1, 1)],
     )
 
