@@ -16,6 +16,7 @@ from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators.distributions import distribution, histogram, median
 from stopclock.operators.events import score, timed_calls, timed_predictions
 from stopclock.sources.archives import MEMBERS, inspect_archives, read_member
+from stopclock.sources.storage import materialize
 
 EDITION_ORDER = ["fetched_at", "archive_id"]
 
@@ -99,9 +100,8 @@ def on_time_by_schedule_in_force(
 
     The marts score all history against today's timetable, which loses retired trips and misjudges retimed ones.
     """
-    in_force = archives.select("archive_id", "payload").join(
-        periods_in_force(inspect_archives(archives)), "archive_id"
-    )
+    periods = materialize(periods_in_force(inspect_archives(archives)))
+    in_force = archives.select("archive_id", "payload").join(periods, "archive_id")
     stop_times = read_member(in_force, "stop_times", ["trip_id", "stop_id", "arrival_time"])
     predictions = timed_predictions(trip_updates.where(number_is_set("arrival_time")), zone=zone)
     date, replaced_on = F.col("service_date"), F.col("replaced_on")

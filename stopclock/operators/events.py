@@ -44,10 +44,11 @@ def timed_predictions(trip_updates: DataFrame, side: Side = "arrival", zone: str
 def score(predictions: DataFrame, calls: DataFrame) -> DataFrame:
     """Join timed predictions to timed calls, adding ``delay_seconds`` and ``scheduled_hour``.
 
-    Neither side arrives partitioned by the join key, which leaves adaptive execution free to broadcast a small
-    timetable or to split a hot trip and stop over many tasks.
+    Both sides grow with the network, and both compress so well that Spark would misjudge them by their files
+    and broadcast millions of rows. A merge join spills instead, and as neither side arrives partitioned by its
+    key, adaptive execution can split a hot trip and stop over many tasks.
     """
-    return predictions.join(calls, CALL_KEY).withColumns(
+    return predictions.join(calls.hint("merge"), CALL_KEY).withColumns(
         {
             "delay_seconds": F.col("predicted_clock") - F.col("scheduled_clock"),
             "scheduled_hour": hour_of_day("scheduled_clock"),

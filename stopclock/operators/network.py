@@ -26,26 +26,28 @@ def stop_networks(stop_times: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     return lookup(stops, networks.join(trips, "component"), ["component"]).drop("component")
 
 
-def _ride(calls: DataFrame, riders: DataFrame, day: list[str], search: list[str]) -> DataFrame:
-    """Every arrival that one ride gives to ``riders``, who are ``ready`` at a stop.
+def _board(calls: DataFrame, riders: DataFrame, day: list[str]) -> DataFrame:
+    """Every departure that ``riders`` can catch, who are ``ready`` at a stop from some time on."""
+    return (
+        calls.where(number_is_set("departure_time"))
+        .join(riders, [*day, "stop_id"])
+        .where(F.col("departure_time") >= F.col("ready"))
+        .drop("stop_id", "arrival_time", "ready")
+    )
+
+
+def _ride(calls: DataFrame, boardings: DataFrame, day: list[str], search: list[str]) -> DataFrame:
+    """Every arrival that follows one of the ``boardings`` on its run.
 
     Boardings are merged into their run's calls, and a running minimum says whether any lies behind a call. That
     is linear in the length of the run, where pairing boardings with alightings would be quadratic.
     """
     run = [*day, "trip_id"]
-    boardings = (
-        calls.where(number_is_set("departure_time"))
-        .join(riders, [*day, "stop_id"])
-        .where(F.col("departure_time") >= F.col("ready"))
-        .select(*run, *search, "stop_sequence", F.col("departure_time").alias("boarded_at"))
-    )
     alightings = calls.drop("departure_time").join(boardings.select(*run, *search).distinct(), run)
-    behind = (
-        Window.partitionBy(*run, *search).orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
-    )
+    behind = Window.partitionBy(*run, *search).orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
     return (
         alightings.unionByName(boardings, allowMissingColumns=True)
-        .withColumn("aboard_since", F.min("boarded_at").over(behind))
+        .withColumn("aboard_since", F.min("departure_time").over(behind))
         .where(F.col("arrival_time") > F.col("aboard_since"))
         .select(*day, *search, "stop_id", "arrival_time")
     )
@@ -65,7 +67,8 @@ def _explore(calls: DataFrame, starts: DataFrame, day: list[str], change_seconds
     riders, best, rides = starts, None, 0
     while True:
         rides += 1
-        found = _ride(calls, riders, day, search).withColumn("rides", F.lit(rides))
+        boardings = scratch.keep(_board(calls, riders, day))
+        found = _ride(calls, boardings, day, search).withColumn("rides", F.lit(rides))
         known = found if best is None else found.unionByName(best.drop("improved"))
         before = F.min(F.when(F.col("rides") < rides, F.col("arrival_time")))
         best = scratch.keep(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import parse_service_date
 from stopclock.operators.quality import with_outcome
-from stopclock.operators.visits import identified, latest_visits
+from stopclock.operators.visits import VISIT_KEY, latest_visits
 from stopclock.plans.landing import accepted_rows, judge_files
 from stopclock.schemas import RECORD, TRIP_UPDATES
 from stopclock.sources.storage import Scratch, materialize
@@ -61,12 +61,11 @@ def merge_predictions(trip_updates: DataFrame, warehouse: Warehouse, spec: Table
 
     The first call creates the table. An older prediction replaces nothing, so rows may come late or twice.
     """
-    return warehouse.table(spec).upsert(identified(trip_updates), latest_visits)
+    return warehouse.table(spec).upsert(trip_updates, VISIT_KEY, latest_visits)
 
 
 def merge_landing_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the good landing files into the table of latest predictions; return the verdict on each file."""
     verdicts = materialize(judge_files(files))
-    with Scratch(warehouse.spark) as scratch:
-        merge_predictions(scratch.keep(accepted_rows(files, verdicts).select(*TRIP_UPDATES)), warehouse)
+    merge_predictions(accepted_rows(files, verdicts), warehouse)
     return verdicts

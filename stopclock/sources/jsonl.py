@@ -91,8 +91,9 @@ def check_files(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame) -> DataFrame:
     """One row per line of files that passed ``check_files``: the file's columns, then the record's."""
     lines = files.withColumn("line", F.explode(_lines())).drop("content")
-    parsed = lines.withColumn("record", F.from_json("line", ddl(RECORD), _STRICT_JSON))
-    return parsed.select(*lines.drop("line").columns, "record.*")
+    # Unpacked by a generator, which later filters cannot pass: each of them would parse the line once more.
+    record = F.inline(F.array(F.from_json("line", ddl(RECORD), _STRICT_JSON)))
+    return lines.select(*lines.drop("line").columns, record)
 
 
 def write_batches(pieces: DataFrame, folder: str) -> DataFrame:

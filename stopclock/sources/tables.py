@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.schemas import Columns, ddl, quoted
-from stopclock.sources.storage import Location
+from stopclock.sources.storage import Location, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -115,17 +115,24 @@ class Table:
         """The rows of one load, without listing the others."""
         return self._scan(self.location / f"load_id={load_id}").withColumn("load_id", F.lit(load_id))
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def upsert(self, changes: DataFrame, keys: list[str], merge: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Fold ``changes`` into the partitions that they touch, and return those partitions' values.
 
-        ``merge`` reduces stored and new rows together to one row per key. It must give the same result
-        when it meets a change twice, as "the latest wins" does.
+        ``merge`` reduces rows that share their ``keys``, which must not be null. It must give the same result
+        when it meets a change twice, as "the latest wins" does. Stored rows with other keys bypass it.
         """
         if not self.exists():
             self._create_from(merge(changes))
             return self.partitions()
-        touched = distinct_values(changes, self._partition_column)
-        self.rewrite(touched, lambda stored: merge(stored.unionByName(changes.select(stored.columns))))
+        with Scratch(self._spark) as scratch:
+            new = scratch.keep(merge(changes))
+
+            def fold_in(stored: DataFrame) -> DataFrame:
+                merged = merge(stored.join(new, keys, "left_semi").unionByName(new))
+                return stored.join(new, keys, "left_anti").unionByName(merged)
+
+            touched = distinct_values(new, self._partition_column)
+            self.rewrite(touched, fold_in)
         return [str(value) for value in touched]
 
     def replace(self, values: Iterable, rows: DataFrame) -> None:

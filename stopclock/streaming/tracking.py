@@ -76,7 +76,7 @@ def start_trip_board(
     """Keep a board of every run: when it first and last reported, its vehicle and its next stop."""
 
     def update(batch: DataFrame, _: int) -> None:
-        warehouse.table(TRIP_BOARD).upsert(batch, _merge_board)
+        warehouse.table(TRIP_BOARD).upsert(batch, RUN_KEY, _merge_board)
 
     return for_each_batch(_board_entries(trip_updates), warehouse, "trip_board", poll_interval, update)
 
@@ -132,7 +132,7 @@ def start_vehicle_sessions(
         sessions.recover()
         with Scratch(warehouse.spark) as scratch:
             new_reports = scratch.keep(batch.distinct())
-            new_days = reports.upsert(new_reports, lambda both: both.distinct())
+            new_days = reports.upsert(new_reports, ["vehicle_id", "feed_timestamp"], lambda both: both.distinct())
             if not new_days:
                 return
             earliest_end = day(midnight_seconds(F.lit(new_days[0]).cast("date")) - gap_seconds)

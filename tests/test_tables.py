@@ -9,6 +9,7 @@ from stopclock.sources.tables import Table, TableSpec
 from tests.compare import assert_same_rows
 
 SPEC = TableSpec("notes", {"day": "string", "value": "int"}, ("day",))
+AS_A_SET = (["day", "value"], lambda both: both.distinct())
 
 
 def rows(spark, *pairs):
@@ -17,9 +18,9 @@ def rows(spark, *pairs):
 
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     table = warehouse.table(SPEC)
-    table.upsert(rows(spark, ("01", 1), ("02", 2)), lambda both: both.distinct())
+    table.upsert(rows(spark, ("01", 1), ("02", 2)), *AS_A_SET)
     untouched = set(Path(table.location.path, "day=01").iterdir())
-    assert table.upsert(rows(spark, ("02", 2), ("02", 3), ("03", 4)), lambda both: both.distinct()) == ["02", "03"]
+    assert table.upsert(rows(spark, ("02", 2), ("02", 3), ("03", 4)), *AS_A_SET) == ["02", "03"]
     assert_same_rows(table.read(), [("01", 1), ("02", 2), ("02", 3), ("03", 4)])
     assert set(Path(table.location.path, "day=01").iterdir()) == untouched
 
@@ -49,8 +50,8 @@ def test_a_crash_while_partitions_are_swapped_loses_no_row(spark, warehouse, mon
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "overwrite_partitions", lose_a_partition_and_crash)
-        table.upsert(rows(spark, ("a", 3)), lambda both: both.distinct())
-    table.upsert(rows(spark, ("b", 4)), lambda both: both.distinct())
+        table.upsert(rows(spark, ("a", 3)), *AS_A_SET)
+    table.upsert(rows(spark, ("b", 4)), *AS_A_SET)
     assert_same_rows(table.read(), [("a", 1), ("a", 3), ("b", 2), ("b", 4)])
 
 
