@@ -17,6 +17,7 @@ from stopclock.plans.daily_mart import DailyMart
 from stopclock.plans.models import checked_models, publish_models
 from stopclock.plans.trip_versions import merge_archives
 from stopclock.queries import catalog
+from stopclock.schemas import TRIP_UPDATES, ddl
 from stopclock.session import build_session
 from stopclock.sources.files import read_archive_files, read_landing_files, read_snapshot_files
 from stopclock.sources.storage import materialize
@@ -66,6 +67,12 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     return _verdict(landing.load_landing(files, warehouse, args.load_id, strict=args.strict), "loaded")
 
 
+def import_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over a prediction history that was exported elsewhere as Parquet."""
+    rows = spark.read.schema(ddl(TRIP_UPDATES)).parquet(args.parquet)
+    history.import_history(rows, Warehouse(spark, args.warehouse), args.load_id)
+
+
 def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land and load new snapshots and rebuild both marts, resuming a cycle that failed."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -199,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     option = add(load, "landing", "warehouse")
     option("--load-id", help="name of this load; a retry under the same name cannot double its rows")
     option("--strict", action="store_true", help="load nothing if any file is bad")
+    option = add(import_history, "parquet", "warehouse")
+    option("--load-id", default="imported", help="name of this load, which is taken only once (%(default)s)")
     add(cycle, "snapshots", "warehouse", scores=True)
     add(extract, "archives", "folder")
     option = add(refresh, "archives", "warehouse", scores=True)

@@ -8,7 +8,7 @@ from stopclock.functions.parsing import number_is_set, parse_integer, text_is_se
 from stopclock.functions.times import DEFAULT_ZONE, HOUR, midnight_seconds, service_day_epoch
 from stopclock.operators.distributions import distribution, histogram, median
 from stopclock.operators.events import CALL_KEY, score, timed_calls, timed_predictions
-from stopclock.operators.skew import lookup
+from stopclock.operators.skew import join_strategy, lookup
 
 
 def unmatched_predictions(trip_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def loop_fanout(
     )
     wrong_call = number_is_set("stop_sequence") & (F.col("stop_sequence") != F.col("call_sequence"))
     return (
-        score(timed_predictions(trip_updates, zone=zone), calls_and_tallies)
+        score(timed_predictions(trip_updates, zone=zone), calls_and_tallies, join_strategy(stop_times))
         .groupBy("route_id")
         .agg(
             F.sum("weight").alias("event_count"),

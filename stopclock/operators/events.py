@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import parse_clock, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, hour_of_day, midnight_seconds, wall_seconds
+from stopclock.operators.skew import join_strategy
 
 Side = Literal["arrival", "departure"]
 CALL_KEY = ["trip_id", "stop_id"]
@@ -41,14 +42,12 @@ def timed_predictions(trip_updates: DataFrame, side: Side = "arrival", zone: str
     return _where_known(dated, "predicted_clock", wall_seconds(epoch, zone) - midnight_seconds("service_date"))
 
 
-def score(predictions: DataFrame, calls: DataFrame) -> DataFrame:
+def score(predictions: DataFrame, calls: DataFrame, strategy: str = "merge") -> DataFrame:
     """Join timed predictions to timed calls, adding ``delay_seconds`` and ``scheduled_hour``.
 
-    Both sides grow with the network, and both compress so well that Spark would misjudge them by their files
-    and broadcast millions of rows. A merge join spills instead, and as neither side arrives partitioned by its
-    key, adaptive execution can split a hot trip and stop over many tasks.
+    Neither side arrives partitioned by the join's key, so adaptive execution is free to split a hot trip and stop.
     """
-    return predictions.join(calls.hint("merge"), CALL_KEY).withColumns(
+    return predictions.join(calls.hint(strategy), CALL_KEY).withColumns(
         {
             "delay_seconds": F.col("predicted_clock") - F.col("scheduled_clock"),
             "scheduled_hour": hour_of_day("scheduled_clock"),
@@ -58,4 +57,4 @@ def score(predictions: DataFrame, calls: DataFrame) -> DataFrame:
 
 def arrival_events(trip_updates: DataFrame, stop_times: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The events under both marts. They keep every column of the prediction."""
-    return score(timed_predictions(trip_updates, zone=zone), timed_calls(stop_times))
+    return score(timed_predictions(trip_updates, zone=zone), timed_calls(stop_times), join_strategy(stop_times))

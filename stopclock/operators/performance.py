@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.functions.parsing import clock_seconds, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, midnight_seconds, to_timestamp
+from stopclock.operators.skew import join_strategy
 from stopclock.operators.staging import stage_stop_times, stage_trip_updates
 
 TRIP_PERFORMANCE = {
@@ -33,12 +34,12 @@ def match_schedule(staged_updates: DataFrame, staged_stop_times: DataFrame) -> D
     """Pair predictions with the calls of their trip at their stop; unmatched predictions vanish.
 
     The stop's place in the trip is not compared, so a prediction on a loop meets both calls at that stop.
-    The timetable grows with the network, so whether to broadcast it is left to Spark's size check.
     """
     predictions = staged_updates.drop("start_time", "feed_timestamp", "ingested_at").withColumnsRenamed(
         {f"{side}_timestamp": f"actual_{side}_timestamp" for side in _SIDES}
     )
-    return predictions.join(staged_stop_times.drop("stop_sequence"), ["trip_id", "stop_id"])
+    calls = staged_stop_times.drop("stop_sequence").hint(join_strategy(staged_stop_times))
+    return predictions.join(calls, ["trip_id", "stop_id"])
 
 
 def with_scheduled_timestamps(matched: DataFrame) -> DataFrame:

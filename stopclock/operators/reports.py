@@ -40,7 +40,7 @@ def worst_hours(hour_mart: DataFrame, k: int = 1) -> DataFrame:
 
 
 def history_as_of(trip_updates: DataFrame, moment: datetime) -> DataFrame:
-    """The history as it stood at a UTC moment. The scan skips the files of later loads by their statistics."""
+    """The history as it stood at a UTC moment: the rows loaded by then, whenever they were predicted."""
     return trip_updates.where(F.col("ingested_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
 
 

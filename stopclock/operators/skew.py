@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.times import floor_to
 
+# A call is two ids and a few numbers, so this many come to about 100 MB.
+MAX_BROADCAST_CALLS = 750_000
+
+
+def join_strategy(stop_times: DataFrame) -> str:
+    """The hint for joining the history to the calls of this timetable.
+
+    Both tables compress so well that Spark, going by file sizes, would broadcast many millions of calls, or even
+    the history. The rows are therefore counted, for which Parquet reads no column. Above the limit the join sorts
+    and can spill, and adaptive execution splits its hot keys.
+    """
+    return "broadcast" if stop_times.count() <= MAX_BROADCAST_CALLS else "merge"
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to the result of an aggregation on the same keys.

@@ -15,6 +15,7 @@ from stopclock.functions.parsing import (
 )
 from stopclock.functions.times import DEFAULT_ZONE, hour_of_day
 from stopclock.operators.events import timed_predictions
+from stopclock.operators.skew import join_strategy
 from stopclock.schemas import TRIP_UPDATES
 
 # A run is one trip on one service date.
@@ -57,7 +58,7 @@ def with_own_call(visits: DataFrame, stop_times: DataFrame) -> DataFrame:
         F.min(parse_clock("arrival_time")).alias("arrival_clock"),
         F.min(parse_clock("departure_time")).alias("departure_clock"),
     )
-    return visits.join(calls.hint("merge"), ["trip_id", "stop_id", "stop_sequence"])
+    return visits.join(calls.hint(join_strategy(stop_times)), ["trip_id", "stop_id", "stop_sequence"])
 
 
 def visit_delays(visits: DataFrame, stop_times: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -88,9 +88,14 @@ class DailyMart:
 
         Use it after the timetable or the tolerance has changed. Dates outside the range are not touched.
         """
+        applied = self.applied_loads()
+        if absent := set(applied) - set(self._history.finished_loads()):
+            raise ValueError(f"Cannot rebuild without the loads that the history lacks: {sorted(absent)}")
         dates = [first + timedelta(days) for days in range((last - first).days + 1)]
-        rows = self._history.read_partitions(self.applied_loads())
-        self._counts.replace(dates, self._histogram(rows).where(F.col("service_date").between(first, last)))
+        rows = self._history.read_partitions(applied).where(
+            F.col("start_date").between(*(day.isoformat().replace("-", "") for day in (first, last)))
+        )
+        self._counts.replace(dates, self._histogram(rows))
         self._mart.replace(dates, self._measures(dates))
 
     def _histogram(self, trip_updates: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Tables derived from the prediction history: a compacted copy, a quarantine, and the latest predictions.
+"""Upkeep of the prediction history: importing one, and deriving compacted, quarantined and latest rows from it.
 
-The history itself is append-only, and none of these jobs changes it.
+The history itself is append-only, and none of these jobs changes a row of it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from stopclock.operators.quality import with_outcome
 from stopclock.operators.visits import VISIT_KEY, latest_visits
 from stopclock.plans.landing import accepted_rows, judge_files
 from stopclock.schemas import RECORD, TRIP_UPDATES
+from stopclock.session import side_by_side
 from stopclock.sources.storage import Scratch, materialize
 from stopclock.sources.tables import TableSpec
-from stopclock.sources.warehouse import Warehouse
+from stopclock.sources.warehouse import HISTORY, Warehouse
 
 COMPACTED = TableSpec(
     "trip_updates_compacted", TRIP_UPDATES | {"copy_count": "bigint", "service_date": "date"}, ("service_date",)
@@ -23,6 +24,11 @@ QUARANTINE = TableSpec("trip_updates_quarantine", TRIP_UPDATES | {"outcome": "st
 LATEST = TableSpec("latest_predictions", TRIP_UPDATES, ("start_date",))
 
 
+def import_history(trip_updates: DataFrame, warehouse: Warehouse, load_id: str = "imported") -> None:
+    """Take over predictions that were collected elsewhere, with their own load times, as one load."""
+    warehouse.table(HISTORY).append_load(trip_updates, load_id)
+
+
 def compact_history(trip_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the history without double loads and repeated rows, partitioned by service date; return the table.
 
@@ -49,8 +55,9 @@ def quarantine_predictions(trip_updates: DataFrame, warehouse: Warehouse) -> Dat
     """
     judged = with_outcome(trip_updates)
     clean, quarantine = warehouse.table(CLEAN), warehouse.table(QUARANTINE)
-    clean.overwrite(judged.where(F.col("outcome") == "clean"))
-    quarantine.overwrite(judged.where(F.col("outcome") != "clean"))
+    is_clean = F.col("outcome") == "clean"
+    shares = {clean: judged.where(is_clean), quarantine: judged.where(~is_clean)}
+    side_by_side(warehouse.spark, lambda table: table.overwrite(shares[table]), shares)
     stored = clean.read().withColumn("outcome", F.lit("clean")).unionByName(quarantine.read())
     ingest_date = F.col("ingested_at").cast("date").alias("ingest_date")
     return stored.groupBy(ingest_date, "outcome").agg(F.count("*").alias("row_count"))

@@ -1,5 +1,6 @@
 """The live feed's way into the history: snapshots are landed as JSON Lines, and landing files are loaded."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,10 @@ from stopclock.sources.storage import materialize
 from stopclock.sources.tables import new_load_id
 from stopclock.sources.warehouse import HISTORY, Warehouse
 
+log = logging.getLogger(__name__)
+
+_ROWS_PER_FILE = 2_000_000
+
 LANDING_REPORT = {
     "snapshot_id": "bigint",
     "feed_id": "bigint",
@@ -88,9 +93,17 @@ def load_landing(
     ``strict``, one bad file stops the load before anything is appended.
     """
     verdicts = materialize(judge_files(files))
-    if strict and (bad := verdicts.where(~F.col("loaded")).first()):
-        raise ValueError(f"Line {bad.bad_line} of {bad.file_name} cannot be loaded: {bad.reason}")
-    rows = accepted_rows(files, verdicts)
+    rejection = F.when(~F.col("loaded"), F.struct("file_name", "bad_line", "reason"))
+    row_count, rejected, bad = verdicts.agg(F.sum("row_count"), F.count(rejection), F.min(rejection)).first()
+    if rejected:
+        problem = f"Line {bad.bad_line} of {bad.file_name} cannot be loaded: {bad.reason}"
+        if strict:
+            raise ValueError(problem)
+        log.warning("%d files are rejected. %s", rejected, problem)
+
+    # Many small landing files would otherwise leave as many small files in the history.
+    writers = max(warehouse.spark.sparkContext.defaultParallelism, (row_count or 0) // _ROWS_PER_FILE)
+    rows = accepted_rows(files, verdicts).coalesce(writers)
     if loaded_at:
         rows = rows.withColumn("ingested_at", F.lit(loaded_at.isoformat()).cast("timestamp_ntz"))
     history = warehouse.table(HISTORY)

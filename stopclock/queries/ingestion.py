@@ -12,7 +12,7 @@ from stopclock.sources import jsonl
 from stopclock.sources.files import read_landing_files
 from stopclock.sources.protobuf import decode_snapshots
 from stopclock.sources.storage import Scratch
-from stopclock.sources.warehouse import HISTORY, Warehouse
+from stopclock.sources.warehouse import Warehouse
 
 
 def _decoded(spark: SparkSession, folder: str, key: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _decoded(spark: SparkSession, folder: str, key: str) -> DataFrame:
 
 def _with_copy_of_history(source: Warehouse) -> Warehouse:
     target = Warehouse.scratch(source.spark)
-    target.table(HISTORY).append_load(source.trip_updates, "imported")
+    history.import_history(source.trip_updates, target)
     return target
 
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
@@ -24,8 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[str], None], names: Collection[str]) -> None:
-    """Run one independent Spark job per name at the same time, so that a small one does not idle the cluster."""
-    with ThreadPoolExecutor(len(names)) as threads:
-        for outcome in [threads.submit(inheritable_thread_target(spark)(job), name) for name in names]:
+def side_by_side(spark: SparkSession, job: Callable[[Item], None], items: Collection[Item]) -> None:
+    """Run one independent Spark job per item at the same time, so that a small one does not idle the cluster."""
+    with ThreadPoolExecutor(len(items)) as threads:
+        for outcome in [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]:
             outcome.result()

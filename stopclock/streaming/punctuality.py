@@ -1,6 +1,7 @@
 """Streams that score predictions against the timetable as they reach the history.
 
-A prediction is scored against the timetable that the stream was started with.
+A prediction is scored against the timetable that the stream was started with, so restart these streams after
+a refresh. They resume where they stopped.
 """
 
 from datetime import timedelta

@@ -8,7 +8,7 @@ from stopclock.plans.history import COMPACTED, LATEST, QUARANTINE
 from stopclock.plans.marts import ROUTE_MART
 from stopclock.plans.trip_versions import VERSIONS
 from stopclock.streaming import punctuality, tracking
-from tests.builders import archive, line, prediction, put, snapshot
+from tests.builders import archive, deliver, line, prediction, put, snapshot
 from tests.compare import assert_same_rows
 
 TWO_EVENTS = [("Red", 2, 230.0, 230.0, 1, 50.0)]
@@ -50,6 +50,13 @@ def test_streams_carry_delivered_files_through_to_the_live_tables(run, warehouse
     assert [warehouse.table(spec).read().count() for spec in (punctuality.DELAYS, tracking.TRIP_BOARD)] == [3, 1]
 
 
+def test_an_exported_history_is_imported_once(run, warehouse, tmp_path):
+    deliver(tmp_path / "export", "trip_updates", [prediction()])
+    for _ in range(2):
+        assert run("import-history ~/export/trip_updates.parquet ~/warehouse") == cli.OK
+    assert_same_rows(warehouse.trip_updates, [tuple(prediction().values())])
+
+
 def test_the_exit_status_tells_bad_data_from_a_failed_job(run, warehouse, tmp_path):
     assert run("check ~/warehouse") == cli.JOB_FAILED
     assert run("land ~/snapshots ~/landing") == cli.OK

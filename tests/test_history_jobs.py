@@ -70,6 +70,14 @@ def test_the_daily_mart_does_not_depend_on_where_loads_are_split(spark, odd_fold
     assert_matches_sql(result, odd_folder, duckdb_statements()["incremental_daily_mart"])
 
 
+def test_the_daily_mart_is_not_rebuilt_from_a_history_that_lacks_its_loads(spark, warehouse):
+    mart = DailyMart(warehouse, frame(spark, "stop_times", [call()]))
+    mart.apply("elsewhere", frame(spark, "trip_updates", [prediction()]))
+    with pytest.raises(ValueError, match="elsewhere"):
+        mart.rebuild(FIRST_DAY, SECOND_DAY)
+    assert mart.read().count() == 1
+
+
 def test_the_daily_mart_resumes_corrects_earlier_dates_and_rebuilds_a_range(spark, warehouse, monkeypatch):
     def figures():
         return mart.read().select("service_date", "total_stop_events", "median_delay_seconds")

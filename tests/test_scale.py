@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stopclock.operators import disruptions, marts, network, stop_service
+from stopclock.operators import disruptions, marts, network, skew, stop_service
 from stopclock.operators.events import arrival_events
-from stopclock.operators.skew import lookup, with_preceding
 from stopclock.operators.visits import latest_visits, visit_delays
 from stopclock.queries import catalog, duckdb_statements
 from stopclock.sources.warehouse import Warehouse
@@ -45,9 +44,13 @@ def test_the_route_mart_reads_only_the_columns_it_needs_and_stays_in_the_jvm(spa
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_a_past_moment_is_pushed_into_the_scan(spark, odd_folder):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "LessThanOrEqual(ingested_at,2026-10-23" in plan_of(catalog()["route_disruptions"](spark, odd_folder))
+@pytest.mark.parametrize("name", ["trip_performance", "on_time_by_route", "on_time_by_route_visits"])
+def test_a_timetable_above_the_limit_is_not_broadcast(spark, odd_folder, monkeypatch, name):
+    assert "BroadcastHashJoin" in plan_of(catalog()[name](spark, odd_folder))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CALLS", 10)
+    result = catalog()[name](spark, odd_folder)
+    assert_matches_sql(result, odd_folder, duckdb_statements()[name])
+    assert "Broadcast" not in plan_of(result)
 
 
 def test_copies_on_both_sides_are_counted_without_being_paired(spark):
@@ -56,7 +59,8 @@ def test_copies_on_both_sides_are_counted_without_being_paired(spark):
     assert rows_of(marts.by_route(events)) == [("Red", 10**12, 7.0, 7.0, 10**12, 100.0)]
 
 
-def test_a_hot_trip_and_stop_is_split_over_tasks(spark):
+def test_a_hot_trip_and_stop_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CALLS", 10)
     trip = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
     history = copies(spark, "trip_updates", prediction(), 300_000).withColumns(
         {"trip_id": trip, "stop_id": trip, "arrival_time": EIGHT + F.pmod(F.hash("id"), F.lit(9999))}
@@ -72,7 +76,7 @@ def test_a_hot_trip_and_stop_is_split_over_tasks(spark):
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
     rows = spark.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS noise", "if(id % 3 = 0, 0, id % 999) AS key")
     with settings(spark, AS_IF_LARGE):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("noise"), F.max("count"))
+        joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("noise"), F.max("count"))
         joined.collect()
         assert "skew=true" in plan_of(joined)
 
@@ -96,7 +100,8 @@ def test_a_scan_in_blocks_equals_one_window(spark):
         "id % 2 AS key", "hash(id) % 300 AS time", "id", "if(id % 7 = 0, hash(id, 1), NULL) AS value"
     )
     earlier = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
-    blocked = with_preceding(rows, ["key"], ["time", "id"], 10, top=(F.max, F.col("value")), place=(F.sum, F.lit(1)))
+    aggregates = {"top": (F.max, F.col("value")), "place": (F.sum, F.lit(1))}
+    blocked = skew.with_preceding(rows, ["key"], ["time", "id"], 10, **aggregates)
     expected = rows.select("id", F.max("value").over(earlier), F.count("*").over(earlier))
     assert_same_rows(blocked.select("id", "top", "place"), expected)
 
