@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import STANDARD, Tolerance
@@ -95,6 +95,22 @@ def earliest_arrivals(visits: DataFrame, origin: str, change_seconds: int = 120)
     )
 
 
+def _planned_and_actual(timed_visits: DataFrame, day_start: Column) -> DataFrame:
+    """Each visit twice: ``as_planned`` with its scheduled epochs, and with its actual ones unless it was skipped."""
+    is_served = ~F.col("schedule_relationship").eqNullSafe("SKIPPED")
+    planned = F.struct(
+        F.lit(True).alias("as_planned"),
+        (day_start + F.col("arrival_clock")).alias("arrival_time"),
+        (day_start + F.col("departure_clock")).alias("departure_time"),
+    )
+    actual = F.struct(
+        F.lit(False).alias("as_planned"),
+        F.when(is_served, F.col("arrival_time")).alias("arrival_time"),
+        F.when(is_served, F.col("departure_time")).alias("departure_time"),
+    )
+    return timed_visits.select(*VISIT_KEY, F.inline(F.array(planned, actual)))
+
+
 def journey_reliability(
     visits: DataFrame,
     stop_times: DataFrame,
@@ -111,20 +127,7 @@ def journey_reliability(
     if the plan had a journey and reality none, and ``late`` if it took more than the tolerance longer.
     """
     day_start = service_day_epoch(parse_service_date("start_date"), zone)
-    is_served = ~F.col("schedule_relationship").eqNullSafe("SKIPPED")
-    timings = (
-        F.struct(
-            F.lit(as_planned).alias("as_planned"),
-            *(
-                (day_start + F.col(f"{side}_clock") if as_planned else F.when(is_served, F.col(f"{side}_time"))).alias(
-                    f"{side}_time"
-                )
-                for side in ("arrival", "departure")
-            ),
-        )
-        for as_planned in (True, False)
-    )
-    calls = materialize(with_own_call(visits, stop_times).select(*VISIT_KEY, F.inline(F.array(*timings))))
+    calls = materialize(_planned_and_actual(with_own_call(visits, stop_times), day_start))
     day = ["start_date", "as_planned"]
     starts = (
         calls.where(F.col("stop_id").isin(*origins))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.parsing import parse_service_date
 from stopclock.operators.quality import with_outcome
 from stopclock.operators.visits import VISIT_KEY, latest_visits
-from stopclock.plans.landing import accepted_rows, judge_files
+from stopclock.plans.landing import accepted_rows, assess_files
 from stopclock.schemas import RECORD, TRIP_UPDATES
 from stopclock.session import side_by_side
 from stopclock.sources.storage import Scratch, materialize
@@ -73,6 +73,6 @@ def merge_predictions(trip_updates: DataFrame, warehouse: Warehouse, spec: Table
 
 def merge_landing_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the good landing files into the table of latest predictions; return the verdict on each file."""
-    verdicts = materialize(judge_files(files))
+    verdicts = materialize(assess_files(files))
     merge_predictions(accepted_rows(files, verdicts), warehouse)
     return verdicts

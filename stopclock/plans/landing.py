@@ -61,7 +61,7 @@ def land_feed(snapshots: DataFrame, landing_folder: str) -> DataFrame:
     return materialize(landing_plan(snapshots, landing_folder))
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def assess_files(files: DataFrame) -> DataFrame:
     """The verdict on each landing file: whether it is ``loaded``, with how many rows, or else why not."""
     is_good = F.col("reason").isNull()
     return jsonl.check_files(files).select(
@@ -92,7 +92,7 @@ def load_landing(
     retry under the same ``load_id`` loads only once. ``loaded_at`` (UTC) overrides the files' landing times. With
     ``strict``, one bad file stops the load before anything is appended.
     """
-    verdicts = materialize(judge_files(files))
+    verdicts = materialize(assess_files(files))
     rejection = F.when(~F.col("loaded"), F.struct("file_name", "bad_line", "reason"))
     row_count, rejected, bad = verdicts.agg(F.sum("row_count"), F.count(rejection), F.min(rejection)).first()
     if rejected:

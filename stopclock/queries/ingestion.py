@@ -55,7 +55,7 @@ def jsonl_sink(spark: SparkSession, folder: str) -> DataFrame:
 def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records that a load would take from the landing files, each with its file."""
     files = Warehouse(spark, folder).read("landing_files")
-    return landing.accepted_rows(files, landing.judge_files(files)).select("file_id", *RECORD)
+    return landing.accepted_rows(files, landing.assess_files(files)).select("file_id", *RECORD)
 
 
 def landing_bad_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ _STRICT_JSON = {
 }
 
 # Nearly every line has exactly the record's keys, in order, with plain values. Such a line is good on sight,
-# which spares it the JSON parses that it takes to judge any other.
+# which spares it the JSON parses that it takes to check any other.
 _PLAIN_VALUES = {"string": r'"[^"\\\x00-\x1f]*+"', "bigint": "-?(?:0|[1-9][0-9]{0,17}+)"}
 _PLAIN_FIELDS = ", ?".join(f'"{key}": ?(?:{_PLAIN_VALUES[kind]}|null)' for key, kind in RECORD.items())
 _PLAIN_LINE = rf"\A\{{{_PLAIN_FIELDS}\}}\z"

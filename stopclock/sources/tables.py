@@ -26,8 +26,8 @@ _LOADED = "_LOADED"
 class TableSpec:
     """Name, columns and layout of a stored table.
 
-    Partitions are replaced by the first ``partition_by`` column. Its values are listed by the coordinating
-    process, so it must be something few, like a date or a bucket number, and never null.
+    Partitions are replaced by the first ``partition_by`` column. Its values are collected for that, so
+    they must be few, like dates or bucket numbers, and never null.
     """
 
     name: str

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators.feed import flatten
-from stopclock.plans.landing import accepted_rows, judge_files
+from stopclock.plans.landing import accepted_rows, assess_files
 from stopclock.plans.schedule import apply_archives
 from stopclock.schemas import FEED_SNAPSHOTS, LANDING_FILES, TRIP_UPDATES
 from stopclock.sources.protobuf import decode_snapshots, unreadable_snapshots
@@ -61,7 +61,7 @@ def start_landing_load(
     def load(batch: DataFrame, number: int) -> None:
         batch, load_id = spread(batch), batch_load_id(name, number)
         first_deliveries = (
-            judge_files(batch.withColumn("sha256", F.sha2("content", 256)))
+            assess_files(batch.withColumn("sha256", F.sha2("content", 256)))
             .groupBy(*_FILE_IDENTITY)
             .agg(F.min(F.struct(*_VERDICT)).alias("verdict"))
             .join(landing_log.read().where(F.col("load_id") != load_id), list(_FILE_IDENTITY), "left_anti")

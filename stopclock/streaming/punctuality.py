@@ -164,7 +164,7 @@ def start_disruption_alerts(
     name = "alerts"
     tallies = warehouse.table(QUARTER_HOUR_TALLIES)
 
-    def review(batch: DataFrame, number: int) -> None:
+    def update(batch: DataFrame, number: int) -> None:
         load_id = batch_load_id(name, number)
         added = _quarter_hour_tallies(arrival_events(batch, stop_times, zone), tolerance)
         tallies.overwrite_partitions(added.withColumn("load_id", F.lit(load_id)))
@@ -180,4 +180,4 @@ def start_disruption_alerts(
         warehouse.table(ALERTS).replace(days, alerts)
 
     predictions = trip_updates.select(*_SCORING_COLUMNS, "feed_timestamp")
-    return for_each_batch(predictions, warehouse, name, poll_interval, review)
+    return for_each_batch(predictions, warehouse, name, poll_interval, update)

@@ -33,5 +33,5 @@ def for_each_batch(
 
 
 def batch_load_id(stream_name: str, batch_number: int) -> str:
-    """The load id of a batch. A replayed batch gets the same one, and so replaces its first attempt."""
+    """The load id of a batch. A replayed batch gets the same one, and so is stored only once."""
     return f"{stream_name}-{batch_number:08d}"

@@ -1,7 +1,8 @@
 """Comparing Spark results with rows from elsewhere, regardless of order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -65,6 +66,18 @@ def assert_matches_sql(frame: DataFrame, folder: str | Path, statement: str) ->
     return len(actual)
 
 
+@contextmanager
+def run_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the ``name`` of every selected test of a module, a few at a time.
+
+    Small Spark jobs mostly wait, so this takes a fraction of the time. Each test then collects its own outcome.
+    """
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(4) as threads:
+        yield {name: threads.submit(check, name) for name in names}
+        threads.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""

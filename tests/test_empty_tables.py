@@ -5,18 +5,20 @@ import pytest
 from stopclock.queries import catalog
 from stopclock.schemas import RAW_TABLES
 from tests.builders import deliver
+from tests.compare import run_ahead
 
 ROWS_WITHOUT_DATA = {"build_models": 7, "quality_report": 6, "timezone_skew_audit": 1}
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
+def results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in RAW_TABLES:
-        deliver(folder, name, [])
-    return str(folder)
+    for table in RAW_TABLES:
+        deliver(folder, table, [])
+    with run_ahead(request, lambda name: catalog()[name](spark, str(folder)).collect()) as outcomes:
+        yield outcomes
 
 
-@pytest.mark.parametrize(("name", "query"), catalog().items(), ids=list(catalog()))
-def test_query_runs_on_empty_tables(spark, empty_folder, name, query):
-    assert len(query(spark, empty_folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("name", catalog())
+def test_query_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)

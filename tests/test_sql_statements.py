@@ -3,12 +3,21 @@
 import pytest
 
 from stopclock.queries import catalog, duckdb_statements
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_ahead
 
 QUERIES = catalog()
 STATEMENTS = duckdb_statements()
 
 
+@pytest.fixture(scope="module")
+def matching_rows(request, spark, folder):
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+    with run_ahead(request, compare) as outcomes:
+        yield outcomes
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, folder, name):
-    assert assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name]) > 0
+def test_query_matches_its_statement(matching_rows, name):
+    assert matching_rows[name].result() > 0
