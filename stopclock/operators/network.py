@@ -42,9 +42,11 @@ def _ride(calls: DataFrame, boardings: DataFrame, day: list[str], search: list[s
     Boardings are merged into their run's calls, and a running minimum says whether any lies behind a call. That
     is linear in the length of the run, where pairing boardings with alightings would be quadratic.
     """
-    run = [*day, "trip_id"]
+    run = ["trip_id", *day]
     alightings = calls.drop("departure_time").join(boardings.select(*run, *search).distinct(), run)
-    behind = Window.partitionBy(*run, *search).orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
+    # At one place in the run, alightings come first: they have no departure time.
+    along_run = Window.partitionBy(*run, *search).orderBy("stop_sequence", F.asc_nulls_first("departure_time"))
+    behind = along_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         alightings.unionByName(boardings, allowMissingColumns=True)
         .withColumn("aboard_since", F.min("departure_time").over(behind))

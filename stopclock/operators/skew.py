@@ -36,7 +36,7 @@ def with_spell(rows: DataFrame, keys: Sequence[str], time: str, gap: int, name:
     No spell can end within a slot of ``gap`` seconds, so only the first and last time of each slot are put in
     order. However busy a key is, that is a few rows per hour.
     """
-    slotted = rows.withColumn("slot", floor_to(time, gap))
+    slotted = rows.withColumn("slot", F.floor(F.col(time) / gap))
     slots = slotted.groupBy(*keys, "slot").agg(F.min(time).alias("opens"), F.max(time).alias("closes"))
     in_order = Window.partitionBy(*keys).orderBy("slot")
     continues = F.try_subtract("opens", F.lag("closes").over(in_order)) <= gap

@@ -79,7 +79,7 @@ class Table:
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions. The files of the others are not opened."""
-        return self.read().where(F.col(self._partition_column).isin(list(values)))
+        return self.read().where(F.col(self._partition_column).cast("string").isin(*map(str, values)))
 
     def partitions(self) -> list[str]:
         """The stored partition values, as they appear in folder names."""
