@@ -12,7 +12,8 @@ from tests.odd_tables import odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a task that fails, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Hundreds of tiny jobs never repay the optimizing compiler.

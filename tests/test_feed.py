@@ -2,13 +2,17 @@
 
 import json
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark import TaskContext
+
 from stopclock.operators.feed import entities, flatten
 from stopclock.plans.landing import land_feed
 from stopclock.queries import ingestion
 from stopclock.schemas import RECORD
-from stopclock.sources.files import read_snapshot_files
+from stopclock.sources import jsonl
+from stopclock.sources.files import TaskFolder, read_landing_files, read_snapshot_files
 from stopclock.sources.protobuf import decode_snapshots
 from tests import brute_force
 from tests.brute_force import pick
@@ -116,3 +120,20 @@ def test_landing_a_folder_writes_one_batch_per_readable_snapshot(spark, tmp_path
     assert full.match("feed_id=7/trip_updates_20260308T023003Z.*.jsonl") and empty.read_text() == ""
     first = json.loads(full.read_text(encoding="utf-8").splitlines()[0])
     assert list(first) == list(RECORD) and first["vehicle_id"] is None and first["route_id"] == 'Ö"1'
+
+
+def test_a_task_that_is_lost_while_landing_leaves_no_half_batch(spark, tmp_path, monkeypatch):
+    class LostOnce(TaskFolder):
+        @contextmanager
+        def create(self, name):
+            with super().create(name) as stream:
+                if TaskContext.get().attemptNumber() == 0:
+                    stream.write(b"half a line")
+                    raise OSError("lost")
+                yield stream
+
+    monkeypatch.setattr(jsonl, "TaskFolder", LostOnce)
+    land_feed(frame(spark, "feed_snapshots", [(1, 1, FETCHED, snapshot(prediction()))]), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.part"))) == 1
+    (batch,) = read_landing_files(spark, tmp_path).collect()
+    assert json.loads(batch.content)["trip_id"] == "T1"
