@@ -5,7 +5,7 @@ from their histograms. A late load thereby corrects the earlier dates that it be
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from stopclock.functions.times import DEFAULT_ZONE, to_seconds, to_timestamp
 from stopclock.operators.distributions import histogram
 from stopclock.operators.events import arrival_events
 from stopclock.operators.marts import MEASURES, measures
-from stopclock.sources.tables import TableSpec, checked_load_id, distinct_values
+from stopclock.sources.tables import TableSpec, checked_load_id
 from stopclock.sources.warehouse import HISTORY, Warehouse
 
 _KEY = {"service_date": "date", "route_id": "string"}
@@ -62,25 +62,16 @@ class DailyMart:
     def applied_loads(self) -> list[str]:
         return self._applied.names()
 
-    def apply(self, load_id: str, trip_updates: DataFrame) -> list[date]:
-        """Add one load unless it has been applied, and return the service dates that it changed.
-
-        The load is recorded last. If the job stops before that, applying it again replaces its own histogram.
-        """
-        marker = self._applied / checked_load_id(load_id)
-        if marker.exists():
-            return []
-        self._counts.overwrite_partitions(self._histogram(trip_updates.withColumn("load_id", F.lit(load_id))))
-        touched = distinct_values(self._counts.read().where(F.col("load_id") == load_id), "service_date")
-        self._mart.overwrite_partitions(self._measures(touched))
-        marker.write_text("\n".join(map(str, touched)))
-        return touched
+    def apply(self, load_id: str, trip_updates: DataFrame) -> None:
+        """Add one load, unless it has been applied."""
+        if checked_load_id(load_id) not in self.applied_loads():
+            self._add([load_id], trip_updates.withColumn("load_id", F.lit(load_id)))
 
     def catch_up(self) -> list[str]:
-        """Apply the finished loads of the warehouse's history that are still missing, and return their ids."""
+        """Add, in one pass, the finished loads of the warehouse's history that are missing. Return their ids."""
         pending = sorted(set(self._history.finished_loads()) - set(self.applied_loads()))
-        for load_id in pending:
-            self.apply(load_id, self._history.read_load(load_id))
+        if pending:
+            self._add(pending, self._history.read_partitions(pending))
         return pending
 
     def rebuild(self, first: date, last: date) -> None:
@@ -98,10 +89,20 @@ class DailyMart:
         self._counts.replace(dates, self._histogram(rows))
         self._mart.replace(dates, self._measures(dates))
 
+    def _add(self, load_ids: list[str], trip_updates: DataFrame) -> None:
+        """The loads are recorded last. If the job stops before that, adding them again replaces their histograms."""
+        self._counts.recover()
+        self._mart.recover()
+        self._counts.overwrite_partitions(self._histogram(trip_updates))
+        touched = {load_id: self._counts.partitions(load_id) for load_id in load_ids}
+        self._mart.overwrite_partitions(self._measures(itertools.chain(*touched.values())))
+        for load_id, dates in touched.items():
+            (self._applied / load_id).write_text("\n".join(dates))
+
     def _histogram(self, trip_updates: DataFrame) -> DataFrame:
         events = arrival_events(trip_updates, self._stop_times, self._zone)
         return histogram(events, [*_KEY, "load_id"], "delay_seconds")
 
-    def _measures(self, dates: list[date]) -> DataFrame:
+    def _measures(self, dates: Iterable[date | str]) -> DataFrame:
         counts = histogram(self._counts.read_partitions(dates), list(_KEY), "delay_seconds")
         return measures(counts, list(_KEY), self._tolerance)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
@@ -31,7 +38,7 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
 
     def names(self, holding: str | None = None) -> list[str]:
-        """The entries of this folder in order, or only the subfolders that are ``holding`` a certain file."""
+        """The entries of this folder in order, or only the subfolders that are ``holding`` a certain entry."""
         pattern = self / (f"*/{holding}" if holding else "*")
         paths = [entry.getPath() for entry in self._file_system.globStatus(pattern._hadoop_path) or []]
         return sorted((path.getParent() if holding else path).getName() for path in paths)

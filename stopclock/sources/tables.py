@@ -11,8 +11,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stopclock.schemas import Columns, ddl, quoted
 from stopclock.sources.storage import Location, Scratch
@@ -57,6 +56,10 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _overwrite(writer: DataFrameWriter, target: Location, overwrite_mode: str) -> None:
+    writer.option("partitionOverwriteMode", overwrite_mode).parquet(target.path, mode="overwrite")
+
+
 class Table:
     """One table of a warehouse folder."""
 
@@ -78,13 +81,15 @@ class Table:
         return self._scan(self.location) if self.exists() else self._empty()
 
     def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows of some partitions. The files of the others are not opened."""
-        return self.read().where(F.col(self._partition_column).cast("string").isin(*map(str, values)))
+        """The rows of some partitions. The files of the others are not even listed."""
+        stored = sorted(set(map(str, values)) & set(self.partitions()))
+        return self._scan(self.location, *map(self._partition, stored)) if stored else self._empty()
 
-    def partitions(self) -> list[str]:
-        """The stored partition values, as they appear in folder names."""
+    def partitions(self, load_id: str | None = None) -> list[str]:
+        """The stored partition values as text, or only those that have a subfolder for one load."""
         prefix = f"{self._partition_column}="
-        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+        names = self.location.names(holding=load_id and f"load_id={load_id}")
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` must not be read from it."""
@@ -99,7 +104,7 @@ class Table:
 
         A retry cannot double any row: a finished load stays as it is, and an unfinished one is written anew.
         """
-        folder = self.location / f"load_id={checked_load_id(load_id)}"
+        folder = self._partition(checked_load_id(load_id))
         if (folder / _LOADED).exists():
             log.warning("Load %s of %s was finished earlier; nothing is added", load_id, self.spec.name)
             return
@@ -112,8 +117,8 @@ class Table:
         return [name.removeprefix("load_id=") for name in self.location.names(holding=_LOADED)]
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load, without listing the others."""
-        return self._scan(self.location / f"load_id={load_id}").withColumn("load_id", F.lit(load_id))
+        """The rows of one load."""
+        return self._scan(self.location, self._partition(load_id))
 
     def upsert(self, changes: DataFrame, keys: list[str], merge: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Fold ``changes`` into the partitions that they touch, and return those partitions' values.
@@ -168,10 +173,9 @@ class Table:
             self.overwrite(self._empty())
         else:
             self.overwrite_partitions(self._scan(self._staging))
-            no_rows = self._empty().drop(*self.spec.partition_by)
+            no_rows = self._empty().drop(self._partition_column).write.partitionBy(list(self.spec.partition_by[1:]))
             for value in set(pending["emptied"]) & set(self.partitions()):
-                partition = self.location / f"{self._partition_column}={value}"
-                no_rows.write.parquet(partition.path, mode="overwrite")
+                _overwrite(no_rows, self._partition(value), "static")
         self._note.write_text("")
 
     @property
@@ -191,8 +195,12 @@ class Table:
         self.overwrite(rows)
         self._note.write_text("")
 
-    def _scan(self, location: Location) -> DataFrame:
-        stored = self._spark.read.schema(ddl(self.spec.columns)).parquet(location.path)
+    def _partition(self, value: str) -> Location:
+        return self.location / f"{self._partition_column}={value}"
+
+    def _scan(self, base: Location, *parts: Location) -> DataFrame:
+        reader = self._spark.read.schema(ddl(self.spec.columns)).option("basePath", base.path)
+        stored = reader.parquet(*(part.path for part in parts or [base]))
         return stored.selectExpr([quoted(name) for name in self.spec.columns])
 
     def _empty(self) -> DataFrame:
@@ -204,5 +212,4 @@ class Table:
         if self.spec.partition_by:
             # Few files per partition, while adaptive execution still splits a big partition over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
-        writer = rows.write.partitionBy(list(self.spec.partition_by))
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location.path, mode="overwrite")
+        _overwrite(rows.write.partitionBy(list(self.spec.partition_by)), self.location, overwrite_mode)

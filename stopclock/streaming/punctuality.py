@@ -4,7 +4,7 @@ A prediction is scored against the timetable that the stream was started with, s
 a refresh. They resume where they stopped.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from stopclock.operators.visits import visit_delays
 from stopclock.plans.history import merge_predictions
 from stopclock.plans.marts import publish_marts
 from stopclock.schemas import TRIP_UPDATES
-from stopclock.sources.tables import TableSpec, distinct_values
+from stopclock.sources.tables import TableSpec
 from stopclock.sources.warehouse import Warehouse
 from stopclock.streaming.runner import POLL_INTERVAL, batch_load_id, for_each_batch, writer
 
@@ -168,7 +168,7 @@ def start_disruption_alerts(
         load_id = batch_load_id(name, number)
         added = _quarter_hour_tallies(arrival_events(batch, stop_times, zone), tolerance)
         tallies.overwrite_partitions(added.withColumn("load_id", F.lit(load_id)))
-        touched = distinct_values(tallies.read().where(F.col("load_id") == load_id), "day")
+        touched = map(date.fromisoformat, tallies.partitions(load_id))
         # A window that starts before midnight reaches into the next day.
         days = {day - timedelta(back) for day in touched for back in (0, 1)}
         needed = tallies.read_partitions({day + timedelta(ahead) for day in days for ahead in (0, 1)})

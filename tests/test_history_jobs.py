@@ -98,3 +98,8 @@ def test_the_daily_mart_resumes_corrects_earlier_dates_and_rebuilds_a_range(spar
     DailyMart(warehouse, frame(spark, "stop_times", [call(clock="07:59:00")])).rebuild(FIRST_DAY, FIRST_DAY)
     assert_same_rows(figures(), [(FIRST_DAY, 2, 75.0), (SECOND_DAY, 1, 50.0)])
     assert set(second_day.iterdir()) == files_of_second_day
+
+    DailyMart(warehouse, frame(spark, "stop_times", [])).rebuild(FIRST_DAY, FIRST_DAY)
+    assert_same_rows(figures(), [(SECOND_DAY, 1, 50.0)])
+    mart.apply("both", frame(spark, "trip_updates", [prediction(5), next_day(70)]))
+    assert_same_rows(figures(), [(FIRST_DAY, 1, 5.0), (SECOND_DAY, 2, 60.0)])
