@@ -9,7 +9,8 @@ from stopclock.functions.measures import weight_where
 from stopclock.functions.parsing import number_is_set, parse_service_date, text_is_set
 from stopclock.functions.times import POLL_SECONDS, floor_to, to_seconds, to_timestamp
 from stopclock.operators.distributions import distribution, histogram, median
-from stopclock.operators.visits import RECENCY, VISIT_KEY, identified
+from stopclock.operators.ordered import OrderedScan, greatest
+from stopclock.operators.visits import RECENCY, VISIT_KEY, identified, named_runs
 
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KiB per sketch.
 _SKETCH_BITS = 14
@@ -109,16 +110,14 @@ def service_volume(trip_updates: DataFrame) -> DataFrame:
 
 
 def prediction_accuracy(trip_updates: DataFrame, horizons: Sequence[int] = (0, 5, 10, 20, 30, 60)) -> DataFrame:
-    """How far earlier predictions were from a visit's final one, per route and minutes of notice.
-
-    Repeats collapse before the window, so it sees only the distinct predictions of one visit.
-    """
+    """How far earlier predictions were from a visit's final one, per route and minutes of notice."""
     predictions = (
         identified(trip_updates)
         .groupBy(*VISIT_KEY, "feed_timestamp", "arrival_time")
         .agg(F.max(F.struct(*RECENCY)).alias("row"))
     )
-    compared = predictions.withColumn("final", F.max("row").over(Window.partitionBy(VISIT_KEY))).where(
+    by_age = OrderedScan(VISIT_KEY, ["feed_timestamp", "arrival_time"], bound=named_runs(trip_updates))
+    compared = by_age.following(predictions, final=greatest("row")).where(
         number_is_set("final.arrival_time")
         & number_is_set("arrival_time")
         & number_is_set("feed_timestamp")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.functions.parsing import number_is_set, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, HOUR, service_day_epoch
 from stopclock.operators.components import LINKS_PER_TASK, with_component
+from stopclock.operators.ordered import OrderedScan, least
 from stopclock.operators.skew import lookup
 from stopclock.operators.visits import VISIT_KEY, served, with_own_call
 from stopclock.sources.storage import Scratch, materialize
@@ -36,7 +37,9 @@ def _board(calls: DataFrame, riders: DataFrame, day: list[str]) -> DataFrame:
     )
 
 
-def _ride(calls: DataFrame, boardings: DataFrame, day: list[str], search: list[str]) -> DataFrame:
+def _ride(
+    calls: DataFrame, boardings: DataFrame, day: list[str], search: list[str], along_run: OrderedScan
+) -> DataFrame:
     """Every arrival that follows one of the ``boardings`` on its run.
 
     Boardings are merged into their run's calls, and a running minimum says whether any lies behind a call. That
@@ -44,12 +47,9 @@ def _ride(calls: DataFrame, boardings: DataFrame, day: list[str], search: list[s
     """
     run = ["trip_id", *day]
     alightings = calls.drop("departure_time").join(boardings.select(*run, *search).distinct(), run)
-    # At one place in the run, alightings come first: they have no departure time.
-    along_run = Window.partitionBy(*run, *search).orderBy("stop_sequence", F.asc_nulls_first("departure_time"))
-    behind = along_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moves = alightings.unionByName(boardings, allowMissingColumns=True)
     return (
-        alightings.unionByName(boardings, allowMissingColumns=True)
-        .withColumn("aboard_since", F.min("departure_time").over(behind))
+        along_run.preceding(moves, aboard_since=least("departure_time"))
         .where(F.col("arrival_time") > F.col("aboard_since"))
         .select(*day, *search, "stop_id", "arrival_time")
     )
@@ -66,11 +66,13 @@ def _explore(calls: DataFrame, starts: DataFrame, day: list[str], change_seconds
     scratch = Scratch(calls.sparkSession)
     search = starts.drop(*day, "stop_id", "ready").columns
     place = [*day, *search, "stop_id"]
+    # At one place in a run, alightings come before boardings, as they have no departure time.
+    along_run = OrderedScan(["trip_id", *day, *search], ["stop_sequence", "departure_time", "stop_id"], bound=calls)
     riders, best, rides = starts, None, 0
     while True:
         rides += 1
         boardings = scratch.keep(_board(calls, riders, day))
-        found = _ride(calls, boardings, day, search).withColumn("rides", F.lit(rides))
+        found = _ride(calls, boardings, day, search, along_run).withColumn("rides", F.lit(rides))
         known = found if best is None else found.unionByName(best.drop("improved"))
         before = F.min(F.when(F.col("rides") < rides, F.col("arrival_time")))
         best = scratch.keep(

@@ -1,31 +1,31 @@
-"""How trips ran: where they lose time, what they skip, and how lateness passes from one to the next.
-
-Windows here cover one run, whose visits are the distinct stops of one trip on one day.
-"""
+"""How trips ran: where they lose time, what they skip, and how lateness passes from one to the next."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import STANDARD, Tolerance, weight_where
 from stopclock.functions.parsing import text_is_set
+from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators.distributions import distribution, histogram, median, quantile
-from stopclock.operators.skew import with_preceding
-from stopclock.operators.visits import ORDER_IN_RUN, RUN_KEY, run_ends
+from stopclock.operators.ordered import OrderedScan, count, nearest
+from stopclock.operators.visits import ORDER_IN_RUN, RUN_KEY, latest_visits, named_runs, run_ends, visit_delays
 from stopclock.sources.storage import materialize
 
-# Runs of one vehicle id are scanned in blocks of this many seconds.
-_VEHICLE_BLOCK_SECONDS = 1800
-
 
-def segment_running_times(scored_visits: DataFrame) -> DataFrame:
+def segment_running_times(trip_updates: DataFrame, stop_times: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per pair of successive stops: how long vehicles take, and how much delay they gain on the way."""
-    along_run = Window.partitionBy(RUN_KEY).orderBy(ORDER_IN_RUN)
-    traversals = scored_visits.select(
-        F.lag("stop_id").over(along_run).alias("from_stop_id"),
-        F.col("stop_id").alias("to_stop_id"),
-        (F.col("arrival_time") - F.lag("arrival_time").over(along_run)).alias("seconds"),
-        (F.col("delay_seconds") - F.lag("delay_seconds").over(along_run)).alias("gain"),
-    ).where(F.col("from_stop_id").isNotNull())
+    visits = visit_delays(latest_visits(trip_updates), stop_times, zone)
+    traversals = (
+        OrderedScan(RUN_KEY, ORDER_IN_RUN, bound=stop_times)
+        .preceding(visits, previous=nearest(F.struct("stop_id", "arrival_time", "delay_seconds")))
+        .where(F.col("previous").isNotNull())
+        .select(
+            F.col("previous.stop_id").alias("from_stop_id"),
+            F.col("stop_id").alias("to_stop_id"),
+            (F.col("arrival_time") - F.col("previous.arrival_time")).alias("seconds"),
+            (F.col("delay_seconds") - F.col("previous.delay_seconds")).alias("gain"),
+        )
+    )
     segment = ["from_stop_id", "to_stop_id"]
     counts = traversals.groupBy(*segment, "seconds").agg(F.count("*").alias("weight"), F.sum("gain").alias("gain"))
     return distribution(counts, segment, "seconds").agg(
@@ -36,27 +36,31 @@ def segment_running_times(scored_visits: DataFrame) -> DataFrame:
     )
 
 
-def skipped_stretches(visits: DataFrame) -> DataFrame:
-    """Each unbroken stretch of stops that a run skipped, as on a detour, and where it resumed."""
-    along_run = Window.partitionBy(RUN_KEY).orderBy(ORDER_IN_RUN)
+def skipped_stretches(trip_updates: DataFrame) -> DataFrame:
+    """Each unbroken stretch of stops that a run skipped, as on a detour, and where it resumed.
+
+    A stretch and the visit that ends it have the same number of served visits before them.
+    """
     is_skipped = F.col("schedule_relationship").eqNullSafe("SKIPPED")
-    skips = visits.withColumns(
-        {
-            "served_so_far": F.count_if(~is_skipped).over(along_run),
-            "next_stop_id": F.lead("stop_id").over(along_run),
-        }
-    ).where(is_skipped)
-    first, last = F.min(F.struct(*ORDER_IN_RUN, "route_id")), F.max(F.struct(*ORDER_IN_RUN, "next_stop_id"))
-    stretches = skips.groupBy("start_date", "trip_id", "served_so_far").agg(
-        first["stop_sequence"].alias("first_sequence"),
-        first["stop_id"].alias("first_stop_id"),
-        last["stop_sequence"].alias("last_sequence"),
-        last["stop_id"].alias("last_stop_id"),
-        first["route_id"].alias("route_id"),
-        F.count("*").alias("stop_count"),
-        last["next_stop_id"].alias("resumed_at_stop_id"),
+    visits = OrderedScan(RUN_KEY, ORDER_IN_RUN, bound=named_runs(trip_updates)).preceding(
+        latest_visits(trip_updates), served_before=count(~is_skipped), follows_skip=nearest(is_skipped)
+    )
+    skip = F.when(is_skipped, F.struct(*ORDER_IN_RUN, "route_id"))
+    first, last = F.min(skip), F.max(skip)
+    return (
+        visits.where(is_skipped | F.col("follows_skip"))
+        .groupBy("start_date", "trip_id", "served_before")
+        .agg(
+            first["stop_sequence"].alias("first_sequence"),
+            first["stop_id"].alias("first_stop_id"),
+            last["stop_sequence"].alias("last_sequence"),
+            last["stop_id"].alias("last_stop_id"),
+            first["route_id"].alias("route_id"),
+            F.count_if(is_skipped).alias("stop_count"),
+            F.max(F.when(~is_skipped, F.col("stop_id"))).alias("resumed_at_stop_id"),
+        )
+        .drop("served_before")
     )
-    return stretches.drop("served_so_far")
 
 
 def worst_trips(
@@ -85,11 +89,7 @@ def worst_trips(
 
 
 def knock_on_chains(scored_visits: DataFrame, tolerance: Tolerance = STANDARD) -> DataFrame:
-    """The runs that start late because their vehicle finished late, traced back to where the delay began.
-
-    A real vehicle makes a few dozen runs a day, but a placeholder id can stand for a whole fleet, so a
-    vehicle's day is scanned in blocks.
-    """
+    """The runs that start late because their vehicle finished late, traced back to where the delay began."""
     ends = run_ends(scored_visits, "arrival_time", "delay_seconds", "vehicle_id")
     runs = materialize(
         ends.select(
@@ -100,24 +100,12 @@ def knock_on_chains(scored_visits: DataFrame, tolerance: Tolerance = STANDARD) -
             F.col("last.delay_seconds").alias("end_delay"),
         ).where(text_is_set("vehicle_id"))
     )
-    duty, order = ["vehicle_id", "start_date"], ["started_at", "trip_id"]
-    placed = with_preceding(
-        runs,
-        duty,
-        order,
-        _VEHICLE_BLOCK_SECONDS,
-        place=(F.sum, F.lit(1)),
-        previous=(F.max, F.struct(*order, "end_delay")),
-    )
-    inherits = (tolerance.late("start_delay_seconds") & tolerance.late("previous.end_delay")).eqNullSafe(True)
-    # A chain consists of inheriting runs and the run before them, which ended late. No other run matters.
-    chained = materialize(
-        placed.withColumn("inherits", inherits).where(F.col("inherits") | tolerance.late("end_delay"))
-    )
-    root = F.when(~F.col("inherits"), F.struct("place", "trip_id"))
+    duty = OrderedScan(["vehicle_id", "start_date"], ["started_at", "trip_id"], bound=runs)
+    inherits = (tolerance.late("start_delay_seconds") & tolerance.late("previous_end_delay")).eqNullSafe(True)
+    placed = duty.preceding(runs, place=count(), previous_end_delay=nearest("end_delay"))
     return (
-        with_preceding(chained, duty, order, _VEHICLE_BLOCK_SECONDS, root=(F.max, root))
-        .where("inherits")
+        duty.preceding(placed, root=nearest(F.when(~inherits, F.struct("place", "trip_id"))))
+        .where(inherits)
         .select(
             "start_date",
             "trip_id",

@@ -1,12 +1,10 @@
-"""Joins and ordered scans that still spread over the cluster when one key holds much of the data."""
+"""Joins and sessions that still spread over the cluster when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions.times import floor_to
-
 # A call is two ids and a few numbers, so this many come to about 100 MB.
 MAX_BROADCAST_CALLS = 750_000
 
@@ -42,41 +40,3 @@ def with_spell(rows: DataFrame, keys: Sequence[str], time: str, gap: int, name:
     continues = F.try_subtract("opens", F.lag("closes").over(in_order)) <= gap
     began = F.max(F.when(~continues.eqNullSafe(True), F.col("opens"))).over(in_order)
     return slotted.join(slots.select(*keys, "slot", began.alias(name)), [*keys, "slot"]).drop("slot")
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
-
-
-_COMBINE = {F.max: F.greatest, F.sum: _add}
-
-
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block_size: int,
-    **aggregates: tuple[Callable[[Column], Column], Column],
-) -> DataFrame:
-    """Add ``F.max`` or ``F.sum`` of a value over the earlier rows of each group: ``name=(F.max, value)``.
-
-    It equals a window over the whole group, but the group is cut into blocks of ``block_size`` along the first
-    ``order`` column, a number. Blocks are scanned in parallel, and only one summary per block is carried on.
-    The keys and that column must not be null.
-    """
-    blocked = rows.withColumn("block", floor_to(order[0], block_size))
-    earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("block").rowsBetween(*earlier)
-    within = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*earlier)
-
-    summaries = blocked.groupBy(*keys, "block").agg(
-        *(aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items())
-    )
-    carried = summaries.withColumns(
-        {name: aggregate(F.col(name)).over(across) for name, (aggregate, _) in aggregates.items()}
-    )
-    totals = {
-        name: _COMBINE[aggregate](F.col(name), aggregate(value).over(within))
-        for name, (aggregate, value) in aggregates.items()
-    }
-    return blocked.join(carried, [*keys, "block"]).withColumns(totals).drop("block")

@@ -1,7 +1,4 @@
-"""Checks, repairs and comparisons of a timetable.
-
-Windows run per trip, after its rows have been reduced to distinct calls, so copies never pile up in a task.
-"""
+"""Checks, repairs and comparisons of a timetable."""
 
 from functools import reduce
 
@@ -9,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import parse_clock, parse_integer
+from stopclock.operators.ordered import OrderedScan, count, greatest, nearest
 from stopclock.operators.staging import stage_trips
 from stopclock.operators.visits import ORDER_IN_RUN, RECENCY, RUN_KEY, identified
 
@@ -26,15 +24,6 @@ def _typed_calls(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(value: Column, keys: list[str], order: Column) -> Column:
-    """The last value that is not null, up to and including the current row.
-
-    To look ahead, pass a descending order: Spark recomputes a frame that runs to the end for every row.
-    """
-    so_far = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(value, ignorenulls=True).over(so_far)
-
-
 def integrity_issues(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Per trip and issue, how many timetable rows point nowhere, repeat a sequence or run backwards in time."""
     calls = _typed_calls(stop_times)
@@ -43,25 +32,22 @@ def integrity_issues(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
         counts = calls.join(known.select(key), key, "left_anti").groupBy("trip_id").count()
         return counts.select("trip_id", F.lit(issue).alias("issue"), F.col("count").alias("row_count"))
 
-    by_sequence = Window.partitionBy("trip_id").orderBy("stop_sequence")
-    is_placed = F.col("stop_sequence").isNotNull()
-    rows_at_sequence = F.sum("count").over(by_sequence.rangeBetween(Window.currentRow, Window.currentRow))
-    latest_departure = F.max(F.when(is_placed, F.col("departure"))).over(
-        by_sequence.rangeBetween(Window.unboundedPreceding, -1)
+    place = ["trip_id", "stop_sequence"]
+    places = OrderedScan(["trip_id"], ["stop_sequence"], bound=stop_times).preceding(
+        calls.dropna(subset=place).groupBy(place).agg(F.count("*").alias("rows"), F.max("departure").alias("leaves")),
+        left_earlier_stop=greatest("leaves"),
     )
     faults = {
-        "repeated_sequence": is_placed & (rows_at_sequence > 1),
+        "repeated_sequence": F.col("rows") > 1,
         "departs_before_arrival": F.col("departure") < F.col("arrival"),
-        "runs_backwards": F.col("arrival") < latest_departure,
+        "runs_backwards": F.col("arrival") < F.col("left_earlier_stop"),
     }
     disorder = (
-        calls.groupBy("trip_id", "stop_sequence", "arrival", "departure")
-        .count()
-        .withColumns(faults)
+        calls.join(places, place, "left")
         .groupBy("trip_id")
-        .agg(*(F.sum(F.when(F.col(issue), F.col("count"))).alias(issue) for issue in faults))
+        .agg(*(F.count_if(fault).alias(issue) for issue, fault in faults.items()))
         .unpivot("trip_id", list(faults), "issue", "row_count")
-        .where(F.col("row_count").isNotNull())
+        .where(F.col("row_count") > 0)
     )
     findings = [disorder, dangling("unknown_trip", trips, "trip_id"), dangling("unknown_stop", stops, "stop_id")]
     return reduce(DataFrame.unionByName, findings)
@@ -79,15 +65,11 @@ def interpolate_calls(stop_times: DataFrame) -> DataFrame:
             F.coalesce(arrival, departure).alias("arrival"),
             F.coalesce(departure, arrival).alias("departure"),
         )
-        .withColumn("place", F.row_number().over(Window.partitionBy("trip_id").orderBy("stop_sequence")))
-    )
-    timed = F.when(F.col("arrival").isNotNull(), F.struct("place", "arrival", "departure"))
-    framed = calls.withColumns(
-        {
-            "before": _nearest(timed, ["trip_id"], F.asc("stop_sequence")),
-            "after": _nearest(timed, ["trip_id"], F.desc("stop_sequence")),
-        }
     )
+    along_trip = OrderedScan(["trip_id"], ["stop_sequence"], bound=stop_times)
+    timed = nearest(F.when(F.col("arrival").isNotNull(), F.struct("place", "arrival", "departure")))
+    numbered = along_trip.preceding(calls, place=count())
+    framed = along_trip.following(along_trip.preceding(numbered, before=timed), after=timed)
     seconds = F.col("after.arrival") - F.col("before.departure")
     steps_taken, steps = F.col("place") - F.col("before.place"), F.col("after.place") - F.col("before.place")
     estimate = F.col("before.departure") + F.floor(F.try_divide(seconds * steps_taken, steps))
@@ -154,14 +136,16 @@ def match_extra_trips(
     )
     candidate = F.when(F.col("trip_id").isNotNull(), F.struct("trip_id", "clock"))
 
-    def option(neighbour: str) -> Column:
-        offset = F.col("clock") - F.col(f"{neighbour}.clock")
-        ranked = F.struct(F.abs(offset).alias("distance"), f"{neighbour}.trip_id", offset.alias("offset"))
+    def neighbour(order: Column) -> Column:
+        return F.last(candidate, ignorenulls=True).over(Window.partitionBy(line).orderBy(order))
+
+    def option(side: str) -> Column:
+        offset = F.col("clock") - F.col(f"{side}.clock")
+        ranked = F.struct(F.abs(offset).alias("distance"), f"{side}.trip_id", offset.alias("offset"))
         return F.when(F.abs(offset) <= max_offset_seconds, ranked)
 
-    matches = clocks.withColumns(
-        {"before": _nearest(candidate, line, F.asc("clock")), "after": _nearest(candidate, line, F.desc("clock"))}
-    ).select(*line, "clock", F.least(option("before"), option("after")).alias("best"))
+    framed = clocks.withColumns({"before": neighbour(F.asc("clock")), "after": neighbour(F.desc("clock"))})
+    matches = framed.select(*line, "clock", F.least(option("before"), option("after")).alias("best"))
     return extras.join(matches, [*line, "clock"], "left").select(
         "start_date",
         "trip_id",

@@ -38,6 +38,11 @@ def identified(trip_updates: DataFrame) -> DataFrame:
     )
 
 
+def named_runs(trip_updates: DataFrame) -> DataFrame:
+    """The run of each prediction that names a trip: a cheap upper bound on the visits of every run."""
+    return trip_updates.where(text_is_set("trip_id")).select(RUN_KEY)
+
+
 def latest_visits(trip_updates: DataFrame) -> DataFrame:
     """The latest history row of each visit, whole.
 

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stopclock.operators import disruptions, marts, network, skew, stop_service
+from stopclock.operators import disruptions, marts, network, ordered, skew, stop_service
 from stopclock.operators.events import arrival_events
 from stopclock.operators.visits import latest_visits, visit_delays
 from stopclock.queries import catalog, duckdb_statements
+from stopclock.sources.storage import materialize
 from stopclock.sources.warehouse import Warehouse
-from tests.builders import EIGHT, call, frame, prediction
+from tests.builders import EIGHT, call, deliver, frame, prediction
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, settings
+from tests.odd_tables import odd_tables
 
 # With these, a few megabytes behave like data that is too big to broadcast and has an oversized partition.
 AS_IF_LARGE = {
@@ -95,15 +97,51 @@ def test_connections_at_a_crowded_hub_are_counted_without_being_listed(spark):
     assert rows_of(stop_service.transfer_reliability(visits, calls)) == [("A", "in", "out", 10**10, made, 0.0)]
 
 
-def test_a_scan_in_blocks_equals_one_window(spark):
+def test_a_scan_in_blocks_equals_one_window(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_WINDOW", 20)
     rows = spark.range(500).selectExpr(
-        "id % 2 AS key", "hash(id) % 300 AS time", "id", "if(id % 7 = 0, hash(id, 1), NULL) AS value"
+        "if(id % 3 = 0, 0, id % 5) AS key", "hash(id) % 3 AS time", "id", "if(id % 41 = 0, hash(id, 1), NULL) AS value"
     )
-    earlier = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
-    aggregates = {"top": (F.max, F.col("value")), "place": (F.sum, F.lit(1))}
-    blocked = skew.with_preceding(rows, ["key"], ["time", "id"], 10, **aggregates)
-    expected = rows.select("id", F.max("value").over(earlier), F.count("*").over(earlier))
-    assert_same_rows(blocked.select("id", "top", "place"), expected)
+    scan = ordered.OrderedScan(["key"], ["time", "id"], bound=rows)
+    blocked = scan.preceding(rows, top=ordered.greatest("value"), place=ordered.count())
+    blocked = scan.following(blocked, low=ordered.least("value"), next=ordered.nearest("value"))
+
+    in_order = Window.partitionBy("key").orderBy("time", "id")
+    before, after = in_order.rowsBetween(-500, -1), in_order.rowsBetween(1, 500)
+    expected = rows.select(
+        "*",
+        F.max("value").over(before),
+        F.count("*").over(before),
+        F.min("value").over(after),
+        F.first("value", ignorenulls=True).over(after),
+    )
+    assert_same_rows(blocked, expected)
+    assert "block" in plan_of(blocked)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "segment_running_times",
+        "skipped_stop_stretches",
+        "knock_on_delay_chains",
+        "interpolate_stop_times",
+        "schedule_integrity",
+        "prediction_accuracy",
+        "earliest_arrivals",
+    ],
+)
+def test_a_placeholder_trip_that_is_cut_into_blocks_gives_the_same_result(spark, tmp_path, monkeypatch, name):
+    placeholders = {f"T{number}" for number in range(1, 60, 2)}
+    for table, rows in odd_tables(seed=3).items():
+        if table in ("trip_updates", "stop_times"):
+            rows = [row | {"trip_id": "?"} if row["trip_id"] in placeholders else row for row in rows]
+        deliver(tmp_path, table, rows)
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_WINDOW", 5 if name == "knock_on_delay_chains" else 20)
+    cuts = []
+    monkeypatch.setattr(ordered, "materialize", lambda rows: cuts.append(rows) or materialize(rows))
+    assert assert_matches_sql(catalog()[name](spark, str(tmp_path)), tmp_path, duckdb_statements()[name]) > 0
+    assert cuts
 
 
 def test_a_long_chain_of_stops_is_one_network_when_no_task_holds_all_links(spark):
