@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.functions.measures import weight_where
 from stopclock.functions.parsing import parse_clock, parse_integer
 from stopclock.operators.ordered import OrderedScan, count, greatest, nearest
 from stopclock.operators.staging import stage_trips
@@ -43,9 +44,11 @@ def integrity_issues(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
         "runs_backwards": F.col("arrival") < F.col("left_earlier_stop"),
     }
     disorder = (
-        calls.join(places, place, "left")
+        calls.groupBy(*place, "arrival", "departure")
+        .agg(F.count("*").alias("weight"))
+        .join(places, place, "left")
         .groupBy("trip_id")
-        .agg(*(F.count_if(fault).alias(issue) for issue, fault in faults.items()))
+        .agg(*(weight_where(fault).alias(issue) for issue, fault in faults.items()))
         .unpivot("trip_id", list(faults), "issue", "row_count")
         .where(F.col("row_count") > 0)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopclock.functions import ColumnOrName
 from stopclock.functions.parsing import number_is_set, text_is_set
 from stopclock.functions.times import midnight_seconds, utc_date
 from stopclock.operators.skew import with_spell
@@ -81,6 +82,11 @@ def start_trip_board(
     return for_each_batch(_board_entries(trip_updates), warehouse, "trip_board", poll_interval, update)
 
 
+def _day(epoch: ColumnOrName) -> Column:
+    """The partition of a moment."""
+    return utc_date(epoch).cast("string")
+
+
 def _sessions(reports: DataFrame, gap_seconds: int) -> DataFrame:
     return (
         with_spell(reports, ["vehicle_id"], "feed_timestamp", gap_seconds, "session_start")
@@ -90,7 +96,7 @@ def _sessions(reports: DataFrame, gap_seconds: int) -> DataFrame:
             F.count_distinct("feed_timestamp").alias("report_count"),
             F.count_distinct("trip_id").alias("trip_count"),
         )
-        .withColumn("end_day", utc_date("session_end").cast("string"))
+        .withColumn("end_day", _day("session_end"))
     )
 
 
@@ -115,6 +121,12 @@ def _affected_spans(new_reports: DataFrame, sessions: DataFrame, gap_seconds: in
     )
 
 
+def _against_spans(rows: DataFrame, time: str, spans: DataFrame, how: str) -> DataFrame:
+    """The rows whose ``time`` lies inside (semi join) or outside (anti join) their vehicle's span."""
+    inside = rows[time].between(spans["since"], spans["until"])
+    return rows.join(spans, (rows["vehicle_id"] == spans["vehicle_id"]) & inside, how)
+
+
 def start_vehicle_sessions(
     trip_updates: DataFrame, warehouse: Warehouse, poll_interval: str | None = POLL_INTERVAL, gap_seconds: int = 1800
 ) -> StreamingQuery:
@@ -125,9 +137,6 @@ def start_vehicle_sessions(
     """
     reports, sessions = warehouse.table(VEHICLE_REPORTS), warehouse.table(VEHICLE_SESSIONS)
 
-    def day(epoch: Column) -> Column:
-        return utc_date(epoch).cast("string")
-
     def update(batch: DataFrame, _: int) -> None:
         sessions.recover()
         with Scratch(warehouse.spark) as scratch:
@@ -135,23 +144,21 @@ def start_vehicle_sessions(
             new_days = reports.upsert(new_reports, ["vehicle_id", "feed_timestamp"], lambda both: both.distinct())
             if not new_days:
                 return
-            earliest_end = day(midnight_seconds(F.lit(new_days[0]).cast("date")) - gap_seconds)
+            earliest_end = _day(midnight_seconds(F.lit(new_days[0]).cast("date")) - gap_seconds)
             recent = sessions.read().where(F.col("end_day") >= earliest_end)
             spans = scratch.keep(_affected_spans(new_reports, recent, gap_seconds))
-            first_day, last_day = spans.agg(day(F.min("since")), day(F.max("until"))).first()
+            first_day, last_day = spans.agg(_day(F.min("since")), _day(F.max("until"))).first()
             days = [value for value in reports.partitions() if first_day <= value <= last_day]
-
-            def by_span(rows: DataFrame, time: str, how: str) -> DataFrame:
-                inside = rows[time].between(spans["since"], spans["until"])
-                return rows.join(spans, (rows["vehicle_id"] == spans["vehicle_id"]) & inside, how)
-
-            formed = _sessions(by_span(reports.read_partitions(days), "feed_timestamp", "left_semi"), gap_seconds)
-            sessions.rewrite(days, lambda stored: by_span(stored, "session_start", "left_anti").unionByName(formed))
+            affected = _against_spans(reports.read_partitions(days), "feed_timestamp", spans, "left_semi")
+            formed = _sessions(affected, gap_seconds)
+            sessions.rewrite(
+                days, lambda stored: _against_spans(stored, "session_start", spans, "left_anti").unionByName(formed)
+            )
 
     heard = trip_updates.where(text_is_set("vehicle_id") & number_is_set("feed_timestamp")).select(
         "vehicle_id",
         "feed_timestamp",
         F.nullif("trip_id", F.lit("")).alias("trip_id"),
-        day(F.col("feed_timestamp")).alias("day"),
+        _day("feed_timestamp").alias("day"),
     )
     return for_each_batch(heard, warehouse, "vehicle_sessions", poll_interval, update)

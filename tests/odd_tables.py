@@ -111,7 +111,7 @@ def odd_tables(seed: int) -> dict[str, list]:
         writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([0, csv.QUOTE_ALL]))
         writer.writerow([rng.choice([str.lower, str.title])(name) for name in header])
         writer.writerows([row.get(name, "x") for name in header] for row in rng.sample(rows, len(rows) * 4 // 5))
-        return rng.choice(["", "﻿"]) + text.getvalue() + rng.choice(["", "\n"])
+        return rng.choice(["", "\ufeff"]) + text.getvalue() + rng.choice(["", "\n"])
 
     # The damaged payloads and lines below are corrupted on purpose.
     editions = [archive(stops=as_csv(stops), trips=as_csv(trips), stop_times=as_csv(stop_times)) for _ in range(7)]

@@ -34,7 +34,7 @@ def stored(warehouse, name):
 
 def test_csv_is_read_as_written(spark):
     text = (
-        '﻿"Stop_Name",ignored,STOP_ID\r\n'
+        '\ufeff"Stop_Name",ignored,STOP_ID\r\n'
         '"A ""B"", C",x,001\r\n'
         "\r\n"
         '"two\r\nlines",x, 2 \n'
@@ -82,7 +82,7 @@ def test_manifest_matches_a_plain_zip_reader(spark, folder):
 
 
 def test_only_the_three_members_of_complete_archives_are_extracted(spark, tmp_path):
-    complete = archive(stops="﻿stop_id\r\nA", agency="agency_id\n1\n")
+    complete = archive(stops="\ufeffstop_id\r\nA", agency="agency_id\n1\n")
     schedule.extract_archives(archives(spark, complete, archive(trips=None), b"?"), str(tmp_path))
     written = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert written == {f"1/{name}": data for name, data in brute_force.members(complete).items()}

@@ -88,7 +88,7 @@ def test_unknown_fields_bad_text_and_huge_numbers_do_not_stop_decoding(spark):
     # The invalid UTF-8 is made up for the test.
     payload = message({2: [{1: b"caf\xe9", 3: {4: 2**64 - 1, 99: "new"}}], 1000: 5})
     (row,) = entities(decoded(spark, payload)).collect()
-    assert (row.entity_id, row.update_timestamp, row.stop_updates) == ("caf�", -1, [])
+    assert (row.entity_id, row.update_timestamp, row.stop_updates) == ("caf\ufffd", -1, [])
 
 
 def test_snapshots_larger_than_one_portion_keep_their_own_ids(spark):

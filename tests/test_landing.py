@@ -40,7 +40,7 @@ LINES = [
     (line().replace('"Red"', '"R\td"'), "not_object"),
     (line().replace('"direction_id": 0', '"direction_id": 01'), "not_object"),
     (line(direction_id=float("nan")), "not_object"),
-    ("﻿" + line(), "not_object"),
+    ("\ufeff" + line(), "not_object"),
     ("null", "not_object"),
     ("12", "not_object"),
     ('""', "not_object"),
