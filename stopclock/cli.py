@@ -1,9 +1,10 @@
 """The command line: one subcommand per job, for a scheduler to call. The exit status says how it went."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from stopclock.plans.cycle import run_cycle
 from stopclock.plans.daily_mart import DailyMart
 from stopclock.plans.models import checked_models, publish_models
 from stopclock.plans.trip_versions import merge_archives
-from stopclock.queries import catalog
+from stopclock.queries import Query, catalog
 from stopclock.schemas import TRIP_UPDATES, ddl
 from stopclock.session import build_session
 from stopclock.sources.files import read_archive_files, read_landing_files, read_snapshot_files
@@ -170,9 +171,20 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _query_arguments(query: Query, assignments: Sequence[str]) -> dict:
+    """Turn ``name=value`` texts into keyword arguments of the types that the query declares."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    parsers = {p.name: datetime.fromisoformat if p.annotation is datetime else p.annotation for p in parameters}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := set(given) - set(parsers):
+        raise ValueError(f"{query.__name__} has the parameters {sorted(parsers)}, not {sorted(unknown)}")
+    return {name: parsers[name](text) for name, text in given.items()}
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query. Print its first rows, or with --output write all of them to a new Parquet folder."""
-    rows = catalog()[args.query](spark, args.warehouse)
+    query = catalog()[args.query]
+    rows = query(spark, args.warehouse, **_query_arguments(query, args.set))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -232,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(report)
     option("query", choices=sorted(catalog()), metavar="query", help="one of: %(choices)s")
     option("warehouse")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     option("--output", help="a folder that does not exist yet")
     return parser
 

@@ -50,6 +50,13 @@ def test_streams_carry_delivered_files_through_to_the_live_tables(run, warehouse
     assert [warehouse.table(spec).read().count() for spec in (punctuality.DELAYS, tracking.TRIP_BOARD)] == [3, 1]
 
 
+def test_a_report_takes_the_parameters_of_its_query(spark, run, odd_folder, tmp_path):
+    assert run(f"report worst_hours {odd_folder} --set k=3 --output ~/hours") == cli.OK
+    assert run(f"report route_disruptions {odd_folder} --set as_of=2026-01-01 --output ~/routes") == cli.OK
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("hours", "routes")] == [3, 0]
+    assert run(f"report worst_hours {odd_folder} --set n=3") == cli.JOB_FAILED
+
+
 def test_an_exported_history_is_imported_once(run, warehouse, tmp_path):
     deliver(tmp_path / "export", "trip_updates", [prediction()])
     for _ in range(2):

@@ -1,6 +1,7 @@
 """Stored tables and scratch space, with the crashes that they must survive."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -79,3 +80,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
         assert scratch.path.startswith(shared_folder(spark))
         assert scratch.keep(spark.range(3)).count() == 3
     assert not scratch.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
