@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from stopclock.sources.storage import Scratch
 LINKS_PER_TASK = 200_000
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node that the given links connect each one to."""
     leader = np.arange(size)
     while not np.array_equal(left := leader[left], right := leader[right]):
@@ -33,9 +34,8 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def _offer_leaders(links: pa.Table) -> pa.Table:
     ends = pa.concat_tables(links.select([f"{end}_rank", end]).rename_columns(["rank", "node"]) for end in "ab")
     nodes = ends.group_by(["rank", "node"]).aggregate([]).sort_by([("rank", "ascending"), ("node", "ascending")])
-    number = {node: position for position, node in enumerate(nodes["node"].to_pylist())}
-    left, right = (np.array([number[node] for node in links[end].to_pylist()]) for end in "ab")
-    leaders = nodes.take(_least_connected(len(nodes), left, right))
+    left, right = (pc.index_in(links[end], nodes["node"].combine_chunks()).to_numpy() for end in "ab")
+    leaders = nodes.take(least_connected(len(nodes), left, right))
     return pa.table({"node": nodes["node"], "rank": leaders["rank"], "leader": leaders["node"]})
 
 
@@ -48,7 +48,8 @@ def _leaders(links: DataFrame, shares: int, step: int) -> DataFrame:
             "b_rank": F.xxhash64(seed, "b"),
         }
     )
-    offers = ranked.groupBy("share").applyInArrow(_offer_leaders, "node string, rank bigint, leader string")
+    kind = links.schema["a"].dataType.simpleString()
+    offers = ranked.groupBy("share").applyInArrow(_offer_leaders, f"node {kind}, rank bigint, leader {kind}")
     return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
 
 
@@ -63,27 +64,41 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def with_component(rows: DataFrame, node: str, via: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Add ``component``, a label that two rows share exactly when their nodes are connected.
+def component_labels(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component`` for every node that ``links`` (columns ``a`` and ``b``) join to another.
 
-    Nodes, which are strings, are linked when they occur with the same value of ``via``. Each is linked to the
-    least node of that value only, which connects as much as all pairs would. ``rows`` is read three times.
+    The label is one of the component's nodes. The result reads from ``scratch``.
     """
-    scratch = Scratch(rows.sparkSession)
-    anchors = rows.groupBy(via).agg(F.min(node).alias("b"))
-    links = scratch.keep(_distinct_links(lookup(rows.select(via, F.col(node).alias("a")), anchors, [via])))
-
+    links = scratch.keep(_distinct_links(links))
     steps = []
     while shares := math.ceil(links.count() / links_per_task):
         leaders = scratch.keep(_leaders(links, shares, len(steps)))
         steps.append(leaders)
         if shares == 1:
+            scratch.release(links)
             break
-        links = scratch.keep(_distinct_links(_follow(_follow(links, "a", leaders), "b", leaders)))
-
-    # Labels are passed down from the last and smallest step, so the rows themselves are joined only once.
-    labelled = [rows.withColumn("component", F.col(node)), *steps]
-    while len(labelled) > 1:
-        later = labelled.pop()
-        labelled[-1] = _follow(labelled[-1], "component", later)
-    return labelled[0]
+        contracted = scratch.keep(_distinct_links(_follow(_follow(links, "a", leaders), "b", leaders)))
+        scratch.release(links)
+        links = contracted
+
+    # Labels are passed down from the last and smallest step, so the largest table is joined only once.
+    labels = steps.pop() if steps else links.toDF("node", "component")
+    while steps:
+        labels = _follow(steps.pop(), "component", labels)
+    return labels
+
+
+def with_label(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's node. A node without links is its own component."""
+    return _follow(rows.withColumn("component", F.col(node)), "component", labels)
+
+
+def with_component(rows: DataFrame, node: str, via: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Add ``component``, a label that two rows share exactly when their nodes are connected.
+
+    Nodes are linked when they occur with the same value of ``via``. Each is linked to the least node of that
+    value only, which connects as much as all pairs would. ``rows`` is read three times.
+    """
+    anchors = rows.groupBy(via).agg(F.min(node).alias("b"))
+    links = lookup(rows.select(via, F.col(node).alias("a")), anchors, [via])
+    return with_label(rows, node, component_labels(links, Scratch(rows.sparkSession), links_per_task))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 # A call is two ids and a few numbers, so this many come to about 100 MB.
 MAX_BROADCAST_CALLS = 750_000
+# Rows of one or two numbers, of which this many come to about 50 MB.
+MAX_BROADCAST_IDS = 1_000_000
+# A key is hot if it holds more than one part in this many of all rows, so there are fewer hot keys than that.
+HOT_KEYS = 20_000
 
 
 def join_strategy(stop_times: DataFrame) -> str:
@@ -28,6 +32,32 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_few(ids: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Hint a table of numbers for a join: broadcast if a count shows it to be small, and else sorted."""
+    return ids.hint("broadcast" if ids.count() <= max_rows else "merge")
+
+
+def hot_rows(facts: DataFrame, weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """The rows of ``facts`` with more than one ``hot_keys``-th of all ``weight``: always few enough to broadcast."""
+    total = facts.agg(F.sum(weight)).first()[0] or 0
+    return facts.where(F.col(weight) > total / hot_keys)
+
+
+def join_around_hot_keys(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner", hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Give ``rows`` the facts of their key, by an inner or left join that never shuffles the rows of a hot key.
+
+    ``facts`` has one row of bounded width per key, whose ``weight`` says how many rows the key has. The facts of
+    hot keys are broadcast, and the other keys are joined by sorting. Both inputs are read more than once.
+    """
+    keys = list(keys)
+    if facts.count() <= hot_keys:
+        return rows.join(F.broadcast(facts), keys, how)
+    hot = F.broadcast(hot_rows(facts, weight, hot_keys))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "anti").join(facts.hint("merge"), keys, how))
+
+
 def with_spell(rows: DataFrame, keys: Sequence[str], time: str, gap: int, name: str) -> DataFrame:
     """Add the time at which each row's spell began. A silence of more than ``gap`` ends a spell.
 

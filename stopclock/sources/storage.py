@@ -1,6 +1,5 @@
 """Folders and small marker files on the cluster's shared storage, and scratch space within it."""
 
-import tempfile
 import uuid
 from functools import cached_property
 from typing import Self
@@ -31,6 +30,11 @@ class Location:
         """The path with its scheme, which means the same place on every machine."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The same without percent-encoding, which is how Spark takes a path."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -59,15 +63,18 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate data, which outlives any one executor."""
+    """The folder for intermediate data, which outlives any one executor.
+
+    That is ``spark.checkpoint.dir``. A session without it uses a hidden folder beside its catalog tables.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    catalog = spark.conf.get("spark.sql.warehouse.dir")
+    if catalog.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stopclock-"))
-    return context.getCheckpointDir()
+    return f"{catalog.rstrip('/')}/_scratch"
 
 
 class Scratch(Location):
@@ -81,6 +88,7 @@ class Scratch(Location):
         super().__init__(spark, f"{shared_folder(spark)}/stopclock-{uuid.uuid4().hex}")
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
+        self._tables: dict[DataFrame, Location] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -94,9 +102,16 @@ class Scratch(Location):
 
         This cuts the lineage in a way that survives the loss of executors, and gives the planner a true size.
         """
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        folder = self / uuid.uuid4().hex
+        rows.write.parquet(folder.path)
+        table = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._tables[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free the space of tables that ``keep`` returned and that nothing will read again."""
+        for table in tables:
+            self._file_system.delete(self._tables.pop(table)._hadoop_path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
