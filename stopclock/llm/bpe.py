@@ -11,6 +11,7 @@ Both directions are a single pass without a shuffle. Only the vocabulary's table
 
 import json
 import math
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache, partial
@@ -28,6 +29,14 @@ from stopclock.llm.texts import whole_text
 
 # The standard byte-level split of a text into the pieces that no token may cross.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits added to Unicode after version 16. To the tokenizers library they are neither.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # The bytes that a vocabulary file spells as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -142,8 +151,22 @@ class _PieceEncodings(dict):
                 position -= length[token]
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    piece = regex.compile(PIECE_PATTERN)
+    ranges = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
+    # The first class dismisses most characters with one comparison.
+    newer = re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not newer.search(text):
+            return piece.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in piece.finditer(newer.sub("\ufffd", text))]
+
+    return split
+
+
 def _encoder(tables: SimpleNamespace) -> Callable[[str], np.ndarray]:
-    encodings, pieces = _PieceEncodings(tables), regex.compile(PIECE_PATTERN)
+    encodings, split = _PieceEncodings(tables), _splitter()
     names = sorted(tables.special, key=len, reverse=True)
     special = regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
 
@@ -153,7 +176,7 @@ def _encoder(tables: SimpleNamespace) -> Callable[[str], np.ndarray]:
             if number % 2:
                 packed.append(array("i", [tables.special[part]]))
             else:
-                packed.extend(map(encodings.__getitem__, pieces.findall(part, concurrent=False)))
+                packed.extend(map(encodings.__getitem__, split(part)))
         return np.frombuffer(b"".join(packed), np.int32)
 
     return encode
