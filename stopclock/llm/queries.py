@@ -5,6 +5,7 @@ html). Where an operator's output is as large as the corpus, the query reports i
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def duckdb_statement(name: str) -> str:
+    """A query's result stated a second time in plain SQL over ``documents``: ``exact_copies`` or ``near_copies``."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def standard_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     """The codec of the standard vocabulary, from ``tokenizer_dir`` or else the folder named by TOKENIZER_DIR."""
     return bpe.BytePairCodec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -37,7 +43,7 @@ def sharpening_curriculum(sources: list[str | None]) -> list[mixing.Schedule]:
 
 
 def judge_quality(documents: DataFrame, folder: str) -> DataFrame:
-    """Verdicts by a model of the folder's labelled documents. The source stands for the host, the language for the path."""
+    """Verdicts by a model of the folder's labelled documents, with source as the host and language as the path."""
     spark = documents.sparkSession
     model = train_text_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return classify_quality(documents, model, host=F.col("source"), path=F.col("lang"))
