@@ -6,6 +6,7 @@ meets the index in a sort-merge join, so the index is never shuffled, however la
 
 import hashlib
 import math
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Take the index out of the catalog. Its files stay."""
+        self._spark.sql(f"DROP TABLE {self._table}")
+
     def entries(self) -> DataFrame:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
@@ -91,4 +99,5 @@ class DigestIndex:
 def exact_duplicates(documents: DataFrame, index_folder: str | None = None) -> DataFrame:
     """``DigestIndex.add`` on the index in ``index_folder``, or on a new one that ends with the application."""
     spark = documents.sparkSession
-    return DigestIndex(spark, index_folder or Scratch(spark).path, documents.count()).add(documents)
+    with DigestIndex(spark, index_folder or Scratch(spark).path, documents.count()) as index:
+        return index.add(documents)

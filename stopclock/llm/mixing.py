@@ -135,3 +135,12 @@ def training_order(placed: DataFrame) -> DataFrame:
     """The documents of ``assign_positions`` with their own columns, once per position and range-sorted by it."""
     stream = placed.select("document", F.explode("positions").alias("position"))
     return stream.orderBy("position", "document.doc_id").select("document.*")
+
+
+def stored_place() -> Column:
+    """A key that sorts the rows of a stored ``training_order`` as they were written.
+
+    A sorted table is a series of numbered files, which Spark reads back in another order.
+    """
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return F.array(F.zeroifnull(part), F.input_file_block_start(), F.monotonically_increasing_id())

@@ -24,9 +24,8 @@ def test_only_runs_of_ascii_white_space_are_evened_out(spark):
 
 def test_later_batches_meet_the_index_also_after_the_catalog_is_lost(spark, tmp_path):
     folder = str(tmp_path / "the index's folder")
-    DigestIndex(spark, folder).add(frame(spark, [(10, "old"), (11, "other")]))
-    for table in spark.sql("SHOW TABLES LIKE 'digest_index_*'").collect():
-        spark.sql(f"DROP TABLE {table.tableName}")
+    exact_duplicates(frame(spark, [(10, "old"), (11, "other")]), folder)
+    assert spark.sql("SHOW TABLES LIKE 'digest_index_*'").isEmpty()
 
     index = DigestIndex(spark, folder, expected_texts=10**9)
     batch = frame(spark, [(1, "old"), (2, "new"), (3, "new")])

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock.llm import queries
-from stopclock.llm.mixing import assign_positions, capped_targets, training_order
+from stopclock.llm.mixing import assign_positions, capped_targets, stored_place, training_order
 from stopclock.llm.texts import whole_text, word_count
-from tests.compare import assert_same_rows
+from stopclock.sources.storage import materialize
+from tests.compare import assert_same_rows, settings
 from tests.llm.samples import by_id, frame, prose, split_words, stored, with_clashing_columns
 
 SIZED = "doc_id bigint, source string, size bigint"
@@ -51,6 +52,16 @@ def test_the_order_follows_the_schedules(spark):
     assert np.abs(np.array(positions) - np.arange(5, 30_000, 10)).max() <= 15
 
 
+def test_the_order_can_be_recovered_from_its_files(spark):
+    rows = frame(spark, [(n, "a", 1) for n in range(500)], SIZED)
+    placed = assign_positions(rows, F.col("size"), level)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written = materialize(training_order(placed))
+    read_back = sorted(written.select(stored_place(), "doc_id").collect())
+    by_position = sorted(placed.select("positions", "document.doc_id").collect())
+    assert len(written.inputFiles()) > 1 and [row[1] for row in read_back] == [row[1] for row in by_position]
+
+
 def test_reruns_agree_however_the_rows_are_partitioned(spark):
     rows = frame(spark, [(n, "ab"[n % 5 == 0], n % 17) for n in range(500)], SIZED)
     once, again = (assign_positions(part, F.col("size"), level) for part in (rows, rows.repartition(7)))
