@@ -92,7 +92,8 @@ def _lightest_rendering(template: ChatTemplate, role: Column, text: Column) -> C
 
     def attempt(level: int, escape: Callable[[Column], Column]) -> Column:
         def if_identical(rendered: Column) -> Column:
-            found = F.struct(rendered.alias("piece"), F.length(escape(text)).alias("chars"), F.lit(level).alias("level"))
+            chars = F.length(escape(text))
+            found = F.struct(rendered.alias("piece"), chars.alias("chars"), F.lit(level).alias("level"))
             return F.when(template.parse(rendered) == F.array(_turn(role, text)), found)
 
         return bind(template.render(escape(role), escape(text)), if_identical)
@@ -148,8 +149,8 @@ def format_chats(
         F.filter("turns", lambda turn: turn["role"].isin(list(loss_roles))),
         lambda turn: F.struct((turn["end"] - turn["chars"]).alias("start"), turn["end"].alias("end")),
     )
-    formatted = bind(F.array_join("turns.piece", ""), verified)
-    return parts.select("conv_id", "part", formatted.alias("formatted"), loss_spans.alias("loss_spans"), "escaped_turns")
+    formatted = bind(F.array_join("turns.piece", ""), verified).alias("formatted")
+    return parts.select("conv_id", "part", formatted, loss_spans.alias("loss_spans"), "escaped_turns")
 
 
 def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -76,8 +76,8 @@ def with_site_prior(scored: DataFrame, scratch: Scratch) -> DataFrame:
     own, counted = F.coalesce("text_probability", F.lit(0.0)), F.col("text_probability").isNotNull().cast("int")
     of_host = _shrunk(F.col("host_good") - own, F.col("host_documents") - counted, overall, host_strength)
     of_path = _shrunk(F.col("good") - own, F.col("documents") - counted, of_host, path_strength)
-    prior = F.least(F.greatest(of_path, F.lit(1 - _SUREST)), F.lit(_SUREST))
-    return join_around_hot_keys(scored, sites, ["host", "path"], "rows").select(*scored.columns, prior.alias("site_prior"))
+    prior = F.least(F.greatest(of_path, F.lit(1 - _SUREST)), F.lit(_SUREST)).alias("site_prior")
+    return join_around_hot_keys(scored, sites, ["host", "path"], "rows").select(*scored.columns, prior)
 
 
 def classify_quality(

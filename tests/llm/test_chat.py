@@ -52,12 +52,15 @@ def test_only_conflicting_text_is_escaped(spark):
 def test_another_parser_reads_the_same_turns(spark):
     turns = hostile_turns(ChatTemplate())
     for row in format_chats(frame(spark, turns, TURN)).collect():
-        parsed = [re.fullmatch(r"(?s)<\|(.*?)\|>\n(.*)", piece).groups() for piece in row.formatted.split("</s>\n")[:-1]]
+        pieces = row.formatted.split("</s>\n")[:-1]
+        parsed = [re.fullmatch(r"(?s)<\|(.*?)\|>\n(.*)", piece).groups() for piece in pieces]
         assert not any(control in field for turn in parsed for field in turn for control in ChatTemplate().controls)
         assert [tuple(map(html.unescape, turn)) for turn in parsed] == [t[2:] for t in turns if t[0] == row.conv_id]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>", ("$\\",))])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>", ("$\\",))]
+)
 def test_hostile_turns_are_read_back(spark, template):
     turns = hostile_turns(template)
     parts = format_chats(frame(spark, turns, TURN), template, turns_per_part=4)

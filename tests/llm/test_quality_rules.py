@@ -38,7 +38,8 @@ def test_counts_on_odd_long_and_repetitive_texts(spark):
 
 def test_the_ratio_of_a_hand_worked_corpus(spark):
     raw, trusted = documents(spark, ["a", "a", "b", "b"]), documents(spark, ["a", "a"])
-    found = by_id(apply_quality_rules(documents(spark, ["a", "b", "c", "a b"]), fit_log_ratios(raw, trusted, smoothing=1)))
+    log_ratios = fit_log_ratios(raw, trusted, smoothing=1)
+    found = by_id(apply_quality_rules(documents(spark, ["a", "b", "c", "a b"]), log_ratios))
     # a is seen twice where once is expected, b never: ln(3/2) and ln(1/2). The bigram is new and counts zero.
     expected = [0.4055, -0.6931, 0, (0.4055 - 0.6931) / 3]
     assert [found[number].log_ratio for number in range(4)] == pytest.approx(expected)
