@@ -11,6 +11,8 @@ from stopclock.functions.times import POLL_SECONDS, floor_to, to_seconds, to_tim
 from stopclock.operators.distributions import distribution, histogram, median
 from stopclock.operators.ordered import OrderedScan, greatest
 from stopclock.operators.visits import RECENCY, VISIT_KEY, identified, named_runs
+from stopclock.operators.skew import fan_out
+from stopclock.sources.storage import materialize
 
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KiB per sketch.
 _SKETCH_BITS = 14
@@ -58,13 +60,13 @@ def feed_staleness(trip_updates: DataFrame, poll_seconds: int = POLL_SECONDS) ->
 def realtime_coverage(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     """Per date and route, the scheduled trips that never showed up in the feed.
 
-    There is no calendar table, so a service counts as running on a date when any of its trips was seen.
+    This needs no calendar: a service counts as running on a date when any of its trips was seen.
     """
     dated = trip_updates.where(parse_service_date("start_date").isNotNull() & F.col("trip_id").isNotNull())
-    seen = dated.select("start_date", "trip_id").distinct()
+    seen = materialize(dated.select("start_date", "trip_id").distinct())
     scheduled = trips.select("trip_id", "route_id", "service_id").dropna().distinct()
     running = scheduled.join(seen, "trip_id").select("start_date", "service_id").distinct()
-    expected = scheduled.join(running, "service_id").select("start_date", "route_id", "trip_id").distinct()
+    expected = fan_out(scheduled, materialize(running), "service_id").drop("service_id").distinct()
     return (
         expected.join(seen.withColumn("was_seen", F.lit(True)), ["start_date", "trip_id"], "left")
         .groupBy("start_date", "route_id")

@@ -9,7 +9,7 @@ from stopclock.functions.measures import STANDARD, Tolerance, percent, rounded_r
 from stopclock.functions.parsing import number_is_set
 from stopclock.functions.times import DEFAULT_ZONE, is_weekend
 from stopclock.operators.distributions import distribution, histogram, median
-from stopclock.operators.events import score, timed_calls, timed_predictions
+from stopclock.operators.events import CALL_KEY, score, timed_calls, timed_predictions
 from stopclock.operators.skew import join_strategy, lookup
 from stopclock.operators.staging import stage_stops
 
@@ -117,7 +117,8 @@ def by_municipality(
         F.bool_or(F.col("wheelchair_boarding") == "1").alias("accessible"),
     )
     calls = lookup(timed_calls(stop_times), places, ["stop_id"], "left").fillna({"accessible": False})
-    events = score(timed_predictions(trip_updates, zone=zone), calls, join_strategy(stop_times))
+    strategy = join_strategy(calls, [*CALL_KEY, "municipality"])
+    events = score(timed_predictions(trip_updates, zone=zone), calls, strategy)
     return summarise(events, ["municipality", "accessible"], tolerance)
 
 
@@ -132,7 +133,7 @@ def departure_punctuality(
     headsigns = trips.groupBy("trip_id").agg(F.min("trip_headsign").alias("trip_headsign"))
     calls = lookup(timed_calls(stop_times, "departure"), headsigns, ["trip_id"], "left")
     departures = timed_predictions(trip_updates.where(number_is_set("departure_time")), "departure", zone)
-    events = score(departures, calls, join_strategy(stop_times))
+    events = score(departures, calls, join_strategy(calls, [*CALL_KEY, "trip_headsign"]))
     keys = ["route_id", "direction_id", "trip_headsign"]
     return distribution(histogram(events, keys, "delay_seconds"), keys, "delay_seconds").agg(
         weight_where(tolerance.early()).alias("early_count"),

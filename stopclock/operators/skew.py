@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A call is two ids and a few numbers, so this many come to about 100 MB.
-MAX_BROADCAST_CALLS = 750_000
+MAX_BROADCAST_BYTES = 100_000_000
+# What a broadcast row takes besides its text: a few numbers, and its place in the hash table.
+_ROW_BYTES = 100
 # Rows of one or two numbers, of which this many come to about 50 MB.
 MAX_BROADCAST_IDS = 1_000_000
 # A key is hot if it holds more than one part in this many of all rows, so there are fewer hot keys than that.
 HOT_KEYS = 20_000
+_SALTS = 32
 
 
-def join_strategy(stop_times: DataFrame) -> str:
-    """The hint for joining the history to the calls of this timetable.
+def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id")) -> str:
+    """The hint for joining the history to a table, such as the calls, of which the join keeps these ``texts``.
 
-    Both tables compress so well that Spark, going by file sizes, would broadcast many millions of calls, or even
-    the history. The rows are therefore counted, for which Parquet reads no column. Above the limit the join sorts
-    and can spill, and adaptive execution splits its hot keys.
+    Both compress so well that Spark, going by file sizes, would broadcast many millions of calls, or even the
+    history. The bytes are therefore added up. Above the limit the join sorts and can spill, and adaptive execution
+    splits its hot keys.
     """
-    return "broadcast" if stop_times.count() <= MAX_BROADCAST_CALLS else "merge"
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(_ROW_BYTES).cast("bigint"))
+    return "broadcast" if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,11 +35,28 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def fan_out(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Repeat each row for all ``values`` of its text ``key``, even if a third of the rows have the same key.
+
+    ``values`` is read twice. If it is too large to broadcast, every key is split into shares.
+    """
+    if join_strategy(values, [name for name, kind in values.dtypes if kind == "string"]) == "broadcast":
+        return rows.join(F.broadcast(values), key)
+    copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def broadcast_if_few(ids: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Hint a table of numbers for a join: broadcast if a count shows it to be small, and else sorted."""
     return ids.hint("broadcast" if ids.count() <= max_rows else "merge")
 
 
+def pick(files: DataFrame, listed: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The delivered files whose numeric id is ``listed``, or with "anti" is not. Few ids move no file's content."""
+    return files.join(broadcast_if_few(listed.select(key)), key, how)
+
+
 def hot_rows(facts: DataFrame, weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """The rows of ``facts`` with more than one ``hot_keys``-th of all ``weight``: always few enough to broadcast."""
     total = facts.agg(F.sum(weight)).first()[0] or 0

@@ -27,6 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a shuffle that adaptive execution must not merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], None], items: Collection[Item]) -> None:
     """Run one independent Spark job per item at the same time, so that a small one does not idle the cluster."""
     with ThreadPoolExecutor(len(items)) as threads:
