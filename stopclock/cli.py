@@ -34,11 +34,6 @@ JOB_FAILED = 1
 BAD_DATA = 3
 
 _ROWS_SHOWN = 100
-_FOLDER_STREAMS = {
-    "snapshots": (read_snapshot_files, ingest.start_snapshot_ingest),
-    "landing": (read_landing_files, ingest.start_landing_load),
-    "archives": (read_archive_files, ingest.start_schedule_refresh),
-}
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -146,9 +141,15 @@ def versions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the files that are delivered to a folder into the raw tables."""
-    read, start = _FOLDER_STREAMS[args.stream]
-    files = read(spark, args.folder, streaming=True)
-    start(files, Warehouse(spark, args.warehouse), args.poll_interval).awaitTermination()
+    target = Warehouse(spark, args.warehouse), args.poll_interval
+    match args.stream:
+        case "snapshots":
+            query = ingest.start_snapshot_ingest(read_snapshot_files(spark, args.folder, streaming=True), *target)
+        case "archives":
+            query = ingest.start_schedule_refresh(read_archive_files(spark, args.folder, streaming=True), *target)
+        case _:
+            query = ingest.watch_landing_folder(args.folder, *target)
+    query.awaitTermination()
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,13 +158,16 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     rows, target = warehouse.stream("trip_updates", args.max_files), (warehouse, args.poll_interval)
     match args.stream:
         case "delays":
-            query = punctuality.start_delays(rows, warehouse.stop_times, *target, zone=args.zone)
+            query = punctuality.start_delays(rows, warehouse, *target, zone=args.zone)
+        case "marts" if args.archives:
+            archives = read_archive_files(spark, args.archives, streaming=True)
+            query = punctuality.start_marts_across_refresh(rows, archives, *target, **_rules(args))
         case "marts":
-            query = punctuality.start_marts(rows, warehouse.stop_times, *target, args.rebuild, **_rules(args))
+            query = punctuality.start_marts(rows, warehouse, *target, args.rebuild, **_rules(args))
         case "visits":
-            query = punctuality.start_visit_punctuality(rows, warehouse.stop_times, *target, **_rules(args))
+            query = punctuality.start_visit_punctuality(rows, warehouse, *target, **_rules(args))
         case "alerts":
-            query = punctuality.start_disruption_alerts(rows, warehouse.stop_times, *target, **_rules(args))
+            query = punctuality.start_disruption_alerts(rows, warehouse, *target, **_rules(args))
         case "trips":
             query = tracking.start_trip_board(rows, *target)
         case _:
@@ -194,6 +198,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stopclock", description="Transit punctuality analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
+    parser.add_argument("--scratch", help="a shared folder for intermediate data; by default spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *folders: str, scores: bool = False, streams: Sequence[str] = ()) -> Callable:
@@ -225,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(refresh, "archives", "warehouse", scores=True)
     option("--rescore", action="store_true", help="then rebuild both marts against the new timetable")
     option = add(models, "warehouse", scores=True)
-    option("--database", help="store the models as tables of this catalog database")
+    option("--database", help="publish the models as lasting views of this catalog database")
     option("--strict", action="store_true", help="fail on malformed values instead of making them null")
     option("--sql", help="a statement to run against the models")
     add(check, "warehouse")
@@ -236,11 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     option = add(daily_mart, "warehouse", scores=True)
     option("--rebuild", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="dates to score anew")
     add(versions, "archives", "warehouse")
-    add(watch, "folder", "warehouse", streams=list(_FOLDER_STREAMS))
+    add(watch, "folder", "warehouse", streams=["snapshots", "landing", "archives"])
     live_tables = ["delays", "marts", "visits", "alerts", "trips", "vehicles"]
     option = add(follow, "warehouse", scores=True, streams=live_tables)
     option("--max-files", type=int, help="the most history files to take into one batch")
     option("--rebuild", action="store_true", help="for marts: score the whole history again")
+    option("--archives", help="for marts: also keep the timetable current from this folder")
     option = add(report)
     option("query", choices=sorted(catalog()), metavar="query", help="one of: %(choices)s")
     option("warehouse")
@@ -254,8 +260,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stopclock").setLevel(logging.INFO)
+    settings = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
     try:
-        return args.command(spark or build_session(args.master), args) or OK
+        return args.command(spark or build_session(args.master, settings), args) or OK
     except Exception:
         log.exception("%s failed", args.command.__name__)
         return JOB_FAILED

@@ -15,6 +15,7 @@ from stopclock.functions.parsing import number_is_set
 from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators.distributions import distribution, histogram, median
 from stopclock.operators.events import score, timed_calls, timed_predictions
+from stopclock.operators.skew import broadcast_if_few, pick
 from stopclock.sources.archives import MEMBERS, inspect_archives, read_member
 from stopclock.sources.storage import materialize
 
@@ -39,13 +40,13 @@ def newest_editions(manifest: DataFrame) -> DataFrame:
 
 def read_all_editions(archives: DataFrame, table: str) -> DataFrame:
     """One timetable table as every complete archive has it."""
-    return read_member(archives.join(editions(inspect_archives(archives)), "archive_id", "left_semi"), table)
+    return read_member(archives, table, checked=False)
 
 
 def read_newest_editions(archives: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One timetable table as a refresh would load it."""
-    newest = newest_editions(inspect_archives(archives))
-    return read_member(archives.join(newest, "archive_id", "left_semi"), table, columns)
+    newest = materialize(newest_editions(inspect_archives(archives)))
+    return read_member(pick(archives, newest, "archive_id"), table, columns)
 
 
 def header_drift(manifest: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def on_time_by_schedule_in_force(
     The marts score all history against today's timetable, which loses retired trips and misjudges retimed ones.
     """
     periods = materialize(periods_in_force(inspect_archives(archives)))
-    in_force = archives.select("archive_id", "payload").join(periods, "archive_id")
+    in_force = archives.select("archive_id", "payload").join(broadcast_if_few(periods), "archive_id")
     stop_times = read_member(in_force, "stop_times", ["trip_id", "stop_id", "arrival_time"])
     predictions = timed_predictions(trip_updates.where(number_is_set("arrival_time")), zone=zone)
     date, replaced_on = F.col("service_date"), F.col("replaced_on")

@@ -10,9 +10,11 @@ from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators.events import arrival_events
 from stopclock.operators.marts import both_marts_histogram
+from stopclock.operators.skew import pick
 from stopclock.plans.landing import LANDING_REPORT, landing_plan, load_landing
 from stopclock.plans.marts import publish_marts
 from stopclock.sources.files import read_landing_files
+from stopclock.sources.storage import Scratch
 from stopclock.sources.tables import TableSpec
 from stopclock.sources.warehouse import Warehouse
 
@@ -52,8 +54,9 @@ def run_cycle(
         snapshot_log = warehouse.table(SNAPSHOT_LOG)
         met_before = snapshot_log.read().where(F.col("load_id") != cycle)
         landing.make_folder()
-        new = snapshots.join(met_before, "snapshot_id", "left_anti")
-        snapshot_log.append_load(landing_plan(new, landing.path), cycle)
+        with Scratch(warehouse.spark) as scratch:
+            new = scratch.keep(snapshots.select("snapshot_id").join(met_before, "snapshot_id", "left_anti"))
+            snapshot_log.append_load(landing_plan(pick(snapshots, new, "snapshot_id"), landing.path), cycle)
         if unreadable := snapshot_log.read_load(cycle).where(~F.col("landed")).count():
             log.warning("%s: %d unreadable snapshots, see %s", cycle, unreadable, snapshot_log.location.path)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.times import utc_label
 from stopclock.operators.feed import record
+from stopclock.operators.skew import pick
 from stopclock.sources import jsonl
 from stopclock.sources.protobuf import decode_snapshots
 from stopclock.sources.storage import materialize
-from stopclock.sources.tables import new_load_id
+from stopclock.sources.tables import TableSpec, new_load_id
 from stopclock.sources.warehouse import HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,12 @@ LANDING_REPORT = {
     "entity_count": "bigint",
     "record_count": "bigint",
 }
+# The verdict on every file of every load, with a hash of its content by which a retry is recognised.
+LOAD_LOG = TableSpec.by_load(
+    "load_log",
+    {"file_id": "bigint", "feed_id": "bigint", "file_name": "string", "landed_at": "timestamp_ntz"}
+    | {"content_hash": "bigint", "loaded": "boolean", "row_count": "bigint", "bad_line": "bigint", "reason": "string"},
+)
 
 
 def landing_plan(snapshots: DataFrame, landing_folder: str) -> DataFrame:
@@ -58,7 +65,10 @@ def land_feed(snapshots: DataFrame, landing_folder: str) -> DataFrame:
     A batch is ``feed_id=<feed>/trip_updates_<UTC fetch time>.<snapshot id>.jsonl``. An unreadable snapshot
     lands nothing and does not hold up the others. No row is shuffled on the way.
     """
-    return materialize(landing_plan(snapshots, landing_folder))
+    report = materialize(landing_plan(snapshots, landing_folder))
+    if unreadable := report.where(~F.col("landed")).count():
+        log.warning("%d unreadable snapshots landed nothing", unreadable)
+    return report
 
 
 def assess_files(files: DataFrame) -> DataFrame:
@@ -73,10 +83,29 @@ def assess_files(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The history rows of the files that ``verdicts`` accepts, with the time of landing as their load time."""
-    accepted = files.join(verdicts.where("loaded"), "file_id", "left_semi")
-    return jsonl.read_records(accepted).withColumnRenamed("landed_at", "ingested_at")
+def history_rows(good_files: DataFrame) -> DataFrame:
+    """The rows of files that are known to be good, with the time of landing as their load time."""
+    return jsonl.read_records(good_files).withColumnRenamed("landed_at", "ingested_at")
+
+
+def accepted_rows(files: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """The history rows of the good files. Each is judged within its own row, unless stored ``verdicts`` spare that."""
+    if verdicts is None:
+        return history_rows(files.where(jsonl.is_good()))
+    return history_rows(pick(files, verdicts.where(~F.col("loaded")), "file_id", "anti"))
+
+
+def _logged(verdicts: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
+    """The verdicts as stored with a load. If it was begun before, that must have been with the same files."""
+    load_log = warehouse.table(LOAD_LOG)
+    if not load_log.has_load(load_id):
+        load_log.append_load(verdicts, load_id)
+        return load_log.read_load(load_id)
+    stored = load_log.read_load(load_id)
+    before, now = (rows.select("feed_id", "file_name", "content_hash") for rows in (stored, verdicts))
+    if not before.exceptAll(now).union(now.exceptAll(before)).isEmpty():
+        raise ValueError(f"The load id {load_id} was used for other files")
+    return stored
 
 
 def load_landing(
@@ -89,10 +118,15 @@ def load_landing(
     """Append landing files to the history, each whole or not at all, and return the verdict on each.
 
     The history is created if it is absent. Nothing is deduplicated, so a file loaded twice counts twice, but a
-    retry under the same ``load_id`` loads only once. ``loaded_at`` (UTC) overrides the files' landing times. With
-    ``strict``, one bad file stops the load before anything is appended.
+    retry under the same ``load_id`` loads only once; using that id for other files is an error. ``loaded_at`` (UTC)
+    overrides the files' landing times. With ``strict``, one bad file stops the load before anything is appended.
     """
-    verdicts = materialize(assess_files(files))
+    load_id = load_id or new_load_id()
+    verdicts = assess_files(files.withColumn("content_hash", F.xxhash64("content")))
+    is_first_try = not warehouse.table(LOAD_LOG).has_load(load_id)
+    # A load that may still be refused leaves no trace until it has been judged.
+    report = _logged(verdicts, warehouse, load_id) if is_first_try and not strict else None
+    verdicts = materialize(verdicts) if report is None else report
     rejection = F.when(~F.col("loaded"), F.struct("file_name", "bad_line", "reason"))
     row_count, rejected, bad = verdicts.agg(F.sum("row_count"), F.count(rejection), F.min(rejection)).first()
     if rejected:
@@ -100,13 +134,13 @@ def load_landing(
         if strict:
             raise ValueError(problem)
         log.warning("%d files are rejected. %s", rejected, problem)
+    if report is None:
+        report = _logged(verdicts, warehouse, load_id)
 
     # Many small landing files would otherwise leave as many small files in the history.
     writers = max(warehouse.spark.sparkContext.defaultParallelism, (row_count or 0) // _ROWS_PER_FILE)
     rows = accepted_rows(files, verdicts).coalesce(writers)
     if loaded_at:
         rows = rows.withColumn("ingested_at", F.lit(loaded_at.isoformat()).cast("timestamp_ntz"))
-    history = warehouse.table(HISTORY)
-    history.create()
-    history.append_load(rows, load_id or new_load_id())
-    return verdicts
+    warehouse.table(HISTORY).append_load(rows, load_id)
+    return report.drop("content_hash", "load_id")

@@ -1,6 +1,7 @@
 """The stored timetable: three all-text tables that hold each operator's newest complete download."""
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,39 +13,43 @@ from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators.editions import editions, newest_editions
 from stopclock.operators.events import arrival_events
 from stopclock.operators.marts import both_marts_histogram
+from stopclock.operators.skew import pick
 from stopclock.plans.marts import publish_marts
 from stopclock.schemas import quoted
-from stopclock.session import side_by_side
 from stopclock.sources.archives import MEMBER_FACTS, MEMBERS, column_name, inspect_archives, read_member
 from stopclock.sources.storage import Scratch, materialize
 from stopclock.sources.tables import Table, TableSpec, distinct_values, new_load_id
+from stopclock.sources.timetable import SOURCE
 from stopclock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ARCHIVE = {"archive_id": "bigint", "operator_id": "bigint", "fetched_at": "timestamp_ntz"}
 # What was found in every archive that has been checked, damaged and incomplete ones included.
-ARCHIVE_LOG = TableSpec.by_load(
-    "archive_log", {"archive_id": "bigint", "operator_id": "bigint", "fetched_at": "timestamp_ntz"} | MEMBER_FACTS
-)
+ARCHIVE_LOG = TableSpec.by_load("archive_log", _ARCHIVE | MEMBER_FACTS)
 
-# Each row remembers where it came from. Operators are hashed into a fixed number of folders, so that replacing
-# one rewrites a small part of a table, while the number of folders does not grow with the network.
-_SOURCE = {"source_operator_id": "bigint", "source_archive_id": "bigint", "source_bucket": "int"}
-_BUCKETS = 16
+# The number of buckets doubles with the network, so that each holds about this much CSV text at most.
+BYTES_PER_BUCKET = 256 << 20
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash("operator_id"), F.lit(_BUCKETS)).alias("source_bucket")
+def _bucket_count(current: DataFrame) -> int:
+    total = current.agg(F.sum("size_bytes")).first()[0] or 0
+    return 1 << math.ceil(math.log2(max(1, total / BYTES_PER_BUCKET)))
+
+
+def _bucket(operator: str, buckets: int) -> Column:
+    return F.pmod(F.hash(operator), F.lit(buckets))
 
 
 def _check_archives(archives: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Inspect all three members of every archive, log the findings, and return them."""
-    archive_log = warehouse.table(ARCHIVE_LOG)
+    """The manifest of some archives. Those that the log does not know yet are inspected and added to it."""
+    archive_log, given = warehouse.table(ARCHIVE_LOG), archives.select(*_ARCHIVE)
+    if archive_log.exists():
+        archives = pick(archives, given.join(archive_log.read(), list(_ARCHIVE), "left_anti"), "archive_id")
     archive_log.append_load(inspect_archives(archives), load_id)
-    manifest = archive_log.read_load(load_id)
-    if unusable := manifest.where(~F.col("complete")).count() // len(MEMBERS):
+    if unusable := archive_log.read_load(load_id).where(~F.col("complete")).count() // len(MEMBERS):
         log.warning("%d damaged or incomplete archives, see %s", unusable, archive_log.location.path)
-    return manifest
+    return archive_log.read().join(given, list(_ARCHIVE), "left_semi")
 
 
 def _newest(manifest: DataFrame) -> DataFrame:
@@ -67,15 +72,11 @@ def _header_columns(manifest: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def _table(warehouse: Warehouse, name: str, columns: Sequence[str]) -> Table:
-    return warehouse.table(TableSpec(name, dict.fromkeys(columns, "string") | _SOURCE, ("source_bucket",)))
-
-
-def _rows(archives: DataFrame, chosen: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    sources = archives.join(chosen, "archive_id", "left_semi").select(
+def _rows(archives: DataFrame, name: str, columns: Sequence[str], buckets: int) -> DataFrame:
+    sources = archives.select(
         F.col("operator_id").alias("source_operator_id"),
         F.col("archive_id").alias("source_archive_id"),
-        _bucket(),
+        _bucket("operator_id", buckets).alias("source_bucket"),
         "payload",
     )
     return read_member(sources, name, columns)
@@ -83,7 +84,7 @@ def _rows(archives: DataFrame, chosen: DataFrame, name: str, columns: Sequence[s
 
 def _load_counts(chosen: DataFrame, table: Table) -> DataFrame:
     """How many records and non-null fields of each chosen archive a stored table holds."""
-    fields = [F.count(quoted(name)) for name in table.spec.columns if name not in _SOURCE]
+    fields = [F.count(quoted(name)) for name in table.spec.columns if name not in SOURCE]
     counts = (
         table.read()
         .groupBy(F.col("source_archive_id").alias("archive_id"))
@@ -111,58 +112,60 @@ def refresh_schedule(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``stops``, ``trips`` and ``stop_times`` with each operator's newest complete archive.
 
     ``archives`` should be all downloads that are kept, so that an older one can stand in for a damaged one.
-    Every archive is checked before any table changes, and if none is complete the tables stay as they are.
-    The result counts, per operator and table, the records and the non-null fields now stored.
+    Each is checked once, before any table changes, and if none is complete the tables stay as they are. They change
+    together: a failure leaves all three at the old edition or all at the new one. The result counts, per operator
+    and table, the records and the non-null fields now stored.
     """
+    timetable = warehouse.timetable
+    timetable.finish()
     chosen = materialize(_newest(_check_archives(archives, warehouse, new_load_id())))
     columns = _header_columns(chosen)
-    tables = {name: _table(warehouse, name, columns[name]) for name in MEMBERS}
-
-    def replace(name: str) -> None:
-        tables[name].overwrite(_rows(archives, chosen, name, columns[name]))
-
+    tables = [timetable.table(name, columns[name]) for name in MEMBERS]
     if chosen.isEmpty():
-        for table in tables.values():
+        for table in tables:
             table.create()
     else:
-        side_by_side(warehouse.spark, replace, tables)
-    return reduce(DataFrame.unionByName, (_load_counts(chosen, table) for table in tables.values()))
+        with Scratch(warehouse.spark) as scratch:
+            winners, buckets = scratch.keep(pick(archives, chosen, "archive_id")), _bucket_count(chosen)
+            timetable.publish({name: _rows(winners, name, columns[name], buckets) for name in MEMBERS}, buckets)
+    return reduce(DataFrame.unionByName, (_load_counts(chosen, table) for table in tables))
 
 
 def apply_archives(archives: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Replace the rows of those operators for whom ``archives`` holds a newer edition than any met so far.
 
-    Other operators' rows stay. The order in which archives arrive, and applying a load again, do not matter.
+    Other operators' rows stay, and so do the files of other buckets until the network outgrows its layout. The order
+    in which archives arrive, and applying a load again, do not matter.
     """
+    timetable = warehouse.timetable
+    timetable.finish()
     arrived = _check_archives(archives, warehouse, load_id)
     with Scratch(warehouse.spark) as scratch:
         current = scratch.keep(_newest(warehouse.table(ARCHIVE_LOG).read()))
-        winners = editions(current).join(arrived, "archive_id", "left_semi")
-        replaced = winners.select(F.col("operator_id").alias("source_operator_id"), _bucket())
-        buckets = distinct_values(replaced, "source_bucket")
-        if not buckets:
+        winners = scratch.keep(pick(archives, editions(current).join(arrived, "archive_id", "left_semi"), "archive_id"))
+        buckets = _bucket_count(current)
+        changed = distinct_values(winners.select(_bucket("operator_id", buckets).alias("bucket")), "bucket")
+        if not changed:
             return
-        columns = _header_columns(current)
+        changed = changed if buckets == timetable.note().buckets else None
+        columns, replaced = _header_columns(current), winners.select(F.col("operator_id").alias("source_operator_id"))
 
-        def replace(name: str) -> None:
-            rows = _rows(archives, winners, name, columns[name])
-            _table(warehouse, name, columns[name]).rewrite(
-                buckets, lambda stored: stored.join(replaced, "source_operator_id", "left_anti").unionByName(rows)
-            )
+        def renewed(name: str) -> DataFrame:
+            table = timetable.table(name, columns[name])
+            stored = table.read_partitions(changed) if changed else table.read()
+            others = pick(stored, replaced, "source_operator_id", "anti")
+            others = others.withColumn("source_bucket", _bucket("source_operator_id", buckets))
+            return others.unionByName(_rows(winners, name, columns[name], buckets))
 
-        side_by_side(warehouse.spark, replace, MEMBERS)
+        timetable.publish({name: renewed(name) for name in MEMBERS}, buckets, changed)
 
 
 def read_timetable(warehouse: Warehouse, name: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of a stored timetable table, after the operator and archive that each row came from."""
-    return (
-        _table(warehouse, name, columns)
-        .read()
-        .select(
-            F.col("source_operator_id").alias("operator_id"),
-            F.col("source_archive_id").alias("archive_id"),
-            *map(quoted, columns),
-        )
+    return warehouse.timetable.read(name, columns).select(
+        F.col("source_operator_id").alias("operator_id"),
+        F.col("source_archive_id").alias("archive_id"),
+        *map(quoted, columns),
     )
 
 

@@ -25,7 +25,7 @@ def route_disruptions(
 ) -> DataFrame:
     """The routes at or under a share on time, in the history as it stood at a past UTC moment."""
     inputs = Inputs(spark, folder)
-    events = arrival_events(reports.history_as_of(inputs.trip_updates, as_of), inputs.stop_times)
+    events = arrival_events(reports.history_as_of(inputs.history_until(as_of.date()), as_of), inputs.stop_times)
     return reports.disrupted_routes(marts.summarise(events, ["route_id"]), max_pct)
 
 

@@ -43,7 +43,7 @@ def stream_schedule_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_delays(spark: SparkSession, folder: str) -> DataFrame:
     """The delay model, appended to as the history streams in."""
-    return _score(punctuality.start_delays, spark, folder).table(punctuality.DELAYS).read()
+    return _score(punctuality.start_delays, spark, folder).table(punctuality.DELAYS).read().drop("load_id")
 
 
 def stream_on_time_marts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +51,12 @@ def stream_on_time_marts(spark: SparkSession, folder: str) -> DataFrame:
     return read_marts(_score(punctuality.start_marts, spark, folder))
 
 
+def stream_marts_across_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The route and hour marts, kept current as both the history and the timetable archives stream in."""
+    inputs = map(Warehouse(spark, folder).stream, ("trip_updates", "schedule_archives"))
+    return read_marts(_catch_up(punctuality.start_marts_across_refresh, *inputs))
+
+
 def stream_visit_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of early, punctual and late visits per route, corrected as newer predictions stream in."""
     return _score(punctuality.start_visit_punctuality, spark, folder).table(punctuality.VISIT_PUNCTUALITY).read()

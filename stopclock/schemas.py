@@ -42,6 +42,24 @@ STOP_TIMES = _text_columns(
 )
 TIMETABLE = {"stops": STOPS, "trips": TRIPS, "stop_times": STOP_TIMES}
 
+# The days of service: weekly patterns, and single dates that are added or removed.
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+CALENDARS = {
+    "calendar": dict.fromkeys(("service_id", *WEEKDAYS, "start_date", "end_date"), "string"),
+    "calendar_dates": _text_columns("service_id date exception_type"),
+}
+
+# What each poll said about a whole trip.
+TRIP_STATUSES = {
+    "status_id": "bigint",
+    "trip_id": "string",
+    "route_id": "string",
+    "start_date": "string",
+    "feed_timestamp": "bigint",
+    "ingested_at": "timestamp_ntz",
+    "trip_relationship": "string",
+}
+
 # Delivered files, one per row. All timestamps are UTC.
 FEED_SNAPSHOTS = {
     "snapshot_id": "bigint",
@@ -68,7 +86,7 @@ DELIVERIES = {
     "schedule_archives": SCHEDULE_ARCHIVES,
 }
 
-RAW_TABLES = {"trip_updates": TRIP_UPDATES} | TIMETABLE | DELIVERIES
+RAW_TABLES = {"trip_updates": TRIP_UPDATES, "trip_statuses": TRIP_STATUSES} | TIMETABLE | CALENDARS | DELIVERIES
 
 
 def quoted(name: str) -> str:

@@ -9,6 +9,7 @@ import hashlib
 import io
 import itertools
 import lzma
+import re
 import shutil
 import zipfile
 import zlib
@@ -62,6 +63,9 @@ MEMBER_FACTS = {
 # What the zipfile module and its decompressors raise on bytes that are cut off, corrupt or encrypted.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 _RECORDS_PER_BATCH = 10_000
+_LONE_CR = re.compile(r"\r(?!\n)")
+# A surrogate, which decoding never produces.
+_STAND_IN = "\ud800"
 
 
 def _unpack(
@@ -87,9 +91,19 @@ def _unpack(
 
 
 def _csv_records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    """Records end in LF or CRLF. The csv module would also end one at a lone CR, so those pass it in disguise."""
+    disguised = False
+
+    def lines() -> Iterator[str]:
+        nonlocal disguised
+        for line in io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace", newline="\n"):
+            if "\r" in line and _LONE_CR.search(line):
+                disguised, line = True, _LONE_CR.sub(_STAND_IN, line)
+            yield line
+
     csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace", newline="")
-    return filter(None, csv.reader(text))
+    for record in filter(None, csv.reader(lines())):
+        yield [field.replace(_STAND_IN, "\r") for field in record] if disguised else record
 
 
 def _describe_members(payload: bytes) -> list[tuple]:
@@ -109,6 +123,10 @@ def _describe_members(payload: bytes) -> list[tuple]:
         return [(member, "unreadable", None, None, None) for member in MEMBERS.values()]
 
 
+def _is_complete(members: list[tuple]) -> bool:
+    return all(status == "found" for _, status, *_ in members)
+
+
 def _extract_members(payload: bytes, target: TaskFolder, subfolder: str) -> None:
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
         for member in MEMBERS.values():
@@ -127,7 +145,7 @@ def inspect_archives(archives: DataFrame, extract_to: str | None = None) -> Data
 
     def inspect(row: dict) -> Iterator[tuple[int, Sequence]]:
         members = _describe_members(row["payload"])
-        complete = all(status == "found" for _, status, *_ in members)
+        complete = _is_complete(members)
         if complete and uri:
             _extract_members(row["payload"], TaskFolder(uri), str(row["archive_id"]))
         yield len(members), [*zip(*members), [complete] * len(members)]
@@ -141,9 +159,12 @@ def column_name(header_name: str, occurrence: int) -> str:
     return name if occurrence == 1 else f"{name}#{occurrence}"
 
 
-def read_member(archives: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The CSV records of one timetable table from archives known to be complete, every value as text.
+def read_member(
+    archives: DataFrame, table: str, columns: Sequence[str] | None = None, checked: bool = True
+) -> DataFrame:
+    """The CSV records of one timetable table from complete archives, every value as text.
 
+    Archives that have not been ``checked`` yet are checked in the same pass, and incomplete ones give no rows.
     ``columns``, by default the documented ones, are matched to each file's header whatever their case or
     order. A column that a file lacks, a field that a short record lacks and the null markers read as null.
     """
@@ -151,6 +172,8 @@ def read_member(archives: DataFrame, table: str, columns: Sequence[str] | None =
     member = MEMBERS[table]
 
     def read(row: dict) -> Iterator[tuple[int, Sequence]]:
+        if not checked and not _is_complete(_describe_members(row["payload"])):
+            return
         with zipfile.ZipFile(io.BytesIO(row["payload"])) as archive:
             records = _csv_records(archive, member)
             header = [name.upper() for name in next(records, [])]

@@ -2,7 +2,11 @@
 
 The feed or operator is taken from a folder called ``feed_id=<n>`` or ``operator_id=<n>`` anywhere in the
 path, and is 0 without one. The time is the UTC label in the file name, or else the modification time.
-A file's id is a hash of its path.
+A snapshot's id is a hash of its path. Archives and landing files may be delivered again under the same name, so their
+ids also cover the modification time and the length.
+
+A folder is listed by tasks, and a file is opened only if its row survives the joins on the other columns and its
+content is asked for. Spark's ``binaryFile`` source does neither, and skips empty files; it serves the streams.
 """
 
 import posixpath
@@ -10,30 +14,81 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.times import parse_utc_label, to_timestamp
+from stopclock.schemas import ddl
+from stopclock.sources.storage import Location, materialize
 from stopclock.sources.warehouse import FILE_STREAM_OPTIONS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A file as a listing shows it: its name within the folder, and its modification time in epoch milliseconds.
+LISTING = {"name": "string", "modified": "bigint", "length": "bigint"}
+
+
+def _stamp(info: FileInfo) -> tuple[int | None, int | None]:
+    return (info.mtime_ns // 1_000_000, info.size) if info.is_file else (None, None)
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The ``LISTING`` of the visible files under a folder, or of a single file. Subfolders are listed in parallel."""
+    root = Location(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(root.path)
+    uri, cores, columns = root.uri, spark.sparkContext.defaultParallelism, ddl(LISTING)
+
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        source = TaskFolder(uri)
+        for batch in batches:
+            yield batch.filter(batch["length"].is_valid())
+            for name in batch["name"].filter(batch["length"].is_null()).to_pylist():
+                entries = [dict(zip(LISTING, entry)) for entry in source.entries(name, recursive)]
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+    return (
+        spark.sql("SELECT '' AS name, bigint(NULL) AS modified, bigint(NULL) AS length")
+        .mapInArrow(partial(open_folders, recursive=False), columns)
+        .repartition(cores, "name")
+        .mapInArrow(partial(open_folders, recursive=True), columns)
+        .where(F.col("length").isNotNull() & _path(root).endswith(suffix) & ~F.col("name").rlike("(^|/)[._]"))
+    )
+
+
+def _path(root: Location) -> Column:
+    return F.concat_ws("/", F.lit(root.qualified), F.nullif("name", F.lit("")))
+
+
+def _opened(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``path`` and ``content``, which is null if the file has changed or gone since it was listed."""
+    spark = listing.sparkSession
+    root = Location(spark, folder)
+    uri = root.uri
 
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        source = TaskFolder(uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                yield pa.array([source.read_unchanged(**file)], pa.binary())
 
-def _scan(spark: SparkSession, folder: str, pattern: str, streaming: bool) -> DataFrame:
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    return reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter=pattern).load(str(folder))
+    dealt = listing.repartition(spark.sparkContext.defaultParallelism, "name")
+    return dealt.withColumns({"path": _path(root), "content": read(F.struct(*LISTING))})
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but does not scan, so that failed fetches are reported."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    path = F.regexp_replace(F.url_decode(F.regexp_replace("uri", r"\+", "%2B")), ":///", ":/")
-    empty = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
-    blank = {"modificationTime": F.current_timestamp(), "length": F.lit(0), "content": F.lit(b"")}
-    return files.unionByName(empty.withColumns(blank))
+def _scan(spark: SparkSession, folder: str, suffix: str, streaming: bool = False) -> DataFrame:
+    if streaming:
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        files = reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter=f"*{suffix}").load(str(folder))
+        return files.withColumn("modified", F.unix_millis("modificationTime"))
+    changed = F.raise_error(F.concat("path", F.lit(" changed while the job was reading it")))
+    # The listing is stored, so that every pass of a job sees the same files.
+    listing = materialize(list_files(spark, folder, suffix))
+    return _opened(listing, folder).withColumn("content", F.coalesce("content", changed))
 
 
 def _owner(key: str) -> Column:
@@ -46,40 +101,53 @@ def _name() -> Column:
 
 
 def _modified() -> Column:
-    return to_timestamp(F.unix_seconds("modificationTime"))
+    return to_timestamp(F.floor(F.col("modified") / 1000))
 
 
-def _downloads(files: DataFrame, id_column: str, owner_column: str) -> DataFrame:
-    return (files if files.isStreaming else _with_empty_files(files)).select(
-        F.xxhash64("path").alias(id_column),
+def _delivery_id() -> Column:
+    return F.xxhash64("path", "modified", "length")
+
+
+def _downloads(files: DataFrame, identity: Column, owner_column: str) -> DataFrame:
+    return files.select(
+        identity,
         _owner(owner_column),
         F.coalesce(parse_utc_label(_name()), _modified()).alias("fetched_at"),
         F.col("content").alias("payload"),
     )
 
 
+def _landing_files(files: DataFrame) -> DataFrame:
+    return files.select(
+        _delivery_id().alias("file_id"),
+        _owner("feed_id"),
+        _name().alias("file_name"),
+        _modified().alias("landed_at"),
+        F.col("content").cast("string"),
+    )
+
+
 def read_snapshot_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The ``*.pb`` files under a folder, with the columns of ``schemas.FEED_SNAPSHOTS``."""
-    return _downloads(_scan(spark, folder, "*.pb", streaming), "snapshot_id", "feed_id")
+    return _downloads(_scan(spark, folder, ".pb", streaming), F.xxhash64("path").alias("snapshot_id"), "feed_id")
 
 
 def read_archive_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The ``*.zip`` files under a folder, with the columns of ``schemas.SCHEDULE_ARCHIVES``."""
-    return _downloads(_scan(spark, folder, "*.zip", streaming), "archive_id", "operator_id")
+    return _downloads(_scan(spark, folder, ".zip", streaming), _delivery_id().alias("archive_id"), "operator_id")
 
 
-def read_landing_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The non-empty ``*.jsonl`` files under a folder, with the columns of ``schemas.LANDING_FILES``.
+def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.jsonl`` files under a folder, with the columns of ``schemas.LANDING_FILES``.
 
     Their names tell when they were fetched, so ``landed_at`` is always the modification time.
     """
-    return _scan(spark, folder, "*.jsonl", streaming).select(
-        F.xxhash64("path").alias("file_id"),
-        _owner("feed_id"),
-        _name().alias("file_name"),
-        _modified().alias("landed_at"),
-        F.col("content").cast("string"),
-    )
+    return _landing_files(_scan(spark, folder, ".jsonl"))
+
+
+def open_landing_files(listing: DataFrame, folder: str) -> DataFrame:
+    """``read_landing_files`` for rows of ``list_files``, without those that have since been replaced or removed."""
+    return _landing_files(_opened(listing, folder)).where(F.col("content").isNotNull())
 
 
 class TaskFolder:
@@ -91,6 +159,24 @@ class TaskFolder:
     def __init__(self, uri: str):
         self._file_system, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
+    def _at(self, name: str) -> str:
+        return posixpath.join(self._root, name).rstrip("/")
+
+    def entries(self, name: str, recursive: bool) -> list[tuple[str, int | None, int | None]]:
+        """The ``LISTING`` of a subfolder or file. Folders have neither time nor length."""
+        own = self._file_system.get_file_info(self._at(name))
+        found = [own] if own.is_file else self._file_system.get_file_info(FileSelector(own.path, recursive=recursive))
+        return [(info.path.removeprefix(self._root).lstrip("/"), *_stamp(info)) for info in found]
+
+    def read_unchanged(self, name: str, modified: int, length: int) -> bytes | None:
+        """The content of a listed file, unless it is no longer as listed."""
+        try:
+            with self._file_system.open_input_stream(self._at(name), compression=None) as stream:
+                content = stream.readall()
+        except FileNotFoundError:
+            return None
+        return content if _stamp(self._file_system.get_file_info(self._at(name))) == (modified, length) else None
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a hidden name and reveal it when complete.

@@ -69,6 +69,11 @@ def bad_lines(files: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def is_good() -> Column:
+    """Whether every line of ``content`` can be loaded."""
+    return F.forall(_lines(), lambda line: _fault(line).isNull())
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Add ``line_count``, and for a file that must be rejected its first ``bad_line`` and the ``reason``.
 

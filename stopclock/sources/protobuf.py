@@ -3,18 +3,18 @@
 Only the decoding happens in Python. It fills in no defaults, so Spark can still tell what was absent.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from google.protobuf.message import DecodeError, Message
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # The GTFS-realtime fields that are read, as number, name and type. All others are skipped. Text is taken as
 # bytes, since proto2 lets invalid UTF-8 through, and 64-bit numbers as signed, since Spark has no other kind.
-_MESSAGES = {
+MESSAGES = {
     "FeedMessage": [(1, "header", "FeedHeader"), (2, "entity", "repeated FeedEntity")],
     "FeedHeader": [(1, "version", "bytes"), (3, "timestamp", "int64")],
     "FeedEntity": [(1, "id", "bytes"), (3, "trip_update", "TripUpdate")],
@@ -59,20 +59,30 @@ _FEED = """
 _PORTION_BYTES = 1 << 18
 
 
-def _feed_message_class() -> type[Message]:
-    proto_file = descriptor_pb2.FileDescriptorProto(name="feed.proto", syntax="proto2")
-    relationship = proto_file.enum_type.add(name="ScheduleRelationship")
-    for number, name in enumerate(RELATIONSHIPS):
-        relationship.value.add(name=name, number=number)
-    for message_name, fields in _MESSAGES.items():
+def descriptor_set(messages: Mapping[str, Sequence[tuple[int, str, str]]], enums: Mapping[str, Sequence[str]]) -> bytes:
+    """A serialized proto2 descriptor set, as ``protoc --descriptor_set_out`` writes one, from tables of fields."""
+    files = descriptor_pb2.FileDescriptorSet()
+    proto_file = files.file.add(name="feed.proto", syntax="proto2")
+    for message_name, fields in messages.items():
         message = proto_file.message_type.add(name=message_name)
         for number, name, declaration in fields:
             label, _, kind = declaration.rpartition(" ")
             typing = {"type": f"TYPE_{kind.upper()}"} if kind.islower() else {"type_name": f".{kind}"}
+            if kind in enums:
+                # An enum is declared inside the message that uses it, so that several can have the same names.
+                values = [{"name": value, "number": place} for place, value in enumerate(enums[kind])]
+                message.enum_type.add(name=kind, value=values)
+                typing = {"type_name": f".{message_name}.{kind}"}
             message.field.add(name=name, number=number, label=f"LABEL_{label.upper() or 'OPTIONAL'}", **typing)
+    return files.SerializeToString()
+
+
+def message_class(descriptors: bytes, name: str) -> type[Message]:
+    """The class of the message with this full name in a serialized descriptor set."""
     pool = descriptor_pool.DescriptorPool()
-    pool.Add(proto_file)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("FeedMessage"))
+    for proto_file in descriptor_pb2.FileDescriptorSet.FromString(descriptors).file:
+        pool.Add(proto_file)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(name))
 
 
 def _parse(feed_message: type[Message], payload: bytes) -> Message | None:
@@ -125,39 +135,45 @@ def _entity(entity: Message) -> tuple:
     )
 
 
-def _feed(feed: Message | None) -> tuple | None:
-    return None if feed is None else (_number(feed.header, "timestamp"), [_entity(item) for item in feed.entity])
+def _feed(feed: Message) -> tuple:
+    return _number(feed.header, "timestamp"), [_entity(item) for item in feed.entity]
+
 
+def decode_payloads(
+    snapshots: DataFrame,
+    descriptors: bytes,
+    root: str,
+    convert: Callable[[Message], tuple | dict],
+    feed_type: StructType,
+    keep_unreadable: bool,
+) -> DataFrame:
+    """Replace ``payload`` with ``feed``, which ``convert`` makes of each message and is null if it does not parse.
 
-def decode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Replace the ``payload`` column with a ``feed`` struct, which is null if the payload does not parse."""
-    feed_type = StructType.fromDDL(_FEED)
-    arrow_type = to_arrow_type(feed_type)
+    With ``keep_unreadable``, the payloads that do not parse stay in a column ``unreadable``.
+    """
+    added = [StructField("feed", feed_type), *[StructField("unreadable", BinaryType())] * keep_unreadable]
+    arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        feed_message = _feed_message_class()
+        feed_message = message_class(descriptors, root)
         for batch in batches:
-            feeds, size = [], 0
+            rows, size = [], 0
             for end, cell in enumerate(batch["payload"], start=1):
                 payload = cell.as_py()
-                feeds.append(_feed(_parse(feed_message, payload)))
+                feed = _parse(feed_message, payload)
+                rows.append((None, payload) if feed is None else (convert(feed), None))
                 size += len(payload)
                 if size >= _PORTION_BYTES or end == len(batch):
-                    portion = batch.drop_columns("payload").slice(end - len(feeds), len(feeds))
-                    yield portion.append_column("feed", pa.array(feeds, arrow_type))
-                    feeds, size = [], 0
+                    portion = batch.drop_columns("payload").slice(end - len(rows), len(rows))
+                    for (name, kind), values in zip(arrow_types.items(), zip(*rows)):
+                        portion = portion.append_column(name, pa.array(values, kind))
+                    yield portion
+                    rows, size = [], 0
 
-    kept = snapshots.drop("payload").schema.fields
-    return snapshots.mapInArrow(decode, StructType([*kept, StructField("feed", feed_type)]))
+    return snapshots.mapInArrow(decode, StructType([*snapshots.drop("payload").schema, *added]))
 
 
-def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The rows whose payload does not parse. No field is read, which makes this far cheaper than decoding."""
-
-    def keep_unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        feed_message = _feed_message_class()
-        for batch in batches:
-            unreadable = [_parse(feed_message, cell.as_py()) is None for cell in batch["payload"]]
-            yield batch.filter(pa.array(unreadable, pa.bool_()))
-
-    return snapshots.mapInArrow(keep_unreadable, snapshots.schema)
+def decode_snapshots(snapshots: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+    """``decode_payloads`` for the fields that the history is made of."""
+    descriptors = descriptor_set(MESSAGES, {"ScheduleRelationship": RELATIONSHIPS})
+    return decode_payloads(snapshots, descriptors, "FeedMessage", _feed, StructType.fromDDL(_FEED), keep_unreadable)

@@ -47,6 +47,20 @@ class Location:
         paths = [entry.getPath() for entry in self._file_system.globStatus(pattern._hadoop_path) or []]
         return sorted((path.getParent() if holding else path).getName() for path in paths)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in this folder matches a glob pattern."""
+        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Where an earlier attempt got part of the way, move what it left."""
+        if not target.exists():
+            self._file_system.mkdirs(target._hadoop_path.getParent())
+            if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+                raise OSError(f"Cannot move {self.path} to {target.path}")
+        else:
+            for name in self.names():
+                (self / name).move_to(target / name)
+
     def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._hadoop_path, True)
         try:

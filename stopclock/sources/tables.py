@@ -7,8 +7,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,17 +26,19 @@ class TableSpec:
     """Name, columns and layout of a stored table.
 
     Partitions are replaced by the first ``partition_by`` column. Its values are collected for that, so
-    they must be few, like dates or bucket numbers, and never null.
+    they must be few, like dates or bucket numbers, and never null. ``subfolders`` are further partition columns
+    within a load, each with the SQL expression that gives its value.
     """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
+    subfolders: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def by_load(cls, name: str, columns: Columns) -> "TableSpec":
+    def by_load(cls, name: str, columns: Columns, **subfolders: str) -> "TableSpec":
         """An append-only table with one folder per load, for ``Table.append_load``."""
-        return cls(name, {**columns, "load_id": "string"}, ("load_id",))
+        return cls(name, {**columns, "load_id": "string"}, ("load_id",), subfolders)
 
 
 def new_load_id() -> str:
@@ -99,19 +101,32 @@ class Table:
         """Replace only the partitions that ``rows`` fall into. ``rows`` must not be read from the table."""
         self._write(rows, "dynamic")
 
+    def overwrite_exactly(self, values: Iterable, rows: DataFrame) -> None:
+        """``overwrite_partitions`` with stored ``rows``, which also empties those of ``values`` that get none."""
+        self.overwrite_partitions(rows)
+        self._empty_out(set(map(str, values)) - set(map(str, distinct_values(rows, self._partition_column))))
+
     def append_load(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` as one load, leaving other loads untouched.
 
-        A retry cannot double any row: a finished load stays as it is, and an unfinished one is written anew.
+        The load is written outside the table and moved in whole, so no file that a reader or a stream has seen is
+        ever replaced. A retry leaves a finished load as it is, and finishes moving one that was on its way.
         """
-        folder = self._partition(checked_load_id(load_id))
-        if (folder / _LOADED).exists():
+        if self.has_load(load_id):
             log.warning("Load %s of %s was finished earlier; nothing is added", load_id, self.spec.name)
             return
-        columns = [quoted(name) for name in self.spec.columns if name != "load_id"]
-        rows.selectExpr(columns).write.parquet(folder.path, mode="overwrite")
+        folder, staged = self._partition(load_id), self._root / f"staging/{self.spec.name}.loads/{load_id}"
+        if not folder.exists():
+            columns = [quoted(name) for name in self.spec.columns if name != "load_id"]
+            derived = [f"{value} AS {name}" for name, value in self.spec.subfolders.items()]
+            writer = rows.selectExpr(columns + derived).write.partitionBy(list(self.spec.subfolders))
+            _overwrite(writer, staged, "static")
+        staged.move_to(folder)
         (folder / _LOADED).write_text("")
 
+    def has_load(self, load_id: str) -> bool:
+        return (self._partition(checked_load_id(load_id)) / _LOADED).exists()
+
     def finished_loads(self) -> list[str]:
         """The ids of the loads that ``append_load`` has seen through."""
         return [name.removeprefix("load_id=") for name in self.location.names(holding=_LOADED)]
@@ -173,11 +188,14 @@ class Table:
             self.overwrite(self._empty())
         else:
             self.overwrite_partitions(self._scan(self._staging))
-            no_rows = self._empty().drop(self._partition_column).write.partitionBy(list(self.spec.partition_by[1:]))
-            for value in set(pending["emptied"]) & set(self.partitions()):
-                _overwrite(no_rows, self._partition(value), "static")
+            self._empty_out(pending["emptied"])
         self._note.write_text("")
 
+    def _empty_out(self, values: Iterable[str]) -> None:
+        no_rows = self._empty().drop(self._partition_column).write.partitionBy(list(self.spec.partition_by[1:]))
+        for value in set(values) & set(self.partitions()):
+            _overwrite(no_rows, self._partition(value), "static")
+
     @property
     def _partition_column(self) -> str:
         return self.spec.partition_by[0]

@@ -1,12 +1,16 @@
 """The warehouse: a folder in which every table is a Parquet file or folder called ``<name>.parquet``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.sources.storage import Location, Scratch
 from stopclock.sources.tables import Table, TableSpec
+from stopclock.sources.timetable import SOURCE, StoredTimetable
 
-HISTORY = TableSpec.by_load("trip_updates", schemas.TRIP_UPDATES)
+HISTORY = TableSpec.by_load("trip_updates", schemas.TRIP_UPDATES, ingest_date="CAST(ingested_at AS DATE)")
 
 # A file stream ignores files that are a week older than the newest it has seen. Late deliveries must count.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
@@ -29,6 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
+        self.timetable = StoredTimetable(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -40,10 +45,21 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A raw table with its documented columns. It is an error if the table does not exist."""
+        if name in schemas.TIMETABLE and self.timetable.note().staged:
+            return self.timetable.read(name, list(schemas.TIMETABLE[name])).drop(*SOURCE)
         reader = self.spark.read.schema(schemas.ddl(schemas.RAW_TABLES[name]))
         rows = reader.option("recursiveFileLookup", "true").parquet(f"{self.root.path}/{name}.parquet")
         return spread(rows) if name in schemas.DELIVERIES else rows
 
+    def history_until(self, last_day: date) -> DataFrame:
+        """The predictions loaded up to the end of a UTC day. The folders of later days are not read."""
+        history = self.table(HISTORY).location
+        if history.holds("load_id=*") and not history.holds("{*.parquet,*/*.parquet}"):
+            rows = self.spark.read.schema(schemas.ddl(HISTORY.columns | {"ingest_date": "date"})).parquet(history.path)
+        else:
+            rows = self.trip_updates.withColumn("ingest_date", F.expr(HISTORY.subfolders["ingest_date"]))
+        return rows.where(F.col("ingest_date") <= last_day).select(*schemas.TRIP_UPDATES)
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream: the files it has now, then those that are added."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.RAW_TABLES[name]))

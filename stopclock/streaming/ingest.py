@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators.feed import flatten
-from stopclock.plans.landing import accepted_rows, assess_files
+from stopclock.operators.skew import broadcast_if_few, pick
+from stopclock.plans.landing import assess_files, history_rows
 from stopclock.plans.schedule import apply_archives
 from stopclock.schemas import FEED_SNAPSHOTS, LANDING_FILES, TRIP_UPDATES
-from stopclock.sources.protobuf import decode_snapshots, unreadable_snapshots
+from stopclock.sources.files import LISTING, list_files, open_landing_files
+from stopclock.sources.protobuf import decode_snapshots
+from stopclock.sources.storage import Scratch
 from stopclock.sources.tables import TableSpec
 from stopclock.sources.warehouse import HISTORY, Warehouse, spread
-from stopclock.streaming.runner import POLL_INTERVAL, batch_load_id, for_each_batch
+from stopclock.streaming.runner import POLL_INTERVAL, batch_load_id, for_each_batch, ticks
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +27,11 @@ _VERDICT = {"file_id": "bigint", "loaded": "boolean", "row_count": "bigint", "ba
 LANDING_LOG = TableSpec.by_load("landing_log", _FILE_IDENTITY | _VERDICT)
 REJECTED_FILES = TableSpec.by_load("rejected_landing_files", LANDING_FILES | {"bad_line": "bigint", "reason": "string"})
 # The history as the landing stream writes it, with the file that each row came from.
-TRACED_HISTORY = TableSpec.by_load(HISTORY.name, {"feed_id": "bigint", "file_name": "string"} | TRIP_UPDATES)
+TRACED_HISTORY = TableSpec.by_load(
+    HISTORY.name, {"feed_id": "bigint", "file_name": "string"} | TRIP_UPDATES, **HISTORY.subfolders
+)
+# Every state in which a file of the watched landing folder has been seen.
+DELIVERY_LOG = TableSpec.by_load("landing_deliveries", LISTING)
 
 
 def start_snapshot_ingest(
@@ -38,15 +45,33 @@ def start_snapshot_ingest(
     history, set_aside = warehouse.table(HISTORY), warehouse.table(UNREADABLE_SNAPSHOTS)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        batch, load_id = spread(batch), batch_load_id(name, number)
-        history.append_load(flatten(decode_snapshots(batch)).withColumnRenamed("fetched_at", "ingested_at"), load_id)
-        set_aside.append_load(unreadable_snapshots(batch), load_id)
+        decoded, load_id = decode_snapshots(spread(batch), keep_unreadable=True).persist(), batch_load_id(name, number)
+        try:
+            history.append_load(flatten(decoded).withColumnRenamed("fetched_at", "ingested_at"), load_id)
+            set_aside.append_load(decoded.withColumnRenamed("unreadable", "payload").dropna(subset="payload"), load_id)
+        finally:
+            decoded.unpersist()
         if unreadable := set_aside.read_load(load_id).count():
             log.warning("%s: %d unreadable snapshots, see %s", load_id, unreadable, set_aside.location.path)
 
     return for_each_batch(snapshots, warehouse, name, poll_interval, ingest)
 
 
+def _load_once(files: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    landing_log = warehouse.table(LANDING_LOG)
+    first_deliveries = (
+        assess_files(files.withColumn("sha256", F.sha2("content", 256)))
+        .groupBy(*_FILE_IDENTITY)
+        .agg(F.min(F.struct(*_VERDICT)).alias("verdict"))
+        .join(landing_log.read().where(F.col("load_id") != load_id), list(_FILE_IDENTITY), "left_anti")
+    )
+    landing_log.append_load(first_deliveries.select(*_FILE_IDENTITY, "verdict.*"), load_id)
+    verdicts = landing_log.read_load(load_id)
+    warehouse.table(TRACED_HISTORY).append_load(history_rows(pick(files, verdicts.where("loaded"), "file_id")), load_id)
+    rejections = verdicts.where(~F.col("loaded")).select("file_id", "bad_line", "reason")
+    warehouse.table(REJECTED_FILES).append_load(files.join(broadcast_if_few(rejections), "file_id"), load_id)
+
+
 def start_landing_load(
     files: DataFrame, warehouse: Warehouse, poll_interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
@@ -56,25 +81,34 @@ def start_landing_load(
     keys, so copies are never gathered by content. A bad file is set aside whole, with its first bad line.
     """
     name = "landing"
-    landing_log = warehouse.table(LANDING_LOG)
 
     def load(batch: DataFrame, number: int) -> None:
-        batch, load_id = spread(batch), batch_load_id(name, number)
-        first_deliveries = (
-            assess_files(batch.withColumn("sha256", F.sha2("content", 256)))
-            .groupBy(*_FILE_IDENTITY)
-            .agg(F.min(F.struct(*_VERDICT)).alias("verdict"))
-            .join(landing_log.read().where(F.col("load_id") != load_id), list(_FILE_IDENTITY), "left_anti")
-        )
-        landing_log.append_load(first_deliveries.select(*_FILE_IDENTITY, "verdict.*"), load_id)
-        verdicts = landing_log.read_load(load_id)
-        warehouse.table(TRACED_HISTORY).append_load(accepted_rows(batch, verdicts), load_id)
-        rejections = verdicts.where(~F.col("loaded")).select("file_id", "bad_line", "reason")
-        warehouse.table(REJECTED_FILES).append_load(batch.join(rejections, "file_id"), load_id)
+        _load_once(spread(batch), warehouse, batch_load_id(name, number))
 
     return for_each_batch(files, warehouse, name, poll_interval, load)
 
 
+def watch_landing_folder(
+    folder: str, warehouse: Warehouse, poll_interval: str | None = POLL_INTERVAL
+) -> StreamingQuery:
+    """``start_landing_load`` for a folder, in which a file may be replaced under its name.
+
+    Spark's file source reads a path only once. So each poll lists the folder, and opens the files whose name,
+    modification time and length it has not seen together before.
+    """
+    name = "landing_folder"
+    deliveries = warehouse.table(DELIVERY_LOG)
+
+    def poll(_: DataFrame, number: int) -> None:
+        load_id = batch_load_id(name, number)
+        listing = list_files(warehouse.spark, folder, ".jsonl")
+        deliveries.append_load(listing.join(deliveries.read(), list(LISTING), "left_anti"), load_id)
+        with Scratch(warehouse.spark) as scratch:
+            _load_once(scratch.keep(open_landing_files(deliveries.read_load(load_id), folder)), warehouse, load_id)
+
+    return for_each_batch(ticks(warehouse.spark), warehouse, name, poll_interval, poll)
+
+
 def start_schedule_refresh(
     archives: DataFrame, warehouse: Warehouse, poll_interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:

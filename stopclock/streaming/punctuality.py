@@ -1,7 +1,8 @@
 """Streams that score predictions against the timetable as they reach the history.
 
-A prediction is scored against the timetable that the stream was started with, so restart these streams after
-a refresh. They resume where they stopped.
+The ``timetable`` of a stream is either a fixed ``stop_times`` table or a warehouse. A warehouse's timetable is read
+afresh for every batch, so the stream follows each refresh without a restart. The marts then score the whole history
+again; the other tables keep what each prediction scored when it arrived.
 """
 
 from datetime import date, timedelta
@@ -14,30 +15,43 @@ from stopclock.functions.measures import STANDARD, Tolerance, weight_where
 from stopclock.functions.parsing import number_is_set, text_is_set
 from stopclock.functions.times import DEFAULT_ZONE, HOUR, floor_to, to_timestamp, utc_date, valid_epoch
 from stopclock.operators.distributions import histogram
-from stopclock.operators.events import arrival_events
+from stopclock.operators.events import arrival_events, score, timed_calls, timed_predictions
 from stopclock.operators.marts import BOTH_MARTS_KEY, both_marts_histogram
 from stopclock.operators.performance import TRIP_PERFORMANCE, trip_performance
-from stopclock.operators.visits import visit_delays
-from stopclock.plans.history import merge_predictions
+from stopclock.operators.skew import join_strategy
+from stopclock.operators.visits import RECENCY, VISIT_KEY, latest_visits, visit_delays
 from stopclock.plans.marts import publish_marts
-from stopclock.schemas import TRIP_UPDATES
-from stopclock.sources.tables import TableSpec
-from stopclock.sources.warehouse import Warehouse
-from stopclock.streaming.runner import POLL_INTERVAL, batch_load_id, for_each_batch, writer
+from stopclock.plans.schedule import apply_archives
+from stopclock.schemas import SCHEDULE_ARCHIVES, STOP_TIMES, TRIP_UPDATES
+from stopclock.sources.storage import Scratch
+from stopclock.sources.tables import TableSpec, distinct_values
+from stopclock.sources.warehouse import Warehouse, spread
+from stopclock.streaming.runner import POLL_INTERVAL, batch_load_id, for_each_batch
+
+Timetable = DataFrame | Warehouse
 
 # A batch is opaque to the optimizer, so the columns that scoring needs are chosen while it is still a stream.
 _SCORING_COLUMNS = ["trip_id", "route_id", "start_date", "stop_id", "arrival_time"]
 _QUARTER_HOUR = HOUR // 4
 _TALLY = {"event_count": "bigint", "on_time_count": "bigint", "max_delay_seconds": "bigint"}
+_OUTCOMES = ("early_count", "on_time_count", "late_count")
+_VISIT_COUNTS = {"start_date": "string", "route_id": "string"} | dict.fromkeys(_OUTCOMES, "bigint")
+_COUNTED_AS = "struct<route_id: string, outcome: string>"
 
-DELAYS = TableSpec("trip_performance", TRIP_PERFORMANCE)
-LIVE_VISITS = TableSpec("live_visits", TRIP_UPDATES, ("start_date",))
-VISIT_PUNCTUALITY = TableSpec(
-    "visit_punctuality",
-    {"start_date": "string", "route_id": "string"}
-    | dict.fromkeys(("early_count", "on_time_count", "late_count"), "bigint"),
-    ("start_date",),
+DELAYS = TableSpec.by_load("trip_performance", TRIP_PERFORMANCE)
+# As much of each batch as it takes to score it against a later timetable.
+PREDICTED_CLOCKS = TableSpec.by_load(
+    "live_predicted_clocks",
+    {"trip_id": "string", "stop_id": "string", "route_id": "string", "predicted_clock": "bigint"},
+)
+# Each prediction that was the latest of its visit when it came, with what it counts as and what it took the place of.
+VISIT_LOG = TableSpec(
+    "visit_log",
+    TRIP_UPDATES | {"counted_as": _COUNTED_AS, "replaced": _COUNTED_AS, "load_id": "string"},
+    ("start_date", "load_id"),
 )
+VISIT_COUNT_CHANGES = TableSpec("visit_count_changes", _VISIT_COUNTS | {"load_id": "string"}, ("start_date", "load_id"))
+VISIT_PUNCTUALITY = TableSpec("visit_punctuality", _VISIT_COUNTS, ("start_date",))
 QUARTER_HOUR_TALLIES = TableSpec(
     "quarter_hour_tallies",
     {"route_id": "string", "quarter": "bigint"} | _TALLY | {"day": "date", "load_id": "string"},
@@ -48,22 +62,62 @@ ALERTS = TableSpec(
 )
 
 
+def _stop_times(timetable: Timetable) -> DataFrame:
+    return timetable.timetable.read("stop_times", list(STOP_TIMES)) if isinstance(timetable, Warehouse) else timetable
+
+
 def start_delays(
     trip_updates: DataFrame,
-    stop_times: DataFrame,
+    timetable: Timetable,
     warehouse: Warehouse,
     poll_interval: str | None = POLL_INTERVAL,
     zone: str = DEFAULT_ZONE,
 ) -> StreamingQuery:
     """Append the rows of the delay model to a table as predictions arrive. The join keeps no state."""
-    table = warehouse.table(DELAYS)
-    scored = trip_performance(trip_updates, stop_times, zone)
-    return writer(scored, warehouse, "delays", poll_interval).start(table.location.path, format="parquet")
+    name = "delays"
+
+    def append(batch: DataFrame, number: int) -> None:
+        scored = trip_performance(batch, _stop_times(timetable), zone)
+        warehouse.table(DELAYS).append_load(scored, batch_load_id(name, number))
+
+    return for_each_batch(trip_updates, warehouse, name, poll_interval, append)
+
+
+class _LiveMarts:
+    """The state of a stream of marts: the delay histogram so far, and the edition that it was scored against.
+
+    Batches write it to two tables in turn, so a replayed batch still finds the one that it started from.
+    """
+
+    def __init__(self, name: str, timetable: Timetable, warehouse: Warehouse, tolerance: Tolerance, zone: str):
+        self._name, self._timetable, self._warehouse = name, timetable, warehouse
+        self._tolerance, self._zone = tolerance, zone
+        columns = BOTH_MARTS_KEY | {"delay_seconds": "bigint", "weight": "bigint"}
+        self._totals = [warehouse.table(TableSpec(f"live_delay_counts_{turn}", columns)) for turn in ("even", "odd")]
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        before, after = self._totals[(number - 1) % 2], self._totals[number % 2]
+        predictions, edition, carry_over = timed_predictions(batch, zone=self._zone), "", number > 0
+        if isinstance(self._timetable, Warehouse):
+            edition, scored_against = self._timetable.timetable.note().edition, before.location / "_EDITION"
+            carry_over = carry_over and scored_against.read_text() == edition
+            clocks = self._warehouse.table(PREDICTED_CLOCKS)
+            clocks.append_load(predictions, batch_load_id(self._name, number))
+            batches = [number] if carry_over else range(number + 1)
+            predictions = clocks.read_partitions(batch_load_id(self._name, earlier) for earlier in batches)
+
+        stop_times = _stop_times(self._timetable)
+        counts = both_marts_histogram(score(predictions, timed_calls(stop_times), join_strategy(stop_times)))
+        if carry_over:
+            counts = histogram(counts.unionByName(before.read()), list(BOTH_MARTS_KEY), "delay_seconds")
+        after.overwrite(counts)
+        (after.location / "_EDITION").write_text(edition)
+        publish_marts(after.read(), self._warehouse, self._tolerance)
 
 
 def start_marts(
     trip_updates: DataFrame,
-    stop_times: DataFrame,
+    timetable: Timetable,
     warehouse: Warehouse,
     poll_interval: str | None = POLL_INTERVAL,
     rebuild: bool = False,
@@ -72,30 +126,69 @@ def start_marts(
 ) -> StreamingQuery:
     """Publish the route and hour marts, exact medians included, after every batch of predictions.
 
-    The state is the delay histogram so far. Batches write it to two tables in turn, so a replayed batch still
-    finds the one that it started from. After a change of timetable, ``rebuild`` starts a new generation, which
-    scores the whole history again; the old marts stay until its first batch is done.
+    After a change of zone or of a fixed timetable, ``rebuild`` starts a new generation, which reads the whole
+    history again; the old marts stay until its first batch is done.
     """
     generations = [name for name in (warehouse.root / "progress/streams").names() if name.startswith("marts-")]
     latest = int(generations[-1].removeprefix("marts-")) if generations else 0
-    columns = BOTH_MARTS_KEY | {"delay_seconds": "bigint", "weight": "bigint"}
-    totals = [warehouse.table(TableSpec(f"live_delay_counts_{parity}", columns)) for parity in ("even", "odd")]
+    name = f"marts-{latest + rebuild:04d}"
+    marts = _LiveMarts(name, timetable, warehouse, tolerance, zone)
+    return for_each_batch(trip_updates.select(_SCORING_COLUMNS), warehouse, name, poll_interval, marts.add)
 
-    def publish(batch: DataFrame, number: int) -> None:
-        counts = both_marts_histogram(arrival_events(batch, stop_times, zone))
-        if number > 0:
-            so_far = totals[(number - 1) % 2].read()
-            counts = histogram(counts.unionByName(so_far), list(BOTH_MARTS_KEY), "delay_seconds")
-        totals[number % 2].overwrite(counts)
-        publish_marts(totals[number % 2].read(), warehouse, tolerance)
 
-    name = f"marts-{latest + rebuild:04d}"
-    return for_each_batch(trip_updates.select(_SCORING_COLUMNS), warehouse, name, poll_interval, publish)
+def start_marts_across_refresh(
+    trip_updates: DataFrame,
+    archives: DataFrame,
+    warehouse: Warehouse,
+    poll_interval: str | None = POLL_INTERVAL,
+    tolerance: Tolerance = STANDARD,
+    zone: str = DEFAULT_ZONE,
+) -> StreamingQuery:
+    """Keep the timetable and both marts current from a stream of predictions and a stream of archives.
+
+    They are read as one stream, so an archive alone is enough to start a batch, and a batch has finished replacing
+    the timetable before it scores anything.
+    """
+    name = "marts_across_refresh"
+    marts = _LiveMarts(name, warehouse, warehouse, tolerance, zone)
+
+    def update(batch: DataFrame, number: int) -> None:
+        is_archive = F.col("archive_id").isNotNull()
+        with Scratch(warehouse.spark) as scratch:
+            arrived = scratch.keep(batch.where(is_archive).select(*SCHEDULE_ARCHIVES))
+            if not arrived.isEmpty():
+                apply_archives(spread(arrived), warehouse, batch_load_id(name, number))
+        marts.add(batch.where(~is_archive).select(_SCORING_COLUMNS), number)
+
+    both = trip_updates.select(_SCORING_COLUMNS).unionByName(archives, allowMissingColumns=True)
+    return for_each_batch(both, warehouse, name, poll_interval, update)
+
+
+def _changed_visits(new: DataFrame, logged: DataFrame) -> DataFrame:
+    """The new visits that are more recent than the logged ones, with what those were counted as."""
+    recency = F.struct(*RECENCY)
+    standing = (
+        logged.join(new, VISIT_KEY, "left_semi")
+        .groupBy(VISIT_KEY)
+        .agg(F.max(recency).alias("to_beat"), F.max_by("counted_as", recency).alias("replaced"))
+    )
+    compared = new.join(standing, VISIT_KEY, "left")
+    return compared.where(F.col("to_beat").isNull() | (recency > F.col("to_beat"))).drop("to_beat")
+
+
+def _count_changes(logged: DataFrame) -> DataFrame:
+    moves = (F.col(name).withField("step", F.lit(step)) for name, step in (("counted_as", 1), ("replaced", -1)))
+    return (
+        logged.select("start_date", "load_id", F.inline(F.array(*moves)))
+        .where(F.col("outcome").isNotNull())
+        .groupBy("start_date", "route_id", "load_id")
+        .agg(*(F.sum(F.when(F.col("outcome") == name, F.col("step")).otherwise(0)).alias(name) for name in _OUTCOMES))
+    )
 
 
 def start_visit_punctuality(
     trip_updates: DataFrame,
-    stop_times: DataFrame,
+    timetable: Timetable,
     warehouse: Warehouse,
     poll_interval: str | None = POLL_INTERVAL,
     tolerance: Tolerance = STANDARD,
@@ -103,20 +196,31 @@ def start_visit_punctuality(
 ) -> StreamingQuery:
     """Keep daily counts of early, punctual and late visits per route, each visit by its latest prediction.
 
-    A newer prediction can move a visit to another count or withdraw it, so the touched dates are counted anew.
+    A newer prediction can move a visit to another count or withdraw it. A batch scores and logs only the visits that
+    it changes, and adds their net effect to the counts; nothing that an earlier batch logged is written again.
     """
+    name = "visits"
+    visit_log, changes = warehouse.table(VISIT_LOG), warehouse.table(VISIT_COUNT_CHANGES)
+    early, on_time, late = _OUTCOMES
+    outcome = F.when(tolerance.early(), early).when(tolerance.late(), late).otherwise(on_time).alias("outcome")
 
-    def recount(batch: DataFrame, _: int) -> None:
-        dates = merge_predictions(batch, warehouse, LIVE_VISITS)
-        visits = visit_delays(warehouse.table(LIVE_VISITS).read_partitions(dates), stop_times, zone)
-        counts = visits.groupBy("start_date", "route_id").agg(
-            F.count_if(tolerance.early()).alias("early_count"),
-            F.count_if(tolerance.on_time()).alias("on_time_count"),
-            F.count_if(tolerance.late()).alias("late_count"),
-        )
-        warehouse.table(VISIT_PUNCTUALITY).replace(dates, counts)
+    def update(batch: DataFrame, number: int) -> None:
+        load_id = batch_load_id(name, number)
+        is_own = F.col("load_id") == load_id
+        with Scratch(warehouse.spark) as scratch:
+            new = scratch.keep(latest_visits(batch))
+            dates = distinct_values(new, "start_date")
+            changed = scratch.keep(_changed_visits(new, visit_log.read_partitions(dates).where(~is_own)))
+            scored = visit_delays(changed, _stop_times(timetable), zone)
+            outcomes = scored.select(*VISIT_KEY, F.struct("route_id", outcome).alias("counted_as"))
+            counted = changed.join(outcomes, VISIT_KEY, "left")
+            visit_log.overwrite_partitions(counted.withColumn("load_id", F.lit(load_id)))
+        changes.overwrite_partitions(_count_changes(visit_log.read_partitions(dates).where(is_own)))
+        totals = changes.read_partitions(dates).groupBy("start_date", "route_id")
+        counts = totals.agg(*(F.sum(count).alias(count) for count in _OUTCOMES))
+        warehouse.table(VISIT_PUNCTUALITY).replace(dates, counts.where(F.greatest(*_OUTCOMES) > 0))
 
-    return for_each_batch(trip_updates, warehouse, "visit_punctuality", poll_interval, recount)
+    return for_each_batch(trip_updates, warehouse, name, poll_interval, update)
 
 
 def _quarter_hour_tallies(events: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -149,7 +253,7 @@ def _sliding_hours(tallies: DataFrame) -> DataFrame:
 
 def start_disruption_alerts(
     trip_updates: DataFrame,
-    stop_times: DataFrame,
+    timetable: Timetable,
     warehouse: Warehouse,
     poll_interval: str | None = POLL_INTERVAL,
     min_events: int = 20,
@@ -166,7 +270,7 @@ def start_disruption_alerts(
 
     def update(batch: DataFrame, number: int) -> None:
         load_id = batch_load_id(name, number)
-        added = _quarter_hour_tallies(arrival_events(batch, stop_times, zone), tolerance)
+        added = _quarter_hour_tallies(arrival_events(batch, _stop_times(timetable), zone), tolerance)
         tallies.overwrite_partitions(added.withColumn("load_id", F.lit(load_id)))
         touched = map(date.fromisoformat, tallies.partitions(load_id))
         # A window that starts before midnight reaches into the next day.

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.functions.times import POLL_SECONDS
 from stopclock.sources.warehouse import Warehouse
@@ -14,11 +14,9 @@ POLL_INTERVAL = f"{POLL_SECONDS // 60} minutes"
 UNTIL_CAUGHT_UP = None
 
 
-def writer(rows: DataFrame, warehouse: Warehouse, name: str, poll_interval: str | None) -> DataStreamWriter:
-    """A stream writer that resumes where the last stream of this name in this warehouse stopped."""
-    trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
-    checkpoint = warehouse.root / f"progress/streams/{name}"
-    return rows.writeStream.option("checkpointLocation", checkpoint.path).trigger(**trigger)
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per poll, for a job that looks for its own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 def for_each_batch(
@@ -28,8 +26,14 @@ def for_each_batch(
     poll_interval: str | None,
     handle: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
-    """Start a stream that hands each batch and its number to ``handle``."""
-    return writer(rows, warehouse, name, poll_interval).foreachBatch(handle).start()
+    """Start a stream that hands each batch and its number to ``handle``.
+
+    It resumes where the last stream of this name in this warehouse stopped.
+    """
+    trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
+    checkpoint = warehouse.root / f"progress/streams/{name}"
+    writer = rows.writeStream.option("checkpointLocation", checkpoint.path).trigger(**trigger)
+    return writer.foreachBatch(handle).start()
 
 
 def batch_load_id(stream_name: str, batch_number: int) -> str:

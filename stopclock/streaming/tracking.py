@@ -101,11 +101,11 @@ def _sessions(reports: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _affected_spans(new_reports: DataFrame, sessions: DataFrame, gap_seconds: int) -> DataFrame:
-    """Per vehicle, the time ``since`` and ``until`` which its sessions may change.
+    """Per vehicle and day with new reports, the time ``since`` and ``until`` which its sessions may change.
 
-    That is the span of its new reports, widened over the stored sessions that lie within a gap of it.
+    That is the span of those reports, widened over the stored sessions that lie within a gap of it.
     """
-    spans = new_reports.groupBy("vehicle_id").agg(
+    spans = new_reports.groupBy("vehicle_id", "day").agg(
         F.min("feed_timestamp").alias("since"), F.max("feed_timestamp").alias("until")
     )
     within_reach = (F.try_subtract("since", "session_end") <= gap_seconds) & (
@@ -113,7 +113,7 @@ def _affected_spans(new_reports: DataFrame, sessions: DataFrame, gap_seconds: in
     )
     return (
         spans.join(sessions, "vehicle_id", "left")
-        .groupBy("vehicle_id")
+        .groupBy("vehicle_id", "day")
         .agg(
             F.min(F.least("since", F.when(within_reach, F.col("session_start")))).alias("since"),
             F.max(F.greatest("until", F.when(within_reach, F.col("session_end")))).alias("until"),
@@ -147,8 +147,8 @@ def start_vehicle_sessions(
             earliest_end = _day(midnight_seconds(F.lit(new_days[0]).cast("date")) - gap_seconds)
             recent = sessions.read().where(F.col("end_day") >= earliest_end)
             spans = scratch.keep(_affected_spans(new_reports, recent, gap_seconds))
-            first_day, last_day = spans.agg(_day(F.min("since")), _day(F.max("until"))).first()
-            days = [value for value in reports.partitions() if first_day <= value <= last_day]
+            reaches = spans.groupBy("day").agg(_day(F.min("since")), _day(F.max("until"))).collect()
+            days = [day for day in reports.partitions() if any(first <= day <= last for _, first, last in reaches)]
             affected = _against_spans(reports.read_partitions(days), "feed_timestamp", spans, "left_semi")
             formed = _sessions(affected, gap_seconds)
             sessions.rewrite(

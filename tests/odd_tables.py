@@ -9,6 +9,7 @@ import io
 import random
 from datetime import datetime, timedelta
 
+from stopclock.schemas import WEEKDAYS
 from tests.builders import archive, epoch, line, message, snapshot
 
 _DATES = ["20260307", "20260308", "20261024", "20261025", "20261031", "20261101", "20261102"]
@@ -28,7 +29,7 @@ def _clock(seconds: int) -> str:
 
 
 def odd_tables(seed: int) -> dict[str, list]:
-    """Rows for all seven raw tables."""
+    """Rows for all raw tables."""
     rng = random.Random(seed)
 
     def sometimes(value, instead: list, chance: float = 0.04):
@@ -120,7 +121,7 @@ def odd_tables(seed: int) -> dict[str, list]:
     polls += [polls[0], polls[1][:-3], b"", b"<html>502</html>", message({2: [{1: "e"}, {3: {}}, {3: {2: [{}]}}]})]
     texts = ["".join(line(row) + rng.choice(["\n", "\r\n"]) for row in rng.sample(history, 20)) for _ in range(5)]
     texts += [texts[0], texts[1].rstrip(), texts[2] + "\n", texts[3][:-9], line(stop_sequence="7"), "", line()]
-    return {
+    tables = {
         "stops": with_repeats(stops),
         "trips": with_repeats(trips),
         "stop_times": with_repeats(stop_times),
@@ -129,3 +130,21 @@ def odd_tables(seed: int) -> dict[str, list]:
         "feed_snapshots": [(n, n % 2, moment(), payload) for n, payload in enumerate(polls)],
         "landing_files": [(n, 1, f"batch-{n % 5}.jsonl", moment(), text) for n, text in enumerate(texts)],
     }
+
+    services = [None, "unused", *sorted({trip["service_id"] for trip in trips} - {None})]
+    calendar = [
+        {"service_id": service}
+        | {day: sometimes(rng.choice("1110"), _BAD_TEXT["integer"], 0.2) for day in WEEKDAYS}
+        | {"start_date": sometimes(rng.choice(_DATES[:5]), _BAD_TEXT["date"], 0.1), "end_date": rng.choice(_DATES[3:])}
+        for service in [*services, "daily"]
+    ]
+    kinds, relationships = ["1", "2", " 2 ", "3", None], ["CANCELED", "CANCELED", "SCHEDULED", "canceled", None]
+    exceptions = [
+        (rng.choice(services), sometimes(rng.choice(_DATES), _BAD_TEXT["date"], 0.1), rng.choice(kinds))
+        for _ in range(40)
+    ]
+    statuses = [
+        row | {"status_id": number, "trip_relationship": rng.choice(relationships)}
+        for number, row in enumerate(with_repeats(rng.sample(history, 150)))
+    ]
+    return tables | {"calendar": with_repeats(calendar), "calendar_dates": exceptions, "trip_statuses": statuses}

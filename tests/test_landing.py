@@ -122,3 +122,28 @@ def test_loading_twice_doubles_the_rows_unless_it_is_a_retry(spark, warehouse):
 def test_the_history_is_created_even_if_nothing_loads(spark, warehouse):
     load_landing(files(spark, "?"), warehouse)
     assert warehouse.trip_updates.isEmpty() and warehouse.trip_updates.columns == list(TRIP_UPDATES)
+
+
+def test_a_retry_reports_the_stored_verdicts_and_other_files_are_refused(spark, warehouse):
+    first = load_landing(files(spark, line(), "?"), warehouse, "named").collect()
+    assert sorted(load_landing(files(spark, line(), "?"), warehouse, "named").collect()) == sorted(first)
+    for others in (files(spark, line(stop_id="B"), "?"), files(spark, line(), "?", line())):
+        with pytest.raises(ValueError, match="other files"):
+            load_landing(others, warehouse, "named")
+    assert warehouse.trip_updates.count() == 1
+
+
+def test_a_file_of_zero_bytes_gets_a_verdict_and_a_single_file_can_be_loaded(spark, warehouse, tmp_path):
+    put(tmp_path / "in/a/b/empty.jsonl", "")
+    put(tmp_path / "in/one.jsonl", line())
+    put(tmp_path / "in/.unfinished.jsonl", line())
+    for source, expected in (("in", [("empty.jsonl", True, 0)]), ("in/one.jsonl", [])):
+        report = load_landing(read_landing_files(spark, tmp_path / source), warehouse)
+        assert_same_rows(report.select("file_name", "loaded", "row_count"), [*expected, ("one.jsonl", True, 1)])
+
+
+def test_every_readable_snapshot_has_a_batch_even_if_it_is_empty(spark, odd_folder):
+    snapshots = brute_force.table(odd_folder, "feed_snapshots")
+    batches = ingestion.jsonl_sink(spark, odd_folder).collect()
+    assert len(batches) == sum(brute_force.entities(row["payload"]) is not None for row in snapshots)
+    assert any(batch.content == "" for batch in batches)

@@ -2,21 +2,24 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from stopclock.plans.landing import load_landing
 from stopclock.plans.marts import ROUTE_MART, read_marts
-from stopclock.plans.schedule import read_timetable
+from stopclock.plans.schedule import read_timetable, refresh_schedule
 from stopclock.queries import duckdb_statements, streams
 from stopclock.schemas import TIMETABLE, TRIP_UPDATES
+from stopclock.sources.storage import Location
 from stopclock.sources.warehouse import Warehouse
 from stopclock.streaming import ingest, punctuality, tracking
 from stopclock.streaming.runner import UNTIL_CAUGHT_UP
 from tests import brute_force
 from tests.brute_force import pick
-from tests.builders import EIGHT, archive, call, deliver, frame, prediction
+from tests.builders import EIGHT, archive, call, deliver, frame, line, prediction, put
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -90,7 +93,8 @@ def test_delays_are_appended_once_across_restarts(spark, feed, odd_folder):
     rows = brute_force.table(odd_folder, "trip_updates")
     for part in (rows[:100], [], rows[100:]):
         feed.run(punctuality.start_delays, "trip_updates", part, Warehouse(spark, odd_folder).stop_times)
-    assert_matches_sql(stored(punctuality.DELAYS)(feed.target), odd_folder, duckdb_statements()["stream_delays"])
+    delays = stored(punctuality.DELAYS, "load_id")(feed.target)
+    assert_matches_sql(delays, odd_folder, duckdb_statements()["stream_delays"])
 
 
 def test_snapshots_are_ingested_once_and_unreadable_ones_set_aside(feed, odd_folder):
@@ -178,3 +182,102 @@ def test_a_rebuild_scores_the_whole_history_against_the_new_timetable(spark, fee
 def test_streamed_deliveries_match_the_plain_readers(spark, folder, query, records):
     result = query(spark, folder)
     assert_same_rows(result, pick(records(folder), result.columns))
+
+
+def data_files(warehouse, spec) -> set[Path]:
+    return set(Path(warehouse.table(spec).location.path).rglob("*.parquet"))
+
+
+def test_streams_count_a_load_once_although_the_loader_crashed_and_retried(spark, warehouse, one_call, monkeypatch):
+    def follow():
+        for start in (punctuality.start_delays, punctuality.start_marts, punctuality.start_disruption_alerts):
+            start(warehouse.stream("trip_updates"), one_call, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+
+    def crash_at_the_marker(self, text, write=Location.write_text):
+        if "trip_updates.parquet" in self.path:
+            raise OSError("lost")
+        write(self, text)
+
+    content = f"{line(prediction(999))}\n" * 20
+    files = frame(spark, "landing_files", [(1, 1, "a.jsonl", datetime(2026, 10, 21), content)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "write_text", crash_at_the_marker)
+        load_landing(files, warehouse, "retried")
+    follow()
+    load_landing(files, warehouse, "retried")
+    follow()
+    assert warehouse.trip_updates.count() == warehouse.table(punctuality.DELAYS).read().count() == 20
+    assert warehouse.table(ROUTE_MART).read().first().total_stop_events == 20
+    assert {row.event_count for row in warehouse.table(punctuality.ALERTS).read().collect()} == {20}
+
+
+def test_a_landing_file_that_is_replaced_loads_only_if_its_content_is_new(warehouse, tmp_path):
+    whole, path = f"{line()}\n{line()}\n", tmp_path / "landing/feed_id=1/a.jsonl"
+    # The first delivery is cut off on purpose.
+    for number, (content, rows) in enumerate([(whole[:-9], 0), (whole, 2), (whole, 2), (None, 2)]):
+        if content:
+            put(path, content)
+            os.utime(path, (EIGHT + number, EIGHT + number))
+        ingest.watch_landing_folder(str(tmp_path / "landing"), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+        assert warehouse.trip_updates.count() == rows
+    assert warehouse.table(ingest.DELIVERY_LOG).read().count() == 3
+
+
+def test_running_streams_take_up_a_refreshed_timetable(spark, warehouse):
+    def refresh(number: int, clock: str) -> None:
+        payload = archive(stop_times=f"trip_id,stop_id,arrival_time\nT1,A,{clock}")
+        downloads = frame(spark, "schedule_archives", [(number, 1, datetime(2026, 10, number), payload)])
+        refresh_schedule(downloads, warehouse)
+
+    starts = punctuality.start_marts, punctuality.start_delays
+    running = [start(warehouse.stream("trip_updates"), warehouse, warehouse, "1 second") for start in starts]
+    try:
+        for number, clock in ((1, "08:00:00"), (2, "07:50:00")):
+            refresh(number, clock)
+            load_landing(frame(spark, "landing_files", [(1, 1, "a", datetime(2026, 10, 21), line())]), warehouse)
+            for stream in running:
+                stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    assert_same_rows(warehouse.table(ROUTE_MART).read(), [("Red", 2, 600.0, 600.0, 0, 0.0)])
+    assert_same_rows(warehouse.table(punctuality.DELAYS).read().select("arrival_delay_seconds"), [(0,), (600,)])
+
+
+def test_marts_across_refreshes_end_at_the_newest_timetable(spark, feed, odd_folder, tmp_path):
+    def start(_, warehouse, poll_interval):
+        inputs = map(feed.source.stream, ("trip_updates", "schedule_archives"))
+        return punctuality.start_marts_across_refresh(*inputs, warehouse, poll_interval)
+
+    history = brute_force.table(odd_folder, "trip_updates")
+    deliver(tmp_path / "final", "stop_times", brute_force.newest_records(odd_folder, "stop_times"))
+    for rows, archives in ((history[::2], brute_force.table(odd_folder, "schedule_archives")), (history[1::2], None)):
+        feed.run(start, "trip_updates", rows)
+        if archives:
+            feed.in_parts(start, "schedule_archives", archives)
+        deliver(tmp_path / "final", "trip_updates", rows)
+        assert_matches_sql(read_marts(feed.target), tmp_path / "final", duckdb_statements()["stream_on_time_marts"])
+
+
+def test_reports_that_lie_days_apart_leave_the_days_between_alone(feed):
+    daily = [prediction(feed_timestamp=EIGHT + n * 86400) for n in range(9)]
+    feed.run(tracking.start_vehicle_sessions, "trip_updates", daily)
+    before = data_files(feed.target, tracking.VEHICLE_SESSIONS)
+    ends = [prediction(feed_timestamp=EIGHT + n * 86400 + 60) for n in (0, 8)]
+    feed.run(tracking.start_vehicle_sessions, "trip_updates", ends)
+    assert len({path.parent for path in before ^ data_files(feed.target, tracking.VEHICLE_SESSIONS)}) == 2
+    assert_same_rows(read_sessions(feed.target).groupBy("report_count").count(), [(1, 7), (2, 2)])
+
+
+def test_a_batch_logs_only_the_visits_that_it_changes(spark, feed):
+    calls = frame(spark, "stop_times", [call(f"T{n}") for n in range(50)])
+    first = [prediction(trip_id=f"T{n}") for n in range(50)]
+    feed.run(punctuality.start_visit_punctuality, "trip_updates", first, calls)
+    before = data_files(feed.target, punctuality.VISIT_LOG)
+    newer = prediction(400, route_id="Blue", feed_timestamp=EIGHT)
+    older = prediction(400, trip_id="T2", feed_timestamp=1)
+    feed.run(punctuality.start_visit_punctuality, "trip_updates", [newer, older], calls)
+    assert before < data_files(feed.target, punctuality.VISIT_LOG)
+    assert feed.target.table(punctuality.VISIT_LOG).read().count() == 51
+    counts = feed.target.table(punctuality.VISIT_PUNCTUALITY).read()
+    assert_same_rows(counts, [("20261021", "Red", 0, 49, 0), ("20261021", "Blue", 0, 0, 1)])

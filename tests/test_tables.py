@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stopclock.sources.storage import Scratch, shared_folder
+from stopclock.sources.storage import Location, Scratch, shared_folder
 from stopclock.sources.tables import Table, TableSpec
 from tests.compare import assert_same_rows
 
@@ -75,6 +75,29 @@ def test_a_load_id_cannot_name_another_folder(spark, warehouse):
         warehouse.table(TableSpec.by_load("notes", SPEC.columns)).append_load(rows(spark, ("a", 1)), "x/../..")
 
 
+def test_a_load_that_was_half_moved_is_finished_with_the_same_files(spark, warehouse, monkeypatch):
+    table = warehouse.table(TableSpec.by_load("notes", SPEC.columns, parity="value % 2"))
+
+    def move_half_and_crash(self, target, move=Location.move_to):
+        move(self / "parity=0", target / "parity=0")
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_half_and_crash)
+        table.append_load(rows(spark, ("a", 1), ("a", 2)), "first")
+    visible = set(Path(table.location.path).rglob("*.parquet"))
+    table.append_load(rows(spark, ("a", 1), ("a", 2)), "first")
+    assert_same_rows(table.read(), [("a", 1, "first"), ("a", 2, "first")])
+    assert visible < set(Path(table.location.path).rglob("*.parquet")) and table.finished_loads() == ["first"]
+
+
+def test_a_released_scratch_table_is_removed(spark):
+    with Scratch(spark) as scratch:
+        old, new = scratch.keep(spark.range(3)), scratch.keep(spark.range(4))
+        scratch.release(old)
+        assert len(scratch.names()) == 1 and new.count() == 4
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     with Scratch(spark) as scratch:
         assert scratch.path.startswith(shared_folder(spark))
@@ -85,4 +108,4 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/catalog"}, sparkContext=context))
