@@ -1,16 +1,23 @@
-"""The history that the daily refresh overwrites: each trip's attributes and the period they were published in."""
+"""The history that the daily refresh overwrites: each trip's attributes and the period they were published in.
+
+An edition governs the time from its own download to the next. Merging one cuts that period out of the stored
+versions, puts the edition's trips in, and joins the pieces that touch. So archives may arrive in any order.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.operators.editions import EDITION_ORDER, editions, in_edition_order
+from stopclock.operators.skew import pick
 from stopclock.sources.archives import inspect_archives, read_member
 from stopclock.sources.storage import Scratch
-from stopclock.sources.tables import TableSpec, distinct_values
+from stopclock.sources.tables import TableSpec, distinct_values, new_load_id
 from stopclock.sources.warehouse import Warehouse
 
 _STATE = ["route_id", "service_id", "trip_headsign", "direction_id"]
 _TRIP = ["operator_id", "trip_id"]
+_EDITION = {"operator_id": "bigint", "fetched_at": "timestamp_ntz", "archive_id": "bigint"}
+# It sorts after every month.
 _OPEN = "open"
 
 VERSION = (
@@ -18,92 +25,105 @@ VERSION = (
     | dict.fromkeys(_STATE, "string")
     | {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz"}
 )
-# A closed version never changes, so versions are filed by the month in which they closed. Each row also names
-# the operator's newest archive at the time of writing: the table is its own record of what has been merged.
-VERSIONS = TableSpec(
-    "trip_versions",
-    VERSION | {"merged_through": "struct<fetched_at: timestamp_ntz, archive_id: bigint>", "closed_in": "string"},
-    ("closed_in",),
-)
+# Versions are filed by the month in which they closed. An archive cannot change those of the months before it.
+VERSIONS = TableSpec("trip_versions", VERSION | {"closed_by": "bigint", "closed_in": "string"}, ("closed_in",))
+MERGED_EDITIONS = TableSpec.by_load("trip_version_editions", _EDITION)
 
 
-def _pending_editions(archives: DataFrame, stored: DataFrame) -> DataFrame:
-    """The complete archives that are newer than what the table holds, numbered from 1 per operator."""
-    marks = stored.groupBy("operator_id").agg(F.max("merged_through").alias("mark"))
-    position = F.struct(*EDITION_ORDER)
-    return (
-        editions(inspect_archives(archives), "trips")
-        .join(marks, "operator_id", "left")
-        .where(F.col("mark").isNull() | (position > F.col("mark")))
-        .select(
-            "operator_id",
-            *EDITION_ORDER,
-            F.row_number().over(in_edition_order()).alias("edition"),
-            F.lead("fetched_at").over(in_edition_order()).alias("replaced_at"),
-            F.max(position).over(Window.partitionBy("operator_id")).alias("merged_through"),
-        )
-    )
+def _position(fetched_at: str, archive_id: str) -> Column:
+    """A place in the order of editions. Null stands for no limit."""
+    place = F.struct(F.col(fetched_at).alias("fetched_at"), F.col(archive_id).alias("archive_id"))
+    return F.when(F.col(fetched_at).isNotNull(), place)
 
 
 def _month(timestamp: str) -> Column:
     return F.coalesce(F.col(timestamp).cast("string").substr(1, 7), F.lit(_OPEN)).alias("closed_in")
 
 
-def _versions(states: DataFrame) -> DataFrame:
-    """Join each trip's unbroken series of editions with one state into one version."""
-    same_state = Window.partitionBy(*_TRIP, *_STATE).orderBy("edition")
+def _new_periods(archives: DataFrame, merged: DataFrame) -> DataFrame:
+    """The complete archives that have not been merged, with where the period of each ``begins`` and ``ends``."""
+    unknown = archives.select(*_EDITION).join(merged, list(_EDITION), "left_anti")
+    new = editions(inspect_archives(pick(archives, unknown, "archive_id")), "trips")
+    return (
+        new.select(*_EDITION, F.lit(True).alias("is_new"))
+        .union(merged.select(*_EDITION, F.lit(False)))
+        .withColumn("begins", _position(*EDITION_ORDER))
+        .withColumn("ends", F.lead("begins").over(in_edition_order()))
+        .where("is_new")
+    )
+
+
+def _published(archives: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each trip of the new editions, for the period of its edition."""
+    payloads = pick(archives.select("archive_id", "payload"), periods, "archive_id")
+    return (
+        read_member(payloads, "trips", ["trip_id", *_STATE])
+        .where(F.col("trip_id").isNotNull())
+        .groupBy("archive_id", "trip_id")
+        .agg(F.min(F.struct(*_STATE)).alias("state"))
+        .join(periods, "archive_id")
+        .select(*_TRIP, "state.*", "begins", "ends")
+    )
+
+
+def _outside(versions: DataFrame, periods: DataFrame) -> DataFrame:
+    """What is left of the versions of the periods' operators before, between and after those periods."""
+    in_order = in_edition_order()
+    before = periods.groupBy("operator_id").agg(F.lit(None).alias("since"), F.min("begins").alias("until"))
+    after = periods.select("operator_id", F.col("ends").alias("since"), F.lead("begins").over(in_order).alias("until"))
+    return (
+        versions.join(after.where(F.col("since").isNotNull()).union(before), "operator_id")
+        .select(
+            *_TRIP,
+            *_STATE,
+            F.greatest(_position("valid_from", "archive_id"), "since").alias("begins"),
+            F.least(_position("valid_to", "closed_by"), "until").alias("ends"),
+        )
+        .where(F.col("ends").isNull() | (F.col("begins") < F.col("ends")))
+    )
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Make one version of each unbroken series of pieces of a trip in one state."""
+    same_state = Window.partitionBy(*_TRIP, *_STATE).orderBy("begins")
     return (
-        states.withColumn("series", F.col("edition") - F.row_number().over(same_state))
+        pieces.withColumn("is_first", ~F.lag("ends").over(same_state).eqNullSafe(F.col("begins")))
+        .withColumn("series", F.count_if("is_first").over(same_state))
         .groupBy(*_TRIP, *_STATE, "series")
-        .agg(
-            F.min_by("archive_id", "edition").alias("archive_id"),
-            F.min("fetched_at").alias("valid_from"),
-            F.max_by("replaced_at", "edition").alias("valid_to"),
-            F.max("merged_through").alias("merged_through"),
+        .agg(F.min("begins").alias("begins"), F.max_by("ends", "begins").alias("ends"))
+        .select(
+            *_TRIP,
+            *_STATE,
+            "begins.archive_id",
+            F.col("begins.fetched_at").alias("valid_from"),
+            F.col("ends.fetched_at").alias("valid_to"),
+            F.col("ends.archive_id").alias("closed_by"),
+            _month("ends.fetched_at"),
         )
-        .withColumn("closed_in", _month("valid_to"))
-        .drop("series")
     )
 
 
 def merge_archives(archives: DataFrame, warehouse: Warehouse) -> None:
-    """Close and open versions for the complete archives that are newer than all merged so far.
+    """Close, open, split and join versions for the complete archives that have not been merged yet.
 
-    Only those archives and the open versions are read. An archive that was merged before changes nothing, and
-    neither does one that turns up after a newer one of its operator: build a new table to take that in.
+    Only those archives are opened, and only the versions that reach into or beyond their month are rewritten. The
+    table does not depend on the order of arrival, and merging an archive again changes nothing.
     """
-    table = warehouse.table(VERSIONS)
+    table, merged = warehouse.table(VERSIONS), warehouse.table(MERGED_EDITIONS)
     table.recover()
     with Scratch(warehouse.spark) as scratch:
-        pending = scratch.keep(_pending_editions(archives, table.read()))
-        months = distinct_values(pending.select(_month("fetched_at")), "closed_in")
+        periods = scratch.keep(_new_periods(archives, merged.read()))
+        limits = periods.select(F.explode(F.array(_month("fetched_at"), _month("ends.fetched_at"))).alias("month"))
+        months = distinct_values(limits, "month")
         if not months:
             return
-        payloads = archives.select("archive_id", "payload").join(pending, "archive_id", "left_semi")
-        published = (
-            read_member(payloads, "trips", ["trip_id", *_STATE])
-            .where(F.col("trip_id").isNotNull())
-            .groupBy("archive_id", "trip_id")
-            .agg(F.min(F.struct(*_STATE)).alias("state"))
-            .join(pending, "archive_id")
-            .select(*pending.columns, "trip_id", "state.*")
-        )
-        # An operator's open versions enter as an edition 0, which its first pending archive replaces.
-        openings = pending.where(F.col("edition") == 1).select(
-            "operator_id", F.lit(0).alias("edition"), F.col("fetched_at").alias("replaced_at"), "merged_through"
-        )
 
         def merge(stored: DataFrame) -> DataFrame:
-            is_open = F.col("closed_in") == _OPEN
-            carried = (
-                stored.where(is_open)
-                .select(*_TRIP, *_STATE, "archive_id", F.col("valid_from").alias("fetched_at"))
-                .join(openings, "operator_id")
-            )
-            untouched = stored.where(is_open).join(openings, "operator_id", "left_anti")
-            return stored.where(~is_open).unionByName(untouched).unionByName(_versions(published.unionByName(carried)))
-
-        table.rewrite([_OPEN, *months], merge)
+            pieces = _outside(stored, periods).unionByName(_published(archives, periods))
+            return pick(stored, periods, "operator_id", "anti").unionByName(_joined(pieces))
+
+        table.rewrite([*months, *(month for month in table.partitions() if month > months[0])], merge)
+        merged.append_load(periods, new_load_id())
 
 
 def read_versions(warehouse: Warehouse) -> DataFrame:

@@ -5,6 +5,9 @@ import itertools
 import statistics
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
+
+import pytest
 
 from stopclock.plans import schedule
 from stopclock.plans.marts import ROUTE_MART
@@ -13,6 +16,7 @@ from stopclock.queries import duckdb_statements, timetables
 from stopclock.schemas import TIMETABLE
 from stopclock.sources.archives import inspect_archives, read_member
 from stopclock.sources.files import read_archive_files
+from stopclock.sources.tables import Table
 from tests import brute_force
 from tests.brute_force import csv_records, newest_records, pick
 from tests.builders import archive, deliver, frame, prediction, put
@@ -216,3 +220,70 @@ def test_versions_close_and_reopen_and_a_repeated_archive_changes_nothing(spark,
         versions.selectExpr("operator_id", "archive_id", "route_id", "day(valid_from)", "day(valid_to)"),
         [(1, 1, "Red", 1, 4), (1, 5, "Red", 5, 6), (1, 6, None, 6, None), (2, 9, "Red", 9, None)],
     )
+
+
+def test_versions_do_not_depend_on_the_order_in_which_archives_arrive(spark, warehouse):
+    months = ["T1,Red\nT2,Red\nT3,Red", "T1,Blue\nT2,Red\nT4,Red", "T1,Red\nT2,Red\nT4,Red", "T1,Red\nT3,Red"]
+    payloads = [archive(trips=f"trip_id,route_id\n{trips}") for trips in months]
+    downloads = {n: (n, 1, datetime(2026, n, 1), payload) for n, payload in enumerate(payloads, start=1)}
+    for arrivals in ([3], [1], [2, 4]):
+        merge_archives(frame(spark, "schedule_archives", [downloads[n] for n in arrivals]), warehouse)
+    assert_same_rows(
+        read_versions(warehouse).selectExpr("trip_id", "route_id", "archive_id", "month(valid_to)"),
+        [("T1", "Red", 1, 2), ("T1", "Blue", 2, 3), ("T1", "Red", 3, None), ("T2", "Red", 1, 4)]
+        + [("T3", "Red", 1, 2), ("T3", "Red", 4, None), ("T4", "Red", 2, 4)],
+    )
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark):
+    payloads = archives(spark, archive(stops='stop_id,stop_name\r\nA,North\rGate\r\nB,"\r"\nC,end\r')).select("payload")
+    found = read_member(payloads, "stops", ["stop_id", "stop_name"])
+    assert_same_rows(found, [("A", "North\rGate"), ("B", "\r"), ("C", "end\r")])
+
+
+def test_a_second_refresh_inspects_only_the_new_archive(spark, warehouse):
+    for downloads in (archives(spark, archive(), b"?"), archives(spark, archive(), b"?", archive())):
+        counts = schedule.refresh_schedule(downloads, warehouse)
+    assert {row.archive_id for row in counts.collect()} == {3}
+    archive_log = warehouse.table(schedule.ARCHIVE_LOG).read()
+    assert_same_rows(archive_log.groupBy("archive_id").count(), [(1, 3), (2, 3), (3, 3)])
+
+
+def test_a_failed_refresh_leaves_one_edition_in_all_three_tables(spark, warehouse, monkeypatch):
+    def edition(mark: str) -> bytes:
+        return archive(stops=f"stop_id\n{mark}", trips=f"trip_id\n{mark}", stop_times=f"trip_id\n{mark}")
+
+    def marks() -> set[str]:
+        return {warehouse.stops.first().stop_id, warehouse.trips.first().trip_id, warehouse.stop_times.first().trip_id}
+
+    def fail_to_read(rows, name, columns):
+        return read_member(rows, name, columns).where(f"'{name}' != 'stop_times' OR isnull(raise_error('lost'))")
+
+    def fail_to_replace(table, rows, overwrite=Table.overwrite):
+        overwrite(table, rows.where(f"'{table.spec.name}' != 'stop_times' OR isnull(raise_error('lost'))"))
+
+    schedule.refresh_schedule(archives(spark, edition("old")), warehouse)
+    both = archives(spark, edition("old"), edition("new"))
+    failures = {"old": (schedule, "read_member", fail_to_read), "new": (Table, "overwrite", fail_to_replace)}
+    for expected, failure in failures.items():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+            patch.setattr(*failure)
+            schedule.refresh_schedule(both, warehouse)
+        assert marks() == {expected}
+    warehouse.timetable.finish()
+    assert marks() == {stored(warehouse, "stop_times").first()[0]} == {"new"}
+
+
+def test_the_layout_grows_with_the_network_and_other_buckets_keep_their_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(schedule, "BYTES_PER_BUCKET", 400)
+    schedule.apply_archives(archives(spark, archive()), warehouse, "one")
+    assert warehouse.timetable.note().buckets == 1
+    more = [(100 + operator, operator, datetime(2026, 10, 1), archive()) for operator in range(2, 21)]
+    schedule.apply_archives(frame(spark, "schedule_archives", more), warehouse, "many")
+    assert warehouse.timetable.note().buckets == 8
+
+    folder = Path(warehouse.root.path, "trips.parquet")
+    before = set(folder.rglob("*.parquet"))
+    schedule.apply_archives(archives(spark, archive(trips="trip_id\nnew"), first_id=2), warehouse, "update")
+    assert len({path.parent for path in before ^ set(folder.rglob("*.parquet"))}) == 1
+    assert_same_rows(warehouse.trips.groupBy("trip_id").count(), [("T1", 19), ("new", 1)])
