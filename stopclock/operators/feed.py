@@ -80,6 +80,28 @@ def entities(decoded: DataFrame) -> DataFrame:
     )
 
 
+def entity_reports(decoded: DataFrame) -> DataFrame:
+    """One row per entity of ``decode_by_schema``: what it says about a trip, a vehicle or an alert."""
+    entities = _numbered(decoded.select("snapshot_id", "feed"), "feed.entity", "entity")
+    update, position, alert = (F.col(f"entity.{name}") for name in ("trip_update", "vehicle", "alert"))
+
+    def by_kind(*values: Column | str | None) -> Column:
+        of_update, of_position, of_alert = values
+        return F.when(update.isNotNull(), of_update).when(position.isNotNull(), of_position).otherwise(of_alert)
+
+    return entities.select(
+        "snapshot_id",
+        "entity_index",
+        by_kind("trip_update", "position", F.when(alert.isNotNull(), "alert").otherwise("other")).alias("kind"),
+        update["trip"]["trip_id"].alias("trip_id"),
+        update["trip"]["schedule_relationship"].alias("trip_relationship"),
+        by_kind(update["vehicle"]["id"], position["vehicle"]["id"], None).alias("vehicle_id"),
+        by_kind(update["vehicle"]["label"], position["vehicle"]["label"], None).alias("vehicle_label"),
+        by_kind(update["timestamp"], position["timestamp"], None).alias("reported_timestamp"),
+        by_kind(None, None, F.get(alert["header_text"]["translation"], 0)["text"]).alias("alert_text"),
+    )
+
+
 def flatten(decoded: DataFrame) -> DataFrame:
     """One record per stop update, after the snapshot's columns and the update's place in the feed."""
     records = _stop_updates(decoded).withColumn("record", record(F.col("entity"), F.col("update")))

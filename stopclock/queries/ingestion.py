@@ -1,5 +1,8 @@
 """Snapshots, landing files, and the jobs that build and maintain the prediction history."""
 
+import logging
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.operators import feed
@@ -9,11 +12,14 @@ from stopclock.plans.daily_mart import DailyMart, split_into_loads
 from stopclock.plans.marts import read_marts
 from stopclock.schemas import RECORD
 from stopclock.sources import jsonl
+from stopclock.sources.feed_schema import decode_by_schema, entity_descriptors
 from stopclock.sources.files import read_landing_files
 from stopclock.sources.protobuf import decode_snapshots
-from stopclock.sources.storage import Scratch
+from stopclock.sources.storage import Scratch, materialize
 from stopclock.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _decoded(spark: SparkSession, folder: str, key: str) -> DataFrame:
     return decode_snapshots(Warehouse(spark, folder).read("feed_snapshots").select(key, "payload"))
@@ -35,6 +41,19 @@ def feed_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return feed.flatten(_decoded(spark, folder, "snapshot_id"))
 
 
+def feed_entities_by_schema(
+    spark: SparkSession, folder: str, descriptor_file: str = "", root: str = "FeedMessage"
+) -> DataFrame:
+    """Trip statuses, vehicle reports and alerts, decoded by the descriptor set in a local file or a built-in one."""
+    descriptors = Path(descriptor_file).read_bytes() if descriptor_file else entity_descriptors()
+    snapshots = Warehouse(spark, folder).read("feed_snapshots").select("snapshot_id", "payload")
+    decoded = materialize(decode_by_schema(snapshots, descriptors, root))
+    unreadable = decoded.where("unreadable IS NOT NULL").select("snapshot_id")
+    if count := unreadable.count():
+        log.warning("%d snapshots do not parse, such as %s", count, [row[0] for row in unreadable.take(10)])
+    return feed.entity_reports(decoded)
+
+
 def feed_field_presence(spark: SparkSession, folder: str) -> DataFrame:
     """How often each feed omits each field."""
     return feed.field_presence(_decoded(spark, folder, "feed_id"))
@@ -55,7 +74,7 @@ def jsonl_sink(spark: SparkSession, folder: str) -> DataFrame:
 def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records that a load would take from the landing files, each with its file."""
     files = Warehouse(spark, folder).read("landing_files")
-    return landing.accepted_rows(files, landing.assess_files(files)).select("file_id", *RECORD)
+    return landing.accepted_rows(files).select("file_id", *RECORD)
 
 
 def landing_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
