@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stopclock.functions import ColumnOrName, as_column
 
-_INTEGER = r"\A *[+-]?[0-9]{1,18} *\z"
-_DECIMAL = r"\A *[+-]?[0-9]{1,18}(\.[0-9]*)?([eE][+-]?[0-9]+)? *\z"
-_CLOCK = r"\A *[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} *\z"
-_SERVICE_DATE = r"\A(?!0000)[0-9]{8}\z"
+INTEGER = r"\A *[+-]?[0-9]{1,18} *\z"
+DECIMAL = r"\A *[+-]?[0-9]{1,18}(\.[0-9]*)?([eE][+-]?[0-9]+)? *\z"
+CLOCK = r"\A *[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} *\z"
+SERVICE_DATE = r"\A(?!0000)[0-9]{8}\z"
 
 
 def text_is_set(column: ColumnOrName) -> Column:
@@ -28,13 +28,13 @@ def number_is_set(column: ColumnOrName) -> Column:
 def parse_integer(column: ColumnOrName) -> Column:
     """A signed whole number of up to 18 digits."""
     text = as_column(column)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
 def parse_decimal(column: ColumnOrName) -> Column:
     """A number with an optional fraction and exponent, as a 64-bit float."""
     text = as_column(column)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def parse_service_date(column: ColumnOrName) -> Column:
@@ -43,7 +43,7 @@ def parse_service_date(column: ColumnOrName) -> Column:
     iso_date = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     # This runs for every row of the history. Eight characters worth that much can only be eight digits, which
     # leaves the slower pattern for the years before 1000.
-    is_digits = (text.try_cast("int") >= 10_000_000) | text.rlike(_SERVICE_DATE)
+    is_digits = (text.try_cast("int") >= 10_000_000) | text.rlike(SERVICE_DATE)
     return F.when((F.octet_length(text) == 8) & is_digits, iso_date.try_cast("date"))
 
 
@@ -57,7 +57,7 @@ def _clock_fields(text: Column) -> list[Column]:
 def parse_clock_parts(column: ColumnOrName) -> list[Column]:
     """Hour, minute and second of a service-day clock. The hour may pass 23, as in ``25:30:00``."""
     text = as_column(column)
-    return [F.when(text.rlike(_CLOCK), field) for field in _clock_fields(text)]
+    return [F.when(text.rlike(CLOCK), field) for field in _clock_fields(text)]
 
 
 def clock_seconds(hour: ColumnOrName, minute: ColumnOrName, second: ColumnOrName) -> Column:
@@ -68,4 +68,4 @@ def clock_seconds(hour: ColumnOrName, minute: ColumnOrName, second: ColumnOrName
 def parse_clock(column: ColumnOrName) -> Column:
     """A service-day clock as seconds after midnight."""
     text = as_column(column)
-    return F.when(text.rlike(_CLOCK), clock_seconds(*_clock_fields(text)))
+    return F.when(text.rlike(CLOCK), clock_seconds(*_clock_fields(text)))

@@ -16,12 +16,12 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 # First second of 1900 and last second of 9998. Anything else, such as milliseconds, is no epoch.
-_EPOCH_RANGE = (-2_208_988_800, 253_370_764_799)
+EPOCH_RANGE = (-2_208_988_800, 253_370_764_799)
 
 
 def valid_epoch(epoch: ColumnOrName) -> Column:
     """The epoch, or null if it lies outside the years that a timestamp can hold."""
-    return F.when(as_column(epoch).between(*_EPOCH_RANGE), as_column(epoch))
+    return F.when(as_column(epoch).between(*EPOCH_RANGE), as_column(epoch))
 
 
 def wall_seconds(epoch: ColumnOrName, zone: str) -> Column:
@@ -57,7 +57,7 @@ def to_seconds(timestamp: ColumnOrName) -> Column:
 
 def utc_date(epoch: ColumnOrName) -> Column:
     """The UTC calendar date of an epoch. Numbers beyond the valid range count as its nearest end."""
-    first, last = (F.lit(end) for end in _EPOCH_RANGE)
+    first, last = (F.lit(end) for end in EPOCH_RANGE)
     return to_timestamp(F.least(F.greatest(as_column(epoch), first), last)).cast("date")
 
 

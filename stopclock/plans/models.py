@@ -12,6 +12,7 @@ from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators import marts, quality, staging
 from stopclock.operators.events import arrival_events
 from stopclock.operators.performance import trip_performance
+from stopclock.plans.catalog_views import view_statements
 from stopclock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,14 +61,14 @@ def publish_models(
 ) -> list[str]:
     """Build all models from the four raw tables, and return the names under which SQL finds them.
 
-    They become views of this session, or with ``database`` tables of the catalog that other sessions can read.
-    Calling this again replaces them and takes in newly loaded rows. Malformed values are logged; with
-    ``strict`` they stop the build before any model is replaced.
+    They become views of this session, which take in newly loaded rows when this is called again. With ``database``
+    they become lasting views of the catalog instead, which any session can read and which are always current.
+    Malformed values are logged; with ``strict`` they stop the build before any model is replaced.
     """
     models = {}
     for name, define in _definitions(warehouse, tolerance, zone).items():
         try:
-            models[f"{database}.{name}" if database else name] = define()
+            models[name] = define()
         except PySparkException as error:
             raise ModelError(f"Cannot build {name}: {error}") from error
 
@@ -76,9 +77,10 @@ def publish_models(
             raise ModelError(f"Malformed values: {malformed}")
         log.warning("Malformed values became null: %s", malformed)
 
-    for name, model in models.items():
-        if database:
-            model.write.saveAsTable(name, format="parquet", mode="overwrite")
-        else:
+    if not database:
+        for name, model in models.items():
             model.createOrReplaceTempView(name)
-    return list(models)
+        return list(models)
+    for name, select in view_statements(warehouse, database, tolerance, zone).items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {select}")
+    return [f"{database}.{name}" for name in models]

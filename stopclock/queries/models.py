@@ -1,10 +1,21 @@
 """The staging models, the delay model and the two marts."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock.operators import marts, performance, staging
+from stopclock.plans.history import import_history
+from stopclock.plans.landing import land_feed, load_landing
 from stopclock.plans.models import publish_models
+from stopclock.plans.schedule import refresh_schedule
 from stopclock.queries._inputs import Inputs
+from stopclock.schemas import TIMETABLE
+from stopclock.sources.files import read_landing_files
+from stopclock.sources.tables import TableSpec
+from stopclock.sources.warehouse import Warehouse
 
 
 def stg_stops(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +70,43 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(
         " UNION ALL ".join(f"SELECT '{name}' AS model_name, count(*) AS row_count FROM {name}" for name in names)
     )
+
+
+def _observe(session: SparkSession, names: list[str], stage: str) -> DataFrame:
+    def totals(name: str) -> DataFrame:
+        model = session.table(name)
+        sums = (
+            (F.zeroifnull(F.sum(column)) if column in model.columns else F.lit(None).cast("bigint")).alias(column)
+            for column in ("total_stop_events", "on_time_count")
+        )
+        labels = F.lit(stage).alias("stage"), F.lit(name.rpartition(".")[2]).alias("model_name")
+        return model.agg(*labels, F.count("*").alias("row_count"), *sums)
+
+    return reduce(DataFrame.union, map(totals, names))
+
+
+def lasting_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish lasting views over a copy of the raw tables, and watch them from another session.
+
+    That session counts each model at once, after the snapshots have been landed and loaded, and after a refresh.
+    """
+    source, target, reader = Inputs(spark, folder), Warehouse.scratch(spark), spark.newSession()
+    import_history(source.trip_updates, target)
+    for name, columns in TIMETABLE.items():
+        target.table(TableSpec(name, columns)).overwrite(source.read(name))
+    database, landed, seen = f"models_{uuid.uuid4().hex}", target.root / "landing", target.root / "observations"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{target.root.qualified}/catalog'")
+    try:
+        names = publish_models(target, database)
+        _observe(reader, names, "published").write.parquet(seen.path)
+
+        landed.make_folder()
+        land_feed(source.read("feed_snapshots"), landed.path)
+        load_landing(read_landing_files(spark, landed.path), target)
+        _observe(reader, names, "loaded").write.parquet(seen.path, mode="append")
+
+        refresh_schedule(source.read("schedule_archives"), target)
+        _observe(reader, names, "refreshed").write.parquet(seen.path, mode="append")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return spark.read.parquet(seen.path)

@@ -11,7 +11,7 @@ from tests.builders import deliver
 from tests.compare import run_ahead
 from tests.odd_tables import odd_tables
 
-ROWS_WITHOUT_DATA = {"build_models": 7, "quality_report": 6, "timezone_skew_audit": 1}
+ROWS_WITHOUT_DATA = {"build_models": 7, "lasting_models": 21, "quality_report": 6, "timezone_skew_audit": 1}
 
 
 def tables_with_extremes() -> dict[str, list]:
