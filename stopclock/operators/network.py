@@ -1,8 +1,11 @@
 """The network as a whole: which stops hang together, and how fast riders can get from one to another."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import STANDARD, Tolerance
@@ -10,11 +13,15 @@ from stopclock.functions.parsing import number_is_set, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, HOUR, service_day_epoch
 from stopclock.operators.components import LINKS_PER_TASK, with_component
 from stopclock.operators.ordered import OrderedScan, least
-from stopclock.operators.skew import lookup
-from stopclock.operators.visits import VISIT_KEY, served, with_own_call
+from stopclock.operators.skew import hot_rows, lookup
+from stopclock.operators.visits import RUN_KEY, VISIT_KEY, distinct_calls, served
+from stopclock.session import shuffle_partitions
 from stopclock.sources.storage import Scratch, materialize
+from stopclock.sources.tables import distinct_values
 
 _ANY_TIME = -(2**62)
+# A stop with more departures in a day is split into lanes of about this many, which tasks board side by side.
+DEPARTURES_PER_LANE = 100_000
 
 
 def stop_networks(stop_times: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -27,26 +34,39 @@ def stop_networks(stop_times: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     return lookup(stops, networks.join(trips, "component"), ["component"]).drop("component")
 
 
-def _board(calls: DataFrame, riders: DataFrame, day: list[str]) -> DataFrame:
-    """Every departure that ``riders`` can catch, who are ``ready`` at a stop from some time on."""
+def _laid_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle and sort stored rows once for all later joins on ``keys``. Lost blocks are rebuilt from the table."""
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return dealt.sortWithinPartitions(keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _board(departures: DataFrame, riders: DataFrame, busy: DataFrame, stop: list[str]) -> DataFrame:
+    """Every departure that ``riders`` can catch, with the latest ``leave_hour`` from which one is ``ready`` for it."""
+    waiting = (
+        riders.groupBy(*stop, "origin_stop_id")
+        .agg(F.collect_list(F.struct("leave_hour", "ready")).alias("riders"))
+        .join(busy, stop, "left")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
+    )
+    in_time = F.filter("riders", lambda rider: rider["ready"] <= F.col("departure_time"))
     return (
-        calls.where(number_is_set("departure_time"))
-        .join(riders, [*day, "stop_id"])
-        .where(F.col("departure_time") >= F.col("ready"))
-        .drop("stop_id", "arrival_time", "ready")
+        departures.join(waiting, [*stop, "lane"])
+        .withColumn("leave_hour", F.array_max(in_time["leave_hour"]))
+        .where(F.col("leave_hour").isNotNull())
+        .drop("stop_id", "riders", "lane", "lanes")
     )
 
 
 def _ride(
-    calls: DataFrame, boardings: DataFrame, day: list[str], search: list[str], along_run: OrderedScan
+    arrivals: DataFrame, boardings: DataFrame, day: list[str], search: list[str], along_run: OrderedScan
 ) -> DataFrame:
     """Every arrival that follows one of the ``boardings`` on its run.
 
     Boardings are merged into their run's calls, and a running minimum says whether any lies behind a call. That
     is linear in the length of the run, where pairing boardings with alightings would be quadratic.
     """
-    run = ["trip_id", *day]
-    alightings = calls.drop("departure_time").join(boardings.select(*run, *search).distinct(), run)
+    run = [*day, "trip_id"]
+    alightings = arrivals.join(boardings.select(*run, *search).distinct(), run)
     moves = alightings.unionByName(boardings, allowMissingColumns=True)
     return (
         along_run.preceding(moves, aboard_since=least("departure_time"))
@@ -55,93 +75,116 @@ def _ride(
     )
 
 
+def _improvements(known: DataFrame, place: list[str], rides: int) -> DataFrame:
+    """The arrivals by so many ``rides`` that beat every other known one which sets out at the same hour or later."""
+    best = known.groupBy(*place, "leave_hour", "rides").agg(F.min("arrival_time").alias("arrival_time"))
+    rivals = Window.partitionBy(place).orderBy(F.desc("leave_hour"), "rides").rowsBetween(Window.unboundedPreceding, -1)
+    beaten = (F.min("arrival_time").over(rivals) <= F.col("arrival_time")).eqNullSafe(True)
+    return best.withColumn("beaten", beaten).where(~F.col("beaten") & (F.col("rides") == rides)).drop("beaten")
+
+
 def _explore(calls: DataFrame, starts: DataFrame, day: list[str], change_seconds: int) -> DataFrame:
-    """The earliest ``arrival_time`` and the fewest ``rides`` to every stop that can be reached from ``starts``.
+    """The journeys from ``starts`` that are worth taking: their stop, ``leave_hour``, ``arrival_time`` and ``rides``.
 
-    ``day`` names the columns that tell one day's calls from another's. ``starts`` has those, a ``stop_id`` and
-    the time from which riders are ``ready`` there; any further columns keep searches apart. Step k finds the
-    journeys of k rides, and sets out only from the stops that step k - 1 reached sooner than before. Each step
-    ends in a table on shared storage. See Delling, Pajor and Werneck's RAPTOR algorithm (2012).
+    ``day`` names the columns, ``start_date`` first, that tell one day's stored ``calls`` from another's. ``starts``
+    has those, a ``stop_id``, a ``leave_hour`` and the time from which its riders are ``ready``. A rider can always
+    wait, so a journey is followed only for the latest hour that allows it, and all hours cost little more than one.
+
+    Step k finds the journeys of k rides. It sets out from what step k - 1 improved, skips the days that are done, and
+    stores only its own improvements. See Delling, Pajor and Werneck's range RAPTOR algorithm (2012).
     """
     scratch = Scratch(calls.sparkSession)
-    search = starts.drop(*day, "stop_id", "ready").columns
-    place = [*day, *search, "stop_id"]
+    stop, search = [*day, "stop_id"], ["origin_stop_id", "leave_hour"]
     # At one place in a run, alightings come before boardings, as they have no departure time.
-    along_run = OrderedScan(["trip_id", *day, *search], ["stop_sequence", "departure_time", "stop_id"], bound=calls)
-    riders, best, rides = starts, None, 0
-    while True:
-        rides += 1
-        boardings = scratch.keep(_board(calls, riders, day))
-        found = _ride(calls, boardings, day, search, along_run).withColumn("rides", F.lit(rides))
-        known = found if best is None else found.unionByName(best.drop("improved"))
-        before = F.min(F.when(F.col("rides") < rides, F.col("arrival_time")))
-        best = scratch.keep(
-            known.groupBy(place).agg(
-                F.min("arrival_time").alias("arrival_time"),
-                F.min("rides").alias("rides"),
-                (~before.eqNullSafe(F.min("arrival_time"))).alias("improved"),
-            )
-        )
-        ready = F.try_add("arrival_time", F.lit(change_seconds)).alias("ready")
-        riders = best.where("improved").select(*place, ready)
-        if riders.isEmpty():
-            return best.drop("improved")
+    along_run = OrderedScan([*day, "trip_id", *search], ["stop_sequence", "departure_time", "stop_id"], bound=calls)
+    lanes = F.ceil(F.count("departure_time") / DEPARTURES_PER_LANE).alias("lanes")
+    busy = F.broadcast(hot_rows(scratch.keep(calls.groupBy(stop).agg(lanes).where("lanes > 1")), "lanes"))
+    in_lanes = calls.where(number_is_set("departure_time")).join(busy, stop, "left")
+    in_lanes = in_lanes.withColumn("lane", F.pmod(F.xxhash64("trip_id"), F.coalesce("lanes", F.lit(1))))
+    departures = _laid_out(in_lanes.drop("arrival_time", "lanes"), [*stop, "lane"])
+    arrivals = _laid_out(calls.drop("departure_time"), [*day, "trip_id"])
+
+    riders, steps, is_open = starts.withColumn("origin_stop_id", F.col("stop_id")), [], F.lit(True)
+    try:
+        for rides in count(1):
+            boardings = scratch.keep(_board(departures.where(is_open), riders, busy, stop))
+            found = _ride(arrivals.where(is_open), boardings, day, search, along_run).withColumn("rides", F.lit(rides))
+            known = reduce(DataFrame.unionByName, (step.where(is_open) for step in steps), found)
+            steps.append(scratch.keep(_improvements(known, [*stop, "origin_stop_id"], rides)))
+            scratch.release(boardings)
+            if not (open_dates := distinct_values(steps[-1], "start_date")):
+                return reduce(DataFrame.union, steps)
+            is_open = F.col("start_date").isin(open_dates)
+            riders = steps[-1].withColumn("ready", F.try_add("arrival_time", F.lit(change_seconds)))
+    finally:
+        departures.unpersist()
+        arrivals.unpersist()
 
 
 def earliest_arrivals(visits: DataFrame, origin: str, change_seconds: int = 120) -> DataFrame:
     """For each service day as it really ran: how early, and with how few rides, each stop could be reached."""
-    calls = materialize(served(visits).select(*VISIT_KEY, "arrival_time", "departure_time"))
-    starts = calls.where(F.col("stop_id") == origin).select("start_date", "stop_id").distinct()
+    with Scratch(visits.sparkSession) as scratch:
+        calls = scratch.keep(served(visits).select(*VISIT_KEY, "arrival_time", "departure_time"))
+        starts = calls.where(F.col("stop_id") == origin).select("start_date", "stop_id").distinct()
+        starts = starts.withColumns({"leave_hour": F.lit(0), "ready": F.lit(_ANY_TIME)})
+        journeys = _explore(calls, starts, ["start_date"], change_seconds)
     return (
-        _explore(calls, starts.withColumn("ready", F.lit(_ANY_TIME)), ["start_date"], change_seconds)
-        .where(F.col("stop_id") != origin)
-        .withColumnsRenamed({"arrival_time": "earliest_arrival_time", "rides": "fewest_rides"})
+        journeys.where(F.col("stop_id") != origin)
+        .groupBy("start_date", "stop_id")
+        .agg(F.min("arrival_time").alias("earliest_arrival_time"), F.min("rides").alias("fewest_rides"))
     )
 
 
-def _planned_and_actual(timed_visits: DataFrame, day_start: Column) -> DataFrame:
-    """Each visit twice: ``as_planned`` with its scheduled epochs, and with its actual ones unless it was skipped."""
-    is_served = ~F.col("schedule_relationship").eqNullSafe("SKIPPED")
-    planned = F.struct(
-        F.lit(True).alias("as_planned"),
-        (day_start + F.col("arrival_clock")).alias("arrival_time"),
-        (day_start + F.col("departure_clock")).alias("departure_time"),
-    )
-    actual = F.struct(
-        F.lit(False).alias("as_planned"),
-        F.when(is_served, F.col("arrival_time")).alias("arrival_time"),
-        F.when(is_served, F.col("departure_time")).alias("departure_time"),
-    )
-    return timed_visits.select(*VISIT_KEY, F.inline(F.array(planned, actual)))
-
-
 def journey_reliability(
     visits: DataFrame,
     stop_times: DataFrame,
     origins: Sequence[str],
-    leave_hours: Sequence[int] = (7, 12, 17),
     change_seconds: int = 120,
     tolerance: Tolerance = STANDARD,
     zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Planned against experienced journey times from ``origins`` to every stop, per hour of setting out.
 
-    Each day is searched twice: by the scheduled clocks of the runs that were seen, and by their actual times.
-    The second search is a rider who replans after a missed connection or a skipped stop. A day is ``stranded``
-    if the plan had a journey and reality none, and ``late`` if it took more than the tolerance longer.
+    Riders set out at the start of every hour of the service day in which their origin has a planned departure. Each
+    day is searched twice: over all timetabled calls of the runs that were seen, and over the visits as they were
+    served. The second search is a rider who replans after a missed connection or a skipped stop. A day is
+    ``stranded`` if the plan had a journey and the feed none, and ``late`` if it took more than the tolerance longer.
     """
     day_start = service_day_epoch(parse_service_date("start_date"), zone)
-    calls = materialize(_planned_and_actual(with_own_call(visits, stop_times), day_start))
-    day = ["start_date", "as_planned"]
-    starts = (
-        calls.where(F.col("stop_id").isin(*origins))
-        .select(*day, "stop_id")
-        .distinct()
-        .withColumns({"origin_stop_id": F.col("stop_id"), "leave_hour": F.explode(F.lit(list(leave_hours)))})
-    )
     leaves_at = day_start + F.col("leave_hour") * HOUR
-    reached = _explore(calls, starts.withColumn("ready", leaves_at), day, change_seconds)
+    day = ["start_date", "as_planned"]
+    with Scratch(visits.sparkSession) as scratch:
+        visits = scratch.keep(visits.select(*VISIT_KEY, "arrival_time", "departure_time", "schedule_relationship"))
+        timetabled = distinct_calls(stop_times).dropna(subset=["stop_id", "stop_sequence"])
+        planned = timetabled.join(visits.select(RUN_KEY).distinct(), "trip_id").select(
+            *VISIT_KEY,
+            *((day_start + F.col(f"{side}_clock")).alias(f"{side}_time") for side in ("arrival", "departure")),
+            F.lit(True).alias("as_planned"),
+        )
+        actual = served(visits).withColumn("as_planned", F.lit(False)).select(planned.columns)
+        calls = scratch.keep(planned.union(actual))
+        leave_hour = F.floor((F.col("departure_time") - day_start) / HOUR).cast("int").alias("leave_hour")
+        starts = materialize(
+            calls.where(F.col("as_planned") & F.col("stop_id").isin(*origins) & F.col("departure_time").isNotNull())
+            .select("start_date", "stop_id", leave_hour)
+            .distinct()
+            .withColumn("as_planned", F.explode(F.lit([True, False])))
+        )
+        journeys = _explore(calls, starts.withColumn("ready", leaves_at), day, change_seconds)
 
+    # A day has few hours, and a stop few journeys worth taking in each, so both lists are short.
+    hours = starts.groupBy(*day, F.col("stop_id").alias("origin_stop_id")).agg(
+        F.collect_set("leave_hour").alias("hours")
+    )
+    still_to_come = F.filter("journeys", lambda journey: journey["leave_hour"] >= F.col("leave_hour"))
+    per_stop = journeys.groupBy(*day, "origin_stop_id", "stop_id").agg(
+        F.collect_list(F.struct("leave_hour", "arrival_time")).alias("journeys")
+    )
+    reached = (
+        lookup(per_stop, hours, [*day, "origin_stop_id"])
+        .withColumn("leave_hour", F.explode("hours"))
+        .withColumn("arrival_time", F.array_min(still_to_come["arrival_time"]))
+    )
     journey = ["origin_stop_id", "stop_id", "leave_hour"]
     seconds = F.col("arrival_time") - leaves_at
     days = (

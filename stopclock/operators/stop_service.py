@@ -8,10 +8,13 @@ from stopclock.functions.times import DEFAULT_ZONE, floor_to, hour_of_day, wall_
 from stopclock.operators.distributions import distribution, histogram, quantile
 from stopclock.operators.skew import lookup
 from stopclock.operators.visits import served, with_own_call
+from stopclock.session import shuffle_partitions
 from stopclock.sources.storage import materialize
 
 # The actual times that one slot may hold lie within this many seconds, which bounds the length of its list.
 _SLOT_SECONDS = 1024
+# The arrivals at a stop are split into lanes of about this many routes, each of which meets all departures.
+ROUTES_PER_LANE = 16
 
 
 def dwell_times(visits: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -81,11 +84,11 @@ def _slots(calls: DataFrame) -> DataFrame:
         for side in ("arrival", "departure")
     )
     moves = (
-        calls.select("start_date", "stop_id", "route_id", F.inline(F.array(*sides)))
+        calls.select("start_date", "stop_id", "lanes", "route_id", F.inline(F.array(*sides)))
         .where(number_is_set("time") & F.col("clock").isNotNull())
         .withColumns({"base": floor_to("time", _SLOT_SECONDS), "offset": F.pmod("time", F.lit(_SLOT_SECONDS))})
     )
-    slot = ["stop_id", "start_date", "route_id", "departs", "clock", "base"]
+    slot = ["stop_id", "lanes", "start_date", "route_id", "departs", "clock", "base"]
     return (
         histogram(moves, slot, "offset")
         .groupBy(slot)
@@ -97,6 +100,28 @@ def _slots(calls: DataFrame) -> DataFrame:
     )
 
 
+def slot_meetings(slots: DataFrame, planned_wait: tuple[int, int]) -> DataFrame:
+    """Each arriving slot ``a`` beside the departing slots ``d`` of other routes that are due a fitting wait later."""
+    shortest, longest = planned_wait
+    bin_size = longest - shortest + 1
+    reachable_bins = F.array_distinct(F.array(*(floor_to(F.col("clock") + wait, bin_size) for wait in planned_wait)))
+    arrivals = slots.where(~F.col("departs")).withColumns(
+        {"lane": F.pmod(F.xxhash64("route_id"), "lanes"), "bin": F.explode(reachable_bins)}
+    )
+    departures = slots.where("departs").withColumns(
+        {"lane": F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "bin": floor_to("clock", bin_size)}
+    )
+    # Few slots make many meetings, so adaptive execution, which goes by the input, must not merge these partitions.
+    keys, tasks = ["stop_id", "start_date", "bin", "lane"], shuffle_partitions(slots.sparkSession)
+    return (
+        arrivals.repartition(tasks, *keys)
+        .alias("a")
+        .join(departures.repartition(tasks, *keys).hint("merge").alias("d"), keys)
+        .where(F.col("a.route_id") != F.col("d.route_id"))
+        .where((F.col("d.clock") - F.col("a.clock")).between(shortest, longest))
+    )
+
+
 def _pairs_in_time(arrivals: Column, departures: Column, head_start: Column) -> Column:
     """How many pairs of two slots have ``arrival offset <= departure offset + head_start``.
 
@@ -135,26 +160,17 @@ def transfer_reliability(
     A connection is an arrival and a departure of another route that is planned ``planned_wait`` seconds later.
     Their number grows with the square of a hub's traffic, so they are counted without being listed: vehicles
     are pooled into slots, of which a route has a bounded number per day, and slots meet only within a bin of
-    the clock, which also spreads a hub over many tasks.
+    the clock. A hub's arrivals are also split by route, so that its work spreads over many tasks.
     """
-    shortest, longest = planned_wait
     columns = ["start_date", "stop_id", "route_id", "arrival_clock", "departure_clock"]
     calls = materialize(
         with_own_call(visits.where(text_is_set("route_id")), stop_times).select(
             *columns, "arrival_time", "departure_time"
         )
     )
-    routes_per_stop = calls.select("stop_id", "route_id").distinct().groupBy("stop_id").count()
-    slots = materialize(_slots(lookup(calls, routes_per_stop.where("count > 1"), ["stop_id"], "left_semi")))
-
-    bin_size = longest - shortest + 1
-    reachable_bins = F.array_distinct(F.array(*(floor_to(F.col("clock") + wait, bin_size) for wait in planned_wait)))
-    arrivals = slots.where(~F.col("departs")).withColumn("bin", F.explode(reachable_bins)).alias("a")
-    departures = slots.where("departs").withColumn("bin", floor_to("clock", bin_size)).alias("d")
-    meetings = arrivals.join(departures, ["stop_id", "start_date", "bin"]).where(
-        (F.col("a.route_id") != F.col("d.route_id"))
-        & (F.col("d.clock") - F.col("a.clock")).between(shortest, longest)
-    )
+    routes_per_stop = calls.select("stop_id", "route_id").distinct().groupBy("stop_id").count().where("count > 1")
+    lanes = routes_per_stop.select("stop_id", F.ceil(F.col("count") / ROUTES_PER_LANE).alias("lanes"))
+    meetings = slot_meetings(materialize(_slots(lookup(calls, lanes, ["stop_id"]))), planned_wait)
 
     pairs = F.col("a.vehicles") * F.col("d.vehicles")
     base_slack = F.col("d.base").cast("double") - F.col("a.base")

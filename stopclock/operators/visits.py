@@ -52,18 +52,22 @@ def latest_visits(trip_updates: DataFrame) -> DataFrame:
     return latest.select(*VISIT_KEY, "latest.*").select(*TRIP_UPDATES)
 
 
-def with_own_call(visits: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Add ``arrival_clock`` and ``departure_clock`` from the call with the visit's trip, stop and sequence.
-
-    Unlike an event, a visit meets one call at most: of repeated timetable rows the earliest clocks count. A key
-    has at most one visit per date, so the join cannot be skewed.
-    """
+def distinct_calls(stop_times: DataFrame) -> DataFrame:
+    """One call per trip, stop and numeric sequence. Of repeated timetable rows the earliest clocks count."""
     sequence = parse_integer("stop_sequence").alias("stop_sequence")
-    calls = stop_times.groupBy("trip_id", "stop_id", sequence).agg(
+    return stop_times.groupBy("trip_id", "stop_id", sequence).agg(
         F.min(parse_clock("arrival_time")).alias("arrival_clock"),
         F.min(parse_clock("departure_time")).alias("departure_clock"),
     )
-    return visits.join(calls.hint(join_strategy(stop_times)), ["trip_id", "stop_id", "stop_sequence"])
+
+
+def with_own_call(visits: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Add ``arrival_clock`` and ``departure_clock`` from the call with the visit's trip, stop and sequence.
+
+    Unlike an event, a visit meets one call at most. A key has at most one visit per date, so the join cannot be skewed.
+    """
+    calls = distinct_calls(stop_times).hint(join_strategy(stop_times))
+    return visits.join(calls, ["trip_id", "stop_id", "stop_sequence"])
 
 
 def visit_delays(visits: DataFrame, stop_times: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

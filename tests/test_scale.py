@@ -1,18 +1,22 @@
 """What keeps the jobs working on large and lopsided data: the shape of their plans, and their hot-key paths."""
 
 import random
+import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from stopclock.operators import disruptions, marts, network, ordered, skew, stop_service
 from stopclock.operators.events import arrival_events
 from stopclock.operators.visits import latest_visits, visit_delays
+from stopclock.plans.history import import_history
 from stopclock.queries import catalog, duckdb_statements
+from stopclock.sources import warehouse as warehouse_module
+from stopclock.sources.files import read_snapshot_files
 from stopclock.sources.storage import materialize
 from stopclock.sources.warehouse import Warehouse
-from tests.builders import EIGHT, call, deliver, frame, prediction
+from tests.builders import EIGHT, call, deliver, frame, prediction, put
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, settings
 from tests.odd_tables import odd_tables
 
@@ -49,7 +53,7 @@ def test_the_route_mart_reads_only_the_columns_it_needs_and_stays_in_the_jvm(spa
 @pytest.mark.parametrize("name", ["trip_performance", "on_time_by_route", "on_time_by_route_visits"])
 def test_a_timetable_above_the_limit_is_not_broadcast(spark, odd_folder, monkeypatch, name):
     assert "BroadcastHashJoin" in plan_of(catalog()[name](spark, odd_folder))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_CALLS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     result = catalog()[name](spark, odd_folder)
     assert_matches_sql(result, odd_folder, duckdb_statements()[name])
     assert "Broadcast" not in plan_of(result)
@@ -62,7 +66,7 @@ def test_copies_on_both_sides_are_counted_without_being_paired(spark):
 
 
 def test_a_hot_trip_and_stop_is_split_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_CALLS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     trip = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
     history = copies(spark, "trip_updates", prediction(), 300_000).withColumns(
         {"trip_id": trip, "stop_id": trip, "arrival_time": EIGHT + F.pmod(F.hash("id"), F.lit(9999))}
@@ -171,3 +175,91 @@ def test_the_fastest_journey_may_take_more_rides_than_the_simplest(spark):
     result = network.earliest_arrivals(frame(spark, "trip_updates", hops + others), "s0")
     expected = [("20261021", f"s{n}", 880 + n * 130, n if n < 6 else 1) for n in range(1, 7)]
     assert_same_rows(result, expected)
+
+
+def test_few_rows_of_long_text_are_not_broadcast(spark):
+    calls = spark.range(200).selectExpr("repeat('x', 1000000) AS trip_id", "'A' AS stop_id")
+    assert (skew.join_strategy(calls), skew.join_strategy(calls, ["stop_id"])) == ("merge", "broadcast")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_rows_of_a_hot_key_are_joined_without_a_shuffle(spark, how):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key")
+    facts = materialize(rows.groupBy("key").count().where("key != 7"))
+    joined = skew.join_around_hot_keys(rows, facts, ["key"], "count", how, hot_keys=10)
+    assert_same_rows(joined, rows.join(facts, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = -1").groupBy("task").count()
+    assert [row["count"] for row in tasks.collect()] == pytest.approx([1000 / 6] * 6, abs=1)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_landing",
+        "jsonl_scan",
+        "ingest_cycle",
+        "refresh_schedule",
+        "schedule_diff",
+        "schedule_csv_scan",
+        "trip_versions",
+        "on_time_by_schedule_in_force",
+    ],
+)
+def test_no_exchange_carries_the_content_of_a_file(spark, odd_folder, monkeypatch, name):
+    plans = []
+
+    def record(rows) -> None:
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+
+    def record_and_write(writer, *arguments, write=DataFrameWriter.parquet, **options) -> None:
+        record(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    # A table of many splits is not spread.
+    monkeypatch.setattr(warehouse_module, "spread", lambda deliveries: deliveries)
+    with settings(spark, AS_IF_LARGE):
+        record(catalog()[name](spark, odd_folder))
+    assert any(re.search("(content|payload)#", plan) for plan in plans)
+    assert not any(re.search(r"Exchange\nInput .*\b(content|payload)#", plan) for plan in plans)
+
+
+def test_a_file_that_is_not_picked_is_never_opened(spark, tmp_path):
+    for feed in (1, 2):
+        put(tmp_path / f"feed_id={feed}/a.pb", b"listed")
+    snapshots = read_snapshot_files(spark, tmp_path)
+    put(tmp_path / "feed_id=1/a.pb", b"changed, so that opening it is an error")
+    picked = skew.pick(snapshots, snapshots.where("feed_id = 2"), "snapshot_id")
+    assert [row.payload for row in picked.collect()] == [b"listed"]
+    with pytest.raises(Exception, match="changed while"):
+        snapshots.collect()
+
+
+def test_a_report_on_the_past_skips_the_folders_of_later_days(spark, warehouse, odd_folder):
+    import_history(Warehouse(spark, odd_folder).trip_updates, warehouse)
+    deliver(warehouse.root.path, "stop_times", odd_tables(seed=1)["stop_times"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result = catalog()["route_disruptions"](spark, warehouse.root.path)
+        assert re.search(r"PartitionFilters: \[[^]]*ingest_date#\d+ <= 2026-10-23", plan_of(result))
+    assert_matches_sql(result, odd_folder, duckdb_statements()["route_disruptions"])
+
+
+@pytest.mark.parametrize("name", ["transfer_reliability", "earliest_arrivals"])
+def test_a_hub_that_is_split_into_lanes_gives_the_same_result(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(stop_service, "ROUTES_PER_LANE", 1)
+    monkeypatch.setattr(network, "DEPARTURES_PER_LANE", 2)
+    assert_matches_sql(catalog()[name](spark, odd_folder), odd_folder, duckdb_statements()[name])
+
+
+def test_the_meetings_of_many_routes_at_one_moment_are_spread_over_tasks(spark):
+    slots = spark.range(1280).selectExpr(
+        "'hub' AS stop_id",
+        "'20261021' AS start_date",
+        "40L AS lanes",
+        "string(id div 2) AS route_id",
+        "id % 2 = 1 AS departs",
+        "id % 2 * 300 AS clock",
+    )
+    meetings = stop_service.slot_meetings(materialize(slots), (120, 900))
+    shares = [row["count"] for row in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 640 * 639 and max(shares) < sum(shares) / 3
