@@ -4,10 +4,15 @@ Both use one model, a ladder of ever finer groups, such as hour, route and trip.
 from the rung before towards its own group's history, the further the more history it has. A group that was
 never seen changes nothing, so new routes and trips fall back on what is known. Fitting is one aggregation and
 predicting one join per rung, so the number of routes and trips is not limited by any one machine.
+
+The ladder itself is chosen before the cut-off: the candidates are fitted on the earlier three quarters of those dates,
+and the one with the least error on the last quarter is fitted again on all of them.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,29 +21,24 @@ from pyspark.sql import functions as F
 from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.functions.times import is_weekend
 from stopclock.operators.distributions import distribution, histogram, median
+from stopclock.operators.skew import join_strategy
 from stopclock.operators.visits import RUN_KEY, VISIT_KEY, run_ends
 from stopclock.sources.storage import materialize
+from stopclock.sources.tables import distinct_values
 
+Rung = tuple[str, ...]
 
-class Rung(NamedTuple):
-    """A grouping, and how many observations the estimate from the coarser rungs is worth against it."""
+# From coarse to fine, what is known of a run and of a visit in advance.
+RUN_RUNGS = (("scheduled_hour",), ("route_id",), ("trip_id",))
+VISIT_RUNGS = (*RUN_RUNGS[:2], ("route_id", "direction_id", "stop_id"), ("trip_id", "stop_sequence"))
+PRIOR_WEIGHTS = (1, 4, 16, 64)
 
-    keys: Sequence[str]
-    prior_weight: float
 
+class Ladder(NamedTuple):
+    """Groupings, and how many observations the estimate from the coarser ones is worth against each."""
 
-GAIN_LADDER = (
-    Rung(["weekend", "scheduled_hour"], 5),
-    Rung(["route_id"], 5),
-    Rung(["route_id", "weekend"], 5),
-    Rung(["trip_id"], 2),
-)
-ON_TIME_LADDER = (
-    Rung(["weekend", "scheduled_hour"], 20),
-    Rung(["weekend", "route_id"], 20),
-    Rung(["weekend", "route_id", "direction_id", "stop_id"], 10),
-    Rung(["weekend", "trip_id", "stop_sequence"], 12),
-)
+    rungs: Sequence[Rung]
+    prior_weight: float
 
 
 @dataclass(frozen=True)
@@ -46,41 +46,96 @@ class Forecast:
     """Predictions for the held-out dates, with their mean error and that of a naive baseline."""
 
     predictions: DataFrame
+    ladder: Ladder
     error: float | None
     baseline_error: float | None
 
 
-def _on_every_rung(rows: DataFrame, ladder: Sequence[Rung]) -> tuple[DataFrame, list[str]]:
-    """Each row once per rung, with the other rungs' keys blanked, and the columns to group that by."""
-    keys = list(dict.fromkeys(key for rung in ladder for key in rung.keys))
+def candidate_ladders(rungs: Sequence[Rung]) -> list[Ladder]:
+    """Every depth, with and without telling weekends apart, at every prior weight. The fullest come first."""
+    return [
+        Ladder([(*split, *rung) for rung in rungs[:depth]], weight)
+        for depth, split, weight in product(range(len(rungs), 0, -1), [("weekend",), ()], PRIOR_WEIGHTS)
+    ]
+
+
+@dataclass(frozen=True)
+class _Task:
+    """How to sum up the ``outcome`` of groups as ``support`` and ``typical`` value, and what an error costs."""
+
+    summarise: Callable[[DataFrame, list[str]], DataFrame]
+    loss: Callable[[Column], Column]
+    first_guess: Callable[[DataFrame], float]
+
+    def estimates(self, past: DataFrame, rows: DataFrame, ladders: Sequence[Ladder]) -> DataFrame:
+        """Fit on ``past`` and give ``rows`` an ``estimate<n>`` by each ladder. Ladders share their common rungs."""
+        rungs = list(dict.fromkeys(rung for ladder in ladders for rung in ladder.rungs))
+        keys = list(dict.fromkeys(key for rung in rungs for key in rung))
+
+        def where_used(key: str) -> Column:
+            return F.when(F.col("rung").isin([n for n, rung in enumerate(rungs) if key in rung]), F.col(key))
+
+        repeated = past.withColumn("rung", F.explode(F.lit(list(range(len(rungs))))))
+        blanked = repeated.withColumns({key: where_used(key) for key in keys})
+        model = materialize(self.summarise(blanked, ["rung", *keys]))
+        strategy = join_strategy(model, [key for key, kind in model.dtypes if kind == "string"])
+
+        first_guess = F.lit(self.first_guess(past))
+        rows = rows.withColumns({f"estimate{n}": first_guess for n in range(len(ladders))})
+        for number, rung in enumerate(rungs):
+            groups = model.where(F.col("rung") == number).select(*rung, "support", "typical")
+            # A week has 48 kinds of hour, which are far too few keys to shuffle by.
+            hint = "broadcast" if {"weekend", "scheduled_hour"}.issuperset(rung) else strategy
+            pulled = {
+                f"estimate{n}": _pulled(F.col(f"estimate{n}"), ladder.prior_weight)
+                for n, ladder in enumerate(ladders)
+                if rung in ladder.rungs
+            }
+            rows = rows.join(groups.hint(hint), list(rung), "left").withColumns(pulled).drop("support", "typical")
+        return rows
+
+    def choose(self, training: DataFrame, ladders: Sequence[Ladder]) -> Ladder:
+        dates = distinct_values(training, "start_date")
+        if len(dates) < 2 or len(ladders) < 2:
+            return ladders[0]
+        is_late = F.col("start_date") >= dates[-math.ceil(len(dates) / 4)]
+        trial = self.estimates(training.where(~is_late), training.where(is_late), ladders)
+        errors = (F.avg(self.loss(F.col(f"estimate{n}") - F.col("outcome"))) for n in range(len(ladders)))
+        # Rounding keeps the order of a floating-point sum from deciding a tie.
+        return min(zip(trial.agg(*errors).first(), ladders), key=lambda tried: float(f"{tried[0]:.9g}"))[1]
+
+    def predict(self, rows: DataFrame, cutoff: str, ladders: Sequence[Ladder]) -> tuple[DataFrame, Ladder]:
+        """The rows from ``cutoff`` on with their ``estimate``, and the ladder that gave it."""
+        training, held_out = rows.where(F.col("start_date") < cutoff), rows.where(F.col("start_date") >= cutoff)
+        ladder = self.choose(training, ladders)
+        return self.estimates(training, held_out, [ladder]).withColumnRenamed("estimate0", "estimate"), ladder
+
+
+def _pulled(estimate: Column, prior_weight: float) -> Column:
+    support = F.zeroifnull("support")
+    return (estimate * prior_weight + F.zeroifnull("typical") * support) / (support + prior_weight)
+
+
+def _medians(rows: DataFrame, groups: list[str]) -> DataFrame:
+    return distribution(histogram(rows, groups, "outcome"), groups, "outcome").agg(
+        F.sum("weight").alias("support"), median("outcome").alias("typical")
+    )
 
-    def where_used(key: str) -> Column:
-        return F.when(F.col("rung").isin([n for n, rung in enumerate(ladder) if key in rung.keys]), F.col(key))
 
-    repeated = rows.withColumn("rung", F.explode(F.lit(list(range(len(ladder))))))
-    return repeated.withColumns({key: where_used(key) for key in keys}), ["rung", *keys]
+def _means(rows: DataFrame, groups: list[str]) -> DataFrame:
+    return rows.groupBy(groups).agg(F.count("*").alias("support"), F.avg("outcome").alias("typical"))
 
 
-def _climb(rows: DataFrame, model: DataFrame, ladder: Sequence[Rung], start: float) -> DataFrame:
-    """Add ``estimate``, from a model that has the ``support`` and ``typical`` value of each rung's groups."""
-    rows = rows.withColumn("estimate", F.lit(start))
-    for number, (keys, prior_weight) in enumerate(ladder):
-        groups = model.where(F.col("rung") == number).select(*keys, "support", "typical")
-        pull = (F.col("typical") - F.col("estimate")) * F.col("support") / (F.col("support") + prior_weight)
-        rows = (
-            rows.join(groups, list(keys), "left")
-            .withColumn("estimate", F.col("estimate") + F.zeroifnull(pull))
-            .drop("support", "typical")
-        )
-    return rows
+def _usual_share(rows: DataFrame) -> float:
+    return rows.agg(F.coalesce(F.avg("outcome"), F.lit(0.5))).first()[0]
 
 
-def _assess(predictions: DataFrame, loss: Column, baseline_loss: Column) -> Forecast:
+def _assess(predictions: DataFrame, ladder: Ladder, loss: Column, baseline_loss: Column) -> Forecast:
     stored = materialize(predictions)
-    return Forecast(stored, *stored.agg(F.avg(loss), F.avg(baseline_loss)).first())
+    return Forecast(stored, ladder, *stored.agg(F.avg(loss), F.avg(baseline_loss)).first())
 
 
-def forecast_final_delays(scored_visits: DataFrame, cutoff: str, ladder: Sequence[Rung] = GAIN_LADDER) -> Forecast:
+def forecast_final_delays(scored_visits: DataFrame, cutoff: str, ladders: Sequence[Ladder] = ()) -> Forecast:
     """Forecast how late each run from ``cutoff`` (YYYYMMDD) on will finish, given its first visit.
 
     The model learns the median delay gained along a run, as medians suit absolute error and shrug off the odd
@@ -98,20 +153,17 @@ def forecast_final_delays(scored_visits: DataFrame, cutoff: str, ladder: Sequenc
         )
     )
     first, final = F.col("first_delay_seconds"), F.col("final_delay_seconds")
-    past, groups = _on_every_rung(runs.where(F.col("start_date") < cutoff).withColumn("gain", final - first), ladder)
-    model = distribution(histogram(past, groups, "gain"), groups, "gain").agg(
-        F.sum("weight").alias("support"), median("gain").alias("typical")
-    )
-    predictions = _climb(runs.where(F.col("start_date") >= cutoff), materialize(model), ladder, start=0.0).select(
-        "start_date", "trip_id", first, final, (first + F.col("estimate")).alias("predicted_delay_seconds")
-    )
-    return _assess(predictions, F.abs(F.col("predicted_delay_seconds") - final), F.abs(first - final))
+    runs, task = runs.withColumn("outcome", final - first), _Task(_medians, F.abs, lambda _: 0.0)
+    gains, ladder = task.predict(runs, cutoff, ladders or candidate_ladders(RUN_RUNGS))
+    predicted = (first + F.col("estimate")).alias("predicted_delay_seconds")
+    predictions = gains.select("start_date", "trip_id", first, final, predicted)
+    return _assess(predictions, ladder, F.abs(F.col("predicted_delay_seconds") - final), F.abs(first - final))
 
 
 def forecast_on_time(
     scored_visits: DataFrame,
     cutoff: str,
-    ladder: Sequence[Rung] = ON_TIME_LADDER,
+    ladders: Sequence[Ladder] = (),
     tolerance: Tolerance = STANDARD,
 ) -> Forecast:
     """The chance that each visit from ``cutoff`` (YYYYMMDD) on is on time, as known before its day begins.
@@ -129,11 +181,10 @@ def forecast_on_time(
         )
     )
     outcome = F.col("is_on_time").cast("double")
-    training = visits.where(F.col("start_date") < cutoff)
-    usual_share = training.agg(F.coalesce(F.avg(outcome), F.lit(0.5))).first()[0]
-    past, groups = _on_every_rung(training, ladder)
-    model = past.groupBy(groups).agg(F.count("*").alias("support"), F.avg(outcome).alias("typical"))
-    predictions = _climb(visits.where(F.col("start_date") >= cutoff), materialize(model), ladder, usual_share).select(
+    visits, task = visits.withColumn("outcome", outcome), _Task(_means, lambda error: error**2, _usual_share)
+    chances, ladder = task.predict(visits, cutoff, ladders or candidate_ladders(VISIT_RUNGS))
+    predictions = chances.select(
         "start_date", "trip_id", "stop_id", "stop_sequence", "is_on_time", F.col("estimate").alias("probability")
     )
-    return _assess(predictions, (F.col("probability") - outcome) ** 2, (usual_share - outcome) ** 2)
+    usual_share = _usual_share(visits.where(F.col("start_date") < cutoff))
+    return _assess(predictions, ladder, (F.col("probability") - outcome) ** 2, (usual_share - outcome) ** 2)
