@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stopclock.operators.events import arrival_events
+from stopclock.operators.service_calendar import active_days
 from stopclock.operators.visits import latest_visits, visit_delays
 from stopclock.sources.warehouse import Warehouse
 
@@ -21,3 +22,7 @@ class Inputs(Warehouse):
     @property
     def scored_visits(self) -> DataFrame:
         return visit_delays(self.visits, self.stop_times)
+
+    @property
+    def service_days(self) -> DataFrame:
+        return active_days(self.read("calendar"), self.read("calendar_dates"))

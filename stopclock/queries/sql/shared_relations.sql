@@ -75,4 +75,31 @@ scored_visits AS (
         delay BETWEEN -120 AND 300 AS on_time
     FROM timed_visits
     WHERE arrival_time <> 0 AND delay IS NOT NULL
+),
+calendar_exceptions AS (
+    SELECT service_id,
+        CASE WHEN regexp_full_match(date, '[0-9]{8}')
+            THEN CAST(try_strptime(date, '%Y%m%d') AS DATE) END AS service_date,
+        regexp_extract(exception_type, '^ *\+?0{0,17}([12]) *$', 1) AS kind
+    FROM calendar_dates
+),
+active_days AS (
+    SELECT service_id, CAST(day AS DATE) AS service_date
+    FROM (
+        SELECT *, unnest(generate_series(
+            CASE WHEN regexp_full_match(start_date, '[0-9]{8}')
+                THEN CAST(try_strptime(start_date, '%Y%m%d') AS DATE) END,
+            CASE WHEN regexp_full_match(end_date, '[0-9]{8}')
+                THEN CAST(try_strptime(end_date, '%Y%m%d') AS DATE) END,
+            INTERVAL 1 DAY
+        )) AS day
+        FROM calendar
+    )
+    WHERE regexp_full_match(
+        [monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(day)], ' *\+?0{0,17}1 *'
+    )
+    UNION
+    SELECT service_id, service_date FROM calendar_exceptions WHERE kind = '1' AND service_date IS NOT NULL
+    EXCEPT
+    SELECT service_id, service_date FROM calendar_exceptions WHERE kind = '2'
 )
