@@ -109,10 +109,16 @@ def _matches(index: SimpleNamespace, min_coverage: float, slack: int, text: str)
     document, found = hashes.tolist(), []
     for number, places in hits.items():
         name, template, required = index.templates[number]
-        for band in set(_bands(places, min(slack, len(template) // 3))):
-            score, equal, start, end = align(template, document, *band)
+        for low, high in set(_bands(places, min(slack, len(template) // 3))):
+            # Many templates share a fingerprint. Most lack too many words here to be worth aligning.
+            nearby = set(document[max(0, low) : high + len(template)])
+            if sum(word in nearby for word in template) / len(template) < min_coverage:
+                continue
+            score, equal, start, end = align(template, document, low, high)
             if equal / len(template) >= min_coverage and required in b" ".join([b"", *words[start:end], b""]):
                 found.append((score, equal / len(template), name, start, end))
+    if not found:
+        return []
 
     spans, claimed, matches = [word.span() for word in _WORD.finditer(text)], np.zeros(len(words), bool), []
     for _, coverage, name, start, end in sorted(found, reverse=True):
