@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,10 @@ Curriculum = Callable[[list[str | None]], Sequence[Schedule]]
 MAX_SOURCES = 100_000
 # The shuffled order of a source is cut into 4,096 stretches, so that no task adds up a whole source.
 _STRETCH_BITS = 12
-_PLAN = "source_key string, source_size long, target double, rates array<double>, demand array<double>"
+_PLAN = pa.schema(
+    {"source_key": pa.string(), "source_size": pa.int64(), "target": pa.float64()}
+    | dict.fromkeys(("rates", "demand"), pa.list_(pa.float64()))
+)
 
 
 def capped_targets(weights: Sequence[float], limits: Sequence[float], budget: float) -> list[float]:
@@ -109,7 +113,7 @@ def assign_positions(
     areas = [_integral(schedule)[-1] for schedule in schedules]
     targets = capped_targets(areas, [max_epochs * total for total in sizes], budget_share * sum(sizes))
     rates = [[target * w / (area or 1) for w in weights] for weights, area, target in zip(schedules, areas, targets)]
-    plan = [(key, total, target, own, _integral(own)) for (key, _, total), target, own in zip(sources, targets, rates)]
+    plan = pa.table([[key for key, _, _ in sources], sizes, targets, rates, list(map(_integral, rates))], schema=_PLAN)
     overall_rates = [math.fsum(at_moment) for at_moment in zip(*rates)] or [0.0, 0.0]
 
     def tokens_before(window) -> Column:
@@ -122,7 +126,7 @@ def assign_positions(
     placed = (
         rows.join(starts.hint("shuffle_hash"), ["source_key", "stretch"])
         .withColumn("middle", F.col("start") + tokens_before(in_stretch) + F.col("size") / 2)
-        .join(F.broadcast(documents.sparkSession.createDataFrame(plan, _PLAN)), "source_key")
+        .join(F.broadcast(documents.sparkSession.createDataFrame(plan)), "source_key")
     )
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
     middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("middle"))
