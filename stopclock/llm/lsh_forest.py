@@ -4,12 +4,15 @@ Every tree is the signatures in sorted order, each tree reading them from anothe
 share long prefixes, so the candidates of an entry lie beside it. A *region* is the entries under one prefix. It is
 as shallow as the threshold allows where entries are sparse, and goes deeper where they crowd until it is small.
 An entry is compared with its whole region, and with the two neighbours that share its longest prefixes.
+Going deeper would part two entries that share little but what the whole crowd shares. So each crowd also gets a node
+of its own, its most common signature, and every entry that is like that one is linked to it.
 See Bawa, Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search" (2005).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -29,6 +32,8 @@ _STRIDE = 8
 SIGNATURE_BYTES = TREES * _STRIDE
 _MULTIPLIERS = word_hashes([b"%d" % number for number in range(SIGNATURE_BYTES)]).astype(np.uint32) | np.uint32(1)
 _SHINGLES_AT_ONCE = 512
+# A crowd is known by this many bytes from the end of its key, where the sorted order favours no value.
+_CROWD_NAME_BYTES = 16
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -53,12 +58,12 @@ class Forest:
     miss_rate: float = 5e-6
     region_size: int = 256
 
-    @property
+    @cached_property
     def min_depth(self) -> int:
         safe = [depth for depth in range(1, _STRIDE + 1) if (1 - self.threshold**depth) ** TREES <= self.miss_rate]
         return max(safe, default=1)
 
-    @property
+    @cached_property
     def min_agreement(self) -> int:
         """How many bytes of their signatures two sets must share to stay candidates."""
         total, same = SIGNATURE_BYTES, self.threshold
@@ -75,17 +80,27 @@ class Forest:
         crowded = sliding_window_view(np.pad(spanning, size - 1), size).max(axis=1)
         return np.maximum(crowded + 1, self.min_depth)
 
+    def _typical_of_crowds(self, keys: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each stretch of a crowded root: the node of its most common key, and the entries that are like that."""
+        bounds = np.flatnonzero(np.r_[True, shared < self.min_depth, True])
+        for crowded in np.flatnonzero(np.diff(bounds) > self.region_size):
+            run = np.arange(bounds[crowded], bounds[crowded + 1])
+            for stretch in np.array_split(run, len(run) // self.region_size):
+                cells = keys[stretch] + 256 * np.arange(SIGNATURE_BYTES)
+                usual = np.bincount(cells.ravel(), minlength=256 * SIGNATURE_BYTES).reshape(-1, 256).argmax(axis=1)
+                (node,) = word_hashes([usual[-_CROWD_NAME_BYTES:].tobytes()]).view(np.int64)
+                yield node, stretch[np.count_nonzero(keys[stretch] == usual, axis=1) >= self.min_agreement]
+
     def _link(self, entries: pa.RecordBatch) -> pa.RecordBatch:
-        """At most one link per entry, which together connect all the candidates in a sorted run of entries."""
+        """At most two links per entry, which together connect all the candidates in a sorted run of entries."""
         roots, nodes = entries["root"].to_numpy(), entries["node"].to_numpy()
         keys = np.frombuffer(b"".join(entries["key"].to_pylist()), np.uint8).reshape(-1, SIGNATURE_BYTES)
         differs = keys[1:] != keys[:-1]
         shared = np.where(differs.any(axis=1), differs.argmax(axis=1), SIGNATURE_BYTES) * (roots[1:] == roots[:-1])
         region = np.cumsum(np.r_[0, shared < self.region_depths(shared)])
-        min_agreement = self.min_agreement
 
         def alike(first: np.ndarray, distance: int) -> np.ndarray:
-            first = first[np.count_nonzero(keys[first] == keys[first + distance], axis=1) >= min_agreement]
+            first = first[np.count_nonzero(keys[first] == keys[first + distance], axis=1) >= self.min_agreement]
             return np.stack([first, first + distance])
 
         pairs = [alike(np.flatnonzero(shared >= self.min_depth), 1)]
@@ -94,7 +109,9 @@ class Forest:
             apart = (region[distance:] == region[:-distance]) & (chain[distance:] != chain[:-distance])
             pairs.append(alike(np.flatnonzero(apart), distance))
         leaders = nodes[least_connected(len(nodes), *np.concatenate(pairs, axis=1))]
-        return pa.record_batch({"a": leaders[leaders != nodes], "b": nodes[leaders != nodes]})
+        links = [np.stack([leaders, nodes])[:, leaders != nodes]]
+        links += [np.stack([np.full(len(at), crowd), nodes[at]]) for crowd, at in self._typical_of_crowds(keys, shared)]
+        return pa.record_batch(list(np.concatenate(links, axis=1)), ["a", "b"])
 
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         overlap = []
@@ -107,6 +124,8 @@ class Forest:
     def candidates(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Links ``a``, ``b`` that connect the candidates among distinct ``sets`` (``node``, ``signature``).
 
+        The nodes of crowds are random numbers, which at worst join two families that need not be joined.
+
         Most entries are alone under their shallowest prefix, their *root*. A count of narrow rows finds those, and
         only the others are sorted with their signatures. A hot root is spread over tasks by ranges of its order.
         """

@@ -11,6 +11,7 @@ from stopclock.llm import queries
 from stopclock.llm.lsh_forest import SIGNATURE_BYTES, Forest, signature
 from stopclock.llm.near_dedup import near_duplicates
 from stopclock.llm.set_links import Block, confirmed_links
+from stopclock.operators.components import component_labels
 from stopclock.sources.storage import Scratch
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, frame, from_sql, prose, prose_words, with_clashing_columns
@@ -62,6 +63,22 @@ def test_large_families_in_crowded_regions_and_small_blocks(spark):
     assert_same_rows(found, all_pairs(texts, 5, 80))
 
 
+def test_a_pair_that_shares_only_what_a_crowd_shares_is_found(spark):
+    draw = np.random.default_rng(1)
+    passage = draw.integers(-(2**63), 2**63, 900)
+
+    def with_own(count: int) -> bytes:
+        return signature(np.concatenate([passage, draw.integers(-(2**63), 2**63, count)]))
+
+    # Any two of the first five are exactly on the threshold. The others are too far from those to be candidates.
+    signatures = [with_own(50) for _ in range(5)] + [with_own(450) for _ in range(5000)]
+    with Scratch(spark) as scratch:
+        sets = frame(spark, enumerate(signatures), "node bigint, signature binary")
+        labels = dict(component_labels(Forest(0.9, region_size=16).candidates(sets, scratch), scratch).collect())
+    family = {node for node, label in labels.items() if label == labels[0]}
+    assert family >= set(range(5)) and family - set(range(5005)) and len(family) < 500
+
+
 def test_a_family_is_connected_by_few_links(spark):
     members = [(0, node, [*range(100), 1000 + node]) for node in range(400)]
     with Scratch(spark) as scratch:
