@@ -23,8 +23,6 @@ Curriculum = Callable[[list[str | None]], Sequence[Schedule]]
 
 # The plan has a row per source and is broadcast, so a column with more values than this is refused.
 MAX_SOURCES = 100_000
-# The shuffled order of a source is cut into 4,096 stretches, so that no task adds up a whole source.
-_STRETCH_BITS = 12
 _PLAN = pa.schema(
     {"source_key": pa.string(), "source_size": pa.int64(), "target": pa.float64()}
     | dict.fromkeys(("rates", "demand"), pa.list_(pa.float64()))
@@ -96,6 +94,8 @@ def assign_positions(
     A null source is a source. A document whose size is null or zero is never taken. A repeated row is a document of
     its own each time, and so is one without an id. The order follows from ids and ``seed``, so reruns agree.
     """
+    # The shuffled order is cut into about as many stretches as each has rows, so that no task adds up a whole source.
+    stretch_bits = documents.count().bit_length() // 2 + 1
     source = F.col("source").cast("string")
     rows = documents.select(
         F.struct("*").alias("document"),
@@ -104,7 +104,7 @@ def assign_positions(
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("bigint"), size.cast("bigint"))).alias("lot"),
-    ).withColumn("stretch", F.shiftright("lot", 64 - _STRETCH_BITS))
+    ).withColumn("stretch", F.shiftright("lot", 64 - stretch_bits))
     stretches = materialize(rows.groupBy("source_key", "source", "stretch").agg(F.sum("size").alias("size")))
 
     sources = _source_sizes(stretches)
