@@ -14,7 +14,7 @@ from stopclock.functions.measures import STANDARD, Tolerance, weight_where
 from stopclock.functions.parsing import number_is_set
 from stopclock.functions.times import DEFAULT_ZONE
 from stopclock.operators.distributions import distribution, histogram, median
-from stopclock.operators.events import score, timed_calls, timed_predictions
+from stopclock.operators.events import CALL_KEY, score, timed_calls, timed_predictions
 from stopclock.operators.skew import broadcast_if_few, pick
 from stopclock.sources.archives import MEMBERS, inspect_archives, read_member
 from stopclock.sources.storage import materialize
@@ -105,10 +105,20 @@ def on_time_by_schedule_in_force(
     in_force = archives.select("archive_id", "payload").join(broadcast_if_few(periods), "archive_id")
     stop_times = read_member(in_force, "stop_times", ["trip_id", "stop_id", "arrival_time"])
     predictions = timed_predictions(trip_updates.where(number_is_set("arrival_time")), zone=zone)
-    date, replaced_on = F.col("service_date"), F.col("replaced_on")
-    events = score(predictions, timed_calls(stop_times, keep=["first_date", "replaced_on"])).where(
-        (date >= F.col("first_date")) & (replaced_on.isNull() | (date < replaced_on))
+    # Most calls are the same in many editions. As one row with its periods, each is met only once.
+    calls = (
+        timed_calls(stop_times, keep=["first_date", "replaced_on"])
+        .groupBy(*CALL_KEY, "scheduled_clock")
+        .agg(F.collect_list(F.struct("first_date", "replaced_on", "weight")).alias("periods"))
     )
+
+    def add_if_in_force(weight: Column, period: Column) -> Column:
+        date, replaced_on = F.col("service_date"), period["replaced_on"]
+        applies = (date >= period["first_date"]) & (replaced_on.isNull() | (date < replaced_on))
+        return weight + F.when(applies, period["weight"]).otherwise(0)
+
+    weight = F.aggregate("periods", F.lit(0).cast("bigint"), add_if_in_force)
+    events = score(predictions, calls).withColumn("weight", weight).where(F.col("weight") > 0)
     keys = ["start_date", "route_id"]
     return distribution(histogram(events, keys, "delay_seconds"), keys, "delay_seconds").agg(
         F.sum("weight").alias("total_stop_events"),

@@ -18,6 +18,7 @@ from stopclock.sources.warehouse import HISTORY, Warehouse
 log = logging.getLogger(__name__)
 
 _ROWS_PER_FILE = 2_000_000
+_FILE = ["feed_id", "file_name", "content_hash"]
 
 LANDING_REPORT = {
     "snapshot_id": "bigint",
@@ -98,14 +99,14 @@ def accepted_rows(files: DataFrame, verdicts: DataFrame | None = None) -> DataFr
 def _logged(verdicts: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """The verdicts as stored with a load. If it was begun before, that must have been with the same files."""
     load_log = warehouse.table(LOAD_LOG)
-    if not load_log.has_load(load_id):
+    if load_log.has_load(load_id):
+        before, now = (rows.select(_FILE) for rows in (load_log.read_load(load_id), verdicts))
+        is_taken = not before.exceptAll(now).union(now.exceptAll(before)).isEmpty()
+    elif not (is_taken := warehouse.table(HISTORY).has_load(load_id)):
         load_log.append_load(verdicts, load_id)
-        return load_log.read_load(load_id)
-    stored = load_log.read_load(load_id)
-    before, now = (rows.select("feed_id", "file_name", "content_hash") for rows in (stored, verdicts))
-    if not before.exceptAll(now).union(now.exceptAll(before)).isEmpty():
+    if is_taken:
         raise ValueError(f"The load id {load_id} was used for other files")
-    return stored
+    return load_log.read_load(load_id)
 
 
 def load_landing(
@@ -122,11 +123,7 @@ def load_landing(
     overrides the files' landing times. With ``strict``, one bad file stops the load before anything is appended.
     """
     load_id = load_id or new_load_id()
-    verdicts = assess_files(files.withColumn("content_hash", F.xxhash64("content")))
-    is_first_try = not warehouse.table(LOAD_LOG).has_load(load_id)
-    # A load that may still be refused leaves no trace until it has been judged.
-    report = _logged(verdicts, warehouse, load_id) if is_first_try and not strict else None
-    verdicts = materialize(verdicts) if report is None else report
+    verdicts = materialize(assess_files(files.withColumn("content_hash", F.xxhash64("content"))))
     rejection = F.when(~F.col("loaded"), F.struct("file_name", "bad_line", "reason"))
     row_count, rejected, bad = verdicts.agg(F.sum("row_count"), F.count(rejection), F.min(rejection)).first()
     if rejected:
@@ -134,8 +131,7 @@ def load_landing(
         if strict:
             raise ValueError(problem)
         log.warning("%d files are rejected. %s", rejected, problem)
-    if report is None:
-        report = _logged(verdicts, warehouse, load_id)
+    report = _logged(verdicts, warehouse, load_id)
 
     # Many small landing files would otherwise leave as many small files in the history.
     writers = max(warehouse.spark.sparkContext.defaultParallelism, (row_count or 0) // _ROWS_PER_FILE)

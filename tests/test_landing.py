@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from stopclock.plans.history import import_history
 from stopclock.plans.landing import load_landing
 from stopclock.queries import ingestion
 from stopclock.schemas import TRIP_UPDATES
@@ -130,6 +131,9 @@ def test_a_retry_reports_the_stored_verdicts_and_other_files_are_refused(spark,
     for others in (files(spark, line(stop_id="B"), "?"), files(spark, line(), "?", line())):
         with pytest.raises(ValueError, match="other files"):
             load_landing(others, warehouse, "named")
+    import_history(frame(spark, "trip_updates", []), warehouse, "imported")
+    with pytest.raises(ValueError, match="other files"):
+        load_landing(files(spark, line()), warehouse, "imported")
     assert warehouse.trip_updates.count() == 1
 
 
