@@ -19,26 +19,32 @@ from stopclock.sources.storage import materialize
 
 # A container gets this share of the scores of those inside it, so the tightest one around the prose is the best.
 _PASSED_UP = 0.5
+# Prose that stands in the same container as the page's headline counts this many times.
+_UNDER_HEADLINE = 4.0
 # Elements that declare themselves to be the content count all their prose, this many times.
-_DECLARED = {"article": 4.0, "main": 1.5}
+_DECLARED = {"article": 5.0, "main": 1.5}
 # A page tries this many winning paths of its host. One in a still rarer layout goes by its own scores.
 _LAYOUTS_PER_HOST = 64
 
 
 def path_scores(page: Page) -> dict[int, float]:
     """How much prose the containers on each path hold. Furniture, and what is inside it, is no candidate."""
-    elements = page.elements
-    scores = [float(element.prose) for element in elements]
-    for number in range(len(elements) - 1, 0, -1):
-        element = elements[number]
-        if not element.furniture:
-            scores[element.parent] += scores[number] * (_PASSED_UP if element.is_container else 1) - element.prose
-    totals, excluded = defaultdict(float), set()
-    for number, element in enumerate(elements):
-        if element.furniture or element.parent in excluded:
-            excluded.add(number)
-        elif element.is_container:
-            totals[element.path] += max(scores[number], _DECLARED.get(element.tag, 0) * (element.prose + 1))
+    nearest, inside = {-1: -1}, defaultdict(list)
+    for number, element in enumerate(page.elements):
+        if not element.furniture and element.parent in nearest:
+            nearest[number] = number if element.is_container else nearest[element.parent]
+
+    totals = defaultdict(float)
+    for number in reversed([number for number, container in nearest.items() if number == container >= 0]):
+        element, children = page.elements[number], inside[number]
+        headline = element.headline - sum(child.headline for child, _ in children)
+        own = max(0, element.prose - headline - sum(child.prose for child, _ in children))
+        nested = [score for _, score in children if score]
+        # A container that adds nothing but the headline to another is the better one, by just that.
+        passed_up = 1 if headline and not own and len(nested) == 1 else _PASSED_UP
+        score = headline + own * (_UNDER_HEADLINE if headline else 1) + passed_up * sum(nested)
+        inside[nearest[element.parent]].append((element, score))
+        totals[element.path] += max(score, _DECLARED.get(element.tag, 0) * (element.prose + 1))
     return totals
 
 

@@ -54,6 +54,7 @@ class Element:
     prose: int = 0
     link_text: int = 0
     links: int = 0
+    headline: int = 0
 
     @property
     def is_container(self) -> bool:
@@ -126,22 +127,24 @@ class Page:
 
     def _add_up(self) -> None:
         """Settle what is furniture, from the inside out, and add the counts of all else to its parent."""
-        headed, wrapping = set(), set()
+        all_prose, wrapping = sum(element.prose for element in self.elements), set()
         for number in range(len(self.elements) - 1, 0, -1):
-            element = self.elements[number]
-            if element.tag == "h1" or number in headed:
-                headed.add(element.parent)
-            if number in wrapping or element.tag == "main" or element.tag == "article" and number in headed:
-                # Whatever holds the marked main content is a wrapper, even if it is a form or named like a sidebar.
+            element, parent = self.elements[number], self.elements[self.elements[number].parent]
+            if element.tag == "h1":
+                element.headline = element.prose + element.link_text
+            holds_most = element.tag in ("div", "form") and 2 * (element.prose - element.headline) > all_prose
+            is_story = element.headline and (holds_most or "article" in (element.tag, parent.tag))
+            if is_story or element.tag == "main" or number in wrapping:
+                # Whatever holds the main content is a wrapper, even if it is a form or named like a sidebar.
                 element.furniture = False
                 wrapping.add(element.parent)
             elif element.links >= _MENU_LINKS and element.tag in ("ul", "ol", "div", "td"):
                 element.furniture |= element.link_text >= _MENU_LINK_SHARE * (element.link_text + element.prose)
             if not element.furniture:
-                parent = self.elements[element.parent]
                 parent.prose += element.prose
                 parent.link_text += element.link_text
                 parent.links += element.links
+                parent.headline += element.headline
 
     def text_at(self, path: int) -> str:
         """The text of all elements on a path without the furniture inside them, with single spaces between words."""

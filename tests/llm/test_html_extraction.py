@@ -36,6 +36,10 @@ def main_text(markup: str) -> str:
         ('<table><tr><td class="menu">no<td>one<table><tr><td>two</table>three</table>', "one two three"),
         ('<div><ul><li>a<ul><li>b</ul><li class="share">no<li>c</ul></div>', "a b c"),
         ("<title>no</title><nav>no</nav><article></article><footer>no</footer>", ""),
+        ("<header><h1>no</h1></header><article><header><h1>T</h1></header><p>a<footer>no</footer>", "T a"),
+        ('<div class="a"><h1>T</h1><div class="b"><p>the story</div></div><div class="c">no', "T the story"),
+        ('<div class="a"><h1>T</h1><p>short story</div>' + '<div class="b">no no no no</div>' * 3, "T short story"),
+        ('<div class="sidebar-left"><div class="sidebar">no</div><div><h1>T</h1><p>the story</div>', "T the story"),
         ("plain text", "plain text"),
         ('<p>cut off <a href="', "cut off"),
     ],
