@@ -55,7 +55,7 @@ class TextModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, values: np.ndarray, good: np.ndarray, ridge: float = 0.1) -> Self:
+    def fit(cls, values: np.ndarray, good: np.ndarray, ridge: float = 0.01) -> Self:
         """Fit by Newton's method to rows of ``statistics``. That takes at least one good and one bad text."""
         prior = float(good.sum() + 1) / (len(good) + 2)
         if good.all() or not good.any():
