@@ -82,8 +82,10 @@ def near_duplicates(
         )
         candidates = Forest(threshold, region_size=region_size).candidates(sets, scratch)
         families = scratch.keep(component_labels(candidates, scratch).toDF("doc_id", "family"))
-        members = texts.join(broadcast_if_few(families), "doc_id").select(
-            "family", F.col("doc_id").alias("node"), shingles.alias("shingles")
+        members = (
+            texts.join(broadcast_if_few(families), "doc_id")
+            .select("family", F.col("doc_id").alias("node"), shingles.alias("shingles"))
+            .where(F.size("shingles") > 0)
         )
         links = confirmed_links(members, Fraction(threshold).limit_denominator(1_000_000), scratch, block)
 
