@@ -63,12 +63,12 @@ def quarantine_predictions(trip_updates: DataFrame, warehouse: Warehouse) -> Dat
     return stored.groupBy(ingest_date, "outcome").agg(F.count("*").alias("row_count"))
 
 
-def merge_predictions(trip_updates: DataFrame, warehouse: Warehouse, spec: TableSpec = LATEST) -> list[str]:
+def merge_predictions(trip_updates: DataFrame, warehouse: Warehouse) -> list[str]:
     """Upsert history rows into the table of latest predictions; return the service dates that they touch.
 
     The first call creates the table. An older prediction replaces nothing, so rows may come late or twice.
     """
-    return warehouse.table(spec).upsert(trip_updates, VISIT_KEY, latest_visits)
+    return warehouse.table(LATEST).upsert(trip_updates, VISIT_KEY, latest_visits)
 
 
 def merge_landing_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -44,8 +44,17 @@ class StoredTimetable:
         return Table(self._spark, self._root, spec)
 
     def read(self, name: str, columns: Sequence[str]) -> DataFrame:
-        """Some columns of the committed edition, followed by those of ``SOURCE``."""
-        note, table = self.note(), self.table(name, columns)
+        """Some columns of the committed edition, followed by those of ``SOURCE``.
+
+        A refresh that runs at the same time can make computing the result fail, but never leaves rows out of it.
+        """
+        while True:
+            rows = self._as_noted(note := self.note(), name, columns)
+            if self.note() == note:
+                return rows
+
+    def _as_noted(self, note: Note, name: str, columns: Sequence[str]) -> DataFrame:
+        table = self.table(name, columns)
         if not note.staged:
             return table.read()
         staged = self._staged(name, table.spec.columns)

@@ -5,6 +5,7 @@ afresh for every batch, so the stream follows each refresh without a restart. Th
 again; the other tables keep what each prediction scored when it arrived.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -66,6 +67,21 @@ def _stop_times(timetable: Timetable) -> DataFrame:
     return timetable.timetable.read("stop_times", list(STOP_TIMES)) if isinstance(timetable, Warehouse) else timetable
 
 
+def _across_refreshes(timetable: Timetable, handle: Callable[[DataFrame, int], None]) -> Callable:
+    """Run a batch again if it fails while a refresh replaces the files of the timetable that it is reading."""
+
+    def handle_until_done(batch: DataFrame, number: int) -> None:
+        while True:
+            note = timetable.timetable.note()
+            try:
+                return handle(batch, number)
+            except Exception:
+                if timetable.timetable.note() == note:
+                    raise
+
+    return handle_until_done if isinstance(timetable, Warehouse) else handle
+
+
 def start_delays(
     trip_updates: DataFrame,
     timetable: Timetable,
@@ -80,7 +96,7 @@ def start_delays(
         scored = trip_performance(batch, _stop_times(timetable), zone)
         warehouse.table(DELAYS).append_load(scored, batch_load_id(name, number))
 
-    return for_each_batch(trip_updates, warehouse, name, poll_interval, append)
+    return for_each_batch(trip_updates, warehouse, name, poll_interval, _across_refreshes(timetable, append))
 
 
 class _LiveMarts:
@@ -132,8 +148,8 @@ def start_marts(
     generations = [name for name in (warehouse.root / "progress/streams").names() if name.startswith("marts-")]
     latest = int(generations[-1].removeprefix("marts-")) if generations else 0
     name = f"marts-{latest + rebuild:04d}"
-    marts = _LiveMarts(name, timetable, warehouse, tolerance, zone)
-    return for_each_batch(trip_updates.select(_SCORING_COLUMNS), warehouse, name, poll_interval, marts.add)
+    publish = _across_refreshes(timetable, _LiveMarts(name, timetable, warehouse, tolerance, zone).add)
+    return for_each_batch(trip_updates.select(_SCORING_COLUMNS), warehouse, name, poll_interval, publish)
 
 
 def start_marts_across_refresh(
@@ -220,7 +236,7 @@ def start_visit_punctuality(
         counts = totals.agg(*(F.sum(count).alias(count) for count in _OUTCOMES))
         warehouse.table(VISIT_PUNCTUALITY).replace(dates, counts.where(F.greatest(*_OUTCOMES) > 0))
 
-    return for_each_batch(trip_updates, warehouse, name, poll_interval, update)
+    return for_each_batch(trip_updates, warehouse, name, poll_interval, _across_refreshes(timetable, update))
 
 
 def _quarter_hour_tallies(events: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -284,4 +300,4 @@ def start_disruption_alerts(
         warehouse.table(ALERTS).replace(days, alerts)
 
     predictions = trip_updates.select(*_SCORING_COLUMNS, "feed_timestamp")
-    return for_each_batch(predictions, warehouse, name, poll_interval, update)
+    return for_each_batch(predictions, warehouse, name, poll_interval, _across_refreshes(timetable, update))

@@ -223,17 +223,33 @@ def test_a_landing_file_that_is_replaced_loads_only_if_its_content_is_new(wareho
     assert warehouse.table(ingest.DELIVERY_LOG).read().count() == 3
 
 
-def test_running_streams_take_up_a_refreshed_timetable(spark, warehouse):
-    def refresh(number: int, clock: str) -> None:
-        payload = archive(stop_times=f"trip_id,stop_id,arrival_time\nT1,A,{clock}")
-        downloads = frame(spark, "schedule_archives", [(number, 1, datetime(2026, 10, number), payload)])
-        refresh_schedule(downloads, warehouse)
+def refresh(warehouse, number: int, clock: str) -> None:
+    payload = archive(stop_times=f"trip_id,stop_id,arrival_time\nT1,A,{clock}")
+    downloads = frame(warehouse.spark, "schedule_archives", [(number, 1, datetime(2026, 10, number), payload)])
+    refresh_schedule(downloads, warehouse)
+
+
+def test_a_batch_whose_timetable_is_replaced_under_it_runs_again(feed, monkeypatch):
+    pending = ["07:50:00"]
+
+    def read_then_refresh(timetable, read=punctuality._stop_times):
+        stop_times = read(timetable)
+        if pending:
+            refresh(timetable, 2, pending.pop())
+        return stop_times
 
+    refresh(feed.target, 1, "08:00:00")
+    monkeypatch.setattr(punctuality, "_stop_times", read_then_refresh)
+    feed.run(punctuality.start_delays, "trip_updates", [prediction()], feed.target)
+    assert_same_rows(feed.target.table(punctuality.DELAYS).read().select("arrival_delay_seconds"), [(600,)])
+
+
+def test_running_streams_take_up_a_refreshed_timetable(spark, warehouse):
     starts = punctuality.start_marts, punctuality.start_delays
     running = [start(warehouse.stream("trip_updates"), warehouse, warehouse, "1 second") for start in starts]
     try:
         for number, clock in ((1, "08:00:00"), (2, "07:50:00")):
-            refresh(number, clock)
+            refresh(warehouse, number, clock)
             load_landing(frame(spark, "landing_files", [(1, 1, "a", datetime(2026, 10, 21), line())]), warehouse)
             for stream in running:
                 stream.processAllAvailable()
