@@ -214,13 +214,27 @@ class BytePairCodec:
         tables = self._decoding
         return per_row(lambda: partial(_decode, *tables.value), "string", ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``token_ids`` and what they are ``decoded`` to, from one Python worker where two calls would take two."""
+        encoding, decoding = self._encoding, self._decoding
 
-def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, replacing columns of those names.
+        def prepare() -> Callable[[str], tuple[np.ndarray, str]]:
+            encode, decode = _encoder(encoding.value), partial(_decode, *decoding.value)
+            return lambda whole: (ids := encode(whole), decode(ids))
+
+        return per_row(prepare, "struct<token_ids: array<int>, decoded: string>", F.coalesce(text, F.lit("")))
+
+
+def encode_documents(documents: DataFrame, codec: BytePairCodec, decode_again: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens``, and with ``decode_again`` also ``decoded``, replacing such columns.
 
     A null or empty text has no tokens, and no text is cut short. Repeated rows stay repeated.
     """
-    encoded = documents.withColumn("token_ids", codec.encode(whole_text()))
+    if decode_again:
+        encoded = documents.withColumn("decoded", codec.round_trip(whole_text()))
+        encoded = encoded.withColumns({name: F.col("decoded")[name] for name in ("token_ids", "decoded")})
+    else:
+        encoded = documents.withColumn("token_ids", codec.encode(whole_text()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 

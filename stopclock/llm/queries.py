@@ -56,7 +56,7 @@ def _joined(spans: Column, *fields: str) -> Column:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     codec = standard_codec(spark, tokenizer_dir)
-    return bpe.decode_documents(bpe.encode_documents(read_table(spark, folder, "documents"), codec), codec).select(
+    return bpe.encode_documents(read_table(spark, folder, "documents"), codec, decode_again=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

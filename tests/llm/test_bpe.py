@@ -29,7 +29,7 @@ def library(vocabulary_file):
 
 
 def assert_encodes_alike(spark, codec, library, texts):
-    found = by_id(bpe.decode_documents(bpe.encode_documents(documents(spark, texts), codec), codec))
+    found = by_id(bpe.encode_documents(documents(spark, texts), codec, decode_again=True))
     for number, text in enumerate(texts):
         assert found[number].token_ids == library.encode(text or "", add_special_tokens=False).ids, repr(text)[:200]
         assert found[number].decoded == (text or "")
