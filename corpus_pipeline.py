@@ -37,9 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, none for a null text, whether they decode to the text, and the row's place."""
-    codec = standard_codec(spark)
     placed = docs.select("doc_id", "source", "text", mixing.stored_place().alias("place"))
-    decoded = bpe.decode_documents(bpe.encode_documents(placed, codec), codec)
+    decoded = bpe.encode_documents(placed, standard_codec(spark), decode_again=True)
     lossless = (decoded["decoded"] == whole_text()).alias("lossless")
     return decoded.select("doc_id", "source", "n_tokens", "token_ids", lossless, "place")
 
