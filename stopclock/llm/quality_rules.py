@@ -7,7 +7,6 @@ See Xie, Santurkar, Ma and Liang, "Data selection for language models via import
 Counting shuffles one row per bucket and task. Scoring shuffles nothing: the ratios are a constant of the plan.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,15 +26,22 @@ _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _UNITS_PER_NAT = 10_000
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def with_bigrams(tokens: Column) -> Column:
-        later = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(
-            F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(buckets))),
-            F.transform(later, lambda token, before: F.pmod(F.xxhash64(tokens[before], token), F.lit(buckets))),
-        )
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _bucket(buckets: int, *tokens: Column) -> Column:
+    return F.pmod(F.xxhash64(*tokens), F.lit(buckets))
+
 
-    return bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_bigrams)
+def _bucket_counts(corpus: DataFrame, buckets: int, name: str) -> DataFrame:
+    """Tokens are made rows before they are hashed, because Spark compiles that but interprets array functions."""
+    token, follower = F.col("token"), F.col("follower")
+    pairs = corpus.select(_tokens(whole_text()).alias("token")).select(
+        F.inline(F.arrays_zip("token", F.slice("token", 2, F.size("token")).alias("follower")))
+    )
+    ngrams = F.array(_bucket(buckets, token), F.when(follower.isNotNull(), _bucket(buckets, token, follower)))
+    return pairs.select(F.explode(ngrams).alias("bucket")).dropna().groupBy("bucket").agg(F.count("*").alias(name))
 
 
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, smoothing: float = 10.0) -> list[int]:
@@ -46,32 +52,39 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, s
     """
     if not 0 < buckets <= MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"There must be 1 to {MAX_BUCKETS} buckets, and smoothing must be positive")
+    counts = (
+        raw.sparkSession.range(buckets, numPartitions=1)
+        .toDF("bucket")
+        .join(_bucket_counts(raw, buckets, "raw"), "bucket", "left")
+        .join(_bucket_counts(trusted, buckets, "trusted"), "bucket", "left")
+        .fillna(0)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("bucket", "raw", "trusted"))).alias("counts"),
+            F.try_divide(F.sum("trusted"), F.sum("raw")).alias("scale"),
+        )
+    )
 
-    def counted(corpus: DataFrame, side: int) -> DataFrame:
-        ngrams = corpus.select(F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket"))
-        return ngrams.groupBy("bucket").agg(F.count("*"), F.lit(side))
+    def log_ratio(count: Column) -> Column:
+        ratio = (count["trusted"] + smoothing) / (count["raw"] * F.col("scale") + smoothing)
+        return F.zeroifnull(F.round(F.log(ratio) * _UNITS_PER_NAT).cast("bigint"))
 
-    in_raw, in_trusted = counts = [0] * buckets, [0] * buckets
-    for bucket, count, side in counted(raw, 0).union(counted(trusted, 1)).collect():
-        counts[side][bucket] = count
-    if not sum(in_raw):
-        return [0] * buckets
-    scale = sum(in_trusted) / sum(in_raw)
-    return [
-        round(_UNITS_PER_NAT * math.log((seen + smoothing) / (overall * scale + smoothing)))
-        for seen, overall in zip(in_trusted, in_raw)
-    ]
+    return counts.select(F.transform("counts", log_ratio)).first()[0]
 
 
 def mean_log_ratio(text: Column, log_ratios: Sequence[int]) -> Column:
     """The log-likelihood ratio of a text in nats per n-gram; zero if it has none."""
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<bigint>")
+    buckets = len(log_ratios)
+
+    def mean(tokens: Column) -> Column:
+        def ending_in(token: Column, at: Column) -> Column:
+            bigram = F.when(at > 0, table[_bucket(buckets, tokens[at - 1], token)]).otherwise(0)
+            return table[_bucket(buckets, token)] + bigram
 
-    def mean(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
+        total = F.aggregate(F.transform(tokens, ending_in), F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+        return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _UNITS_PER_NAT
 
-    return bind(_ngram_buckets(text, len(log_ratios)), mean)
+    return bind(_tokens(text), mean)
 
 
 def _repeated_words(tokens: Column) -> Column:
