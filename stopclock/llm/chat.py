@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.llm.texts import bind, whole_text
+from stopclock.operators.skew import broadcast_if_few
+from stopclock.sources.storage import materialize
 
 
 def _literal(text: str) -> str:
@@ -109,9 +111,9 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    The result has ``conv_id``, ``part``, ``formatted``, ``loss_spans`` and ``escaped_turns``. A span is the ``start``
-    and ``end``, in code points of ``formatted``, of a text spoken by one of the ``loss_roles``. A part covers
-    ``turns_per_part`` turn numbers, so an endless conversation is spread over rows and tasks. The parts of a
+    The result has ``conv_id``, ``part``, ``is_split``, ``formatted``, ``loss_spans`` and ``escaped_turns``. A span is
+    the ``start`` and ``end``, in code points of ``formatted``, of a text spoken by one of the ``loss_roles``. A part
+    covers ``turns_per_part`` turn numbers, so an endless conversation is split over rows and tasks. The parts of a
     conversation, joined in order, are its whole text.
 
     A null role or text is empty. Rows are ordered by turn, null last, then by role and text; a repeated row is
@@ -125,6 +127,9 @@ def format_chats(
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
+    conversation = F.xxhash64("conv_id").alias("conversation")
+    spread = rendered.groupBy(conversation).agg((F.min("part") < F.max("part")).alias("is_split"))
+    split = broadcast_if_few(materialize(spread.where("is_split")))
     # Rendering after the shuffle sends each text through it once.
     rendered = rendered.repartition("conv_id", "part").select(
         "*", F.inline(F.array(_lightest_rendering(template, F.col("role"), F.col("text"))))
@@ -150,15 +155,16 @@ def format_chats(
         lambda turn: F.struct((turn["end"] - turn["chars"]).alias("start"), turn["end"].alias("end")),
     )
     formatted = bind(F.array_join("turns.piece", ""), verified).alias("formatted")
-    return parts.select("conv_id", "part", formatted, loss_spans.alias("loss_spans"), "escaped_turns")
+    parts = parts.select("*", conversation).join(split, "conversation", "left").fillna({"is_split": False})
+    return parts.select("conv_id", "part", "is_split", formatted, loss_spans.alias("loss_spans"), "escaped_turns")
 
 
 def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What a reader of the output of ``format_chats`` finds, per conversation, to hold against the source.
 
     ``n_turns``; ``turns_sha256`` over role, LF, text, LF of each parsed turn; ``loss_chars`` and ``loss_sha256`` of
-    the unescaped text under the loss mask; and ``formatted_chars``. Parts are parsed apart, but SHA-256 cannot be
-    computed in pieces, so this audit needs the text of one conversation to fit in a row.
+    the unescaped text under the loss mask; and ``formatted_chars``. Only the text of split conversations moves again:
+    SHA-256 cannot be computed in pieces, so for this audit each of them must fit in a row.
     """
 
     def masked(span: Column) -> Column:
@@ -167,26 +173,25 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    found = F.struct(
-        "part",
-        F.array_join(F.transform("turns", spelled), "").alias("said"),
-        F.array_join(F.transform("loss_spans", masked), "").alias("learned"),
-    )
-    conversations = (
+    def digests(said: Column, learned: Column) -> Column:
+        return F.struct(
+            F.sha2(said, 256).alias("turns_sha256"),
+            F.length(learned).cast("bigint").alias("loss_chars"),
+            F.sha2(learned, 256).alias("loss_sha256"),
+        )
+
+    said = F.array_join(F.transform("turns", spelled), "").alias("said")
+    learned = F.array_join(F.transform("loss_spans", masked), "").alias("learned")
+    joined = digests(F.array_join("pieces.said", ""), F.array_join("pieces.learned", ""))
+    return (
         parts.withColumn("turns", template.parse(F.col("formatted")))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(found)).alias("found"),
+            F.max(F.when(~F.col("is_split"), digests(said, learned))).alias("digests"),
+            F.sort_array(F.collect_list(F.when(F.col("is_split"), F.struct("part", said, learned)))).alias("pieces"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
         )
-    )
-    learned = F.array_join("found.learned", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("found.said", ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("bigint").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
+        .withColumn("digests", F.coalesce("digests", joined))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars")
     )
