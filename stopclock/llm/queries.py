@@ -20,6 +20,7 @@ from stopclock.llm.quality_classifier import classify_quality
 from stopclock.llm.text_model import train_text_model
 from stopclock.llm.texts import whole_text, word_count
 from stopclock.operators.skew import broadcast_if_few
+from stopclock.sources.storage import materialize
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # The mean weights that the sources get in turn.
@@ -104,7 +105,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, in the order in which training first meets them."""
     sizes = read_table(spark, folder, "documents").select("doc_id", "source", word_count(whole_text()).alias("size"))
     return (
-        mixing.assign_positions(sizes, F.col("size"), sharpening_curriculum)
+        mixing.assign_positions(materialize(sizes), F.col("size"), sharpening_curriculum)
         .select(
             "document.doc_id",
             "size",
