@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a b   c\x1cd", "Größe 𝒳 😀 日本語", "tab\tand\r\nbreak\n\n", "\x00"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b \u2003 c\x1cd"]
+ODD_TEXTS += ["Größe 𝒳 😀 日本語", "tab\tand\r\nbreak\n\n", "\x00"]
 _SYLLABLES = "an be ci do el fu ga hi jo ka lu me no or pa qui re so tu vi".split()
 
 

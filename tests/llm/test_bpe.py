@@ -38,7 +38,7 @@ def assert_encodes_alike(spark, codec, library, texts):
 
 def test_odd_long_and_random_texts(spark, codec, library):
     draw = random.Random(1)
-    alphabet = [*"abeinst'  \n\t.,!1é日😀 \u0085\x1f́²", "'ll", "<|endoftext|>", "<|endof"]
+    alphabet = [*"abeinst'  \n\t.,!1é日😀\u00a0\u0085\x1f\u0301²", "'ll", "<|endoftext|>", "<|endof"]
     scrambled = ["".join(draw.choices(alphabet, k=draw.randint(1, 60))) for _ in range(1500)]
     long = [prose(1, 50_000), "a" * 100_001, "=" * 5_003, " " * 3_000 + "x", "".join(draw.choices("theing", k=50_000))]
     assert_encodes_alike(spark, codec, library, [*ODD_TEXTS, *scrambled, *long])

@@ -15,7 +15,7 @@ def verdicts(rows) -> list[tuple]:
 
 def test_only_runs_of_ascii_white_space_are_evened_out(spark):
     long = prose(1, 100_000)
-    texts = ["a b", "a\t\r\n b", "a\x0bb", " a b", "A b", "a b", None, "", " ", "\n\n", long, long + "x"]
+    texts = ["a b", "a\t\r\n b", "a\x0bb", " a b", "A b", "a\u00a0b", None, "", " ", "\n\n", long, long + "x"]
     found = exact_duplicates(documents(spark, texts))
     assert [row[1] for row in verdicts(found)] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 8, 10, 11]
     assert found.where("doc_id = 1").first()[2:] == (3, False, hashlib.sha256(b"a b").hexdigest())

@@ -24,7 +24,8 @@ def main_text(markup: str) -> str:
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<article><h1>A</h1><p>b<b>c</b>\n\td<br>e<p>f &amp;amp; &#233;&nbsp;&lt;p&gt;", "A bc d e f &amp; é <p>"),
+        ("<article><h1>A</h1><p>b<b>c</b>\n\td<br>e<p>f", "A bc d e f"),
+        ("<p>&amp;amp; &#233;&nbsp;&lt;p&gt;", "&amp; é\u00a0<p>"),
         ('<p>a<script>var t = "</p><p>no";</script>b<style>p{}</style><!-- <p>no --> c', "ab c"),
         ("<header>no</header><nav>no</nav><main><p>yes</main><aside>no</aside><footer>no", "yes"),
         ('<article><p>a<div class="ad-slot">no</div><p class="cookie-notice">no<p>b<form>no</form></article>', "a b"),
