@@ -31,7 +31,7 @@ def test_the_first_kind_of_message_fills_the_row(spark, tmp_path, caplog):
         ingestion.feed_entities_by_schema(spark, str(tmp_path)),
         [
             (0, 1, "trip_update", "T1", "CANCELED", None, None, 0, None),
-            (0, 2, "trip_update", None, None, "V1", "�", None, None),
+            (0, 2, "trip_update", None, None, "V1", "\ufffd", None, None),
             (0, 3, "position", None, None, "V2", "", 7, None),
             (0, 4, "alert", None, None, None, None, None, "Détour"),
             (0, 5, "alert", *[None] * 6),
