@@ -7,7 +7,7 @@ but the last return the columns that they were given, extra ones included. No do
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.llm import bpe, mixing
-from stopclock.llm.corpus import read_table, survivors
+from stopclock.llm.corpus import read_texts, survivors
 from stopclock.llm.exact_dedup import exact_duplicates
 from stopclock.llm.near_dedup import near_duplicates
 from stopclock.llm.queries import judge_quality, sharpening_curriculum, standard_codec
@@ -55,7 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
     scratch = Scratch(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
         result = scratch.keep(stage(spark, docs, sf_dir))
         if number:

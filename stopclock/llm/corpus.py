@@ -12,6 +12,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """``read_table`` for work that costs far more than reading, such as tokenizing.
+
+    One task reads a whole Parquet row group, so a table of a few would leave most cores idle. Only such a table is
+    dealt out afresh. Finding that out reads no column.
+    """
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if 0 < 2 * busy < cores else rows
+
+
 def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``verdicts`` (``doc_id``, ``kept``) keep, with their columns untouched.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.llm import bpe, mixing, quality_rules, secret_scan
-from stopclock.llm.corpus import read_table
+from stopclock.llm.corpus import read_table, read_texts
 from stopclock.llm.exact_dedup import exact_duplicates
 from stopclock.llm.html_extraction import extract_main_text
 from stopclock.llm.licenses import scan_licenses
@@ -57,7 +57,7 @@ def _joined(spans: Column, *fields: str) -> Column:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     codec = standard_codec(spark, tokenizer_dir)
-    return bpe.encode_documents(read_table(spark, folder, "documents"), codec, decode_again=True).select(
+    return bpe.encode_documents(read_texts(spark, folder), codec, decode_again=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -67,7 +67,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The licences in each document, the best coverage, and every match as ``license:start:end:coverage``."""
-    return scan_licenses(read_table(spark, folder, "documents")).select(
+    return scan_licenses(read_texts(spark, folder)).select(
         "doc_id",
         F.size("matches").cast("bigint").alias("n_matches"),
         F.array_join("licenses", ",").alias("licenses"),
@@ -78,7 +78,7 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality rules, with all documents that are labelled good as the trusted text."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_texts(spark, folder)
     good = read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
     trusted = documents.join(broadcast_if_few(good), "doc_id", "semi")
     return quality_rules.apply_quality_rules(documents, quality_rules.fit_log_ratios(documents, trusted))
@@ -86,7 +86,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and where on the page it was found."""
-    return extract_main_text(read_table(spark, folder, "pages")).select(
+    return extract_main_text(read_texts(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "path", "by_consensus"
     )
 
@@ -98,7 +98,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str, shingle_words: int = 3, threshold: float = 0.85) -> DataFrame:
     """For each document, its group of near copies."""
-    return near_duplicates(read_table(spark, folder, "documents"), shingle_words, threshold)
+    return near_duplicates(read_texts(spark, folder), shingle_words, threshold)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
-    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+    return secret_scan.scan_secrets(read_texts(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_joined(of_kind(*kinds), "kind", "start", "end"), 256).alias("base_sha256"),
@@ -136,4 +136,4 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality classifier's verdict on every document."""
-    return judge_quality(read_table(spark, folder, "documents"), folder)
+    return judge_quality(read_texts(spark, folder), folder)
