@@ -2,20 +2,21 @@
 
 One page can mislead: its article may be shorter than the blurb beside it. But a site puts its articles in the same
 place on every page. So each page scores its containers and votes for the tag-and-class path of the best, the votes
-are counted per host, and each page is read again at the winning path. Only votes are shuffled, summed per task.
+are counted per host, and each page is read again at the winning path. Votes are summed per task before they are
+shuffled, and the winners of large hosts are broadcast, so those pages stay where they are.
 """
 
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.html_page import Page
 from stopclock.llm.tasks import per_row
 from stopclock.llm.texts import url_host, whole_text
 from stopclock.operators.skew import join_around_hot_keys
-from stopclock.sources.storage import materialize
+from stopclock.sources.storage import Scratch
 
 # A container gets this share of the scores of those inside it, so the tightest one around the prose is the best.
 _PASSED_UP = 0.5
@@ -23,8 +24,6 @@ _PASSED_UP = 0.5
 _UNDER_HEADLINE = 4.0
 # Elements that declare themselves to be the content count all their prose, this many times.
 _DECLARED = {"article": 5.0, "main": 1.5}
-# A page tries this many winning paths of its host. One in a still rarer layout goes by its own scores.
-_LAYOUTS_PER_HOST = 64
 
 
 def path_scores(page: Page) -> dict[int, float]:
@@ -54,6 +53,10 @@ def _ballot(html: str) -> tuple[int, list[int]]:
     return best, list(scores) if scores[best] else []
 
 
+def _paths(html: str) -> list[int]:
+    return list(path_scores(Page(html)))
+
+
 def _extract(html: str, winners: np.ndarray | None) -> tuple[str, str, bool]:
     page = Page(html)
     scores = path_scores(page)
@@ -68,49 +71,82 @@ def _host_key() -> Column:
     return F.xxhash64(host, F.when(host.isNull(), F.struct("page_id", "html"))).alias("host")
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
-    """Per ``host`` of several pages: their number, and the paths that won, most convincing first.
+def _counts_pages() -> Column:
+    """Every page either has the root path or abstains, so those two rows of a host count its pages."""
+    return F.coalesce(F.col("path"), F.lit(0)) == 0
+
+
+def count_votes(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """Each ``host``'s winning paths: the ``path``, the ``pages`` that have it, and its ``standing``, least first.
 
     A path wins if it is the best on ``min_votes`` pages and on most of those that have it. A site with several
-    layouts has a winner for each.
+    layouts has a winner for each. Rows without a standing only count the pages of their host.
     """
     ballot = per_row(lambda: _ballot, "struct<best: bigint, paths: array<bigint>>", whole_text("html"))
-    votes = (
+    votes, having = F.col("votes"), F.col("pages")
+    wins = (votes >= min_votes) & (2 * votes > having)
+    standing = F.struct((-votes / having).alias("by_share"), (-votes).alias("by_votes"), "path")
+    return (
         pages.select(_host_key(), ballot.alias("ballot"))
         .select("host", "ballot.best", F.explode_outer("ballot.paths").alias("path"))
         .groupBy("host", "path")
         .agg(F.count("*").alias("pages"), F.count_if(F.col("path") == F.col("best")).alias("votes"))
+        .where(wins | _counts_pages())
+        .select("host", "path", "pages", F.when(wins, standing).alias("standing"))
     )
-    wins = (F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages"))
-    standing = Window.partitionBy("host").orderBy(~wins, -F.col("votes") / F.col("pages"), -F.col("votes"), "path")
-    # Every page either has the root path or abstains, so those two rows count the pages of the host.
-    counts_pages = F.coalesce(F.col("path"), F.lit(0)) == 0
-    return (
-        votes.where(wins | counts_pages)
-        .withColumn("rank", F.row_number().over(standing))
-        .withColumn("winner", F.when(wins & (F.col("rank") <= _LAYOUTS_PER_HOST), F.struct("rank", "path")))
-        .groupBy("host")
-        .agg(
-            F.sum(F.when(counts_pages, F.col("pages"))).alias("pages"),
-            F.sort_array(F.collect_list("winner"))["path"].alias("winners"),
-        )
+
+
+def _with_best_winner(pages: DataFrame, winners: DataFrame, scratch: Scratch) -> DataFrame:
+    """Look up each page's own paths among any number of ``winners``, and give it a list of just the best."""
+    pages = pages.withColumn("page", F.xxhash64("page_id", "html"))
+    paths = per_row(lambda: _paths, "array<bigint>", whole_text("html"))
+    own = scratch.keep(pages.select("host", "page", paths.alias("paths")))
+    candidates = own.select("host", "page", F.explode("paths").alias("path"))
+    best = scratch.keep(
+        join_around_hot_keys(candidates, winners, ["host", "path"], "pages")
+        .groupBy("host", "page")
+        .agg(F.count("*").alias("rows"), F.array(F.min("standing")["path"]).alias("winners"))
+    )
+    scratch.release(own)
+    return join_around_hot_keys(pages, best, ["host", "page"], "rows", "left")
+
+
+def _with_winners(pages: DataFrame, min_votes: int, winners_per_row: int) -> DataFrame:
+    """Add ``winners``, the paths for each page to try in turn; null where its host has none."""
+    scratch, columns = Scratch(pages.sparkSession), [*pages.columns, "winners"]
+    tally = scratch.keep(count_votes(pages, min_votes))
+    hosts = scratch.keep(
+        tally.groupBy("host")
+        .agg(F.sum(F.when(_counts_pages(), F.col("pages"))).alias("pages"), F.count("standing").alias("layouts"))
         .where(F.col("pages") >= min_votes)
     )
+    winners, varied = tally.where(F.col("standing").isNotNull()), F.zeroifnull("layouts") > winners_per_row
+    lists = (
+        join_around_hot_keys(winners, hosts.drop("pages"), ["host"], "layouts")
+        .where(~varied)
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("standing"))["path"].alias("winners"))
+    )
+    pages = pages.withColumn("host", _host_key())
+    listed = join_around_hot_keys(pages, scratch.keep(hosts.join(lists, "host", "left")), ["host"], "pages", "left")
+    if hosts.where(varied).isEmpty():
+        return listed.select(columns)
+    looked_up = _with_best_winner(join_around_hot_keys(pages, hosts.where(varied), ["host"], "pages"), winners, scratch)
+    return listed.where(~varied).select(columns).union(looked_up.select(columns))
 
 
-def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2, winners_per_row: int = 64) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, ``text``, its ``path`` and ``by_consensus``.
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    reader comments, with character references decoded and one space between words and between blocks.
+    reader comments, with character references decoded and one space between words and between blocks. Up to
+    ``winners_per_row`` winning paths of a host reach its pages as a list, and more by a join, with the same result.
 
     Null or empty html gives an empty text, and broken markup is read as far as it makes sense. A page without a
     host, or without any winning path of its host, is read at its own best path. Every row is returned and has a
     vote, also a repeated one. Other columns are ignored.
     """
-    pages = pages.select("page_id", "url", "html")
-    winners = materialize(winning_paths(pages, min_votes))
-    located = join_around_hot_keys(pages.withColumn("host", _host_key()), winners, ["host"], "pages", "left")
+    located = _with_winners(pages.select("page_id", "url", "html"), min_votes, winners_per_row)
     returns = "struct<text: string, path: string, by_consensus: boolean>"
     main = per_row(lambda: _extract, returns, whole_text("html"), F.col("winners"))
     return located.select("page_id", "url", main.alias("main")).select("page_id", "url", "main.*")

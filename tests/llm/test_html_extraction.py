@@ -9,6 +9,7 @@ import pytest
 from stopclock.llm import queries
 from stopclock.llm.html_extraction import extract_main_text, path_scores
 from stopclock.llm.html_page import Page
+from tests.compare import assert_same_rows
 from tests.llm.samples import by_id, frame, prose, stored, with_clashing_columns
 
 PAGE = "page_id bigint, url string, html string"
@@ -72,6 +73,24 @@ def test_a_host_outvotes_its_misleading_pages(spark):
     assert found[3].path == "body>div.item-#.y"
 
 
+@pytest.mark.parametrize("winners_per_row", [0, 64, 1000])
+def test_a_host_with_a_hundred_layouts_is_heard_on_each(spark, winners_per_row):
+    names = [first + second for first in "klmnopqrst" for second in "klmnopqrst"]
+    stories = [prose(1), prose(2), "Short."]
+    pages = [
+        (f"https://{host}.example/", f'<div class="{name}">{layout(0, story, prose(0, 30))}</div>', story)
+        for host, layouts in (("many", names), ("few", names[:2]))
+        for name in layouts
+        for story in stories
+    ]
+    rows = [(number, url, markup) for number, (url, markup, _) in enumerate(pages)]
+    rows += [rows[0], (-1, "https://many.example/", "<p>On its own"), (-2, "https://many.example/", None)]
+    found = extract_main_text(frame(spark, rows, PAGE), winners_per_row=winners_per_row)
+    expected = [(number, story, True) for number, (_, _, story) in enumerate(pages)]
+    expected += [expected[0], (-1, "On its own", False), (-2, "", False)]
+    assert_same_rows(found.select("page_id", "text", "by_consensus"), expected)
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, "//a.example", None), (2, "not a url", ""), (None, None, f"<p>{long}"), *[(3, "//a.example", "x")] * 2]
