@@ -64,6 +64,21 @@ class DigestIndex:
         """The rows whose ``digest`` is not in the index."""
         return texts.join(self.entries().hint("merge"), "digest", "anti")
 
+    def _append_unseen(self, texts: DataFrame) -> None:
+        # Each bucket goes to one task, so that a batch adds one sorted file to it.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        self.unseen(texts).select("digest", "keep_id").repartition(self.buckets, bucket).write.insertInto(self._table)
+
+    def compact_into(self, folder: str, expected_texts: int = 0) -> None:
+        """Copy the index to a new one with a single file per bucket, and leave this one as it is.
+
+        Every batch adds files, and the buckets grow. The copy has buckets for ``expected_texts`` or for the texts
+        that there are, whichever is more. After a failure, calling this again adds what is still missing.
+        """
+        entries = self.entries()
+        with DigestIndex(self._spark, folder, max(expected_texts, entries.count())) as copy:
+            copy._append_unseen(entries)
+
     def add(self, documents: DataFrame) -> DataFrame:
         """Append the new texts of a batch, and return a verdict for each of its rows.
 
@@ -81,9 +96,7 @@ class DigestIndex:
         texts = scratch.keep(
             digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         )
-        # Each bucket goes to one task, so that a batch adds one sorted file to it.
-        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
-        self.unseen(texts).select("digest", "keep_id").repartition(self.buckets, bucket).write.insertInto(self._table)
+        self._append_unseen(texts)
 
         groups = scratch.keep(texts.drop("keep_id").join(self.entries().hint("merge"), "digest"))
         scratch.release(texts)

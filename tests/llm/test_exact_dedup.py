@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
+
 from stopclock.llm import queries
 from stopclock.llm.exact_dedup import DigestIndex, exact_duplicates, text_digest
 from stopclock.llm.texts import whole_text
@@ -45,6 +47,21 @@ def test_the_index_is_not_shuffled(spark, tmp_path):
     assert len(list((tmp_path / "index").glob("*.parquet"))) <= index.buckets
 
 
+def test_a_compacted_index_has_more_buckets_of_one_file_and_knows_the_same_texts(spark, tmp_path):
+    with DigestIndex(spark, str(tmp_path / "grown")) as grown:
+        for start in (0, 100):
+            grown.add(frame(spark, [(number, str(number)) for number in range(start, start + 100)]))
+        for _ in range(2):
+            grown.compact_into(str(tmp_path / "compact"), expected_texts=80_000_000)
+        assert grown.entries().count() == 200
+
+    files = list((tmp_path / "compact").glob("*_*.parquet"))
+    digests = [pq.read_table(file)["digest"].to_pylist() for file in files]
+    assert len(files) == 20 and sum(map(len, digests)) == 200 and all(run == sorted(run) for run in digests)
+    found = exact_duplicates(frame(spark, [(500, "7"), (501, "150"), (502, "new")]), str(tmp_path / "compact"))
+    assert verdicts(found) == [(500, 7, 1, False), (501, 150, 1, False), (502, 502, 1, True)]
+
+
 def test_odd_rows(spark):
     rows = frame(spark, [(1, "a"), (1, "a"), (None, "a"), (2, "b")])
     found = exact_duplicates(with_clashing_columns(rows, "digest", "keep_id", "kept", "group_size"))
