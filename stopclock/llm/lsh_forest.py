@@ -6,11 +6,12 @@ as shallow as the threshold allows where entries are sparse, and goes deeper whe
 An entry is compared with its whole region, and with the two neighbours that share its longest prefixes.
 Going deeper would part two entries that share little but what the whole crowd shares. So each crowd also gets a node
 of its own, its most common signature, and every entry that is like that one is linked to it.
+Other pairs can still be parted, the more the larger the crowd, so the entries of crowds also go to an exact search.
 See Bawa, Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search" (2005).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stopclock.llm.tasks import word_hashes
 from stopclock.operators.components import least_connected
-from stopclock.operators.skew import hot_rows
+from stopclock.operators.skew import hot_rows, pick
 from stopclock.sources.storage import Scratch
 
 TREES = 32
@@ -51,7 +52,8 @@ class Forest:
     """The search for pairs with a Jaccard similarity of ``threshold`` or more.
 
     ``miss_rate`` is the accepted chance that a pair exactly on the threshold shares no shallowest region, and
-    again that its signatures agree too little. Regions of more than ``region_size`` entries go deeper.
+    again that its signatures agree too little. Regions of more than ``region_size`` entries go deeper, where that
+    chance holds only with the exact search that ``candidates`` takes.
     """
 
     threshold: float
@@ -121,13 +123,18 @@ class Forest:
             # A region that the end of a batch cuts through is seen whole with the next.
             overlap = [entries[-self.region_size :]]
 
-    def candidates(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    def candidates(
+        self, sets: DataFrame, scratch: Scratch, exact_search: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Links ``a``, ``b`` that connect the candidates among distinct ``sets`` (``node``, ``signature``).
 
         The nodes of crowds are random numbers, which at worst join two families that need not be joined.
 
         Most entries are alone under their shallowest prefix, their *root*. A count of narrow rows finds those, and
         only the others are sorted with their signatures. A hot root is spread over tasks by ranges of its order.
+
+        ``exact_search`` is given each ``node`` that lies under a root of more than ``region_size`` entries, and
+        returns links that connect all similar pairs among those.
         """
         sets = sets.select("node", "signature", F.xxhash64("node", "signature").alias("entry"))
         start = F.col("tree") * _STRIDE + 1
@@ -143,7 +150,8 @@ class Forest:
             .where((F.col("entries") == 1) | F.col("root").isNotNull())
         )
         alone = roots.where(F.col("entries") == 1).groupBy("entry").agg(F.bit_or(tree_bit).alias("alone_in"))
-        hot = hot_rows(roots.where(F.col("root").isNotNull()), "entries").select("root", F.lit(True).alias("hot"))
+        crowded = roots.where(F.col("root").isNotNull())
+        hot = hot_rows(crowded, "entries").select("root", F.lit(True).alias("hot"))
         entries = (
             sets.join(alone.hint("merge"), "entry", "left")
             .fillna({"alone_in": 0})
@@ -154,7 +162,11 @@ class Forest:
             .join(F.broadcast(hot), "root", "left")
         )
         ordered = entries.repartitionByRange("root", F.when(F.col("hot"), F.struct("key", "node")))
-        return ordered.drop("hot").sortWithinPartitions("root", "key", "node").mapInArrow(self._scan, "a long, b long")
+        links = ordered.drop("hot").sortWithinPartitions("root", "key", "node").mapInArrow(self._scan, "a long, b long")
+        if exact_search is None or crowded.isEmpty():
+            return links
+        in_crowds = pick(sets.withColumn("tree", _every_tree()).select(root, "node"), crowded, "root")
+        return links.unionByName(exact_search(scratch.keep(in_crowds.select("node").distinct())))
 
 
 def _every_tree() -> Column:

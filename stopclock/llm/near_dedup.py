@@ -2,7 +2,8 @@
 
 1. One pass over the texts gives each a MinHash signature and a digest of its shingle set.
 2. Documents with the same set become one node, so copies cost nothing from here on.
-3. An LSH forest links the nodes whose signatures are alike. What it connects is a *family*.
+3. An LSH forest links the nodes whose signatures are alike. Where they crowd too much for it to compare them all,
+   a prefix filter on their shingles connects every pair that could be similar. What the two connect is a *family*.
 4. Only the members of a family are shingled again, and their links are confirmed on the whole sets.
 5. The connected components of those links are the groups of near copies.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.lsh_forest import Forest, signature
+from stopclock.llm.prefix_filter import prefix_candidates
 from stopclock.llm.set_links import Block, confirmed_links
 from stopclock.llm.tasks import ngram_hashes, per_row, word_hashes
 from stopclock.llm.texts import whole_text
@@ -59,8 +61,8 @@ def near_duplicates(
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case, as 64-bit hashes; a
     shorter text is one run. Two documents are linked if their sets have a Jaccard similarity of ``threshold`` or
     more. ``component_id`` is the smallest id that links lead to, and that document is kept. Every link is confirmed
-    on the whole sets; ``Forest`` states the chance that one is overlooked. ``region_size`` and ``block`` bound what
-    is compared at once.
+    on the whole sets; ``Forest`` states the chance that one is overlooked, which does not grow where texts crowd.
+    ``region_size`` and ``block`` bound what is compared at once.
 
     A null, empty or blank text is linked with nothing and kept, and so is a row without an id. Rows that share an
     id get a verdict each, and count as one document when links are followed. Other columns are ignored.
@@ -72,6 +74,11 @@ def near_duplicates(
     sketch = per_row(lambda: partial(_sketch, shingle_words), _SKETCH, utf8)
     shingles = per_row(lambda: partial(_shingle_set, shingle_words), "array<bigint>", utf8)
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+
+    def with_shingles(nodes: DataFrame) -> DataFrame:
+        chosen = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_few(nodes), "node")
+        return chosen.select(*nodes.columns, shingles.alias("shingles")).where(F.size("shingles") > 0)
 
     with Scratch(documents.sparkSession) as scratch:
         sketches = scratch.keep(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
@@ -80,14 +87,11 @@ def near_duplicates(
             .groupBy("set_digest", "signature")
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         )
-        candidates = Forest(threshold, region_size=region_size).candidates(sets, scratch)
-        families = scratch.keep(component_labels(candidates, scratch).toDF("doc_id", "family"))
-        members = (
-            texts.join(broadcast_if_few(families), "doc_id")
-            .select("family", F.col("doc_id").alias("node"), shingles.alias("shingles"))
-            .where(F.size("shingles") > 0)
+        candidates = Forest(threshold, region_size=region_size).candidates(
+            sets, scratch, lambda crowded: prefix_candidates(with_shingles(crowded), ratio, scratch)
         )
-        links = confirmed_links(members, Fraction(threshold).limit_denominator(1_000_000), scratch, block)
+        families = scratch.keep(component_labels(candidates, scratch).toDF("node", "family"))
+        links = confirmed_links(with_shingles(families), ratio, scratch, block)
 
         groups = scratch.keep(
             sets.join(_least_nodes(links, scratch), "node", "left").select(

@@ -10,6 +10,7 @@ import pytest
 from stopclock.llm import queries
 from stopclock.llm.lsh_forest import SIGNATURE_BYTES, Forest, signature
 from stopclock.llm.near_dedup import near_duplicates
+from stopclock.llm.prefix_filter import prefix_candidates
 from stopclock.llm.set_links import Block, confirmed_links
 from stopclock.operators.components import component_labels
 from stopclock.sources.storage import Scratch
@@ -79,6 +80,33 @@ def test_a_pair_that_shares_only_what_a_crowd_shares_is_found(spark):
     assert family >= set(range(5)) and family - set(range(5005)) and len(family) < 500
 
 
+def test_pairs_near_the_threshold_are_found_in_a_crowd_spun_from_one_template(spark):
+    # Made up for the test: a fixed opening and 200 slots of two wordings each. Any two texts overlap by about half,
+    # but a text and its twin differ in only 33 slots, which leaves them 1,335 of 1,665 shingles in common.
+    draw, texts, opening = random.Random(3), [], " ".join(f"opening{at}" for at in range(504))
+    for _ in range(300):
+        choices = draw.choices((0, 1), k=200)
+        for changed in ((), draw.sample(range(200), 33)):
+            slots = (f"s{at}x{choice ^ (at in changed)} a{at} b{at} c{at} d{at}" for at, choice in enumerate(choices))
+            texts.append(" ".join([opening, *slots]))
+    found = near_duplicates(documents(spark, texts), region_size=1)
+    assert_same_rows(found, [(number, 1500, number - number % 2, number % 2 == 0) for number in range(len(texts))])
+
+
+def test_the_prefix_filter_connects_all_similar_pairs_but_not_a_shared_passage(spark):
+    draw, sets = random.Random(4), []
+    for start in range(0, 6000, 20):
+        sets += [set(draw.sample(range(start, start + 10), draw.randint(7, 10))) for _ in range(2)]
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    sets += [{*range(-85, 0), *range(start, start + 15)} for start in range(6000, 8000, 20)]
+    with Scratch(spark) as scratch:
+        rows = frame(spark, enumerate(map(list, sets)), "node bigint, shingles array<bigint>")
+        labels = dict(component_labels(prefix_candidates(rows, Fraction(4, 5), scratch), scratch).collect())
+    assert similar and all(labels[a] == labels[b] for a, b in similar)
+    assert max(labels) < 600
+
+
 def test_a_family_is_connected_by_few_links(spark):
     members = [(0, node, [*range(100), 1000 + node]) for node in range(400)]
     with Scratch(spark) as scratch:
