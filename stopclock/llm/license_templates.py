@@ -1,15 +1,21 @@
-"""What the licence scan looks for: the standard wording of common public licences, and one-line notices."""
+"""What the licence scan looks for: whole texts of common public licences, their opening paragraphs, and notices."""
 
 from dataclasses import dataclass
+from importlib.resources import files
+from string import punctuation
 
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of a licence, which is named by its SPDX id. A match must contain ``required`` word for word."""
+    """A wording of a licence, which is named by its SPDX id.
+
+    A match must contain ``required`` word for word, or else the ``title`` if there is one.
+    """
 
     license: str
     text: str
     required: str = ""
+    title: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -47,6 +53,51 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+https://unlicense.org/"""
+
+# The licences in ``license_texts``, each with words that tell it from licences that share most of its text.
+_LONG_TEXTS = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC-BY-3.0": "formats Subject to Section 8(f) all rights not expressly granted by Licensor are hereby reserved. 4",
+    "CC-BY-SA-3.0": "in the title of this License: Attribution, ShareAlike",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International Public License",
+    "CC0-1.0": "associating CC0 with a Work",
+    "GPL-2.0": "This General Public License applies to most of the Free Software Foundation's software",
+    "GPL-3.0": "refers to version 3 of the GNU General Public License",
+    "LGPL-2.1": "This license, the Lesser General Public License, applies to",
+    "LGPL-3.0": "refers to version 3 of the GNU Lesser General Public License",
+    "MPL-2.0": "Mozilla Foundation is the license steward",
+}
+# Each of those texts gives its name and version within this many words of its start.
+_TITLE_WORDS = 7
 # Short name, full name and versions of the GNU licences.
 _GNU_LICENSES = (
     ("GPL", "GNU General Public License", ("2", "3")),
@@ -73,7 +124,7 @@ _GRANTS = ("licensed under", "released under", "distributed under", "available u
 
 
 def standard_templates() -> list[Template]:
-    """The wordings above, every grant with every name of a licence, and the SPDX tags."""
+    """The wordings above, the long texts, every grant with every name of a licence, and the SPDX tags."""
     templates = [
         Template("MIT", _MIT),
         Template("ISC", _ISC),
@@ -83,7 +134,16 @@ def standard_templates() -> list[Template]:
         Template("MPL-2.0", _MOZILLA),
         Template("Unlicense", _UNLICENSE),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
+        Template("MIT", f"{_MIT} {_MIT_DISCLAIMER}", "permission notice"),
+        Template("ISC", f"{_ISC} {_ISC_DISCLAIMER}", "permission notice"),
+        Template("BSD-2-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}", "in binary form"),
+        Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse or promote"),
+        Template("Unlicense", f"{_UNLICENSE} {_UNLICENSE_REST}"),
     ]
+    for spdx, telling in _LONG_TEXTS.items():
+        text = files("stopclock.llm").joinpath("license_texts", f"{spdx}.txt").read_text(encoding="utf-8")
+        title = " ".join(text.split()[:_TITLE_WORDS])
+        templates.append(Template(spdx, text.strip().rstrip(punctuation), telling, title))
     names = dict(_NAMES)
     for short, name, versions in _GNU_LICENSES:
         for version in versions:

@@ -10,7 +10,7 @@ The index grows with the templates, not the corpus, so it is broadcast and the s
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from types import SimpleNamespace
 
@@ -56,7 +56,8 @@ def build_index(templates: Sequence[Template]) -> SimpleNamespace:
         for place in winnow(grams).tolist():
             index.postings[int(grams[place])].append((number, place))
             index.maybe[grams[place] % _FILTER_SLOTS] = True
-        index.templates.append((template.license, hashes.tolist(), b" ".join([b"", *_words(template.required), b""])))
+        phrases = [template.required, template.title] if template.title else [template.required]
+        index.templates.append((template.license, hashes, [b" ".join([b"", *_words(text), b""]) for text in phrases]))
     if sum(len(words) for _, words, _ in index.templates) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_WORDS} words; scan for them in several runs")
     return index
@@ -83,16 +84,31 @@ def align(template: Sequence, document: Sequence, low: int, high: int) -> tuple[
     return best
 
 
-def _bands(hits: list[tuple[int, int]], slack: int) -> Iterator[tuple[int, int]]:
-    """Group one template's hits, given as document and template position, by the copy that they belong to."""
-    diagonals, last_place = [], -1
-    for at, place in hits:
-        if diagonals and (place <= last_place or abs(at - place - diagonals[-1]) > 4 * slack):
-            yield min(diagonals) - slack, max(diagonals) + slack
-            diagonals = []
-        diagonals.append(at - place)
-        last_place = place
-    yield min(diagonals) - slack, max(diagonals) + slack
+def _bands(hits: list[tuple[int, int]], slack: int) -> set[tuple[int, int]]:
+    """Group one template's hits, given as document and template position, by the copy that they belong to.
+
+    A long text repeats its phrases, so stray hits lie among those of a copy. Each hit therefore extends the longest
+    chain on a nearby diagonal, and of the chains that begin with the same hit, the longest gives the band.
+    """
+    ends, longest = {}, {}
+    for number, (at, place) in enumerate(hits):
+        diagonal = at - place
+        near = ends.keys() & range(diagonal - 4 * slack, diagonal + 4 * slack + 1)
+        earlier = (chain for last_at, last_place, chain in map(ends.get, near) if last_at < at and last_place < place)
+        length, first, low, high = max(earlier, default=(0, number, diagonal, diagonal))
+        chain = (length + 1, first, min(low, diagonal), max(high, diagonal))
+        ends[diagonal] = (at, place, chain)
+        longest[first] = max(chain, longest.get(first, chain))
+    return {(low - slack, high + slack) for _, _, low, high in longest.values()}
+
+
+def _words_in_band(template: np.ndarray, document: np.ndarray, low: int, high: int) -> int:
+    """How many words of the template have their equal on one of these diagonals. No alignment there finds more."""
+    present = np.zeros(len(template), bool)
+    for diagonal in range(max(low, 1 - len(template)), min(high + 1, len(document))):
+        first, last = max(0, -diagonal), min(len(template), len(document) - diagonal)
+        present[first:last] |= template[first:last] == document[first + diagonal : last + diagonal]
+    return np.count_nonzero(present)
 
 
 def _matches(index: SimpleNamespace, min_coverage: float, slack: int, text: str) -> list[tuple]:
@@ -108,14 +124,16 @@ def _matches(index: SimpleNamespace, min_coverage: float, slack: int, text: str)
 
     document, found = hashes.tolist(), []
     for number, places in hits.items():
-        name, template, required = index.templates[number]
-        for low, high in set(_bands(places, min(slack, len(template) // 3))):
+        name, template, phrases = index.templates[number]
+        if len(document) / len(template) < min_coverage:
+            continue
+        for low, high in _bands(places, min(slack, len(template) // 3)):
             # Many templates share a fingerprint. Most lack too many words here to be worth aligning.
-            nearby = set(document[max(0, low) : high + len(template)])
-            if sum(word in nearby for word in template) / len(template) < min_coverage:
+            if _words_in_band(template, hashes, low, high) / len(template) < min_coverage:
                 continue
-            score, equal, start, end = align(template, document, low, high)
-            if equal / len(template) >= min_coverage and required in b" ".join([b"", *words[start:end], b""]):
+            score, equal, start, end = align(template.tolist(), document, low, high)
+            aligned = b" ".join([b"", *words[start:end], b""])
+            if equal / len(template) >= min_coverage and any(phrase in aligned for phrase in phrases):
                 found.append((score, equal / len(template), name, start, end))
     if not found:
         return []
@@ -135,7 +153,8 @@ def scan_licenses(
 
     A match has the ``license``, the ``coverage`` (the share of the template's words that were found in order), and
     ``start`` and ``end`` in code points. Where templates overlap, the best alignment stays. ``slack`` is how many
-    words an alignment may drift from the diagonals of its fingerprints.
+    words an alignment may drift from the diagonals of its fingerprints. Among the standard templates, a notice or
+    the opening of a licence is one of its own, so a coverage of 1 need not mean that the whole licence is there.
 
     A null or empty text has no matches, and a long one is searched to its end. Rows are scanned one by one,
     whatever their id and however often they are repeated. Other columns are ignored.

@@ -1,6 +1,7 @@
 """Licences are found where they were planted, also when reworded, and nowhere else."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 
@@ -9,6 +10,7 @@ from stopclock.llm.license_templates import Template, standard_templates
 from tests.llm.samples import ODD_TEXTS, by_id, documents, frame, plan_of, prose, stored, with_clashing_columns
 
 MIT = standard_templates()[0].text
+LONG_TEXTS = Path(licenses.__file__).with_name("license_texts")
 
 
 def matches_in(spark, texts, **options) -> list[list]:
@@ -39,6 +41,29 @@ def test_every_copy_in_a_long_text_is_reported_in_order(spark):
     assert found[-1].end == len(text)
 
 
+def test_a_whole_licence_is_one_match_to_its_last_word(spark):
+    disclaimer = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+    NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+    SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+    IN THE SOFTWARE."""
+    texts = {"MIT": f"{MIT}\n\n{disclaimer}"}
+    for name in ("LGPL-3.0", "CC0-1.0", "Apache-2.0", "GPL-3.0"):
+        texts[name] = (LONG_TEXTS / f"{name}.txt").read_text().strip()
+    found = [list(map(tuple, matches)) for matches in matches_in(spark, list(texts.values()))]
+    assert found == [[(name, 1.0, 0, len(text.rstrip(">.")))] for name, text in texts.items()]
+
+
+def test_a_long_licence_is_followed_through_edits_but_not_into_another_licence(spark):
+    # Both are made up for the test: a text with remarks put in, and one that gives itself another name.
+    words = (LONG_TEXTS / "GPL-3.0.txt").read_text().split()
+    annotated = (" remark " * 10).join(" ".join(words[start : start + 600]) for start in range(0, len(words), 600))
+    renamed = " ".join(words).upper().replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    (whole,), other = matches_in(spark, [annotated, renamed])
+    assert tuple(whole) == ("GPL-3.0", 1.0, 0, len(annotated.rstrip(">.")))
+    assert {match.license for match in other} == {"AGPL-3.0"}
+
+
 def test_an_unknown_version_is_not_taken_for_a_known_one(spark):
     texts = ["Licensed under the Apache License, Version 1.1.", "The shop is licensed under the law of the land."]
     assert matches_in(spark, texts) == [[], []]
