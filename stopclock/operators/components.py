@@ -85,7 +85,7 @@ def component_labels(links: DataFrame, scratch: Scratch, links_per_task: int = L
     labels = steps.pop() if steps else links.toDF("node", "component")
     while steps:
         labels = _follow(steps.pop(), "component", labels)
-    return labels
+    return labels.select("node", "component")
 
 
 def with_label(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:

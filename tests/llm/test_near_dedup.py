@@ -2,12 +2,13 @@
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from stopclock.llm import queries
+from stopclock.llm import near_dedup, queries
 from stopclock.llm.lsh_forest import SIGNATURE_BYTES, Forest, signature
 from stopclock.llm.near_dedup import near_duplicates
 from stopclock.llm.prefix_filter import prefix_candidates
@@ -64,6 +65,12 @@ def test_large_families_in_crowded_regions_and_small_blocks(spark):
     assert_same_rows(found, all_pairs(texts, 5, 80))
 
 
+def test_groups_stay_whole_when_no_task_holds_all_candidate_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "component_labels", partial(component_labels, links_per_task=100))
+    texts = [edited(prose_words(seed, 200), [3 * copy], copy) for seed in range(3) for copy in range(60)]
+    assert_same_rows(near_duplicates(documents(spark, texts), 3, 0.85), all_pairs(texts, 3, 85))
+
+
 def test_a_pair_that_shares_only_what_a_crowd_shares_is_found(spark):
     draw = np.random.default_rng(1)
     passage = draw.integers(-(2**63), 2**63, 900)
