@@ -1,5 +1,6 @@
 """Joins and sessions that still spread over the cluster when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,8 @@ MAX_BROADCAST_IDS = 1_000_000
 # A key is hot if it holds more than one part in this many of all rows, so there are fewer hot keys than that.
 HOT_KEYS = 20_000
 _SALTS = 32
+# Whole predictions, of which this many take about 100 MB to sort or to group.
+ROWS_PER_TASK = 500_000
 
 
 def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id")) -> str:
@@ -26,6 +29,16 @@ def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id"
     return "broadcast" if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` out by ranges of ``keys``, about ``ROWS_PER_TASK`` to a task. They are read three times.
+
+    One split of a well-compressed table holds millions of rows, too many to sort or group without spilling. Ranges
+    also keep similar rows side by side, so that they compress far better than after hashing.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    return rows.repartitionByRange(tasks, *keys)
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to the result of an aggregation on the same keys.
 

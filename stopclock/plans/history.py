@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import parse_service_date
 from stopclock.operators.quality import with_outcome
+from stopclock.operators.skew import in_ranges
 from stopclock.operators.visits import VISIT_KEY, latest_visits
 from stopclock.plans.landing import accepted_rows, assess_files
 from stopclock.schemas import RECORD, TRIP_UPDATES
@@ -35,9 +36,8 @@ def compact_history(trip_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     Each row keeps its first load time and its number of copies. The result is staged, and replaces an earlier
     one only if those numbers add up to the rows of the history.
     """
-    distinct = trip_updates.groupBy(*RECORD).agg(
-        F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copy_count")
-    )
+    dealt = in_ranges(trip_updates, ["start_date", "trip_id", "feed_timestamp", "stop_id"])
+    distinct = dealt.groupBy(*RECORD).agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copy_count"))
     table = warehouse.table(COMPACTED)
     with Scratch(warehouse.spark) as scratch:
         staged = scratch.keep(distinct)
