@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +100,8 @@ def _unparsed(rows: DataFrame, table: str, parsers: Mapping[str, Callable[[str],
         )
         for name, parse in parsers.items()
     )
-    return rows.select("*", F.inline(F.array(*candidates))).where(F.col("raw_value").isNotNull())
+    is_faulty = reduce(or_, (F.col(name).isNotNull() & parse(name).isNull() for name, parse in parsers.items()))
+    return rows.where(is_faulty).select("*", F.inline(F.array(*candidates))).where(F.col("raw_value").isNotNull())
 
 
 _FINDING = ["table_name", "column_name", "raw_value"]

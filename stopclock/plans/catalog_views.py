@@ -8,7 +8,7 @@ files of a catalog table, so every session sees each load and refresh at once an
 from stopclock import schemas
 from stopclock.functions import parsing
 from stopclock.functions.measures import Tolerance
-from stopclock.functions.times import EPOCH_RANGE
+from stopclock.functions.times import DAY, EPOCH_RANGE, HOUR
 from stopclock.sources.warehouse import Warehouse
 
 _SIDES = ("arrival", "departure")
@@ -18,6 +18,12 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+_SERVICE_DATE = f"""
+    CASE WHEN octet_length(start_date) = 8
+        AND (try_cast(start_date AS INT) >= 10000000 OR start_date RLIKE {_text(parsing.SERVICE_DATE)})
+    THEN try_cast(concat_ws('-', left(start_date, 4), substr(start_date, 5, 2), right(start_date, 2)) AS DATE) END"""
+
+
 def _raw(warehouse: Warehouse, name: str) -> str:
     """A raw table for a FROM clause.
 
@@ -40,17 +46,53 @@ def _rounded_ratio(top: str, bottom: str) -> str:
     return f"if({top} < 0, -1, 1) * ({tenths}) / 10D"
 
 
-def _mart(database: str, key: str, value: str, order: str, tolerance: Tolerance) -> str:
+def _valid_epoch(epoch: str) -> str:
+    first, last = EPOCH_RANGE
+    return f"CASE WHEN {epoch} BETWEEN {first} AND {last} THEN {epoch} END"
+
+
+def _histograms(warehouse: Warehouse, database: str, zone: str) -> str:
+    """The delay histograms of both marts, from integer clocks as in ``operators.events``.
+
+    A query that reads both marts scans and shuffles the history once. The generators keep the filters from parsing
+    each row a second time.
+    """
+    wall = f"unix_seconds(from_utc_timestamp(timestamp_seconds({_valid_epoch('arrival_time')}), {_text(zone)}))"
+    return f"""
+        SELECT route_id, scheduled_hour, delay, sum(weight) AS weight,
+            if(grouping(route_id) = 0, 'route_id', 'scheduled_hour') AS grouped_by
+        FROM (
+            SELECT /*+ SHUFFLE_HASH(calls) */
+                route_id, int(scheduled div {HOUR} % 24) AS scheduled_hour, predicted - scheduled AS delay, weight
+            FROM (
+                SELECT trip_id, stop_id, route_id,
+                    explode(array({wall} - unix_date({_SERVICE_DATE}) * {DAY}L)) AS predicted
+                FROM {_raw(warehouse, "trip_updates")} WHERE arrival_time IS NOT NULL
+            ) updates JOIN (
+                SELECT trip_id, stop_id, scheduled, count(*) AS weight
+                FROM {database}.stg_stop_times
+                LATERAL VIEW explode(array(arrival_hour * 3600 + arrival_minute * 60 + arrival_second)) AS scheduled
+                GROUP BY trip_id, stop_id, scheduled
+            ) calls USING (trip_id, stop_id)
+            WHERE predicted IS NOT NULL AND scheduled IS NOT NULL
+        )
+        GROUP BY GROUPING SETS ((route_id, delay), (scheduled_hour, delay))"""
+
+
+def _mart(histograms: str, key: str, order: str, tolerance: Tolerance) -> str:
     on_time = f"sum(if(delay BETWEEN {-tolerance.early_seconds:d} AND {tolerance.late_seconds:d}, weight, 0))"
     return f"""
         SELECT {key}, sum(weight) AS total_stop_events,
             {_rounded_ratio("sum(CAST(delay AS DECIMAL(13, 0)) * weight)", "sum(weight)")} AS avg_delay_seconds,
-            percentile(delay, 0.5, weight) AS median_delay_seconds,
+            (double(min(delay) FILTER (WHERE reached * 2 >= total)) + min(delay) FILTER (WHERE reached * 2 > total)) / 2
+                AS median_delay_seconds,
             {on_time} AS on_time_count,
             {_rounded_ratio(f"100 * {on_time}", "sum(weight)")} AS pct_on_time
         FROM (
-            SELECT {value} AS {key}, arrival_delay_seconds AS delay, count(*) AS weight
-            FROM {database}.int_trip_performance WHERE arrival_delay_seconds IS NOT NULL GROUP BY 1, 2
+            SELECT {key}, delay, weight,
+                sum(weight) OVER (PARTITION BY {key} ORDER BY delay ROWS UNBOUNDED PRECEDING) AS reached,
+                sum(weight) OVER (PARTITION BY {key}) AS total
+            FROM ({histograms}) WHERE grouped_by = '{key}'
         )
         GROUP BY {key} ORDER BY {order}"""
 
@@ -65,8 +107,7 @@ def view_statements(warehouse: Warehouse, database: str, tolerance: Tolerance, z
         return f"{_parsed(column, parsing.DECIMAL, 'DOUBLE')} AS {column}"
 
     def local(epoch: str) -> str:
-        first, last = EPOCH_RANGE
-        seconds = f"CAST(CASE WHEN {epoch} BETWEEN {first} AND {last} THEN {epoch} END AS INTERVAL SECOND)"
+        seconds = f"CAST({_valid_epoch(epoch)} AS INTERVAL SECOND)"
         return f"convert_timezone('UTC', {_text(zone)}, TIMESTAMP_NTZ '1970-01-01 00:00:00' + {seconds})"
 
     clock_parts = ", ".join(
@@ -75,8 +116,7 @@ def view_statements(warehouse: Warehouse, database: str, tolerance: Tolerance, z
         for side in _SIDES
         for place, unit in enumerate(("hour", "minute", "second"), start=1)
     )
-    iso_date = "concat_ws('-', left(start_date, 4), substr(start_date, 5, 2), right(start_date, 2))"
-    midnight = f"CAST({_parsed('start_date', parsing.SERVICE_DATE, 'DATE', iso_date)} AS TIMESTAMP_NTZ)"
+    midnight, histograms = f"CAST({_SERVICE_DATE} AS TIMESTAMP_NTZ)", _histograms(warehouse, database, zone)
     timings = ", ".join(
         f"""{midnight} + CAST({side}_hour * 3600 + {side}_minute * 60 + {side}_second AS INTERVAL SECOND)
                 AS scheduled_{side}_timestamp,
@@ -98,14 +138,12 @@ def view_statements(warehouse: Warehouse, database: str, tolerance: Tolerance, z
                 {local("arrival_time")} AS arrival_timestamp, {local("departure_time")} AS departure_timestamp,
                 {local("feed_timestamp")} AS feed_timestamp, schedule_relationship, ingested_at
             FROM {_raw(warehouse, "trip_updates")}""",
-        # A view outlives any measurement of its tables, so it never broadcasts.
+        # A view outlives any measurement of its tables, so it never broadcasts. A task hashes its share of calls.
         "int_trip_performance": f"""
-            SELECT /*+ MERGE(calls) */
+            SELECT /*+ SHUFFLE_HASH(calls) */
                 trip_id, route_id, direction_id, stop_id, updates.stop_sequence, vehicle_id, schedule_relationship,
                 {timings}
             FROM {database}.stg_trip_updates updates JOIN {database}.stg_stop_times calls USING (trip_id, stop_id)""",
-        "on_time_performance_by_route": _mart(database, "route_id", "route_id", "pct_on_time, route_id", tolerance),
-        "on_time_performance_by_hour": _mart(
-            database, "scheduled_hour", "hour(scheduled_arrival_timestamp)", "scheduled_hour", tolerance
-        ),
+        "on_time_performance_by_route": _mart(histograms, "route_id", "pct_on_time, route_id", tolerance),
+        "on_time_performance_by_hour": _mart(histograms, "scheduled_hour", "scheduled_hour", tolerance),
     }

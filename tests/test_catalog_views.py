@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.builders import archive, deliver, frame, prediction
 from tests.compare import assert_same_rows, select
 from tests.test_extreme_inputs import tables_with_extremes
+from tests.test_scale import plan_of
 
 
 @pytest.fixture
@@ -31,6 +32,15 @@ def test_each_view_equals_its_model(spark, warehouse, database):
         assert_same_rows(*(spark.table(name).selectExpr("string(struct(*))") for name in (view, model)))
 
 
+def test_a_mart_converts_each_prediction_once_and_never_sorts_the_history(spark, warehouse, database):
+    for name, rows in tables_with_extremes().items():
+        deliver(warehouse.root.path, name, rows)
+    for mart in publish_models(warehouse, database)[-2:]:
+        plan = plan_of(spark.table(mart))
+        assert plan.count("from_utc_timestamp") == 1 and "convert_timezone" not in plan
+        assert "SortMergeJoin" not in plan and "Broadcast" not in plan
+
+
 def test_a_session_that_has_read_before_sees_the_next_load(spark, warehouse, database):
     refresh_schedule(frame(spark, "schedule_archives", [(1, 1, datetime(2026, 10, 1), archive())]), warehouse)
     import_history(frame(spark, "trip_updates", []), warehouse)
