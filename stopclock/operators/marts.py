@@ -12,6 +12,7 @@ from stopclock.operators.distributions import distribution, histogram, median
 from stopclock.operators.events import CALL_KEY, score, timed_calls, timed_predictions
 from stopclock.operators.skew import join_strategy, lookup
 from stopclock.operators.staging import stage_stops
+from stopclock.session import shuffle_partitions
 
 MEASURES = {
     "total_stop_events": "bigint",
@@ -74,19 +75,22 @@ def dashboard_cube(events: DataFrame, tolerance: Tolerance = STANDARD) -> DataFr
     """The measures for every combination of route, hour and day type, subtotals included.
 
     ``rollup_level`` adds 4, 2 and 1 for a pooled route, hour and day type, which tells a subtotal from a null.
+
+    Counts are dealt out by delay, so each task finishes its own subtotals. They take many times the room in memory
+    that they take in a shuffle, so adaptive execution is kept from merging those tasks.
     """
     dimensions = ["route_id", "scheduled_hour", "day_type"]
     typed = events.withColumn("day_type", F.when(is_weekend("service_date"), "weekend").otherwise("weekday"))
-    levels = histogram(typed, dimensions, "delay_seconds").withColumn(
-        "rollup_level", F.explode(F.lit(list(range(8))))
-    )
+    keys, tasks = ["rollup_level", *dimensions], shuffle_partitions(events.sparkSession)
+    finest = histogram(typed, dimensions, "delay_seconds").repartition(tasks, "delay_seconds")
+    levels = finest.withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
     pooled = levels.withColumns(
         {
             name: F.when(F.col("rollup_level").bitwiseAND(bit) == 0, F.col(name))
             for name, bit in zip(dimensions, (4, 2, 1))
         }
     )
-    return summarise(pooled, ["rollup_level", *dimensions], tolerance)
+    return measures(histogram(pooled, keys, "delay_seconds").repartition(tasks, *keys), keys, tolerance)
 
 
 def by_stop(events: DataFrame, stops: DataFrame, tolerance: Tolerance = STANDARD) -> DataFrame:

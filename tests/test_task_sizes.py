@@ -1,11 +1,14 @@
 """No task holds a whole file split or a whole timetable, and large tables are shuffled as seldom as they can be."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stopclock.operators import skew
 from stopclock.plans.history import compact_history
+from stopclock.queries import catalog
 from tests.builders import prediction
 from tests.test_scale import copies, plan_of
 
@@ -30,3 +33,9 @@ def test_compaction_groups_a_bounded_number_of_rows_in_each_task(spark, warehous
     distinct, plan = written[0]
     assert "Aggregate" not in plan.partition("Exchange")[2]
     assert distinct.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+
+
+def test_the_subtotals_of_the_cube_are_made_and_sorted_in_tasks_that_are_not_merged(spark, odd_folder):
+    after, _, before = plan_of(catalog()["on_time_dashboard_cube"](spark, odd_folder)).partition("Generate explode")
+    exchanges = re.findall("Exchange .*", after) + re.findall("Exchange .*", before)[:1]
+    assert len(exchanges) == 2 and all("REPARTITION_BY_NUM" in exchange for exchange in exchanges)
