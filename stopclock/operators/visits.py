@@ -3,7 +3,7 @@
 Every poll predicts the remaining stops of a trip anew, so the history holds several rows per visit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import (
@@ -28,14 +28,13 @@ _NEWER = ["feed_timestamp", "ingested_at"]
 RECENCY = [*_NEWER, *(name for name in TRIP_UPDATES if name not in VISIT_KEY + _NEWER)]
 
 
+def _names_a_call() -> Column:
+    return text_is_set("trip_id") & text_is_set("stop_id") & number_is_set("stop_sequence")
+
+
 def identified(trip_updates: DataFrame) -> DataFrame:
     """The predictions that say which visit they are about."""
-    return trip_updates.where(
-        text_is_set("trip_id")
-        & text_is_set("stop_id")
-        & number_is_set("stop_sequence")
-        & parse_service_date("start_date").isNotNull()
-    )
+    return trip_updates.where(_names_a_call() & parse_service_date("start_date").isNotNull())
 
 
 def named_runs(trip_updates: DataFrame) -> DataFrame:
@@ -46,10 +45,14 @@ def named_runs(trip_updates: DataFrame) -> DataFrame:
 def latest_visits(trip_updates: DataFrame) -> DataFrame:
     """The latest history row of each visit, whole.
 
-    It is an aggregate rather than a window, so repeats collapse before the shuffle however many there are.
+    Choosing it takes a sort, and a split of the history is too large for that, so the rows are dealt out first. Ranges
+    keep a run's rows side by side, where they compress well here and in every later step. The input is read twice.
     """
-    latest = identified(trip_updates).groupBy(VISIT_KEY).agg(F.max(F.struct(*RECENCY)).alias("latest"))
-    return latest.select(*VISIT_KEY, "latest.*").select(*TRIP_UPDATES)
+    dealt = trip_updates.where(_names_a_call()).repartitionByRange("start_date", "trip_id", *ORDER_IN_RUN)
+    latest = dealt.groupBy(VISIT_KEY).agg(F.max(F.struct(*RECENCY)).alias("latest"))
+    # The generator parses the date once per visit. A filter would be moved down to every row of the history.
+    if_dated = F.when(parse_service_date("start_date").isNotNull(), F.array("latest"))
+    return latest.select(*VISIT_KEY, F.inline(if_dated)).select(*TRIP_UPDATES)
 
 
 def distinct_calls(stop_times: DataFrame) -> DataFrame:
