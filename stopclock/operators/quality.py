@@ -120,7 +120,7 @@ def malformed_values(
         _unparsed(stops, "stops", {"stop_lat": parse_decimal, "stop_lon": parse_decimal}),
         _unparsed(trips, "trips", {"direction_id": parse_integer}),
         _unparsed(stop_times, "stop_times", call_parsers),
-        bad_dates.join(stop_times, CALL_KEY, "left_semi"),
+        bad_dates.join(stop_times.hint("merge"), CALL_KEY, "left_semi"),
     ]
     return _union(rows.select(_FINDING) for rows in findings).groupBy(_FINDING).agg(F.count("*").alias("row_count"))
 

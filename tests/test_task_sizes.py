@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stopclock.operators import skew
 from stopclock.plans.history import compact_history
-from stopclock.queries import catalog
+from stopclock.queries import catalog, duckdb_statements
 from tests.builders import prediction
+from tests.compare import assert_matches_sql
 from tests.test_scale import copies, plan_of
 
 
@@ -46,3 +47,11 @@ def test_visits_are_chosen_without_sorting_a_split_of_the_history(spark, odd_fol
     catalog()[name](spark, odd_folder)
     above_the_scan = re.split("FileScan .*feed_timestamp", written[0][1])[0]
     assert "Sort" not in above_the_scan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("name", ["check_malformed_values"])
+def test_a_check_does_not_broadcast_a_timetable_for_the_small_size_of_its_files(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    result = catalog()[name](spark, odd_folder)
+    assert_matches_sql(result, odd_folder, duckdb_statements()[name])
+    assert "Broadcast" not in plan_of(result)
