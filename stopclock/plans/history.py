@@ -12,7 +12,7 @@ from stopclock.operators.skew import in_ranges
 from stopclock.operators.visits import VISIT_KEY, latest_visits
 from stopclock.plans.landing import accepted_rows, assess_files
 from stopclock.schemas import RECORD, TRIP_UPDATES
-from stopclock.session import side_by_side
+from stopclock.session import side_by_side, with_settings
 from stopclock.sources.storage import Scratch, materialize
 from stopclock.sources.tables import TableSpec
 from stopclock.sources.warehouse import HISTORY, Warehouse
@@ -24,10 +24,13 @@ CLEAN = TableSpec("trip_updates_clean", TRIP_UPDATES)
 QUARANTINE = TableSpec("trip_updates_quarantine", TRIP_UPDATES | {"outcome": "string"})
 LATEST = TableSpec("latest_predictions", TRIP_UPDATES, ("start_date",))
 
+# With a file open for each load date, a task need not sort its split. It sorts only what follows so many dates.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def import_history(trip_updates: DataFrame, warehouse: Warehouse, load_id: str = "imported") -> None:
     """Take over predictions that were collected elsewhere, with their own load times, as one load."""
-    warehouse.table(HISTORY).append_load(trip_updates, load_id)
+    warehouse.table(HISTORY).append_load(with_settings(trip_updates, _UNSORTED_WRITE), load_id)
 
 
 def compact_history(trip_updates: DataFrame, warehouse: Warehouse) -> DataFrame:

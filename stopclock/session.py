@@ -1,11 +1,12 @@
 """Working with a Spark session. The library runs in any session and never changes its settings."""
 
+import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 
@@ -32,6 +33,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has further ``settings``. The session itself stays as it is."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if copy.conf.get(key, None) != value:
+            copy.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], None], items: Collection[Item]) -> None:
     """Run one independent Spark job per item at the same time, so that a small one does not idle the cluster."""
     with ThreadPoolExecutor(len(items)) as threads:

@@ -55,3 +55,13 @@ def test_a_check_does_not_broadcast_a_timetable_for_the_small_size_of_its_files(
     result = catalog()[name](spark, odd_folder)
     assert_matches_sql(result, odd_folder, duckdb_statements()[name])
     assert "Broadcast" not in plan_of(result)
+
+
+@pytest.mark.parametrize("name", ["history_append"])
+def test_a_history_is_imported_with_a_file_open_per_date_and_the_session_untouched(spark, odd_folder, written, name):
+    before = spark.conf.getAll
+    catalog()[name](spark, odd_folder)
+    importing = written[0][0].sparkSession.conf
+    assert int(importing.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert importing.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+    assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "rows_*")
