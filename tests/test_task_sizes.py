@@ -57,7 +57,7 @@ def test_a_check_does_not_broadcast_a_timetable_for_the_small_size_of_its_files(
     assert "Broadcast" not in plan_of(result)
 
 
-@pytest.mark.parametrize("name", ["history_append"])
+@pytest.mark.parametrize("name", ["history_append", "ingest_cycle"])
 def test_a_history_is_imported_with_a_file_open_per_date_and_the_session_untouched(spark, odd_folder, written, name):
     before = spark.conf.getAll
     catalog()[name](spark, odd_folder)
