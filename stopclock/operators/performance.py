@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.functions.parsing import clock_seconds, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, midnight_seconds, to_timestamp
-from stopclock.operators.skew import join_strategy
+from stopclock.operators.skew import join_calls, join_strategy
 from stopclock.operators.staging import stage_stop_times, stage_trip_updates
 
 TRIP_PERFORMANCE = {
@@ -38,8 +38,7 @@ def match_schedule(staged_updates: DataFrame, staged_stop_times: DataFrame) -> D
     predictions = staged_updates.drop("start_time", "feed_timestamp", "ingested_at").withColumnsRenamed(
         {f"{side}_timestamp": f"actual_{side}_timestamp" for side in _SIDES}
     )
-    calls = staged_stop_times.drop("stop_sequence").hint(join_strategy(staged_stop_times))
-    return predictions.join(calls, ["trip_id", "stop_id"])
+    return join_calls(predictions, staged_stop_times.drop("stop_sequence"), join_strategy(staged_stop_times))
 
 
 def with_scheduled_timestamps(matched: DataFrame) -> DataFrame:

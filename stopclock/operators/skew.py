@@ -16,6 +16,8 @@ HOT_KEYS = 20_000
 _SALTS = 32
 # Whole predictions, of which this many take about 100 MB to sort or to group.
 ROWS_PER_TASK = 500_000
+# No real trip has more calls, but a placeholder id may.
+MAX_CALLS_PER_TRIP = 500
 
 
 def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id")) -> str:
@@ -29,6 +31,22 @@ def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id"
     return "broadcast" if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
 
 
+def join_calls(predictions: DataFrame, calls: DataFrame, strategy: str) -> DataFrame:
+    """The inner join on ``trip_id`` and ``stop_id``, by a ``join_strategy``.
+
+    A feed lists a trip's stops together, and such neighbours compress to a fraction. The sorted join therefore goes by
+    trip alone and looks through its calls for the stop, unless some trip is too long for that.
+    """
+    keys = ["trip_id", "stop_id"]
+    too_long = calls.dropna(subset=keys).groupBy("trip_id").count().where(F.col("count") > MAX_CALLS_PER_TRIP)
+    if strategy == "broadcast" or not too_long.isEmpty():
+        return predictions.join(calls.hint(strategy), keys)
+    of_trip = predictions.join(calls.withColumnRenamed("stop_id", "called_at").hint(strategy), "trip_id")
+    # Spark would make an equality part of the shuffle key.
+    matched = of_trip.where(F.col("stop_id").between(F.col("called_at"), F.col("called_at")))
+    return matched.select(*keys, *matched.drop(*keys, "called_at").columns)
+
+
 def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal ``rows`` out by ranges of ``keys``, about ``ROWS_PER_TASK`` to a task. They are read three times.
 

@@ -10,7 +10,7 @@ from stopclock.operators import skew
 from stopclock.plans.history import compact_history
 from stopclock.queries import catalog, duckdb_statements
 from tests.builders import prediction
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import copies, plan_of
 
 
@@ -65,3 +65,22 @@ def test_a_history_is_imported_with_a_file_open_per_date_and_the_session_untouch
     assert int(importing.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
     assert importing.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
     assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "rows_*")
+
+
+@pytest.mark.parametrize("name", ["schedule_join"])
+def test_the_sorted_schedule_join_keeps_the_rows_of_a_trip_together(spark, odd_folder, written, monkeypatch, name):
+    broadcast = catalog()[name](spark, odd_folder)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    result = catalog()[name](spark, odd_folder)
+    plans = "".join([plan_of(result), *(plan for _, plan in written)])
+    join_keys = re.findall(r"SortMergeJoin \[(.*?)\]", plans)
+    assert join_keys and not any("stop_id" in keys for keys in join_keys)
+    assert result.dtypes == broadcast.dtypes
+    assert_same_rows(result, broadcast)
+
+
+def test_the_calls_of_a_placeholder_trip_are_not_looked_through(spark):
+    calls = spark.range(skew.MAX_CALLS_PER_TRIP + 1).selectExpr("'?' AS trip_id", "string(id) AS stop_id")
+    joined = skew.join_calls(calls, calls, "merge")
+    assert re.search(r"SortMergeJoin \[[^]]*stop_id", plan_of(joined))
+    assert_same_rows(joined, calls)
