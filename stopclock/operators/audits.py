@@ -16,7 +16,9 @@ def unmatched_predictions(trip_updates: DataFrame, stop_times: DataFrame) -> Dat
     predicted = trip_updates.groupBy("route_id", *CALL_KEY).agg(
         F.count("*").alias("rows"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")
     )
-    unmatched = predicted.join(stop_times, CALL_KEY, "left_anti")
+    calls = stop_times.select(CALL_KEY).distinct().withColumn("is_call", F.lit(True))
+    # Spark would move an anti join below the aggregate, and so shuffle every row of the history.
+    unmatched = predicted.join(calls.hint("merge"), CALL_KEY, "left").where(F.col("is_call").isNull())
     scheduled_trips = stop_times.select("trip_id").distinct().withColumn("is_scheduled", F.lit(True))
     reason = (
         F.when(~text_is_set("trip_id"), "no_trip")
@@ -25,7 +27,7 @@ def unmatched_predictions(trip_updates: DataFrame, stop_times: DataFrame) -> Dat
         .otherwise("stop_not_on_trip")
     )
     return (
-        lookup(unmatched, scheduled_trips, ["trip_id"], "left")
+        lookup(unmatched, scheduled_trips.hint("merge"), ["trip_id"], "left")
         .groupBy("route_id", "trip_id", reason.alias("reason"))
         .agg(
             F.sum("rows").alias("row_count"),
