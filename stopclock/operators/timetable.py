@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.measures import weight_where
 from stopclock.functions.parsing import parse_clock, parse_integer
 from stopclock.operators.ordered import OrderedScan, count, greatest, nearest
+from stopclock.operators.skew import join_strategy
 from stopclock.operators.staging import stage_trips
 from stopclock.operators.visits import ORDER_IN_RUN, RECENCY, RUN_KEY, identified
 
@@ -30,7 +31,8 @@ def integrity_issues(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
     calls = _typed_calls(stop_times)
 
     def dangling(issue: str, known: DataFrame, key: str) -> DataFrame:
-        counts = calls.join(known.select(key), key, "left_anti").groupBy("trip_id").count()
+        ids = known.select(key).hint(join_strategy(known, [key]))
+        counts = calls.join(ids, key, "left_anti").groupBy("trip_id").count()
         return counts.select("trip_id", F.lit(issue).alias("issue"), F.col("count").alias("row_count"))
 
     place = ["trip_id", "stop_sequence"]
@@ -46,7 +48,7 @@ def integrity_issues(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
     disorder = (
         calls.groupBy(*place, "arrival", "departure")
         .agg(F.count("*").alias("weight"))
-        .join(places, place, "left")
+        .join(places.hint("merge"), place, "left")
         .groupBy("trip_id")
         .agg(*(weight_where(fault).alias(issue) for issue, fault in faults.items()))
         .unpivot("trip_id", list(faults), "issue", "row_count")

@@ -49,7 +49,7 @@ def test_visits_are_chosen_without_sorting_a_split_of_the_history(spark, odd_fol
     assert "Sort" not in above_the_scan.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("name", ["check_malformed_values", "unmatched_predictions"])
+@pytest.mark.parametrize("name", ["check_malformed_values", "unmatched_predictions", "schedule_integrity"])
 def test_a_check_does_not_broadcast_a_timetable_for_the_small_size_of_its_files(spark, odd_folder, monkeypatch, name):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     result = catalog()[name](spark, odd_folder)
