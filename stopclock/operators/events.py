@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import parse_clock, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, hour_of_day, midnight_seconds, wall_seconds
-from stopclock.operators.skew import join_strategy
+from stopclock.operators.skew import join_calls, join_strategy
 
 Side = Literal["arrival", "departure"]
 CALL_KEY = ["trip_id", "stop_id"]
@@ -47,7 +47,7 @@ def score(predictions: DataFrame, calls: DataFrame, strategy: str = "merge") ->
 
     Neither side arrives partitioned by the join's key, so adaptive execution is free to split a hot trip and stop.
     """
-    return predictions.join(calls.hint(strategy), CALL_KEY).withColumns(
+    return join_calls(predictions, calls, strategy).withColumns(
         {
             "delay_seconds": F.col("predicted_clock") - F.col("scheduled_clock"),
             "scheduled_hour": hour_of_day("scheduled_clock"),
