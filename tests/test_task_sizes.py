@@ -67,7 +67,7 @@ def test_a_history_is_imported_with_a_file_open_per_date_and_the_session_untouch
     assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "rows_*")
 
 
-@pytest.mark.parametrize("name", ["schedule_join", "trip_performance", "stream_delays", "build_models"])
+@pytest.mark.parametrize("name", ["schedule_join", "trip_performance", "stream_delays", "build_models", "on_time_flag"])
 def test_the_sorted_schedule_join_keeps_the_rows_of_a_trip_together(spark, odd_folder, written, monkeypatch, name):
     broadcast = catalog()[name](spark, odd_folder)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
