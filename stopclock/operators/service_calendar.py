@@ -1,14 +1,15 @@
 """What the timetable promises day by day, by its own calendar, and how much of that was delivered."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import percent
 from stopclock.functions.parsing import number_is_set, parse_clock, parse_integer, parse_service_date
-from stopclock.operators.skew import fan_out, lookup, with_spell
+from stopclock.operators.skew import fan_out, lookup
 from stopclock.operators.staging import stage_trips
 from stopclock.operators.visits import RUN_KEY, VISIT_KEY, distinct_calls, served
 from stopclock.schemas import WEEKDAYS
+from stopclock.session import shuffle_partitions
 from stopclock.sources.storage import materialize
 
 
@@ -113,20 +114,10 @@ def service_levels(trips: DataFrame, stop_times: DataFrame, days: DataFrame) ->
     return dates.join(levels, key).select("service_date", *levels.drop("pattern").columns)
 
 
-def _headways(rows: DataFrame, spell: list[str], time: str, kind: str) -> DataFrame:
-    """Per spell, the number, sum and sum of squares of the gaps between its times. Only distinct times are sorted."""
+def _gap(group: list[str], time: str) -> Column:
+    """The seconds since the time before within the group. It is null for the first time, and for a row without one."""
     moment = F.col(time).cast("decimal(20, 0)")
-    return (
-        rows.groupBy(*spell, time)
-        .count()
-        .withColumn("gap", (moment - F.lag(moment).over(Window.partitionBy(spell).orderBy(time))).cast("double"))
-        .groupBy(spell)
-        .agg(
-            (F.sum("count") - 1).alias(f"{kind}_count"),
-            F.sum("gap").alias(f"{kind}_sum"),
-            F.sum(F.col("gap") ** 2).alias(f"{kind}_squares"),
-        )
-    )
+    return (moment - F.lag(time).over(Window.partitionBy(group).orderBy(time))).cast("double")
 
 
 def excess_wait(
@@ -140,18 +131,30 @@ def excess_wait(
     visits = materialize(visits.select(*VISIT_KEY, "departure_time", "schedule_relationship"))
     routed = stage_trips(trips).drop("trip_headsign").dropna(subset=["route_id", "trip_id"])
     runs = _on_days(routed, _reported(days, visits)).drop("service_id").distinct()
-    departures = materialize(runs.join(distinct_calls(stop_times).drop("arrival_clock").dropna(), "trip_id"))
-    queue = ["route_id", "stop_id", "direction_id", "start_date"]
-    # A direction is well-formed with up to 18 digits, so this number can stand for null in the joins.
-    directed = departures.fillna({"direction_id": -(2**63)})
-    planned = with_spell(directed, queue, "departure_clock", max_headway_seconds, "spell")
-    made = planned.join(served(visits).where(number_is_set("departure_time")), VISIT_KEY)
+    departures = runs.join(distinct_calls(stop_times).drop("arrival_clock").dropna().hint("merge"), "trip_id")
+    made = served(visits).where(number_is_set("departure_time"))
 
+    # Every window and the spells' totals lie within a queue, so one shuffle serves them all.
+    queue = ["stop_id", "route_id", "direction_id", "start_date"]
     spell, kinds = [*queue, "spell"], ("scheduled", "actual")
+    opening = F.when(F.col("scheduled").isNull(), F.col("departure_clock"))
+    headways = (
+        departures.join(made.hint("merge"), VISIT_KEY, "left")
+        .repartition(shuffle_partitions(visits.sparkSession), *queue)
+        .withColumn("gap", _gap(queue, "departure_clock"))
+        .withColumn("scheduled", F.when(F.col("gap") <= max_headway_seconds, F.col("gap")))
+        .withColumn("spell", F.max(opening).over(Window.partitionBy(queue).orderBy("departure_clock")))
+        .withColumn("actual", _gap(spell, "departure_time"))
+    )
     waits = {kind: F.try_divide(F.sum(f"{kind}_squares"), 2 * F.sum(f"{kind}_sum")) for kind in kinds}
     return (
-        _headways(planned, spell, "departure_clock", "scheduled")
-        .join(_headways(made, spell, "departure_time", "actual").where("actual_count > 0"), spell)
+        headways.groupBy(spell)
+        .agg(
+            *(F.count(kind).alias(f"{kind}_count") for kind in kinds),
+            *(F.sum(kind).alias(f"{kind}_sum") for kind in kinds),
+            *(F.sum(F.col(kind) ** 2).alias(f"{kind}_squares") for kind in kinds),
+        )
+        .where(F.col("actual_count") > 0)
         .groupBy("route_id", "stop_id")
         .agg(
             *(F.sum(f"{kind}_count").alias(f"{kind}_headway_count") for kind in kinds),

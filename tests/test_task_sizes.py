@@ -84,3 +84,8 @@ def test_the_calls_of_a_placeholder_trip_are_not_looked_through(spark):
     joined = skew.join_calls(calls, calls, "merge")
     assert re.search(r"SortMergeJoin \[[^]]*stop_id", plan_of(joined))
     assert_same_rows(joined, calls)
+
+
+def test_both_kinds_of_headway_come_from_one_shuffle_of_the_departures(spark, odd_folder):
+    plan = plan_of(catalog()["excess_wait_time"](spark, odd_folder))
+    assert sum("direction_id" in keys and "stop_id" in keys for keys in re.findall("Exchange .*", plan)) == 1
