@@ -11,7 +11,7 @@ from stopclock.functions.times import POLL_SECONDS, floor_to, to_seconds, to_tim
 from stopclock.operators.distributions import distribution, histogram, median
 from stopclock.operators.ordered import OrderedScan, greatest
 from stopclock.operators.visits import RECENCY, VISIT_KEY, identified, named_runs
-from stopclock.operators.skew import fan_out
+from stopclock.operators.skew import fan_out, in_ranges
 from stopclock.sources.storage import materialize
 
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KiB per sketch.
@@ -114,7 +114,7 @@ def service_volume(trip_updates: DataFrame) -> DataFrame:
 def prediction_accuracy(trip_updates: DataFrame, horizons: Sequence[int] = (0, 5, 10, 20, 30, 60)) -> DataFrame:
     """How far earlier predictions were from a visit's final one, per route and minutes of notice."""
     predictions = (
-        identified(trip_updates)
+        identified(in_ranges(trip_updates, VISIT_KEY))
         .groupBy(*VISIT_KEY, "feed_timestamp", "arrival_time")
         .agg(F.max(F.struct(*RECENCY)).alias("row"))
     )

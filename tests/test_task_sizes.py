@@ -89,3 +89,8 @@ def test_the_calls_of_a_placeholder_trip_are_not_looked_through(spark):
 def test_both_kinds_of_headway_come_from_one_shuffle_of_the_departures(spark, odd_folder):
     plan = plan_of(catalog()["excess_wait_time"](spark, odd_folder))
     assert sum("direction_id" in keys and "stop_id" in keys for keys in re.findall("Exchange .*", plan)) == 1
+
+
+def test_forecasts_meet_their_final_prediction_after_one_shuffle_of_the_history(spark, odd_folder):
+    below_the_window = plan_of(catalog()["prediction_accuracy"](spark, odd_folder)).partition("Window")[2]
+    assert below_the_window.count("Exchange") == 1 and "Sort" not in below_the_window.partition("Exchange")[2]
