@@ -42,7 +42,7 @@ def test_the_subtotals_of_the_cube_are_made_and_sorted_in_tasks_that_are_not_mer
     assert len(exchanges) == 2 and all("REPARTITION_BY_NUM" in exchange for exchange in exchanges)
 
 
-@pytest.mark.parametrize("name", ["merge_latest_predictions", "delay_incidents"])
+@pytest.mark.parametrize("name", ["merge_latest_predictions", "delay_incidents", "earliest_arrivals"])
 def test_visits_are_chosen_without_sorting_a_split_of_the_history(spark, odd_folder, written, name):
     catalog()[name](spark, odd_folder)
     above_the_scan = re.split("FileScan .*feed_timestamp", written[0][1])[0]
