@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from stopclock.functions.times import utc_label
 from stopclock.operators.feed import record
 from stopclock.operators.skew import pick
+from stopclock.session import with_settings
 from stopclock.sources import jsonl
 from stopclock.sources.protobuf import decode_snapshots
-from stopclock.sources.storage import materialize
+from stopclock.sources.storage import Scratch, materialize
 from stopclock.sources.tables import TableSpec, new_load_id
 from stopclock.sources.warehouse import HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
 
 _ROWS_PER_FILE = 2_000_000
+# Each row is a whole snapshot, and Spark would hand a Python worker thousands of them at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 _FILE = ["feed_id", "file_name", "content_hash"]
 
 LANDING_REPORT = {
@@ -57,7 +60,8 @@ def landing_plan(snapshots: DataFrame, landing_folder: str) -> DataFrame:
     pieces = batches.withColumn("entity", F.explode_outer("entities")).withColumn(
         "text", F.when(F.col("tag.landed"), F.concat_ws("", lines))
     )
-    return jsonl.write_batches(pieces, landing_folder).select("tag.*", F.col("line_count").alias("record_count"))
+    report = jsonl.write_batches(pieces, landing_folder).select("tag.*", F.col("line_count").alias("record_count"))
+    return with_settings(report, _SMALL_BATCHES)
 
 
 def land_feed(snapshots: DataFrame, landing_folder: str) -> DataFrame:
@@ -66,7 +70,7 @@ def land_feed(snapshots: DataFrame, landing_folder: str) -> DataFrame:
     A batch is ``feed_id=<feed>/trip_updates_<UTC fetch time>.<snapshot id>.jsonl``. An unreadable snapshot
     lands nothing and does not hold up the others. No row is shuffled on the way.
     """
-    report = materialize(landing_plan(snapshots, landing_folder))
+    report = Scratch(snapshots.sparkSession).keep(landing_plan(snapshots, landing_folder))
     if unreadable := report.where(~F.col("landed")).count():
         log.warning("%d unreadable snapshots landed nothing", unreadable)
     return report

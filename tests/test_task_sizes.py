@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators import skew
 from stopclock.plans.history import compact_history
+from stopclock.plans.landing import land_feed
 from stopclock.queries import catalog, duckdb_statements
 from tests.builders import prediction
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -94,3 +95,20 @@ def test_both_kinds_of_headway_come_from_one_shuffle_of_the_departures(spark, od
 def test_forecasts_meet_their_final_prediction_after_one_shuffle_of_the_history(spark, odd_folder):
     below_the_window = plan_of(catalog()["prediction_accuracy"](spark, odd_folder)).partition("Window")[2]
     assert below_the_window.count("Exchange") == 1 and "Sort" not in below_the_window.partition("Exchange")[2]
+
+
+def test_snapshots_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 3_000_000:
+                raise ValueError("The batch is too large")
+            yield batch
+
+    # These unreadable payloads are made up for the test.
+    snapshots = spark.range(0, 100, 1, 1).selectExpr(
+        "id AS snapshot_id",
+        "1L AS feed_id",
+        "TIMESTAMP_NTZ '2026-10-21 08:00:00' AS fetched_at",
+        "unhex(repeat('ff', 100000)) AS payload",
+    )
+    assert land_feed(snapshots.mapInArrow(refuse_large, snapshots.schema), str(tmp_path)).count() == 100
