@@ -37,9 +37,9 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a copy of their session that has further ``settings``. The session itself stays as it is."""
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     copy = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if copy.conf.get(key, None) != value:
-            copy.conf.set(key, value)
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        copy.conf.set(key, value)
     rows.createGlobalTempView(view)
     try:
         return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

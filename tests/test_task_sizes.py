@@ -10,6 +10,7 @@ from stopclock.operators import skew
 from stopclock.plans.history import compact_history
 from stopclock.plans.landing import land_feed
 from stopclock.queries import catalog, duckdb_statements
+from stopclock.session import with_settings
 from tests.builders import prediction
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import copies, plan_of
@@ -112,3 +113,11 @@ def test_snapshots_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
         "unhex(repeat('ff', 100000)) AS payload",
     )
     assert land_feed(snapshots.mapInArrow(refuse_large, snapshots.schema), str(tmp_path)).count() == 100
+
+
+def test_a_session_that_was_given_a_core_setting_late_can_be_copied(spark, tmp_path):
+    session, guard = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    session.conf.set(guard, "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    session.conf.unset(guard)
+    assert with_settings(session.range(3), {}).count() == 3
