@@ -19,7 +19,7 @@ Side = Literal["arrival", "departure"]
 CALL_KEY = ["trip_id", "stop_id"]
 
 
-def _where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column and keep the rows in which it is not null.
 
     A plain filter would be pushed below the projection and parse every row twice. It cannot pass a generator.
@@ -29,7 +29,7 @@ def _where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def timed_calls(stop_times: DataFrame, side: Side = "arrival", keep: Sequence[str] = ()) -> DataFrame:
     """Distinct scheduled calls with a ``scheduled_clock`` in seconds, and their copies as ``weight``."""
-    calls = _where_known(stop_times.dropna(subset=CALL_KEY), "scheduled_clock", parse_clock(f"{side}_time"))
+    calls = where_known(stop_times.dropna(subset=CALL_KEY), "scheduled_clock", parse_clock(f"{side}_time"))
     return calls.groupBy(*CALL_KEY, "scheduled_clock", *keep).agg(F.count("*").alias("weight"))
 
 
@@ -39,7 +39,7 @@ def timed_predictions(trip_updates: DataFrame, side: Side = "arrival", zone: str
     dated = trip_updates.where(F.col(epoch).isNotNull()).withColumn(
         "service_date", parse_service_date("start_date")
     )
-    return _where_known(dated, "predicted_clock", wall_seconds(epoch, zone) - midnight_seconds("service_date"))
+    return where_known(dated, "predicted_clock", wall_seconds(epoch, zone) - midnight_seconds("service_date"))
 
 
 def score(predictions: DataFrame, calls: DataFrame, strategy: str = "merge") -> DataFrame:

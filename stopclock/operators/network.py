@@ -1,21 +1,20 @@
 """The network as a whole: which stops hang together, and how fast riders can get from one to another."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 from itertools import count
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import STANDARD, Tolerance
 from stopclock.functions.parsing import number_is_set, parse_service_date
 from stopclock.functions.times import DEFAULT_ZONE, HOUR, service_day_epoch
 from stopclock.operators.components import LINKS_PER_TASK, with_component
+from stopclock.operators.events import where_known
 from stopclock.operators.ordered import OrderedScan, least
-from stopclock.operators.skew import hot_rows, lookup
+from stopclock.operators.skew import hot_rows, join_few, join_strategy, lookup, sieve
 from stopclock.operators.visits import RUN_KEY, VISIT_KEY, distinct_calls, served
-from stopclock.session import shuffle_partitions
 from stopclock.sources.storage import Scratch, materialize
 from stopclock.sources.tables import distinct_values
 
@@ -34,50 +33,49 @@ def stop_networks(stop_times: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     return lookup(stops, networks.join(trips, "component"), ["component"]).drop("component")
 
 
-def _laid_out(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Shuffle and sort stored rows once for all later joins on ``keys``. Lost blocks are rebuilt from the table."""
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return dealt.sortWithinPartitions(keys).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _board(departures: DataFrame, riders: DataFrame, busy: DataFrame, stop: list[str]) -> DataFrame:
+def _board(departures: DataFrame, riders: DataFrame, busy: Callable[[], DataFrame], stop: list[str]) -> DataFrame:
     """Every departure that ``riders`` can catch, with the latest ``leave_hour`` from which one is ``ready`` for it."""
-    waiting = (
-        riders.groupBy(*stop, "origin_stop_id")
-        .agg(F.collect_list(F.struct("leave_hour", "ready")).alias("riders"))
-        .join(busy, stop, "left")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
+    waiting = riders.groupBy(*stop, "origin_stop_id").agg(
+        F.collect_list(F.struct("leave_hour", "ready")).alias("riders")
     )
+    if join_strategy(riders, ["stop_id", "origin_stop_id"]) == "broadcast":
+        met = join_few(departures, waiting, stop)
+    else:
+        lanes = F.coalesce("lanes", F.lit(1))
+        departures, waiting = (rows.join(busy(), stop, "left") for rows in (sieve(departures, riders, stop), waiting))
+        departures = departures.withColumn("lane", F.pmod(F.xxhash64("trip_id"), lanes))
+        waiting = waiting.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        met = departures.drop("lanes").join(waiting.drop("lanes").hint("merge"), [*stop, "lane"])
     in_time = F.filter("riders", lambda rider: rider["ready"] <= F.col("departure_time"))
-    return (
-        departures.join(waiting, [*stop, "lane"])
-        .withColumn("leave_hour", F.array_max(in_time["leave_hour"]))
-        .where(F.col("leave_hour").isNotNull())
-        .drop("stop_id", "riders", "lane", "lanes")
-    )
+    return where_known(met, "leave_hour", F.array_max(in_time["leave_hour"])).drop("riders", "lane")
 
 
-def _ride(
-    arrivals: DataFrame, boardings: DataFrame, day: list[str], search: list[str], along_run: OrderedScan
-) -> DataFrame:
-    """Every arrival that follows one of the ``boardings`` on its run.
+def _first_boardings(boardings: DataFrame, along_run: OrderedScan) -> DataFrame:
+    """Leave out the boardings of riders who can be aboard already.
 
-    Boardings are merged into their run's calls, and a running minimum says whether any lies behind a call. That
-    is linear in the length of the run, where pairing boardings with alightings would be quadratic.
+    One stays per run and search, and a further one only where the run's times go back before all earlier boardings.
     """
-    run = [*day, "trip_id"]
-    alightings = arrivals.join(boardings.select(*run, *search).distinct(), run)
-    moves = alightings.unionByName(boardings, allowMissingColumns=True)
     return (
-        along_run.preceding(moves, aboard_since=least("departure_time"))
-        .where(F.col("arrival_time") > F.col("aboard_since"))
-        .select(*day, *search, "stop_id", "arrival_time")
+        along_run.preceding(boardings, aboard_since=least("departure_time"))
+        .where(~(F.col("aboard_since") <= F.col("departure_time")).eqNullSafe(True))
+        .drop("stop_id", "aboard_since")
+        .withColumnRenamed("stop_sequence", "boarded_at")
     )
 
 
-def _improvements(known: DataFrame, place: list[str], rides: int) -> DataFrame:
-    """The arrivals by so many ``rides`` that beat every other known one which sets out at the same hour or later."""
-    best = known.groupBy(*place, "leave_hour", "rides").agg(F.min("arrival_time").alias("arrival_time"))
+def _ride(arrivals: DataFrame, boardings: DataFrame, run: list[str]) -> DataFrame:
+    """Every arrival that follows one of the stored ``boardings`` on its ``run``."""
+    if join_strategy(boardings, ["trip_id", "origin_stop_id"]) == "broadcast":
+        met = join_few(arrivals, boardings, run)
+    else:
+        met = sieve(arrivals, boardings, run).join(boardings.hint("merge"), run)
+    return met.where((F.col("stop_sequence") > F.col("boarded_at")) & (F.col("arrival_time") > F.col("departure_time")))
+
+
+def _improvements(found: DataFrame, known: list[DataFrame], place: list[str], rides: int) -> DataFrame:
+    """The arrivals ``found`` by so many ``rides`` that beat every other one which sets out at that hour or later."""
+    earliest = found.groupBy(*place, "leave_hour").agg(F.min("arrival_time").alias("arrival_time"))
+    best = reduce(DataFrame.unionByName, known, earliest.withColumn("rides", F.lit(rides)))
     rivals = Window.partitionBy(place).orderBy(F.desc("leave_hour"), "rides").rowsBetween(Window.unboundedPreceding, -1)
     beaten = (F.min("arrival_time").over(rivals) <= F.col("arrival_time")).eqNullSafe(True)
     return best.withColumn("beaten", beaten).where(~F.col("beaten") & (F.col("rides") == rides)).drop("beaten")
@@ -90,35 +88,35 @@ def _explore(calls: DataFrame, starts: DataFrame, day: list[str], change_seconds
     has those, a ``stop_id``, a ``leave_hour`` and the time from which its riders are ``ready``. A rider can always
     wait, so a journey is followed only for the latest hour that allows it, and all hours cost little more than one.
 
-    Step k finds the journeys of k rides. It sets out from what step k - 1 improved, skips the days that are done, and
-    stores only its own improvements. See Delling, Pajor and Werneck's range RAPTOR algorithm (2012).
+    Step k finds the journeys of k rides. It sets out from what step k - 1 improved and stores only its own
+    improvements. A return to the origin is none, as the rider could have waited there. The calls stay where they are,
+    and at most those near the riders are shuffled. See Delling, Pajor and Werneck's range RAPTOR algorithm (2012).
     """
     scratch = Scratch(calls.sparkSession)
-    stop, search = [*day, "stop_id"], ["origin_stop_id", "leave_hour"]
-    # At one place in a run, alightings come before boardings, as they have no departure time.
-    along_run = OrderedScan([*day, "trip_id", *search], ["stop_sequence", "departure_time", "stop_id"], bound=calls)
-    lanes = F.ceil(F.count("departure_time") / DEPARTURES_PER_LANE).alias("lanes")
-    busy = F.broadcast(hot_rows(scratch.keep(calls.groupBy(stop).agg(lanes).where("lanes > 1")), "lanes"))
-    in_lanes = calls.where(number_is_set("departure_time")).join(busy, stop, "left")
-    in_lanes = in_lanes.withColumn("lane", F.pmod(F.xxhash64("trip_id"), F.coalesce("lanes", F.lit(1))))
-    departures = _laid_out(in_lanes.drop("arrival_time", "lanes"), [*stop, "lane"])
-    arrivals = _laid_out(calls.drop("departure_time"), [*day, "trip_id"])
+    stop, run, search = [*day, "stop_id"], [*day, "trip_id"], ["origin_stop_id", "leave_hour"]
+    along_run = OrderedScan([*run, *search], ["stop_sequence", "departure_time", "stop_id"], bound=calls)
+    departures = calls.where(number_is_set("departure_time")).drop("arrival_time")
+    arrivals = calls.drop("departure_time")
+
+    @cache
+    def busy() -> DataFrame:
+        lanes = F.ceil(F.count("*") / DEPARTURES_PER_LANE).alias("lanes")
+        # Counting all days together first takes far less memory, and leaves few stops to count by day.
+        candidates = scratch.keep(calls.groupBy("stop_id").agg(lanes).where("lanes > 1"))
+        counted = sieve(departures, candidates, ["stop_id"]).groupBy(stop).agg(lanes)
+        return F.broadcast(hot_rows(scratch.keep(counted.where("lanes > 1")), "lanes"))
 
     riders, steps, is_open = starts.withColumn("origin_stop_id", F.col("stop_id")), [], F.lit(True)
-    try:
-        for rides in count(1):
-            boardings = scratch.keep(_board(departures.where(is_open), riders, busy, stop))
-            found = _ride(arrivals.where(is_open), boardings, day, search, along_run).withColumn("rides", F.lit(rides))
-            known = reduce(DataFrame.unionByName, (step.where(is_open) for step in steps), found)
-            steps.append(scratch.keep(_improvements(known, [*stop, "origin_stop_id"], rides)))
-            scratch.release(boardings)
-            if not (open_dates := distinct_values(steps[-1], "start_date")):
-                return reduce(DataFrame.union, steps)
-            is_open = F.col("start_date").isin(open_dates)
-            riders = steps[-1].withColumn("ready", F.try_add("arrival_time", F.lit(change_seconds)))
-    finally:
-        departures.unpersist()
-        arrivals.unpersist()
+    for rides in count(1):
+        boardings = scratch.keep(_first_boardings(_board(departures, riders, busy, stop), along_run))
+        found = _ride(arrivals, boardings, run).where(F.col("stop_id") != F.col("origin_stop_id"))
+        known = [step.where(is_open) for step in steps]
+        steps.append(scratch.keep(_improvements(found, known, [*stop, "origin_stop_id"], rides)))
+        scratch.release(boardings)
+        if not (open_dates := distinct_values(steps[-1], "start_date")):
+            return reduce(DataFrame.union, steps)
+        is_open = F.col("start_date").isin(open_dates)
+        riders = steps[-1].withColumn("ready", F.try_add("arrival_time", F.lit(change_seconds)))
 
 
 def earliest_arrivals(visits: DataFrame, origin: str, change_seconds: int = 120) -> DataFrame:
@@ -126,12 +124,10 @@ def earliest_arrivals(visits: DataFrame, origin: str, change_seconds: int = 120)
     with Scratch(visits.sparkSession) as scratch:
         calls = scratch.keep(served(visits).select(*VISIT_KEY, "arrival_time", "departure_time"))
         starts = calls.where(F.col("stop_id") == origin).select("start_date", "stop_id").distinct()
-        starts = starts.withColumns({"leave_hour": F.lit(0), "ready": F.lit(_ANY_TIME)})
+        starts = scratch.keep(starts).withColumns({"leave_hour": F.lit(0), "ready": F.lit(_ANY_TIME)})
         journeys = _explore(calls, starts, ["start_date"], change_seconds)
-    return (
-        journeys.where(F.col("stop_id") != origin)
-        .groupBy("start_date", "stop_id")
-        .agg(F.min("arrival_time").alias("earliest_arrival_time"), F.min("rides").alias("fewest_rides"))
+    return journeys.groupBy("start_date", "stop_id").agg(
+        F.min("arrival_time").alias("earliest_arrival_time"), F.min("rides").alias("fewest_rides")
     )
 
 
@@ -156,9 +152,10 @@ def journey_reliability(
     with Scratch(visits.sparkSession) as scratch:
         visits = scratch.keep(visits.select(*VISIT_KEY, "arrival_time", "departure_time", "schedule_relationship"))
         timetabled = distinct_calls(stop_times).dropna(subset=["stop_id", "stop_sequence"])
-        planned = timetabled.join(visits.select(RUN_KEY).distinct(), "trip_id").select(
+        runs = visits.select(RUN_KEY).distinct().withColumn("day_start", day_start)
+        planned = timetabled.join(runs.hint("merge"), "trip_id").select(
             *VISIT_KEY,
-            *((day_start + F.col(f"{side}_clock")).alias(f"{side}_time") for side in ("arrival", "departure")),
+            *((F.col("day_start") + F.col(f"{side}_clock")).alias(f"{side}_time") for side in ("arrival", "departure")),
             F.lit(True).alias("as_planned"),
         )
         actual = served(visits).withColumn("as_planned", F.lit(False)).select(planned.columns)
@@ -173,27 +170,26 @@ def journey_reliability(
         journeys = _explore(calls, starts.withColumn("ready", leaves_at), day, change_seconds)
 
     # A day has few hours, and a stop few journeys worth taking in each, so both lists are short.
-    hours = starts.groupBy(*day, F.col("stop_id").alias("origin_stop_id")).agg(
-        F.collect_set("leave_hour").alias("hours")
-    )
-    still_to_come = F.filter("journeys", lambda journey: journey["leave_hour"] >= F.col("leave_hour"))
-    per_stop = journeys.groupBy(*day, "origin_stop_id", "stop_id").agg(
-        F.collect_list(F.struct("leave_hour", "arrival_time")).alias("journeys")
+    hours = starts.groupBy("start_date", F.col("stop_id").alias("origin_stop_id")).agg(
+        F.collect_set(F.struct("leave_hour", leaves_at.alias("leaves_at"))).alias("hours")
     )
-    reached = (
-        lookup(per_stop, hours, [*day, "origin_stop_id"])
-        .withColumn("leave_hour", F.explode("hours"))
-        .withColumn("arrival_time", F.array_min(still_to_come["arrival_time"]))
+    per_stop = journeys.groupBy("start_date", "origin_stop_id", "stop_id").agg(
+        F.collect_list(F.struct("as_planned", "leave_hour", "arrival_time")).alias("journeys")
     )
+
+    def seconds(as_planned: bool) -> Column:
+        still_to_come = F.filter(
+            "journeys", lambda way: (way["as_planned"] == as_planned) & (way["leave_hour"] >= F.col("leave_hour"))
+        )
+        return F.array_min(still_to_come["arrival_time"]) - F.col("leaves_at")
+
     journey = ["origin_stop_id", "stop_id", "leave_hour"]
-    seconds = F.col("arrival_time") - leaves_at
+    # The generator keeps the filter below from searching the list a second time.
+    times = F.inline(F.array(F.struct(seconds(True).alias("planned"), seconds(False).alias("actual"))))
     days = (
-        reached.where(F.col("stop_id") != F.col("origin_stop_id"))
-        .groupBy(*journey, "start_date")
-        .agg(
-            F.min(F.when(F.col("as_planned"), seconds)).alias("planned"),
-            F.min(F.when(~F.col("as_planned"), seconds)).alias("actual"),
-        )
+        lookup(per_stop, hours, ["start_date", "origin_stop_id"])
+        .select("*", F.inline("hours"))
+        .select(*journey, times)
         .where(F.col("planned").isNotNull())
         .withColumn("excess", F.col("actual") - F.col("planned"))
     )

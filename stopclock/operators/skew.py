@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 100_000_000
@@ -31,6 +31,11 @@ def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id"
     return "broadcast" if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
 
 
+def _same(column: str, other: str) -> Column:
+    # Spark would make an equality part of the join's key.
+    return F.col(column).between(F.col(other), F.col(other))
+
+
 def join_calls(predictions: DataFrame, calls: DataFrame, strategy: str) -> DataFrame:
     """The inner join on ``trip_id`` and ``stop_id``, by a ``join_strategy``.
 
@@ -88,6 +93,28 @@ def pick(files: DataFrame, listed: DataFrame, key: str, how: str = "semi") -> Da
     return files.join(broadcast_if_few(listed.select(key)), key, how)
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that broadcasts ``few``, for when most ``rows`` have no partner.
+
+    Looking up one number is much faster than looking up several texts, so the keys are compared only if digests agree.
+    """
+    theirs = {key: f"their_{key}" for key in keys}
+    conditions = [F.xxhash64(*keys) == F.xxhash64(*theirs.values()), *(_same(*pair) for pair in theirs.items())]
+    return rows.join(F.broadcast(few.withColumnsRenamed(theirs)), conditions).drop(*theirs.values())
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` are among the ``wanted``, and a few others, to thin them out before a sorted join.
+
+    The wanted keys, which must have the same types, are broadcast as a bitmap of bounded size. No row is shuffled.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(MAX_BROADCAST_IDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+
 def hot_rows(facts: DataFrame, weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """The rows of ``facts`` with more than one ``hot_keys``-th of all ``weight``: always few enough to broadcast."""
     total = facts.agg(F.sum(weight)).first()[0] or 0
