@@ -42,12 +42,14 @@ def timed_predictions(trip_updates: DataFrame, side: Side = "arrival", zone: str
     return where_known(dated, "predicted_clock", wall_seconds(epoch, zone) - midnight_seconds("service_date"))
 
 
-def score(predictions: DataFrame, calls: DataFrame, strategy: str = "merge") -> DataFrame:
-    """Join timed predictions to timed calls, adding ``delay_seconds`` and ``scheduled_hour``.
+def score(
+    predictions: DataFrame, calls: DataFrame, strategy: str = "merge", bound: DataFrame | None = None
+) -> DataFrame:
+    """Join timed predictions to timed calls with ``join_calls``, adding ``delay_seconds`` and ``scheduled_hour``.
 
     Neither side arrives partitioned by the join's key, so adaptive execution is free to split a hot trip and stop.
     """
-    return join_calls(predictions, calls, strategy).withColumns(
+    return join_calls(predictions, calls, strategy, bound).withColumns(
         {
             "delay_seconds": F.col("predicted_clock") - F.col("scheduled_clock"),
             "scheduled_hour": hour_of_day("scheduled_clock"),
@@ -57,4 +59,5 @@ def score(predictions: DataFrame, calls: DataFrame, strategy: str = "merge") ->
 
 def arrival_events(trip_updates: DataFrame, stop_times: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The events under both marts. They keep every column of the prediction."""
-    return score(timed_predictions(trip_updates, zone=zone), timed_calls(stop_times), join_strategy(stop_times))
+    predictions = timed_predictions(trip_updates, zone=zone)
+    return score(predictions, timed_calls(stop_times), join_strategy(stop_times), bound=trip_updates)

@@ -31,25 +31,50 @@ def join_strategy(table: DataFrame, texts: Sequence[str] = ("trip_id", "stop_id"
     return "broadcast" if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
 
 
+def _tasks_for(rows: DataFrame, row_count: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def _share(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(HOT_KEYS))
+
+
+def _oversized_shares(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """Each ``_share`` of the keys with too many rows for a task, and the number of all rows, in bounded memory."""
+    sizes = dict(rows.groupBy(_share(keys)).count().collect())
+    return [share for share, size in sizes.items() if size > ROWS_PER_TASK], sum(sizes.values())
+
+
 def _same(column: str, other: str) -> Column:
     # Spark would make an equality part of the join's key.
     return F.col(column).between(F.col(other), F.col(other))
 
 
-def join_calls(predictions: DataFrame, calls: DataFrame, strategy: str) -> DataFrame:
+def _join_by_trip(predictions: DataFrame, calls: DataFrame) -> DataFrame:
+    of_trip = predictions.join(calls.withColumnRenamed("stop_id", "called_at").hint("merge"), "trip_id")
+    matched = of_trip.where(_same("stop_id", "called_at"))
+    return matched.select("trip_id", "stop_id", *matched.drop("trip_id", "stop_id", "called_at").columns)
+
+
+def join_calls(predictions: DataFrame, calls: DataFrame, strategy: str, bound: DataFrame | None = None) -> DataFrame:
     """The inner join on ``trip_id`` and ``stop_id``, by a ``join_strategy``.
 
     A feed lists a trip's stops together, and such neighbours compress to a fraction. The sorted join therefore goes by
     trip alone and looks through its calls for the stop, unless some trip is too long for that.
+
+    Going by those compressed bytes, adaptive execution gives a task millions of predictions. With a ``bound`` to count,
+    such as the history that they come from, a task gets about ``ROWS_PER_TASK``, and only hot trips are left to it.
     """
-    keys = ["trip_id", "stop_id"]
+    keys, sides = ["trip_id", "stop_id"], (predictions, calls)
     too_long = calls.dropna(subset=keys).groupBy("trip_id").count().where(F.col("count") > MAX_CALLS_PER_TRIP)
     if strategy == "broadcast" or not too_long.isEmpty():
         return predictions.join(calls.hint(strategy), keys)
-    of_trip = predictions.join(calls.withColumnRenamed("stop_id", "called_at").hint(strategy), "trip_id")
-    # Spark would make an equality part of the shuffle key.
-    matched = of_trip.where(F.col("stop_id").between(F.col("called_at"), F.col("called_at")))
-    return matched.select(*keys, *matched.drop(*keys, "called_at").columns)
+    oversized, total = ([], 0) if bound is None or bound.isStreaming else _oversized_shares(bound, ["trip_id"])
+    if total <= ROWS_PER_TASK:
+        return _join_by_trip(*sides)
+    is_hot, tasks = _share(["trip_id"]).isin(oversized), _tasks_for(calls, max(total, calls.count()))
+    matched = _join_by_trip(*(side.where(~is_hot).repartition(tasks, "trip_id") for side in sides))
+    return matched.union(_join_by_trip(*(side.where(is_hot) for side in sides))) if oversized else matched
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,8 +83,7 @@ def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     One split of a well-compressed table holds millions of rows, too many to sort or group without spilling. Ranges
     also keep similar rows side by side, so that they compress far better than after hashing.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
-    return rows.repartitionByRange(tasks, *keys)
+    return rows.repartitionByRange(_tasks_for(rows, rows.count()), *keys)
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stopclock.operators import skew
+from stopclock.operators.events import arrival_events
 from stopclock.plans.history import compact_history
 from stopclock.plans.landing import land_feed
 from stopclock.queries import catalog, duckdb_statements
 from stopclock.session import with_settings
-from tests.builders import prediction
+from tests.builders import call, prediction
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import copies, plan_of
 
@@ -121,3 +122,20 @@ def test_a_session_that_was_given_a_core_setting_late_can_be_copied(spark, tmp_p
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     session.conf.unset(guard)
     assert with_settings(session.range(3), {}).count() == 3
+
+
+def largest_task(rows: DataFrame) -> int:
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def spread_over_trips(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("trip_id", (F.col("id") % 2000).cast("string"))
+
+
+def test_a_task_of_the_marts_scores_a_bounded_number_of_predictions_beside_a_hot_trip(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    hot, calls = copies(spark, "trip_updates", prediction(7), 4000), copies(spark, "stop_times", call(), 2000)
+    events = arrival_events(hot.union(spread_over_trips(hot)), calls.where("id = 0").union(spread_over_trips(calls)))
+    assert_same_rows(events.groupBy("delay_seconds").sum("weight"), [(7, 8000)])
+    assert largest_task(events.where("trip_id != 'T1'")) <= 200
