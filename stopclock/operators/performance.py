@@ -30,6 +30,22 @@ TRIP_PERFORMANCE = {
 _SIDES = ("arrival", "departure")
 
 
+def _condensed(predictions: DataFrame) -> DataFrame:
+    """Staged predictions, whose times are whole seconds, in the form that takes the least room in a shuffle.
+
+    The numbers that change from stop to stop are small and stand together, so the rest of a row repeats the one before.
+    """
+    arrives, departs = ((F.col(f"actual_{side}_timestamp") - to_timestamp(F.lit(0))).cast("bigint") for side in _SIDES)
+    others = predictions.drop("stop_sequence", "stop_id", *(f"actual_{side}_timestamp" for side in _SIDES)).columns
+    dwell = departs - F.zeroifnull(arrives)
+    return predictions.select("stop_sequence", dwell.alias("dwell"), arrives.alias("arrives"), *others, "stop_id")
+
+
+def _expanded(condensed: DataFrame) -> DataFrame:
+    seconds = {"arrival": F.col("arrives"), "departure": F.zeroifnull("arrives") + F.col("dwell")}
+    return condensed.withColumns({f"actual_{side}_timestamp": to_timestamp(seconds[side]) for side in _SIDES})
+
+
 def match_schedule(staged_updates: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
     """Pair predictions with the calls of their trip at their stop; unmatched predictions vanish.
 
@@ -38,7 +54,11 @@ def match_schedule(staged_updates: DataFrame, staged_stop_times: DataFrame) -> D
     predictions = staged_updates.drop("start_time", "feed_timestamp", "ingested_at").withColumnsRenamed(
         {f"{side}_timestamp": f"actual_{side}_timestamp" for side in _SIDES}
     )
-    return join_calls(predictions, staged_stop_times.drop("stop_sequence"), join_strategy(staged_stop_times))
+    calls, strategy = staged_stop_times.drop("stop_sequence"), join_strategy(staged_stop_times)
+    if strategy == "broadcast":
+        return join_calls(predictions, calls, strategy)
+    matched = _expanded(join_calls(_condensed(predictions), calls, strategy, bound=predictions))
+    return matched.select(*dict.fromkeys(["trip_id", "stop_id", *predictions.columns, *calls.columns]))
 
 
 def with_scheduled_timestamps(matched: DataFrame) -> DataFrame:

@@ -139,3 +139,17 @@ def test_a_task_of_the_marts_scores_a_bounded_number_of_predictions_beside_a_hot
     events = arrival_events(hot.union(spread_over_trips(hot)), calls.where("id = 0").union(spread_over_trips(calls)))
     assert_same_rows(events.groupBy("delay_seconds").sum("weight"), [(7, 8000)])
     assert largest_task(events.where("trip_id != 'T1'")) <= 200
+
+
+@pytest.mark.parametrize("name", ["schedule_join", "trip_performance"])
+def test_predicted_times_cross_the_shuffle_as_seconds_and_come_out_whole(spark, odd_folder, written, monkeypatch, name):
+    broadcast = catalog()[name](spark, odd_folder)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    result = catalog()[name](spark, odd_folder)
+    joined = written[-1][0] if written else result
+    plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\nInput .*vehicle_id.*", plan)
+    assert shuffled and not any("timestamp" in columns for columns in shuffled)
+    assert result.dtypes == broadcast.dtypes
+    assert_same_rows(result, broadcast)
