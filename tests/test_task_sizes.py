@@ -141,7 +141,7 @@ def test_a_task_of_the_marts_scores_a_bounded_number_of_predictions_beside_a_hot
     assert largest_task(events.where("trip_id != 'T1'")) <= 200
 
 
-@pytest.mark.parametrize("name", ["schedule_join", "trip_performance", "stream_delays"])
+@pytest.mark.parametrize("name", ["schedule_join", "trip_performance", "stream_delays", "on_time_flag"])
 def test_predicted_times_cross_the_shuffle_as_seconds_and_come_out_whole(spark, odd_folder, written, monkeypatch, name):
     broadcast = catalog()[name](spark, odd_folder)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
