@@ -86,6 +86,17 @@ def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(_tasks_for(rows, rows.count()), *keys)
 
 
+def in_groups(rows: DataFrame, keys: Sequence[str], finer: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` out by ``keys``, about ``ROWS_PER_TASK`` to a task. Their keys are read once more beforehand.
+
+    The rows of a key stay side by side and so compress well. If one key may be too much for a task, they go by ranges
+    that include the ``finer`` columns. Adaptive execution, which goes by compressed bytes, does not merge these tasks.
+    """
+    oversized, total = _oversized_shares(rows, keys)
+    tasks = _tasks_for(rows, total)
+    return rows.repartitionByRange(tasks, *keys, *finer) if oversized else rows.repartition(tasks, *keys)
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to the result of an aggregation on the same keys.
 

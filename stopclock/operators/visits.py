@@ -3,7 +3,7 @@
 Every poll predicts the remaining stops of a trip anew, so the history holds several rows per visit.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import (
@@ -15,7 +15,7 @@ from stopclock.functions.parsing import (
 )
 from stopclock.functions.times import DEFAULT_ZONE, hour_of_day
 from stopclock.operators.events import timed_predictions
-from stopclock.operators.skew import join_strategy
+from stopclock.operators.skew import in_groups, join_strategy
 from stopclock.schemas import TRIP_UPDATES
 
 # A run is one trip on one service date.
@@ -45,14 +45,15 @@ def named_runs(trip_updates: DataFrame) -> DataFrame:
 def latest_visits(trip_updates: DataFrame) -> DataFrame:
     """The latest history row of each visit, whole.
 
-    Choosing it takes a sort, and a split of the history is too large for that, so the rows are dealt out first. Ranges
-    keep a run's rows side by side, where they compress well here and in every later step. The input is read twice.
+    Choosing it takes a sort, and a split of the history is too large for that, so the rows are first dealt out by trip
+    to tasks of a fixed size. They are counted for that when this is called.
     """
-    dealt = trip_updates.where(_names_a_call()).repartitionByRange("start_date", "trip_id", *ORDER_IN_RUN)
-    latest = dealt.groupBy(VISIT_KEY).agg(F.max(F.struct(*RECENCY)).alias("latest"))
+    dealt = in_groups(trip_updates.where(_names_a_call()), ["trip_id"], ["start_date", *ORDER_IN_RUN])
+    newest_first = Window.partitionBy(*RUN_KEY, *ORDER_IN_RUN).orderBy(*map(F.desc, RECENCY))
+    latest = dealt.withColumn("place", F.row_number().over(newest_first)).where("place = 1")
     # The generator parses the date once per visit. A filter would be moved down to every row of the history.
-    if_dated = F.when(parse_service_date("start_date").isNotNull(), F.array("latest"))
-    return latest.select(*VISIT_KEY, F.inline(if_dated)).select(*TRIP_UPDATES)
+    if_dated = F.when(parse_service_date("start_date").isNotNull(), F.array("place"))
+    return latest.withColumn("place", F.explode(if_dated)).select(*TRIP_UPDATES)
 
 
 def distinct_calls(stop_times: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators import skew
 from stopclock.operators.events import arrival_events
+from stopclock.operators.visits import latest_visits
 from stopclock.plans.history import compact_history
 from stopclock.plans.landing import land_feed
 from stopclock.queries import catalog, duckdb_statements
@@ -153,3 +154,15 @@ def test_predicted_times_cross_the_shuffle_as_seconds_and_come_out_whole(spark,
     assert shuffled and not any("timestamp" in columns for columns in shuffled)
     assert result.dtypes == broadcast.dtypes
     assert_same_rows(result, broadcast)
+
+
+@pytest.mark.parametrize("trips", [2000, 1])
+def test_a_task_chooses_visits_among_a_bounded_number_of_predictions(spark, monkeypatch, trips):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    number = F.col("id")
+    history = copies(spark, "trip_updates", prediction(), 4000).withColumns(
+        {"trip_id": (number % trips).cast("string"), "stop_sequence": number % 2000 + 1, "feed_timestamp": number}
+    )
+    visits = latest_visits(history.localCheckpoint())
+    assert_same_rows(visits, history.where("id >= 2000").drop("id"))
+    assert largest_task(visits) <= 100
