@@ -166,3 +166,11 @@ def test_a_task_chooses_visits_among_a_bounded_number_of_predictions(spark, monk
     visits = latest_visits(history.localCheckpoint())
     assert_same_rows(visits, history.where("id >= 2000").drop("id"))
     assert largest_task(visits) <= 100
+
+
+def test_a_search_takes_its_visits_from_small_tasks_and_caches_none(spark, odd_folder, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    result = catalog()["earliest_arrivals"](spark, odd_folder)
+    assert_matches_sql(result, odd_folder, duckdb_statements()["earliest_arrivals"])
+    assert largest_task(written[0][0]) <= 200
+    assert not any("InMemoryRelation" in plan for _, plan in written)
