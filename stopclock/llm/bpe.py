@@ -14,7 +14,7 @@ import math
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,6 +45,7 @@ _NO_TOKEN = -1
 _CACHED_PAIRS = 1 << 17
 _CACHED_PIECES = 1 << 19
 _CACHED_PIECE_LENGTH = 32
+_MARKS = 8 * _CACHED_PIECES
 
 
 def _check_supported(spec: dict) -> None:
@@ -116,30 +117,53 @@ def _spellings(spec: dict) -> dict[int, bytes]:
     return {token: name.translate(to_latin).encode("latin-1") for name, token in ordinary} | special
 
 
+class _PairVerdicts(dict):
+    """Maps two neighbours, as the one number ``left * len(tables.rank) + right``, to whether they are compatible."""
+
+    def __init__(self, tables: SimpleNamespace):
+        super().__init__()
+        self._tables = tables
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _CACHED_PAIRS:
+            self.clear()
+        self[pair] = verdict = _compatible(self._tables, *divmod(pair, len(self._tables.rank)))
+        return verdict
+
+
 class _PieceEncodings(dict):
-    """Maps a piece to its ids as packed 32-bit integers, encoding it when it is first asked for."""
+    """Maps a piece to its ids as packed 32-bit integers, encoding it if it is not remembered.
+
+    Most distinct pieces occur only once. So a new piece leaves just a mark, and is remembered when it comes again.
+    """
 
     def __init__(self, tables: SimpleNamespace):
         super().__init__()
         self._tables = tables
-        self._compatible = lru_cache(_CACHED_PAIRS)(partial(_compatible, tables))
+        self._compatible = _PairVerdicts(tables)
+        self._marks = bytearray(_MARKS)
 
     def __missing__(self, piece: str) -> bytes:
         packed = array("i", self._backtrack(piece.encode().decode("latin-1"))).tobytes()
-        if len(piece) <= _CACHED_PIECE_LENGTH:
+        if len(piece) <= _CACHED_PIECE_LENGTH and self._came_before(piece):
             if len(self) >= _CACHED_PIECES:
                 self.clear()
             self[piece] = packed
         return packed
 
+    def _came_before(self, piece: str) -> bool:
+        rest, place = divmod(hash(piece), _MARKS)
+        earlier, self._marks[place] = self._marks[place], rest % 255 + 1
+        return earlier == self._marks[place]
+
     def _backtrack(self, key: str) -> list[int]:
         length, shorter, compatible = self._tables.length, self._tables.shorter, self._compatible
         # Matches come in the order of their ends, so the last one for a start is the longest.
         longest = {last + 1 - length[token]: token for last, token in self._tables.automaton.iter(key)}
-        ids, dead_ends, position, token = [], set(), 0, longest[0]
+        ids, dead_ends, position, token, size = [], set(), 0, longest[0], len(self._tables.rank)
         while True:
             end = position + length[token]
-            if end not in dead_ends and (not ids or compatible(ids[-1], token)):
+            if end not in dead_ends and (not ids or compatible[ids[-1] * size + token]):
                 ids.append(token)
                 if end == len(key):
                     return ids

@@ -1,5 +1,7 @@
 """Small helpers for the operators that look at each text in Python."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -16,22 +18,32 @@ _SLICE_BYTES = 1 << 20
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _return_free_memory() -> None:
+    """Spark keeps a Python worker for later tasks, and its allocators would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def per_row(prepare: Callable[[], Callable], returns: str, *inputs: Column) -> Column:
     """A column of type ``returns``, computed over Arrow batches.
 
     Each task calls ``prepare`` once for a function, and calls that with the ``inputs`` of every row. Arrays arrive
-    as NumPy arrays, and a struct is returned as a tuple.
+    as NumPy arrays, and a struct is returned as a tuple. The task's memory goes back to the system when it is done.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
+    def apply(function: Callable, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
             for start in range(0, len(batch), step):
                 fields = [field.to_numpy(zero_copy_only=False) for field in batch.slice(start, step).flatten()]
                 yield pa.array(list(map(function, *fields)), arrow_type)
 
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from apply(prepare(), batches)
+        _return_free_memory()
+
     arguments = F.struct(*(column.alias(f"input{number}") for number, column in enumerate(inputs)))
     # The mark keeps the optimizer from copying the call into a filter, which would do the work twice.
     return F.arrow_udf(compute, returns).asNondeterministic()(arguments)

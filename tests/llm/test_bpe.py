@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -95,3 +96,19 @@ def test_the_digests_of_the_sample(spark, corpus, library):
         ids = library.encode(row["text"], add_special_tokens=False).ids
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
         assert found[row["doc_id"]][1:] == (len(ids), *digests)
+
+
+def test_words_that_occur_once_take_no_room_in_the_encoder(codec, library):
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices("aeinst", k=9)) for _ in range(100)) for _ in range(400)]
+    encode = bpe._encoder(codec._encoding.value)
+    tracemalloc.start()
+    try:
+        for text in texts:
+            encode(text)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 4_000_000
+    expected = library.encode(texts[0], add_special_tokens=False).ids
+    assert [encode(texts[0]).tolist() for _ in range(3)] == [expected] * 3
