@@ -28,22 +28,37 @@ TRIP_PERFORMANCE = {
     "departure_delay_seconds": "bigint",
 }
 _SIDES = ("arrival", "departure")
+# How many bits of each number change from stop to stop, and their place in the one number that holds them all.
+_LOW_BITS = {"arrives": (16, 32), "dwell": (8, 48), "stop_sequence": (8, 56)}
+
+
+def _lowest(number: Column, bits: int) -> Column:
+    return number.cast("bigint").bitwiseAND((1 << bits) - 1)
 
 
 def _condensed(predictions: DataFrame) -> DataFrame:
     """Staged predictions, whose times are whole seconds, in the form that takes the least room in a shuffle.
 
-    The numbers that change from stop to stop are small and stand together, so the rest of a row repeats the one before.
+    Compression pays for every place where a row differs from the one before. So the low bits of the numbers stand
+    together, next to the text of the stop id, and what is left of each number seldom changes.
     """
     arrives, departs = ((F.col(f"actual_{side}_timestamp") - to_timestamp(F.lit(0))).cast("bigint") for side in _SIDES)
     others = predictions.drop("stop_sequence", "stop_id", *(f"actual_{side}_timestamp" for side in _SIDES)).columns
-    dwell = departs - F.zeroifnull(arrives)
-    return predictions.select("stop_sequence", dwell.alias("dwell"), arrives.alias("arrives"), *others, "stop_id")
+    numbers = predictions.withColumns({"dwell": departs - F.zeroifnull(arrives), "arrives": arrives})
+    high = [F.shiftright(name, width).alias(name) for name, (width, _) in _LOW_BITS.items()]
+    low = [F.shiftleft(_lowest(F.zeroifnull(name), width), place) for name, (width, place) in _LOW_BITS.items()]
+    return numbers.select("stop_id", *others, *high, sum(low).alias("low_bits"))
 
 
 def _expanded(condensed: DataFrame) -> DataFrame:
+    numbers = condensed.withColumns(
+        {
+            name: F.shiftleft(name, width) + _lowest(F.shiftright("low_bits", place), width)
+            for name, (width, place) in _LOW_BITS.items()
+        }
+    )
     seconds = {"arrival": F.col("arrives"), "departure": F.zeroifnull("arrives") + F.col("dwell")}
-    return condensed.withColumns({f"actual_{side}_timestamp": to_timestamp(seconds[side]) for side in _SIDES})
+    return numbers.withColumns({f"actual_{side}_timestamp": to_timestamp(seconds[side]) for side in _SIDES})
 
 
 def match_schedule(staged_updates: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
@@ -58,6 +73,8 @@ def match_schedule(staged_updates: DataFrame, staged_stop_times: DataFrame) -> D
     if strategy == "broadcast":
         return join_calls(predictions, calls, strategy)
     matched = _expanded(join_calls(_condensed(predictions), calls, strategy, bound=predictions))
+    sequence = F.col("stop_sequence").cast(predictions.schema["stop_sequence"].dataType)
+    matched = matched.withColumn("stop_sequence", sequence)
     return matched.select(*dict.fromkeys(["trip_id", "stop_id", *predictions.columns, *calls.columns]))
 
 

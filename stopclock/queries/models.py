@@ -40,13 +40,14 @@ def stg_trip_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each prediction beside the clock parts of the calls that it matches, for tracing a surprising delay."""
-    return performance.match_schedule(stg_trip_updates(spark, folder), stg_stop_times(spark, folder))
+    predictions = staging.stage_trip_updates(Inputs(spark, folder).trip_updates_to_shuffle)
+    return performance.match_schedule(predictions, stg_stop_times(spark, folder))
 
 
 def trip_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled time, predicted time and delay of every matched prediction, for arrival and departure."""
     inputs = Inputs(spark, folder)
-    return performance.trip_performance(inputs.trip_updates, inputs.stop_times)
+    return performance.trip_performance(inputs.trip_updates_to_shuffle, inputs.stop_times)
 
 
 def on_time_flag(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,20 +33,38 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session that has further ``settings``. The session itself stays as it is."""
-    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+def _copy_of(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     copy = spark.newSession()
     inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
     for key, value in {**inherited, **settings}.items():
         copy.conf.set(key, value)
+    return copy
+
+
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
-        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has further ``settings``. The session itself stays as it is."""
+    return _in_session(rows, _copy_of(rows.sparkSession, settings))
+
+
+def read_in_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame], max_bytes: int) -> DataFrame:
+    """The files or stream of files that ``read`` opens, as rows of ``spark`` in splits of at most ``max_bytes``.
+
+    A scan is split by the settings of the session that opened it, so a copy opens this one and no other is affected.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= max_bytes:
+        return read(spark)
+    return _in_session(read(_copy_of(spark, {"spark.sql.files.maxPartitionBytes": str(max_bytes)})), spark)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], None], items: Collection[Item]) -> None:
     """Run one independent Spark job per item at the same time, so that a small one does not idle the cluster."""
     with ThreadPoolExecutor(len(items)) as threads:

@@ -1,11 +1,13 @@
 """The warehouse: a folder in which every table is a Parquet file or folder called ``<name>.parquet``."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock import schemas
+from stopclock.session import read_in_splits
 from stopclock.sources.storage import Location, Scratch
 from stopclock.sources.tables import Table, TableSpec
 from stopclock.sources.timetable import SOURCE, StoredTimetable
@@ -15,6 +17,9 @@ HISTORY = TableSpec.by_load("trip_updates", schemas.TRIP_UPDATES, ingest_date="C
 # A file stream ignores files that are a week older than the newest it has seen. Late deliveries must count.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+# About two million predictions, which take some twenty times this room in memory.
+SMALL_SPLIT_BYTES = 16 << 20
+
 
 def spread(deliveries: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are whole files to unpack.
@@ -68,10 +73,22 @@ class Warehouse:
         # Written as a pattern, the path may also name a single file, or a folder that is still to come.
         return reader.options(**FILE_STREAM_OPTIONS).parquet(f"{self.root.path}/{{{name}.parquet}}")
 
+    def in_small_splits(self, read: Callable[["Warehouse"], DataFrame]) -> DataFrame:
+        """The table or stream that ``read`` opens in this warehouse, in splits of ``SMALL_SPLIT_BYTES`` at most.
+
+        A task that deals rows out to hundreds of others holds its whole split in memory, or else spills it.
+        """
+        return read_in_splits(self.spark, lambda spark: read(Warehouse(spark, self.root.path)), SMALL_SPLIT_BYTES)
+
     @property
     def trip_updates(self) -> DataFrame:
         return self.read("trip_updates")
 
+    @property
+    def trip_updates_to_shuffle(self) -> DataFrame:
+        """The history in small splits, for a job that shuffles its rows without summing them up first."""
+        return self.in_small_splits(lambda warehouse: warehouse.trip_updates)
+
     @property
     def stop_times(self) -> DataFrame:
         return self.read("stop_times")

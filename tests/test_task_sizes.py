@@ -1,6 +1,7 @@
 """No task holds a whole file split or a whole timetable, and large tables are shuffled as seldom as they can be."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators import skew
 from stopclock.operators.events import arrival_events
+from stopclock.operators.performance import flag_on_time, measurable_arrivals, trip_performance
 from stopclock.operators.visits import latest_visits
 from stopclock.plans.history import compact_history
 from stopclock.plans.landing import land_feed
@@ -174,3 +176,67 @@ def test_a_search_takes_its_visits_from_small_tasks_and_caches_none(spark, odd_f
     assert_matches_sql(result, odd_folder, duckdb_statements()["earliest_arrivals"])
     assert largest_task(written[0][0]) <= 200
     assert not any("InMemoryRelation" in plan for _, plan in written)
+
+
+def polled_trips(spark, trips: int) -> tuple[DataFrame, DataFrame]:
+    """Predictions and calls of trips with twenty stops, whose running and dwell times vary."""
+    place = {"trip_id": F.expr("string(id div 20)"), "stop_id": F.expr("string(id % 20)")}
+    arrives = F.col("arrival_time") + F.col("id") * 90 + F.pmod(F.hash("id"), F.lit(90))
+    times = {"arrival_time": arrives, "departure_time": arrives + F.pmod(F.xxhash64("id"), F.lit(60))}
+    history = copies(spark, "trip_updates", prediction(), 20 * trips).withColumn("stop_sequence", F.col("id") % 20 + 1)
+    calls = copies(spark, "stop_times", call(), 20 * trips)
+    return history.withColumns(place | times).localCheckpoint(), calls.withColumns(place)
+
+
+def largest_split_dealt_out(spark, folder: Path, monkeypatch, name: str) -> int:
+    """The most rows that one task deals out when a query reads a history of 40 files with 100 predictions each."""
+    history, calls = polled_trips(spark, 200)
+    history.coalesce(1).write.option("maxRecordsPerFile", 100).parquet(str(folder / "trip_updates.parquet"))
+    calls.write.parquet(str(folder / "stop_times.parquet"))
+    sizes, repartition = [], type(history).repartition
+
+    def measure_and_deal(rows: DataFrame, *by) -> DataFrame:
+        if "vehicle_id" in rows.columns:
+            sizes.append(largest_task(rows))
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(type(history), "repartition", measure_and_deal)
+    monkeypatch.setattr("stopclock.sources.warehouse.SMALL_SPLIT_BYTES", 100_000, raising=False)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    catalog()[name](spark, str(folder))
+    return max(sizes)
+
+
+@pytest.mark.parametrize("name", ["on_time_flag", "schedule_join"])
+def test_the_schedule_join_deals_predictions_out_from_small_splits(spark, tmp_path, monkeypatch, name):
+    assert largest_split_dealt_out(spark, tmp_path, monkeypatch, name) == 100
+
+
+def bytes_shuffled(node, column: str) -> int:
+    """What the shuffles that carry ``column`` have written, in and below a node of a plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return bytes_shuffled(node.executedPlan(), column)
+    if node.nodeName().endswith("QueryStage"):
+        return bytes_shuffled(node.plan(), column)
+    if node.nodeName() == "Exchange" and column in node.output().toString():
+        return node.metrics().apply("shuffleBytesWritten").value()
+    return sum(bytes_shuffled(node.children().apply(number), column) for number in range(node.children().size()))
+
+
+def test_a_prediction_crosses_the_shuffle_of_the_schedule_join_in_a_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    flagged = flag_on_time(measurable_arrivals(trip_performance(*polled_trips(spark, 2500))))
+    assert len(flagged.collect()) == 50_000
+    assert 0 < bytes_shuffled(flagged._jdf.queryExecution().executedPlan(), "vehicle_id") / 50_000 < 12
+
+
+def test_numbers_of_any_size_cross_the_shuffle_of_the_schedule_join_whole(spark, monkeypatch):
+    numbers = [None, 0, 1, -1, 127, 128, 255, 256, -257, 65_535, 65_536, 2**31, -(2**31), 2**37, 2**63 - 1, -(2**63)]
+    history, calls = copies(spark, "trip_updates", prediction(), 1), copies(spark, "stop_times", call(), 1)
+    for name in ("stop_sequence", "arrival_time", "departure_time"):
+        history = history.withColumn(name, F.explode(F.lit(numbers)))
+    broadcast = trip_performance(history, calls)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
+    assert broadcast.count() == len(numbers) ** 3
+    assert_same_rows(trip_performance(history, calls), broadcast)
