@@ -158,6 +158,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     rows, target = warehouse.stream("trip_updates", args.max_files), (warehouse, args.poll_interval)
     match args.stream:
         case "delays":
+            rows = warehouse.in_small_splits(lambda source: source.stream("trip_updates", args.max_files))
             query = punctuality.start_delays(rows, warehouse, *target, zone=args.zone)
         case "marts" if args.archives:
             archives = read_archive_files(spark, args.archives, streaming=True)

@@ -43,7 +43,10 @@ def stream_schedule_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_delays(spark: SparkSession, folder: str) -> DataFrame:
     """The delay model, appended to as the history streams in."""
-    return _score(punctuality.start_delays, spark, folder).table(punctuality.DELAYS).read().drop("load_id")
+    source = Warehouse(spark, folder)
+    history = source.in_small_splits(lambda warehouse: warehouse.stream("trip_updates"))
+    target = _catch_up(punctuality.start_delays, history, source.stop_times)
+    return target.table(punctuality.DELAYS).read().drop("load_id")
 
 
 def stream_on_time_marts(spark: SparkSession, folder: str) -> DataFrame:

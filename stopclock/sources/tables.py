@@ -27,13 +27,14 @@ class TableSpec:
 
     Partitions are replaced by the first ``partition_by`` column. Its values are collected for that, so
     they must be few, like dates or bucket numbers, and never null. ``subfolders`` are further partition columns
-    within a load, each with the SQL expression that gives its value.
+    within a load, each with the SQL expression that gives its value. ``options`` go to the Parquet writer.
     """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
     subfolders: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def by_load(cls, name: str, columns: Columns, **subfolders: str) -> "TableSpec":
@@ -120,7 +121,7 @@ class Table:
             columns = [quoted(name) for name in self.spec.columns if name != "load_id"]
             derived = [f"{value} AS {name}" for name, value in self.spec.subfolders.items()]
             writer = rows.selectExpr(columns + derived).write.partitionBy(list(self.spec.subfolders))
-            _overwrite(writer, staged, "static")
+            _overwrite(writer.options(**self.spec.options), staged, "static")
         staged.move_to(folder)
         (folder / _LOADED).write_text("")
 
@@ -230,4 +231,5 @@ class Table:
         if self.spec.partition_by:
             # Few files per partition, while adaptive execution still splits a big partition over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
-        _overwrite(rows.write.partitionBy(list(self.spec.partition_by)), self.location, overwrite_mode)
+        writer = rows.write.partitionBy(list(self.spec.partition_by))
+        _overwrite(writer.options(**self.spec.options), self.location, overwrite_mode)

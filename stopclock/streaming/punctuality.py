@@ -6,6 +6,7 @@ again; the other tables keep what each prediction scored when it arrived.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,11 @@ _OUTCOMES = ("early_count", "on_time_count", "late_count")
 _VISIT_COUNTS = {"start_date": "string", "route_id": "string"} | dict.fromkeys(_OUTCOMES, "bigint")
 _COUNTED_AS = "struct<route_id: string, outcome: string>"
 
-DELAYS = TableSpec.by_load("trip_performance", TRIP_PERFORMANCE)
+# Most of this table is timestamps, which are too varied for a dictionary but share most of their bytes.
+_COMPACT_TIMES = {"compression": "zstd"} | {
+    f"parquet.enable.dictionary#{name}": "false" for name, kind in TRIP_PERFORMANCE.items() if kind == "timestamp_ntz"
+}
+DELAYS = replace(TableSpec.by_load("trip_performance", TRIP_PERFORMANCE), options=_COMPACT_TIMES)
 # As much of each batch as it takes to score it against a later timetable.
 PREDICTED_CLOCKS = TableSpec.by_load(
     "live_predicted_clocks",

@@ -15,6 +15,9 @@ from stopclock.plans.history import compact_history
 from stopclock.plans.landing import land_feed
 from stopclock.queries import catalog, duckdb_statements
 from stopclock.session import with_settings
+from stopclock.sources.warehouse import Warehouse
+from stopclock.streaming.punctuality import DELAYS, start_delays
+from stopclock.streaming.runner import UNTIL_CAUGHT_UP
 from tests.builders import call, prediction
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import copies, plan_of
@@ -240,3 +243,20 @@ def test_numbers_of_any_size_cross_the_shuffle_of_the_schedule_join_whole(spark,
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
     assert broadcast.count() == len(numbers) ** 3
     assert_same_rows(trip_performance(history, calls), broadcast)
+
+
+def test_streamed_delays_take_less_room_than_with_the_default_encoding(spark, warehouse, tmp_path):
+    def size(folder) -> int:
+        return sum(file.stat().st_size for file in Path(folder).rglob("part-*"))
+
+    history, calls = polled_trips(spark, 2500)
+    history.write.parquet(str(tmp_path / "trip_updates.parquet"))
+    stream, expected = Warehouse(spark, str(tmp_path)).stream("trip_updates"), trip_performance(history, calls)
+    start_delays(stream, calls, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    expected.write.parquet(str(tmp_path / "default"))
+    assert_same_rows(warehouse.table(DELAYS).read().drop("load_id"), expected)
+    assert size(warehouse.table(DELAYS).location.path) < 0.8 * size(tmp_path / "default")
+
+
+def test_a_batch_of_streamed_delays_is_dealt_out_from_small_splits(spark, tmp_path, monkeypatch):
+    assert largest_split_dealt_out(spark, tmp_path, monkeypatch, "stream_delays") == 100
