@@ -121,7 +121,7 @@ def merge_latest(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     if args.landing:
         return _verdict(history.merge_landing_files(read_landing_files(spark, args.landing), warehouse), "loaded")
-    history.merge_predictions(warehouse.trip_updates, warehouse)
+    history.merge_predictions(warehouse.trip_updates_to_shuffle, warehouse)
     return OK
 
 

@@ -17,7 +17,7 @@ class Inputs(Warehouse):
 
     @property
     def visits(self) -> DataFrame:
-        return latest_visits(self.trip_updates)
+        return latest_visits(self.trip_updates_to_shuffle)
 
     @property
     def scored_visits(self) -> DataFrame:

@@ -118,7 +118,7 @@ def quarantine_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def merge_latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Build the latest prediction per visit from the history, upsert the landing files, and return the table."""
     source, target = Warehouse(spark, folder), Warehouse.scratch(spark)
-    history.merge_predictions(source.trip_updates, target)
+    history.merge_predictions(source.trip_updates_to_shuffle, target)
     history.merge_landing_files(source.read("landing_files"), target)
     return target.table(history.LATEST).read()
 

@@ -16,12 +16,12 @@ def worst_trips_per_route(spark: SparkSession, folder: str, k: int = 3) -> DataF
 def segment_running_times(spark: SparkSession, folder: str) -> DataFrame:
     """Running time and delay gained between successive stops."""
     inputs = Inputs(spark, folder)
-    return runs.segment_running_times(inputs.trip_updates, inputs.stop_times)
+    return runs.segment_running_times(inputs.trip_updates_to_shuffle, inputs.stop_times)
 
 
 def skipped_stop_stretches(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken stretches of stops that trips skipped."""
-    return runs.skipped_stretches(Inputs(spark, folder).trip_updates)
+    return runs.skipped_stretches(Inputs(spark, folder).trip_updates_to_shuffle)
 
 
 def knock_on_delay_chains(spark: SparkSession, folder: str) -> DataFrame:

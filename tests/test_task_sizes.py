@@ -211,6 +211,13 @@ def largest_split_dealt_out(spark, folder: Path, monkeypatch, name: str) -> int:
     return max(sizes)
 
 
+@pytest.mark.parametrize("name", ["earliest_arrivals", "skipped_stop_stretches", "knock_on_delay_chains"])
+def test_visits_are_dealt_out_from_small_splits_with_the_session_untouched(spark, tmp_path, monkeypatch, name):
+    before = spark.conf.getAll
+    assert largest_split_dealt_out(spark, tmp_path, monkeypatch, name) == 100
+    assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "rows_*")
+
+
 @pytest.mark.parametrize("name", ["on_time_flag", "schedule_join"])
 def test_the_schedule_join_deals_predictions_out_from_small_splits(spark, tmp_path, monkeypatch, name):
     assert largest_split_dealt_out(spark, tmp_path, monkeypatch, name) == 100
